@@ -1,0 +1,104 @@
+"""Random forests on named feature columns, trained across the cluster by MLlib."""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyforge.reporting import DataError
+from tallyforge.workspace import materialize
+
+# Every training task holds split statistics for all open nodes, so tiny tasks only add cost.
+TRAINING_ROWS_PER_TASK = 2_500
+MAX_TRAINING_ROWS_PER_TASK = 250_000
+
+
+class Forest(NamedTuple):
+    """The size of a forest. MLlib cannot grow trees of unlimited depth."""
+
+    trees: int = 100
+    max_depth: int = 6
+    seed: int = 42
+
+
+def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel:
+    """Learn `label` from all other columns. Every split considers every feature.
+
+    Rows with equal features are first merged into their mean label, weighted by their number.
+    That changes neither the best split nor any leaf value under squared error, and the trees
+    then resample those merged rows.
+    """
+    features = train.drop(label).columns
+    merged = train.groupBy(features).agg(F.avg(label).alias(label), F.count("*").alias("_weight"))
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    learner = RandomForestRegressor(
+        featuresCol="_features",
+        labelCol=label,
+        weightCol="_weight",
+        predictionCol="predicted",
+        featureSubsetStrategy="all",
+        numTrees=forest.trees,
+        maxDepth=forest.max_depth,
+        seed=forest.seed,
+    )
+    return PipelineModel([assembler, learner.fit(assembler.transform(_laid_out(merged, features)))])
+
+
+def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel:
+    """Learn the string `label` from all other columns. A split considers √n of the n features."""
+    features = train.drop(label).columns
+    rows = _laid_out(train, train.columns)
+    # "keep" reserves a spare class, without which MLlib refuses data that has only one.
+    encoder = StringIndexer(
+        inputCol=label, outputCol="_class", stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(rows)
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    learner = RandomForestClassifier(
+        featuresCol="_features",
+        labelCol="_class",
+        predictionCol="_predicted_class",
+        rawPredictionCol="_votes",
+        probabilityCol="_probability",
+        featureSubsetStrategy="sqrt",
+        numTrees=forest.trees,
+        maxDepth=forest.max_depth,
+        seed=forest.seed,
+    )
+    model = learner.fit(assembler.transform(encoder.transform(rows)))
+    decoder = IndexToString(
+        inputCol="_predicted_class", outputCol="predicted", labels=encoder.labels
+    )
+    return PipelineModel([assembler, model, decoder])
+
+
+def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add the model's answer as `predicted`."""
+    return model.transform(df).select(*df.columns, "predicted")
+
+
+def predict_test_rows(model: PipelineModel | None, split: DataFrame, label: str) -> DataFrame:
+    """Add `predicted` where `is_test` holds. It is null elsewhere, and without a model."""
+    unanswered = split.withColumn("predicted", F.lit(None).cast(split.schema[label].dataType))
+    if model is None:
+        return unanswered
+    return predict(model, split.where("is_test")).unionByName(unanswered.where(~F.col("is_test")))
+
+
+def _laid_out(train: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Arrange the rows by content. MLlib resamples by position, so this makes a fit repeatable."""
+    rows = materialize(train)
+    count = rows.count()
+    if not count:
+        raise DataError("There are no rows to train on.")
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(math.ceil(count / TRAINING_ROWS_PER_TASK), cores),
+        math.ceil(count / MAX_TRAINING_ROWS_PER_TASK),
+    )
+    return rows.repartition(tasks, *order).sortWithinPartitions(*order)

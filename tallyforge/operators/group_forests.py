@@ -1,0 +1,154 @@
+"""A separate random forest classifier for every key.
+
+MLlib trains one model per job, which is right for a large group and hopeless for a million small
+ones. Small groups are therefore trained inside tasks, and only the large ones go to MLlib.
+"""
+
+import math
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyforge.operators import forests
+from tallyforge.operators.forests import Forest
+from tallyforge.operators.joins import lookup_join
+from tallyforge.workspace import materialize
+
+LOCAL_ROWS = 200_000
+# A group's trees are shared among as many tasks as keep rows times trees below this in each.
+TREE_ROWS_PER_TASK = 200_000
+
+
+def classify_per_key(
+    split: DataFrame,
+    key: str,
+    row_id: str,
+    label: str,
+    forest: Forest = Forest(),
+    local_rows: int = LOCAL_ROWS,
+) -> DataFrame:
+    """The test rows, with the label `predicted` by a forest of their own key's training rows.
+
+    `is_test` marks the test rows, `row_id` is unique within a key, and all other columns are
+    features. Every key needs a training row.
+    """
+    features = split.drop(key, row_id, label, "is_test").columns
+    split = materialize(split)
+    sizes = split.groupBy(key).agg(F.count("*").alias("_rows"))
+    is_small = F.col("_rows") <= local_rows
+    small = lookup_join(split, sizes.where(is_small), [key], "inner")
+    answers = [_classify_in_tasks(small, key, row_id, label, features, forest)]
+    for large in sizes.where(~is_small).toLocalIterator():
+        rows = split.where(F.col(key) == large[key])
+        train = rows.where(~F.col("is_test")).select(*features, label)
+        model = forests.fit_classifier(train, label, forest)
+        answer = forests.predict(model, rows.where("is_test"))
+        answers.append(materialize(answer.select(key, row_id, label, "predicted")))
+    return reduce(DataFrame.unionByName, answers)
+
+
+def _classify_in_tasks(
+    split: DataFrame, key: str, row_id: str, label: str, features: list[str], forest: Forest
+) -> DataFrame:
+    def vote(group: pa.Table) -> pa.Table:
+        group = group.sort_by(row_id)
+        part, parts = group["_part"][0].as_py(), group["_parts"][0].as_py()
+        points = np.column_stack([group[name].to_numpy() for name in features])
+        is_test = group["is_test"].to_numpy()
+        names, classes = np.unique(group[label].to_numpy()[~is_test], return_inverse=True)
+        share = forest._replace(trees=len(range(part, forest.trees, parts)))
+        random = np.random.default_rng([forest.seed, part])
+        votes = _grow_and_vote(points[~is_test], classes, points[is_test], share, random)
+        once_per_class = np.flatnonzero(is_test).repeat(len(names))
+        ballots = group.select([key, row_id, label]).take(once_per_class)
+        candidates = pa.array(np.tile(names, len(votes)), group[label].type)
+        return ballots.append_column("_class", candidates).append_column("_votes", [votes.ravel()])
+
+    parts = F.least(F.ceil(F.col("_rows") * forest.trees / TREE_ROWS_PER_TASK), F.lit(forest.trees))
+    schema = split.select(key, row_id, label, F.col(label).alias("_class")).schema
+    return (
+        split.withColumn("_parts", parts)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .groupBy(key, "_part")
+        .applyInArrow(vote, schema.add("_votes", "double"))
+        .groupBy(key, row_id, label, "_class")
+        .agg(F.sum("_votes").alias("_votes"))
+        .groupBy(key, row_id, label)
+        .agg(F.min_by("_class", F.struct(-F.col("_votes"), "_class")).alias("predicted"))
+    )
+
+
+def _grow_and_vote(
+    points: np.ndarray,
+    classes: np.ndarray,
+    queries: np.ndarray,
+    forest: Forest,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Grow all trees a level at a time; return each query's summed class shares at its leaves.
+
+    The queries descend along with the resampled training points, so no tree has to be stored.
+    """
+    class_count, nodes = classes.max() + 1, forest.trees
+    point = random.integers(len(points), size=nodes * len(points))
+    point_node = np.arange(nodes).repeat(len(points))
+    query_node, query = np.indices((nodes, len(queries))).reshape(2, -1)
+    votes = np.zeros((len(queries), class_count))
+    for depth in range(forest.max_depth + 1):
+        counts = np.zeros((nodes, class_count))
+        np.add.at(counts, (point_node, classes[point]), 1)
+        is_mixed = (np.count_nonzero(counts, axis=1) > 1) & (depth < forest.max_depth)
+        mixed = is_mixed[point_node]
+        feature, threshold = _best_splits(
+            points[point[mixed]], classes[point[mixed]], point_node[mixed], counts, random
+        )
+        splits = ~np.isnan(threshold)
+        arrived = ~splits[query_node]
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        np.add.at(votes, query[arrived], shares[query_node[arrived]])
+        point, point_node = _descend(points, point, point_node, feature, threshold)
+        query, query_node = _descend(queries, query, query_node, feature, threshold)
+        nodes = 2 * splits.sum()
+        if not len(query):
+            break
+    return votes
+
+
+def _best_splits(
+    points: np.ndarray,
+    classes: np.ndarray,
+    node: np.ndarray,
+    counts: np.ndarray,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the cut of least Gini impurity among √n random features; NaN if there is none."""
+    nodes, feature_count = len(counts), points.shape[1]
+    feature, threshold, best = np.zeros(nodes, int), np.full(nodes, np.nan), np.zeros(nodes)
+    drawn = random.random((feature_count, nodes)).argsort(axis=0)[: math.isqrt(feature_count)]
+    for tried in drawn:
+        values = points[np.arange(len(points)), tried[node]]
+        order = np.lexsort((values, node))
+        values, owner = values[order], node[order]
+        one_hot = np.eye(counts.shape[1])[classes[order]]
+        running = one_hot.cumsum(axis=0)
+        cut = np.flatnonzero((owner[:-1] == owner[1:]) & (values[:-1] < values[1:]))
+        left = running[cut] - (running - one_hot)[owner.searchsorted(owner[cut])]
+        purity = sum((side**2).sum(1) / side.sum(1) for side in (left, counts[owner[cut]] - left))
+        np.maximum.at(best, owner[cut], purity)
+        won = cut[purity == best[owner[cut]]]
+        middle = (values[won] + values[won + 1]) / 2
+        feature[owner[won]] = tried[owner[won]]
+        threshold[owner[won]] = np.where(middle < values[won + 1], middle, values[won])
+    return feature, threshold
+
+
+def _descend(
+    data: np.ndarray, row: np.ndarray, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move rows to the children of their nodes, numbered afresh. Rows at leaves drop out."""
+    splits = ~np.isnan(threshold)
+    row, node = row[splits[node]], node[splits[node]]
+    return row, 2 * (splits.cumsum()[node] - 1) + (data[row, feature[node]] > threshold[node])
