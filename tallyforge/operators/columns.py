@@ -64,6 +64,11 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna("any")
 
 
+def keep_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
+    return df.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))
+
+
 def keep_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep rows in which all of `columns` are finite numbers."""
     return df.where(reduce(operator.and_, map(is_finite, columns)))

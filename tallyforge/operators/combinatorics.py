@@ -1,17 +1,23 @@
 """Expanding an array column into combinations, orderings and sequences.
 
-Each result is computed directly from its number, so nothing is generated twice, deduplicated or
-sorted, and one long list is shared among many tasks. The work is done on positions; values are
-looked up last. Columns other than the array are repeated on every result row.
+Results get their numbers by arithmetic, so the output is never deduplicated, sorted or shuffled,
+and one long list is shared among many tasks. The work is done on positions; values are looked up
+last. Columns other than the array are repeated on every result row.
+
+A *shape* says which items of a selection are equal, as sorted digits: "0112" is one item, two of a
+second and one of a third. All selections of one shape have the same orderings.
 """
 
+import itertools
 import math
+import string
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import quotient
-from tallyforge.operators.ordering import sum_before
 from tallyforge.session import task_count
 
 # Eight distinct items already give 19,173,961 sequences.
@@ -48,12 +54,9 @@ def explode_permutations(df: DataFrame, items: str) -> DataFrame:
     Numbers count from 1 in lexicographic order of the positions. Equal values are not merged.
     An array of more than `MAX_ITEMS` items fails the job.
     """
-    size = _checked_size(items)
-    positions = F.slice(F.lit(list(range(MAX_ITEMS))), 1, size)
-    bags = df.where(F.col(items).isNotNull()).withColumns(
-        {"_bag": positions, "_orderings": F.factorial(size), "_before": F.lit(0)}
-    )
-    return _explode_orderings(_deal_out(bags), items, "permutation_no", "permutation")
+    all_different = F.left(F.lit(string.digits), F.size(items))
+    lists = _short_lists(df, items).withColumns({"_shape": all_different, "_before": F.lit(0)})
+    return _explode_orderings(lists, lists, items, "permutation")
 
 
 def explode_sequences(df: DataFrame, items: str) -> DataFrame:
@@ -62,14 +65,18 @@ def explode_sequences(df: DataFrame, items: str) -> DataFrame:
     With each value standing for its first position, numbers count from 1 by length, then by the
     sorted positions, then by the positions. An array of more than `MAX_ITEMS` items fails the job.
     """
-    lists = df.where(F.col(items).isNotNull()).select(
+    size = ["_symbols", "_length"]
+    lists = _short_lists(df, items).select(
         *df.drop(items).columns,
         F.array_distinct(items).alias(items),
         F.size(F.array_distinct(items)).alias("_symbols"),
-        F.explode(F.sequence(F.lit(0), _checked_size(items))).alias("_length"),
+        F.explode(F.sequence(F.lit(0), F.size(items))).alias("_length"),
     )
-    bags = lists.join(F.broadcast(_position_bags(df.sparkSession)), ["_symbols", "_length"])
-    return _explode_orderings(_deal_out(bags.drop("_symbols", "_length")), items, "seq_no", "seq")
+    choices = F.broadcast(df.sparkSession.createDataFrame(_position_choices()))
+    chosen = F.transform("_positions", lambda position: F.get(items, position.cast("int")))
+    selections = lists.join(choices, size).withColumn(items, chosen).drop(*size, "_positions")
+    shapes = lists.select(size).distinct().join(choices, size)
+    return _explode_orderings(selections, shapes, items, "seq")
 
 
 def sequence_count(items: str) -> Column:
@@ -89,9 +96,11 @@ def _big_one() -> Column:
     return F.lit(1).cast("decimal(38,0)")
 
 
-def _checked_size(items: str) -> Column:
+def _short_lists(df: DataFrame, items: str) -> DataFrame:
+    """The rows with an array. Any use of one that is too long raises an error."""
     refusal = F.raise_error(f"Cannot expand an array of more than {MAX_ITEMS} items.")
-    return F.when(F.size(items) > MAX_ITEMS, refusal).otherwise(F.size(items))
+    checked = F.when(F.size(items) > MAX_ITEMS, refusal).otherwise(F.col(items))
+    return df.where(F.col(items).isNotNull()).withColumn(items, checked)
 
 
 def _deal_out(units: DataFrame) -> DataFrame:
@@ -107,52 +116,51 @@ def _multiset_count(options: Column, k: int) -> Column:
     return count
 
 
-def _position_bags(spark: SparkSession) -> DataFrame:
-    """Every sorted bag of up to `MAX_ITEMS` positions below `_symbols`: 24,310 rows in all.
-
-    `_orderings` counts a bag's distinct orderings and `_before` those of all earlier bags.
-    """
-    # Stars and bars: after a leading 1, each set bit is a symbol and each clear bit a use of it.
-    code = F.col("id")
-    symbols = F.bit_count(code)
-    bits = F.when(code > 0, F.length(F.bin(code))).otherwise(0)
-    codes = spark.range(4**MAX_ITEMS).where((symbols <= MAX_ITEMS) & (bits - symbols <= MAX_ITEMS))
-    uses = F.transform(F.slice(F.split(F.bin(code), "1"), 2, symbols), lambda run: F.length(run))
-    bags = codes.select(
-        symbols.alias("_symbols"),
-        (bits - symbols).alias("_length"),
-        F.flatten(F.transform(uses, lambda n, symbol: F.array_repeat(symbol, n))).alias("_bag"),
-        F.aggregate(
-            uses, F.factorial(bits - symbols), lambda ways, n: quotient(ways, F.factorial(n))
-        ).alias("_orderings"),
-    )
-    return bags.withColumn("_before", sum_before("_orderings", ["_symbols"], ["_length", "_bag"]))
-
+@cache
+def _position_choices() -> pa.Table:
+    """Every way to choose `_length` of `_symbols` positions with repetition: 24,310 fixed rows.
 
-def _explode_orderings(bags: DataFrame, items: str, number: str, result: str) -> DataFrame:
-    """One row per distinct ordering of the sorted positions `_bag`, numbered on from `_before`.
-
-    Of the orderings of m positions, each of the m leads an equal share. So the ordering of a given
-    rank starts with the position at `rank * m / orderings`, and the rest is a smaller case.
+    `_before` counts the orderings of all earlier choices from as many positions.
     """
-    carried = bags.drop(items, "_bag", "_orderings", "_before").columns
-    bag, rank, orderings = F.col("_bag"), F.col("_rank"), F.col("_orderings")
-    rows = bags.withColumn("_rank", F.explode(F.sequence(F.lit(0), orderings - 1))).withColumns(
-        {number: F.col("_before") + rank + 1, "_length": F.size(bag)}
+    choices = []
+    for symbols in range(MAX_ITEMS + 1):
+        before = 0
+        for length in range(MAX_ITEMS + 1):
+            for choice in itertools.combinations_with_replacement(range(symbols), length):
+                positions = sorted(set(choice))
+                copies = [choice.count(position) for position in positions]
+                shape = "".join(digit * count for digit, count in zip(string.digits, copies))
+                choices.append((symbols, length, positions, shape, before))
+                before += math.factorial(length) // math.prod(map(math.factorial, copies))
+    return pa.table(list(zip(*choices)), ["_symbols", "_length", "_positions", "_shape", "_before"])
+
+
+def _orderings_of(shapes: DataFrame) -> DataFrame:
+    """The distinct orderings of each `_shape`, by `_rank`. All shapes together have 598,445."""
+    rest, digit = F.col("_rest"), F.col("_digit")
+    partial = (
+        shapes.select("_shape")
+        .distinct()
+        .repartition(task_count(shapes.sparkSession), "_shape")
+        .withColumns({"_ordering": F.lit(""), "_rest": F.col("_shape")})
     )
-    picks = [f"_pick{place}" for place in range(MAX_ITEMS)]
-    for pick in picks:
-        left = F.size(bag)
-        rows = rows.withColumn(pick, F.get(bag, quotient(rank * left, orderings).cast("int")))
-        # Once the bag is empty the pick is null, and so is everything derived from it.
-        smaller = F.array_position(bag, F.col(pick)).cast("int") - 1
-        copies = left - F.array_size(F.array_remove(bag, F.col(pick)))
-        rows = rows.withColumns(
-            {
-                "_rank": rank - quotient(orderings * smaller, left),
-                "_orderings": quotient(orderings * copies, left),
-                "_bag": F.concat(F.slice(bag, 1, smaller), F.slice(bag, smaller + 2, left)),
-            }
+    for _ in range(MAX_ITEMS):
+        # An empty rest splits into one empty digit, so a finished ordering passes through.
+        partial = partial.withColumn("_digit", F.explode(F.array_distinct(F.split(rest, "")))).select(
+            "_shape",
+            F.concat("_ordering", digit).alias("_ordering"),
+            F.overlay(rest, F.lit(""), F.instr(rest, digit), 1).alias("_rest"),
         )
-    values = F.slice(F.array([F.get(items, pick) for pick in picks]), 1, F.col("_length"))
-    return rows.select(*carried, number, values.alias(result))
+    rank = F.row_number().over(Window.partitionBy("_shape").orderBy("_ordering"))
+    picks = F.array_remove(F.split("_ordering", ""), "").cast("array<tinyint>")
+    return partial.select("_shape", rank.alias("_rank"), picks.alias("_picks"))
+
+
+def _explode_orderings(selections: DataFrame, shapes: DataFrame, items: str, name: str) -> DataFrame:
+    """Arrange each row's `items` in every ordering of its `_shape`, numbered on from `_before`."""
+    picked = [F.get(items, F.get("_picks", place)) for place in range(MAX_ITEMS)]
+    return _deal_out(selections).join(F.broadcast(_orderings_of(shapes)), "_shape").select(
+        *selections.drop(items, "_shape", "_before").columns,
+        (F.col("_before").cast("long") + F.col("_rank")).alias(f"{name}_no"),
+        F.slice(F.array(picked), 1, F.size("_picks")).alias(name),
+    )

@@ -1,6 +1,5 @@
 """Keyed tables, their one-to-many links, and the features that a row inherits through them."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -8,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.columns import keep_filled
 from tallyforge.operators.joins import lookup_join
 from tallyforge.reporting import require_none
 
@@ -29,8 +29,7 @@ class Link(NamedTuple):
 
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Derive a parent table: the distinct values of `columns` in which none is null."""
-    filled = reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
-    return df.select(*columns).where(filled).distinct()
+    return keep_filled(df, columns).select(*columns).distinct()
 
 
 def check_keys(entities: Mapping[str, Entity]) -> None:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from tallyforge.operators import forests
 from tallyforge.operators.forests import Forest
 from tallyforge.operators.joins import lookup_join
+from tallyforge.session import task_count
 from tallyforge.workspace import materialize
 
 LOCAL_ROWS = 200_000
 # A group's trees are shared among as many tasks as keep rows times trees below this in each.
-TREE_ROWS_PER_TASK = 200_000
+TREE_ROWS_PER_TASK = 500_000
+# Features are cut at this many quantiles, as MLlib cuts them.
+BINS = 32
 
 
 def classify_per_key(
@@ -61,7 +64,9 @@ def _classify_in_tasks(
         names, classes = np.unique(group[label].to_numpy()[~is_test], return_inverse=True)
         share = forest._replace(trees=len(range(part, forest.trees, parts)))
         random = np.random.default_rng([forest.seed, part])
-        votes = _grow_and_vote(points[~is_test], classes, points[is_test], share, random)
+        cuts = np.quantile(points[~is_test], np.arange(1, BINS) / BINS, axis=0)
+        binned = np.column_stack([*map(np.searchsorted, cuts.T, points.T)])
+        votes = _grow_and_vote(binned[~is_test], classes, binned[is_test], share, random)
         once_per_class = np.flatnonzero(is_test).repeat(len(names))
         ballots = group.select([key, row_id, label]).take(once_per_class)
         candidates = pa.array(np.tile(names, len(votes)), group[label].type)
@@ -72,6 +77,7 @@ def _classify_in_tasks(
     return (
         split.withColumn("_parts", parts)
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .repartition(task_count(split.sparkSession), key, "_part")
         .groupBy(key, "_part")
         .applyInArrow(vote, schema.add("_votes", "double"))
         .groupBy(key, row_id, label, "_class")
@@ -92,63 +98,54 @@ def _grow_and_vote(
 
     The queries descend along with the resampled training points, so no tree has to be stored.
     """
-    class_count, nodes = classes.max() + 1, forest.trees
+    kinds, nodes = classes.max() + 1, forest.trees
     point = random.integers(len(points), size=nodes * len(points))
     point_node = np.arange(nodes).repeat(len(points))
     query_node, query = np.indices((nodes, len(queries))).reshape(2, -1)
-    votes = np.zeros((len(queries), class_count))
+    votes = np.zeros((len(queries), kinds))
     for depth in range(forest.max_depth + 1):
-        counts = np.zeros((nodes, class_count))
-        np.add.at(counts, (point_node, classes[point]), 1)
-        is_mixed = (np.count_nonzero(counts, axis=1) > 1) & (depth < forest.max_depth)
-        mixed = is_mixed[point_node]
-        feature, threshold = _best_splits(
-            points[point[mixed]], classes[point[mixed]], point_node[mixed], counts, random
-        )
-        splits = ~np.isnan(threshold)
-        arrived = ~splits[query_node]
-        shares = counts / counts.sum(axis=1, keepdims=True)
+        counts = _tally((point_node, classes[point]), (nodes, kinds))
+        grows = (np.count_nonzero(counts, axis=1) > 1) & (depth < forest.max_depth)
+        arrived = ~grows[query_node]
+        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         np.add.at(votes, query[arrived], shares[query_node[arrived]])
-        point, point_node = _descend(points, point, point_node, feature, threshold)
-        query, query_node = _descend(queries, query, query_node, feature, threshold)
-        nodes = 2 * splits.sum()
-        if not len(query):
+        if arrived.all():
             break
+        renumbered, going_on = grows.cumsum() - 1, grows[point_node]
+        point, point_node = point[going_on], renumbered[point_node[going_on]]
+        query, query_node = query[~arrived], renumbered[query_node[~arrived]]
+        feature, cut = _best_splits(points, classes, point, point_node, random)
+        point_node = 2 * point_node + (points[point, feature[point_node]] > cut[point_node])
+        query_node = 2 * query_node + (queries[query, feature[query_node]] > cut[query_node])
+        nodes = 2 * len(cut)
     return votes
 
 
 def _best_splits(
     points: np.ndarray,
     classes: np.ndarray,
+    point: np.ndarray,
     node: np.ndarray,
-    counts: np.ndarray,
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the cut of least Gini impurity among √n random features; NaN if there is none."""
-    nodes, feature_count = len(counts), points.shape[1]
-    feature, threshold, best = np.zeros(nodes, int), np.full(nodes, np.nan), np.zeros(nodes)
-    drawn = random.random((feature_count, nodes)).argsort(axis=0)[: math.isqrt(feature_count)]
-    for tried in drawn:
-        values = points[np.arange(len(points)), tried[node]]
-        order = np.lexsort((values, node))
-        values, owner = values[order], node[order]
-        one_hot = np.eye(counts.shape[1])[classes[order]]
-        running = one_hot.cumsum(axis=0)
-        cut = np.flatnonzero((owner[:-1] == owner[1:]) & (values[:-1] < values[1:]))
-        left = running[cut] - (running - one_hot)[owner.searchsorted(owner[cut])]
-        purity = sum((side**2).sum(1) / side.sum(1) for side in (left, counts[owner[cut]] - left))
-        np.maximum.at(best, owner[cut], purity)
-        won = cut[purity == best[owner[cut]]]
-        middle = (values[won] + values[won + 1]) / 2
-        feature[owner[won]] = tried[owner[won]]
-        threshold[owner[won]] = np.where(middle < values[won + 1], middle, values[won])
-    return feature, threshold
-
-
-def _descend(
-    data: np.ndarray, row: np.ndarray, node: np.ndarray, feature: np.ndarray, threshold: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Move rows to the children of their nodes, numbered afresh. Rows at leaves drop out."""
-    splits = ~np.isnan(threshold)
-    row, node = row[splits[node]], node[splits[node]]
-    return row, 2 * (splits.cumsum()[node] - 1) + (data[row, feature[node]] > threshold[node])
+    """Per node, the feature and cut of least Gini impurity among √n random features."""
+    nodes, width = node.max() + 1, points.shape[1]
+    drawn = random.random((width, nodes)).argsort(axis=0)[: math.isqrt(width)]
+    purities = []
+    for feature in drawn:
+        places = classes[point], points[point, feature[node]], node
+        left = _tally(places, (classes.max() + 1, BINS, nodes)).cumsum(axis=1)
+        sides = left, left[:, -1:] - left
+        purities.append(sum((side**2).sum(0) / np.maximum(side.sum(0), 1) for side in sides))
+    winner, every = np.max(purities, axis=1).argmax(axis=0), np.arange(nodes)
+    purity = np.array(purities)[winner, :, every]
+    # Empty bins make a run of equally good cuts. Its middle keeps both classes at a distance.
+    first = purity.argmax(axis=1)
+    worse = (purity < purity.max(axis=1, keepdims=True)) & (np.arange(BINS) > first[:, None])
+    cut = np.where(worse.any(axis=1), (first + worse.argmax(axis=1) - 1) // 2, BINS)
+    return drawn[winner, every], cut
+
+
+def _tally(places: tuple[np.ndarray, ...], shape: tuple[int, ...]) -> np.ndarray:
+    flat = np.ravel_multi_index(places, shape)
+    return np.bincount(flat, minlength=math.prod(shape)).reshape(shape)

@@ -40,7 +40,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `df` to a table with one row per key: by broadcast if that is small, else salted.
+    """Join `df` to a table with few rows per key: by broadcast if that is small, else salted.
 
     The lookup side is computed first so that its size is measured, not estimated.
     """

@@ -1,6 +1,6 @@
 """Row numbers, first rows and latest versions, without sorting any key in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +72,12 @@ def first_period(df: DataFrame, keys: Sequence[str], ts: str, hours: int) -> Dat
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by `order`, chosen before the shuffle where possible."""
-    latest = F.max_by(F.struct(df.drop(*keys).columns), F.struct(*order))
-    return df.groupBy(*keys).agg(latest.alias("_row")).select(*keys, "_row.*").select(df.columns)
+    return _one_per_key(df, keys, order, F.max_by)
+
+
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts first by `order`."""
+    return _one_per_key(df, keys, order, F.min_by)
 
 
 def split_by_range(df: DataFrame, order: Sequence[str], parts: int) -> list[DataFrame]:
@@ -102,3 +106,10 @@ def range_filters(
 
     edges = [F.lit(True), *map(reached, bounds), F.lit(False)]
     return [start & ~end for start, end in zip(edges, edges[1:])]
+
+
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    chosen = pick(F.struct(df.drop(*keys).columns), F.struct(*order))
+    return df.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*").select(df.columns)

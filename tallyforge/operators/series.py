@@ -1,26 +1,28 @@
 """Ordered work on series of any length, such as recordings, split over many tasks.
 
 A series is cut into blocks of bounded size. Rows are only ever sorted within a block; what a block
-needs to know about the others comes from a table with one row per block.
+needs to know about the others comes from a table with one narrow row per block.
 """
 
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.numeric import quotient, rate
+from tallyforge.operators.columns import keep_filled
 from tallyforge.operators.ordering import sum_before
 
 BLOCK_ROWS_SETTING = "spark.tallyforge.blockRows"
-DEFAULT_BLOCK_ROWS = 32_768
+DEFAULT_BLOCK_ROWS = 8_192
+BLOCKS_PER_CHUNK = 4
 
 
 def block_rows(spark: SparkSession) -> int:
-    """How many rows of a series one task handles at a time."""
+    """The most rows of a series that are sorted together."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
@@ -33,47 +35,44 @@ def index_series(
     one over the first time step, and null unless that is positive. The rows that meet `subset`
     are also numbered on their own, as `subset_idx` out of `subset_samples`.
     """
-    rows = _in_blocks(df, keys, counter)
-    series = Window.partitionBy(*keys)
-    sizes = [F.count("*").alias("_rows")]
+    block, series = [*keys, "_block"], Window.partitionBy(*keys)
+    sizes = {"_size": F.size("_rows")}
     facts = {
-        "_offset": sum_before("_rows", keys, ["_block"]),
-        "samples": F.sum("_rows").over(series),
+        "_offset": sum_before("_size", keys, ["_block"]),
+        "samples": F.sum("_size").over(series),
         "fs": rate(1, F.first("_first_step").over(series.orderBy("_block"))),
     }
     added = [(F.col("_offset") + F.col("_place")).alias("idx"), "samples", "fs"]
+    marked = df
     if subset is not None:
-        so_far = _block_order(keys, counter).rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("_subset_place", F.when(subset, F.count_if(subset).over(so_far) - 1))
-        sizes.append(F.count_if(subset).alias("_subset_rows"))
-        facts["_subset_offset"] = sum_before("_subset_rows", keys, ["_block"])
-        facts["subset_samples"] = F.sum("_subset_rows").over(series)
-        subset_idx = F.col("_subset_offset") + F.col("_subset_place")
+        marked = df.withColumn("_in_subset", subset.eqNullSafe(True))
+        sizes["_subset_size"] = F.size(F.array_remove("_rows._in_subset", False))
+        facts["_subset_offset"] = sum_before("_subset_size", keys, ["_block"])
+        facts["subset_samples"] = F.sum("_subset_size").over(series)
+        place = sum_before(F.col("_in_subset").cast("int"), block, ["_place"])
+        subset_idx = F.when(F.col("_in_subset"), F.col("_subset_offset") + place)
         added += [subset_idx.alias("subset_idx"), "subset_samples"]
-    block = [*keys, "_block"]
-    blocks = _block_clocks(rows, keys, time, sizes).withColumns(facts).select(*block, *facts)
-    return rows.join(blocks, block).select(*df.columns, *added)
+
+    blocks = _blocks(marked, keys, counter)
+    known = _summaries(blocks, keys, time, sizes).withColumns(facts).select(*block, *facts)
+    return _rows_of(blocks.join(known, block)).select(*df.columns, *added)
 
 
 def sampling_rate(df: DataFrame, keys: Sequence[str], counter: str, time: str) -> DataFrame:
     """Per series: `samples`, `fs` from the first step, `mean_rate` overall, and `max_gap_s`."""
-    step = F.col(time) - F.lag(time).over(_block_order(keys, counter))
-    rows = _in_blocks(df, keys, counter).withColumn("_step", step)
-    summary = [
-        F.count("*").alias("_rows"),
-        F.max_by(time, "_place").alias("_end"),
-        F.max("_step").alias("_step"),
-    ]
+    times = F.col("_rows")[time]
+    steps = F.zip_with(times, F.slice(times, 2, F.size("_rows")), lambda now, then: then - now)
+    clock = {"_size": F.size("_rows"), "_end": F.element_at(times, -1), "_step": F.array_max(steps)}
     step_in = F.col("_start") - F.lag("_end").over(Window.partitionBy(*keys).orderBy("_block"))
     span = F.max_by("_end", "_block") - F.min_by("_start", "_block")
     return (
-        _block_clocks(rows, keys, time, summary)
+        _summaries(_blocks(df.select(*keys, counter, time), keys, counter), keys, time, clock)
         .withColumn("_step", F.greatest("_step", step_in))
         .groupBy(*keys)
         .agg(
-            F.sum("_rows").alias("samples"),
+            F.sum("_size").alias("samples"),
             rate(1, F.min_by("_first_step", "_block")).alias("fs"),
-            rate(F.sum("_rows") - 1, span).alias("mean_rate"),
+            rate(F.sum("_size") - 1, span).alias("mean_rate"),
             F.max("_step").alias("max_gap_s"),
         )
     )
@@ -81,11 +80,12 @@ def sampling_rate(df: DataFrame, keys: Sequence[str], counter: str, time: str) -
 
 def number_in_series(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number a selection of indexed rows from 1, by `idx`."""
-    rows = _in_blocks(df, keys, "idx")
-    blocks = rows.groupBy(*keys, "_block").count()
-    offsets = blocks.select(*keys, "_block", sum_before("count", keys, ["_block"]).alias("_offset"))
+    block = [*keys, "_block"]
+    blocks = _blocks(df, keys, "idx")
+    sizes = blocks.select(*block, F.size("_rows").alias("_size"))
+    offsets = sizes.select(*block, sum_before("_size", keys, ["_block"]).alias("_offset"))
     number = F.col("_offset") + F.col("_place") + 1
-    return rows.join(offsets, [*keys, "_block"]).select(*df.columns, number.alias(name))
+    return _rows_of(blocks.join(offsets, block)).select(*df.columns, number.alias(name))
 
 
 def map_chunks(
@@ -99,10 +99,10 @@ def map_chunks(
 
     `rows` is sorted by `idx`: the chunk's own rows, at `owned`, and up to `overlap` rows of each
     neighbour. The result has the columns of `df`, the number of the `_chunk`, and those declared
-    in `added`. A chunk is made at least four overlaps long, which limits the copied rows to half.
+    in `added`. Chunks grow with a long overlap, so that at most half as many rows are copied.
     """
     idx = F.col("idx")
-    length = F.greatest(F.lit(block_rows(df.sparkSession)), 4 * F.col("_overlap"))
+    length = BLOCKS_PER_CHUNK * F.greatest(F.lit(block_rows(df.sparkSession)), "_overlap")
     needed_by = F.sequence(
         quotient(idx - F.col("_overlap"), length), quotient(idx + F.col("_overlap"), length)
     )
@@ -123,29 +123,28 @@ def map_chunks(
     return routed.groupBy(*keys, "_chunk").applyInArrow(run, schema)
 
 
-def _block_order(keys: Sequence[str], *order: str) -> WindowSpec:
-    return Window.partitionBy(*keys, "_block").orderBy(*order)
+def _blocks(df: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
+    """The distinct `_rows` of each `_block`, in order. Copies collapse before the shuffle."""
+    block = [*keys, "_block"]
+    row = F.struct(counter, *df.drop(*keys, counter).columns)
+    rows = df.withColumn("_block", quotient(counter, block_rows(df.sparkSession)))
+    # The join with the block summaries would add this filter to one of its sides only. With it on
+    # both, they are the same plan and share one shuffle.
+    return keep_filled(rows, block).groupBy(block).agg(F.sort_array(F.collect_set(row)).alias("_rows"))
 
 
-def _in_blocks(df: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
-    """The distinct rows, each with its `_block` and its `_place` in it, from 0."""
-    # Sorting by every column stops Catalyst from pruning any, so the rows and the summary of their
-    # blocks are read from the same shuffle.
-    previous = F.lag(counter).over(_block_order(keys, counter, *df.drop(*keys, counter).columns))
-    return (
-        df.withColumn("_block", quotient(counter, block_rows(df.sparkSession)))
-        .withColumn("_copy", previous.eqNullSafe(F.col(counter)))
-        .where(~F.col("_copy"))
-        .withColumn("_place", F.row_number().over(_block_order(keys, counter)) - 1)
-    )
+def _rows_of(blocks: DataFrame) -> DataFrame:
+    """Undo `_blocks`, giving each row its `_place` in the block, from 0."""
+    carried = blocks.drop("_rows").columns
+    exploded = blocks.select(*carried, F.posexplode_outer("_rows").alias("_place", "_row"))
+    return exploded.select(*carried, "_place", "_row.*")
 
 
-def _block_clocks(rows: DataFrame, keys: Sequence[str], time: str, more: list[Column]) -> DataFrame:
-    """Per block, the aggregates `more`, its `_start` and the `_first_step` in time from there."""
-    opening = [
-        F.max(F.when(F.col("_place") == place, F.col(time))).alias(name)
-        for place, name in enumerate(["_start", "_second"])
-    ]
+def _summaries(
+    blocks: DataFrame, keys: Sequence[str], time: str, more: dict[str, Column]
+) -> DataFrame:
+    """Per block, the values `more`, its `_start` and the `_first_step` in time from there."""
+    opening = {"_start": F.get("_rows", 0)[time], "_second": F.get("_rows", 1)[time]}
     next_start = F.lead("_start").over(Window.partitionBy(*keys).orderBy("_block"))
-    blocks = rows.groupBy(*keys, "_block").agg(*opening, *more)
-    return blocks.withColumn("_first_step", F.coalesce("_second", next_start) - F.col("_start"))
+    narrow = blocks.withColumns(opening | more).drop("_rows")
+    return narrow.withColumn("_first_step", F.coalesce("_second", next_start) - F.col("_start"))

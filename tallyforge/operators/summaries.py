@@ -32,6 +32,17 @@ def value_counts(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFra
     return rank_counts(counts, value, "row_count", keys)
 
 
+def count_counters(df: DataFrame, keys: Sequence[str], counter: str, name: str) -> DataFrame:
+    """The exact number of distinct values of an integer counter per key.
+
+    Each value sets one bit of a 64-bit word before the shuffle, so for a counter with few gaps 64
+    times fewer rows are moved than by `count_distinct`.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(counter, 64).cast("int"))
+    words = df.groupBy(*keys, F.shiftright(counter, 6)).agg(F.bit_or(bit).alias("_word"))
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("_word")).alias(name))
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """An aggregate sketch of distinct values. Repeats and row order do not change it."""
     return F.theta_sketch_agg(value, SKETCH_BITS)

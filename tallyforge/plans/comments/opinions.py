@@ -13,6 +13,7 @@ from tallyforge.reporting import report
 from tallyforge.session import task_count
 from tallyforge.sources.comment_pages import flatten_comment_threads, unreadable_pages
 from tallyforge.sources.csv_files import export_csv
+from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.workspace import materialize
 
 # How many comments of a video are collected by default, and how many an analysis covers.
@@ -50,14 +51,17 @@ def first_comments(pages: DataFrame, limit: int = COLLECTION_LIMIT) -> DataFrame
     )
 
 
-def scored_first_comments(pages: DataFrame, lexicon: DataFrame, limit: int) -> DataFrame:
-    """`first_comments` with their scores. Comments past the limit are never scored."""
+def scored_first_comments(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> DataFrame:
+    """`first_comments`, scored by the lexicon or, without one, as English phrases."""
     first = first_comments(pages, limit).drop("author", "published_at")
-    return sentiment.sentiment_score(first, ["video_id", "comment_no"], "text", lexicon)
+    ids = ["video_id", "comment_no"]
+    if lexicon is None:
+        return sentiment.phrase_polarity(first, ids, "text", english_lexicon(pages.sparkSession))
+    return sentiment.sentiment_score(first, ids, "text", lexicon)
 
 
 def export_sentiment(
-    pages: DataFrame, lexicon: DataFrame, folder: str, limit: int = ANALYSIS_LIMIT
+    pages: DataFrame, lexicon: DataFrame | None, folder: str, limit: int = ANALYSIS_LIMIT
 ) -> DataFrame:
     """Write one spreadsheet-ready CSV file per video into a new folder and return the rows."""
     report(unreadable_pages(pages).select("video_id", "page_id", "state"), "Unreadable pages")

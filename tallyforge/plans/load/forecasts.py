@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.functions.tariff import tariff_price
-from tallyforge.operators.ordering import latest_per_key
+from tallyforge.operators.joins import GroupFeature, attach_group_features, join_with_suffixes
+from tallyforge.operators.ordering import earliest_per_key, latest_per_key
+from tallyforge.sources import synthetic
 from tallyforge.sources.stored import AppendTable, MergeTable
 
 DAY = ("site_id", "load_date")
 HOUR = ("load_date", "site_id", "ts")
+REVISION_ORDER = ("issued_at", "forecast_id")
 
 
 def usable_revisions(forecasts: DataFrame) -> DataFrame:
@@ -33,6 +36,39 @@ def current_hours(forecasts: DataFrame) -> DataFrame:
     return _latest(usable_revisions(forecasts), HOUR)
 
 
+def revision_effects(forecasts: DataFrame) -> DataFrame:
+    """Each hour's first and latest usable forecast side by side, and how the two differ."""
+    revisions = usable_revisions(forecasts)
+    first, latest = (
+        pick(revisions, HOUR, REVISION_ORDER).select(*HOUR, "forecast_id", "hour_load", "price")
+        for pick in (earliest_per_key, latest_per_key)
+    )
+
+    def cost(suffix: str) -> Column:
+        return F.col(f"hour_load{suffix}") * F.col(f"price{suffix}")
+
+    return (
+        join_with_suffixes(first, latest, HOUR, ("_first", "_latest"))
+        .drop("load_date")
+        .withColumn("load_change", F.col("hour_load_latest") - F.col("hour_load_first"))
+        .withColumn("cost_change", cost("_latest") - cost("_first"))
+    )
+
+
+def synthetic_hours(forecasts: DataFrame, seed: int = 42) -> DataFrame:
+    """The forecast hours with modelled loads, scaled to each site's mean, at the standard tariff."""
+    revisions = usable_revisions(forecasts)
+    site_mean = GroupFeature("base", "site_id", F.avg("hour_load"))
+    hours = attach_group_features(revisions.select("site_id", "ts").distinct(), [site_mean], revisions)
+    noise = F.col("base") * synthetic.LOAD_NOISE / synthetic.BASE_LOAD
+    return hours.select(
+        "site_id",
+        "ts",
+        synthetic.modelled_load(F.col("base"), noise, seed).alias("load_forecast"),
+        tariff_price("ts").alias("energy_price"),
+    )
+
+
 class ForecastStore:
     """The `current_hours` of all batches merged so far, whatever their order."""
 
@@ -47,4 +83,4 @@ class ForecastStore:
 
 
 def _latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(revisions, keys, ["issued_at", "forecast_id"])
+    return latest_per_key(revisions, keys, REVISION_ORDER)

@@ -5,20 +5,30 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import load_shifting
 from tallyforge.operators.ordering import split_by_range
-from tallyforge.plans.load import proposals, schedules
-from tallyforge.plans.load.forecasts import DAY, ForecastStore, current_hours
+from tallyforge.plans.load import forecasts, proposals, schedules
+from tallyforge.plans.load.forecasts import DAY
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import scratch_folder
 
 
 def load_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored load and price of every site and hour after merging two batches of forecasts."""
-    store = ForecastStore(spark, scratch_folder(spark, "forecasts"))
+    store = forecasts.ForecastStore(spark, scratch_folder(spark, "forecasts"))
     for batch, rows in enumerate(split_by_range(_forecasts(spark, data_dir), ["forecast_id"], 2)):
         store.merge(rows, batch)
     return store.hours.read().drop("load_date", "issued_at")
 
 
+def load_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far revisions moved each hour's load and cost from its first forecast."""
+    return forecasts.revision_effects(_forecasts(spark, data_dir))
+
+
+def load_synthetic_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real sites and hours with generated load curves, for sharing without the real ones."""
+    return forecasts.synthetic_hours(_forecasts(spark, data_dir))
+
+
 def load_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bill of every site and day, at its own prices and at the standard tariff."""
     return schedules.daily_bills(_hours(spark, data_dir))
@@ -90,4 +100,4 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_hours(_forecasts(spark, data_dir))
+    return forecasts.current_hours(_forecasts(spark, data_dir))

@@ -11,6 +11,7 @@ from tallyforge.operators import lowpass
 from tallyforge.operators.intervals import aggregate_over_intervals
 from tallyforge.operators.peaks import detect_smoothed_peaks
 from tallyforge.operators.series import number_in_series
+from tallyforge.operators.summaries import count_counters
 from tallyforge.plans.motion.samples import (
     RECORDING,
     clock_report,
@@ -103,14 +104,16 @@ def report_from_exports(lines: DataFrame) -> DataFrame:
 
 def steps_by_minute(samples: DataFrame) -> DataFrame:
     """Samples, steps and their mean height in every minute of a recording that has samples."""
-    minute = [*RECORDING, F.floor(F.col("time_s") / 60).alias("minute_no")]
-    minutes = samples.groupBy(minute).agg(F.count_distinct("sample_no").alias("samples"))
+    minute = [*RECORDING, "minute_no"]
+    timed = {"minute_no": F.floor(F.col("time_s") / 60)}
+    minutes = count_counters(samples.withColumns(timed), minute, "sample_no", "samples")
     steps = (
         find_steps(samples)
+        .withColumns(timed)
         .groupBy(minute)
         .agg(F.count("*").alias("steps"), F.avg("peak_height").alias("mean_peak_height"))
     )
-    return minutes.join(steps, [*RECORDING, "minute_no"], "left").fillna(0, ["steps"])
+    return minutes.join(steps, minute, "left").fillna(0, ["steps"])
 
 
 def walking_gait(recordings: DataFrame, samples: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.motion import magnitude
+from tallyforge.functions.numeric import quotient
 from tallyforge.operators import series
 from tallyforge.operators.columns import keep_finite
+from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.lowpass import lowpass_filter
 from tallyforge.operators.ordering import first_per_key
 from tallyforge.reporting import report
@@ -15,6 +17,7 @@ from tallyforge.workspace import materialize, write_table
 
 RECORDING = ("recording_id",)
 AXES = ("acc_x", "acc_y", "acc_z")
+PREVIEW_RANGE = 32
 
 
 def uploaded_samples(uploads: DataFrame) -> DataFrame:
@@ -53,16 +56,22 @@ def ingest_exports(lines: DataFrame, path: str) -> DataFrame:
 
 
 def preview(samples: DataFrame, n: int = 5) -> DataFrame:
-    """The first `n` distinct samples of every recording, numbered from 0."""
-    first = first_per_key(samples.distinct(), RECORDING, ["sample_no"], n, "place")
+    """The first `n` distinct samples of every recording, numbered from 0.
+
+    They lie in the first `n` occupied ranges of sample numbers, so only those are deduplicated.
+    """
+    span = [*RECORDING, "range_no"]
+    ranged = samples.withColumn("range_no", quotient("sample_no", PREVIEW_RANGE))
+    opening = first_per_key(ranged.select(span).distinct(), RECORDING, ["range_no"], n, "place")
+    early = lookup_join(ranged, opening.select(span), span, "inner").distinct()
+    first = first_per_key(early, RECORDING, ["sample_no"], n, "place")
     idx = (F.col("place") - 1).cast("long").alias("idx")
     return first.select(*RECORDING, idx, "sample_no", *SAMPLE_COLUMNS)
 
 
 def clock_report(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     """The sample count, rates and largest time gap of every recording in `recordings`."""
-    times = samples.select(*RECORDING, "sample_no", "time_s")
-    rates = series.sampling_rate(times, RECORDING, "sample_no", "time_s")
+    rates = series.sampling_rate(samples, RECORDING, "sample_no", "time_s")
     known = recordings.select(*RECORDING).distinct()
     return known.join(rates, list(RECORDING), "left").fillna(0, ["samples"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import is_finite
 from tallyforge.operators import forests
-from tallyforge.operators.columns import select_features
+from tallyforge.operators.columns import keep_filled, select_features
 from tallyforge.operators.forests import Forest
 from tallyforge.operators.joins import attach_group_features
 from tallyforge.operators.metrics import rmse
@@ -38,7 +38,7 @@ TEST_SIZE = 0.2
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings a model can learn from: both ids and a finite consumption."""
-    return _identified(readings).where(is_finite(CONSUMPTION))
+    return keep_filled(readings, IDS).where(is_finite(CONSUMPTION))
 
 
 def assess_forest(
@@ -99,7 +99,7 @@ def compare_strategies(
 def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Forest()) -> DataFrame:
     """Save a forest trained on all usable readings and let it fill in those without a value."""
     known = usable_readings(readings)
-    featured = _with_features_of(_identified(readings), known)
+    featured = _with_features_of(keep_filled(readings, IDS), known)
     missing = featured.where(~is_finite(CONSUMPTION))
     model = _fit(featured.where(is_finite(CONSUMPTION)), FEATURES, forest)
     if model:
@@ -157,10 +157,6 @@ def baseline_errors(readings: DataFrame) -> DataFrame:
     return groups.agg(predictors.alias("predictors")).select(F.inline("predictors"))
 
 
-def _identified(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-
-
 def _with_features_of(readings: DataFrame, known: DataFrame) -> DataFrame:
     """Attach the group features of `known`. An id it lacks gets its overall mean or maximum."""
     features = group_features()

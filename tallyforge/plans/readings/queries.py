@@ -6,6 +6,7 @@ from tallyforge.operators.entities import Entity, Link, entity_features
 from tallyforge.operators.ordering import add_row_index, head_rows, split_by_range
 from tallyforge.operators.splits import train_test_split
 from tallyforge.plans.readings import features, models
+from tallyforge.sources.synthetic import modelled_consumption
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import scratch_folder
 
@@ -17,6 +18,11 @@ def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_rows(_readings(spark, data_dir), ARRIVAL)
 
 
+def readings_synthetic_copy(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The readings with generated consumption: test data with the real keys and their skew."""
+    return _readings(spark, data_dir).withColumn(features.CONSUMPTION, modelled_consumption(seed))
+
+
 def reading_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gapless index over all readings, from 0, in order of arrival."""
     arrivals = _readings(spark, data_dir).select(*ARRIVAL)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.columns import compute_once
+from tallyforge.sources.filesystem import source_file
 
 # The fields of an answer that are read. All others, replies included, are ignored.
 COMMENT = "struct<textDisplay: string, authorDisplayName: string, publishedAt: string>"
@@ -16,7 +17,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Answers saved as `<folder>/<video_id>/<page_id>.json`, the number rising per video."""
     files = spark.read.text(f"{folder}/*/*.json", wholetext=True)
-    path = F.split(F.col("_metadata.file_path"), "/")
+    path = F.split(source_file(), "/")
     return files.select(
         F.substring_index(F.element_at(path, -1), ".", 1).cast("long").alias("page_id"),
         F.element_at(path, -2).alias("video_id"),

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import sum_before
+from tallyforge.sources.filesystem import source_file
 from tallyforge.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -46,7 +47,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     split = ["file", "_split"]
     lines = materialize(
         spark.read.text(folder).select(
-            F.col("_metadata.file_path").alias("file"),
+            source_file().alias("file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_count"),
             F.col("value").alias("line"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes
+from tallyforge.sources.filesystem import source_file
 from tallyforge.sources.synthetic import INTEGER_RANGE, integer_columns, random_integers
 
 FIELD = "(?:-?[0-9]{1,18})?"
@@ -65,9 +66,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines are validated as text before they are parsed because the CSV reader alone is too
     forgiving: it takes "+5", strips quotes and skips blank lines.
     """
-    return spark.read.schema("line string").text(folder).select(
-        F.col("_metadata.file_path").alias("file"), "line"
-    )
+    lines = spark.read.schema("line string").text(folder)
+    return lines.select(source_file().alias("file"), "line")
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:

@@ -18,6 +18,7 @@ from tallyforge.plans.motion.gait import recording_gait
 from tallyforge.plans.motion.samples import RECORDING, magnitudes, uploaded_samples
 from tallyforge.plans.readings import features
 from tallyforge.sources import integer_csv
+from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.sources.stored import AppendTable, MergeTable
 from tallyforge.streaming.base import ResultTable, StreamJob
 from tallyforge.streaming.redelivery import drop_redelivered
@@ -96,9 +97,9 @@ class VideoSentiment(StreamJob):
 
     source_table = "comment_pages"
 
-    def __init__(self, spark: SparkSession, path: str, lexicon: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, lexicon: DataFrame | None = None):
         super().__init__(spark, path)
-        self._lexicon = lexicon
+        self._lexicon = english_lexicon(spark) if lexicon is None else lexicon
         self._labels = MergeTable(spark, f"{path}/labels", COMMENT_KEY, _newest)
         self._counts = MergeTable(spark, f"{path}/counts", ["video_id"], _add_counts)
 

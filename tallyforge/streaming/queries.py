@@ -15,54 +15,54 @@ DELIVERIES = 3
 PACKET_ARRIVAL = ("sent_at", "recording_id", "sample_no")
 
 
-def replay(job: StreamJob, data_dir: str, arrival: Sequence[str]) -> DataFrame:
-    """Deliver the job's table in parts. The job stops after each and restarts from its progress."""
-    inbox = scratch_folder(job.spark, "inbox")
-    table = read_table(job.spark, data_dir, job.source_table)
-    for delivery in split_by_range(table, arrival, DELIVERIES):
-        delivery.write.parquet(inbox, mode="append")
-        job.drain(inbox)
-    return job.result()
-
-
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer table after its CSV lines have streamed in, each loaded exactly once."""
     job = jobs.CsvLoad(spark, scratch_folder(spark, "csv-load"))
-    return replay(job, data_dir, ["line_no", "file_id"])
+    return _replay(job, data_dir, ["line_no", "file_id"])
 
 
 def stream_consumption_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily consumption statistics after all readings have streamed in."""
     job = jobs.DailyConsumption(spark, scratch_folder(spark, "consumption"))
-    return replay(job, data_dir, ["reading_id"])
+    return _replay(job, data_dir, ["reading_id"])
 
 
 def stream_load_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily costs under both methods after all revisions have streamed in."""
     job = jobs.LoadSchedules(spark, scratch_folder(spark, "schedules"))
-    return replay(job, data_dir, ["forecast_id"])
+    return _replay(job, data_dir, ["forecast_id"])
 
 
 def stream_video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's sentiment shares after all pages, edits included, have streamed in."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     job = jobs.VideoSentiment(spark, scratch_folder(spark, "sentiment"), lexicon)
-    return replay(job, data_dir, ["fetched_at", "page_id"])
+    return _replay(job, data_dir, ["fetched_at", "page_id"])
 
 
 def stream_accel_second_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One magnitude summary per recording and second, for charts of long signals."""
     job = jobs.SecondStats(spark, scratch_folder(spark, "seconds"))
-    return replay(job, data_dir, PACKET_ARRIVAL)
+    return _replay(job, data_dir, PACKET_ARRIVAL)
 
 
 def stream_gait_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's steps, cadence and step length after all packets have streamed in."""
     job = jobs.GaitMetrics(spark, scratch_folder(spark, "gait"))
-    return replay(job, data_dir, PACKET_ARRIVAL)
+    return _replay(job, data_dir, PACKET_ARRIVAL)
 
 
 def stream_live_step_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provisional steps that were announced while the packets streamed in."""
     job = LiveStepAlerts(spark, scratch_folder(spark, "alerts"))
-    return replay(job, data_dir, PACKET_ARRIVAL)
+    return _replay(job, data_dir, PACKET_ARRIVAL)
+
+
+def _replay(job: StreamJob, data_dir: str, arrival: Sequence[str]) -> DataFrame:
+    """Deliver the job's table in parts. The job stops after each and restarts from its progress."""
+    inbox = scratch_folder(job.spark, "inbox")
+    table = read_table(job.spark, data_dir, job.source_table)
+    for delivery in split_by_range(table, arrival, DELIVERIES):
+        delivery.write.parquet(inbox, mode="append")
+        job.drain(inbox)
+    return job.result()
