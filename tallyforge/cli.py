@@ -148,8 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
         for path in paths:
             command.add_argument(path)
         for option, default in options.items():
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            flag, hint = f"--{option.replace('_', '-')}", f"default: {default}"
+            command.add_argument(flag, type=type(default), default=default, help=hint)
         return command
 
     columns, forest = integer_csv.DEFAULT_COLUMNS, Forest()._asdict()
@@ -173,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(schedule, "forecasts", "out", period_hours=24, shiftable=SHIFTABLE_LOAD)
 
     command = add(sentiment, "pages", "out", limit=opinions.ANALYSIS_LIMIT)
-    command.add_argument("--json", action="store_true", help="pages are <video>/<number>.json files")
+    command.add_argument("--json", action="store_true", help="read <video>/<number>.json files")
     command.add_argument("--lexicon", help=lexicon_help)
 
     add(gait, "recordings", "out")

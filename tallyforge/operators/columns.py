@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numeric import is_finite, parse_number
 
 
+def other_columns(df: DataFrame, *excluded: str) -> list[str]:
+    """The names of the columns of `df`, in order, without those `excluded`."""
+    return [name for name in df.columns if name not in excluded]
+
+
 def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give the first columns these names, whatever they were called, and keep the rest."""
     if len(df.columns) < len(names):

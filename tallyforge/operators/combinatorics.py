@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import quotient
+from tallyforge.operators.columns import other_columns
 from tallyforge.session import task_count
 
 # Eight distinct items already give 19,173,961 sequences.
@@ -44,7 +45,7 @@ def explode_multisets(df: DataFrame, items: str, k: int) -> DataFrame:
             rows = _deal_out(rows)
     combination = F.array([F.get(items, pick) for pick in picks]).cast(df.schema[items].dataType)
     return rows.select(
-        *df.drop(items).columns, number.alias("combination_no"), combination.alias("combination")
+        *other_columns(df, items), number.alias("combination_no"), combination.alias("combination")
     )
 
 
@@ -67,7 +68,7 @@ def explode_sequences(df: DataFrame, items: str) -> DataFrame:
     """
     size = ["_symbols", "_length"]
     lists = _short_lists(df, items).select(
-        *df.drop(items).columns,
+        *other_columns(df, items),
         F.array_distinct(items).alias(items),
         F.size(F.array_distinct(items)).alias("_symbols"),
         F.explode(F.sequence(F.lit(0), F.size(items))).alias("_length"),
@@ -144,9 +145,10 @@ def _orderings_of(shapes: DataFrame) -> DataFrame:
         .repartition(task_count(shapes.sparkSession), "_shape")
         .withColumns({"_ordering": F.lit(""), "_rest": F.col("_shape")})
     )
+    # An empty rest splits into one empty digit, so a finished ordering passes through.
+    next_digit = F.explode(F.array_distinct(F.split(rest, "")))
     for _ in range(MAX_ITEMS):
-        # An empty rest splits into one empty digit, so a finished ordering passes through.
-        partial = partial.withColumn("_digit", F.explode(F.array_distinct(F.split(rest, "")))).select(
+        partial = partial.withColumn("_digit", next_digit).select(
             "_shape",
             F.concat("_ordering", digit).alias("_ordering"),
             F.overlay(rest, F.lit(""), F.instr(rest, digit), 1).alias("_rest"),
@@ -156,11 +158,14 @@ def _orderings_of(shapes: DataFrame) -> DataFrame:
     return partial.select("_shape", rank.alias("_rank"), picks.alias("_picks"))
 
 
-def _explode_orderings(selections: DataFrame, shapes: DataFrame, items: str, name: str) -> DataFrame:
+def _explode_orderings(
+    selections: DataFrame, shapes: DataFrame, items: str, name: str
+) -> DataFrame:
     """Arrange each row's `items` in every ordering of its `_shape`, numbered on from `_before`."""
     picked = [F.get(items, F.get("_picks", place)) for place in range(MAX_ITEMS)]
-    return _deal_out(selections).join(F.broadcast(_orderings_of(shapes)), "_shape").select(
-        *selections.drop(items, "_shape", "_before").columns,
+    ordered = _deal_out(selections).join(F.broadcast(_orderings_of(shapes)), "_shape")
+    return ordered.select(
+        *other_columns(selections, items, "_shape", "_before"),
         (F.col("_before").cast("long") + F.col("_rank")).alias(f"{name}_no"),
         F.slice(F.array(picked), 1, F.size("_picks")).alias(name),
     )

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.columns import keep_filled
+from tallyforge.operators.columns import keep_filled, other_columns
 from tallyforge.operators.joins import lookup_join
 from tallyforge.reporting import require_none
 
@@ -60,7 +60,9 @@ def check_links(entities: Mapping[str, Entity], links: Sequence[Link]) -> None:
         require_none(reduce(DataFrame.union, orphans), "Keys without a parent")
 
 
-def entity_features(entities: Mapping[str, Entity], links: Sequence[Link], target: str) -> DataFrame:
+def entity_features(
+    entities: Mapping[str, Entity], links: Sequence[Link], target: str
+) -> DataFrame:
     """The rows of `target` with the attributes of all their ancestors, as `<parent>__<column>`.
 
     A row whose link is null or leads nowhere stays, with nulls. A parent that has nothing but its
@@ -74,12 +76,13 @@ def entity_features(entities: Mapping[str, Entity], links: Sequence[Link], targe
             raise ValueError(f"The links form a cycle: {' -> '.join([*descendants, name])}.")
         rows = entities[name].table
         for _, foreign_key, parent_name in (link for link in links if link.child == name):
-            parent, key = with_ancestors(parent_name, (*descendants, name)), entities[parent_name].key
-            inherited = {column: f"{parent_name}__{column}" for column in parent.drop(key).columns}
+            parent = with_ancestors(parent_name, (*descendants, name))
+            key = entities[parent_name].key
+            attributes = other_columns(parent, key)
+            inherited = [f"{parent_name}__{attribute}" for attribute in attributes]
             if inherited:
-                lookup = parent.select(key, *inherited).toDF(foreign_key, *inherited.values())
-                joined = lookup_join(rows, lookup, [foreign_key])
-                rows = joined.select(*rows.columns, *inherited.values())
+                lookup = parent.select(key, *attributes).toDF(foreign_key, *inherited)
+                rows = lookup_join(rows, lookup, [foreign_key]).select(*rows.columns, *inherited)
         return rows
 
     check_keys(entities)

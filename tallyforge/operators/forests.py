@@ -11,6 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.columns import other_columns
 from tallyforge.reporting import DataError
 from tallyforge.workspace import materialize
 
@@ -34,7 +35,7 @@ def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> Pi
     That changes neither the best split nor any leaf value under squared error, and the trees
     then resample those merged rows.
     """
-    features = train.drop(label).columns
+    features = other_columns(train, label)
     merged = train.groupBy(features).agg(F.avg(label).alias(label), F.count("*").alias("_weight"))
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     learner = RandomForestRegressor(
@@ -51,9 +52,13 @@ def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> Pi
 
 
 def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel:
-    """Learn the string `label` from all other columns. A split considers √n of the n features."""
-    features = train.drop(label).columns
-    rows = _laid_out(train, train.columns)
+    """Learn the string `label` from all other columns. A split considers √n of the n features.
+
+    Equal rows are merged into one, weighted by their number.
+    """
+    features = other_columns(train, label)
+    merged = train.groupBy(train.columns).agg(F.count("*").alias("_weight"))
+    rows = _laid_out(merged, train.columns)
     # "keep" reserves a spare class, without which MLlib refuses data that has only one.
     encoder = StringIndexer(
         inputCol=label, outputCol="_class", stringOrderType="alphabetAsc", handleInvalid="keep"
@@ -62,6 +67,7 @@ def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> P
     learner = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_class",
+        weightCol="_weight",
         predictionCol="_predicted_class",
         rawPredictionCol="_votes",
         probabilityCol="_probability",

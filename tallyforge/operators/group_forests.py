@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators import forests
+from tallyforge.operators.columns import other_columns
 from tallyforge.operators.forests import Forest
 from tallyforge.operators.joins import lookup_join
 from tallyforge.session import task_count
@@ -38,7 +39,7 @@ def classify_per_key(
     `is_test` marks the test rows, `row_id` is unique within a key, and all other columns are
     features. Every key needs a training row.
     """
-    features = split.drop(key, row_id, label, "is_test").columns
+    features = other_columns(split, key, row_id, label, "is_test")
     split = materialize(split)
     sizes = split.groupBy(key).agg(F.count("*").alias("_rows"))
     is_small = F.col("_rows") <= local_rows

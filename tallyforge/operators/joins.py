@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType
 
-from tallyforge.operators.columns import suffix_clashes
+from tallyforge.operators.columns import other_columns, suffix_clashes
 from tallyforge.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tallyforge.broadcastBytes"
@@ -39,12 +39,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `df` to a table with few rows per key: by broadcast if that is small, else salted.
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`join_stored` for a lookup that is computed first, so that its size can be measured."""
+    return join_stored(df, materialize(lookup), on, how)
 
-    The lookup side is computed first so that its size is measured, not estimated.
-    """
-    lookup = materialize(lookup)
+
+def join_stored(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `df` to a stored table with few rows per key: by broadcast if it fits, else salted."""
     if fits_broadcast(lookup):
         return df.join(F.broadcast(lookup), list(on), how)
     return salted_join(df, lookup, on, how)
@@ -57,7 +62,7 @@ def salted_join(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A left or inner shuffle join in which the most frequent keys of `df` are split over tasks.
+    """A left, inner or semi join in which the most frequent keys of `df` are split over tasks.
 
     Only the lookup rows of those keys are copied. Every other key, which can hold no more than
     1/`SALTED_KEYS` of the rows, is joined as usual.
@@ -92,7 +97,7 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
     for field, bounds in zip(wanted.schema, wanted.agg(*extremes).first()):
         low, high = (F.lit(bound).cast(field.dataType) for bound in bounds)
         df = df.where(F.col(field.name).between(low, high))
-    return df.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(df.columns)
+    return join_stored(df, wanted, wanted.columns, "left_semi").select(df.columns)
 
 
 def attach_group_features(
@@ -115,6 +120,6 @@ def join_with_suffixes(
 ) -> DataFrame:
     """Left-join two tables on their unique key, suffixing the names that both of them have."""
     left_values, right_values = suffix_clashes(
-        left.drop(*on).columns, right.drop(*on).columns, suffixes
+        other_columns(left, *on), other_columns(right, *on), suffixes
     )
     return left.select(*on, *left_values).join(right.select(*on, *right_values), list(on), "left")

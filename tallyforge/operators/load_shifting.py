@@ -161,19 +161,21 @@ def _amount(shiftable: float) -> Column:
 
 
 def _with_tiers(hours: DataFrame, keys: Sequence[str], shiftable: float) -> DataFrame:
-    """Add the size and load of each hour's price tier, and the tier's change in a cheapest schedule.
+    """Add the size and load of each hour's price tier, and its change in a cheapest schedule.
 
     A tier takes the load of dearer hours for which cheaper hours have no room, or gives up its
     own to fill the room they have left.
     """
     tier = Window.partitionBy(*keys, "price")
     cheaper_hours = F.rank().over(Window.partitionBy(*keys).orderBy("price")) - 1
-    tiers = hours.withColumn("_above", sum_before("hour_load", keys, [F.desc("price")])).withColumns(
-        {
-            "_tier_hours": F.count("*").over(tier),
-            "_tier_load": F.sum("hour_load").over(tier),
-            "_excess": F.min("_above").over(tier) - cheaper_hours * _amount(shiftable),
-        }
-    )
+    totals = {
+        "_tier_hours": F.count("*").over(tier),
+        "_tier_load": F.sum("hour_load").over(tier),
+        "_excess": F.min("_above").over(tier) - cheaper_hours * _amount(shiftable),
+    }
     room = F.col("_tier_hours") * _amount(shiftable)
-    return tiers.withColumn("_tier_change", F.greatest(F.least("_excess", room), -F.col("_tier_load")))
+    return (
+        hours.withColumn("_above", sum_before("hour_load", keys, [F.desc("price")]))
+        .withColumns(totals)
+        .withColumn("_tier_change", F.greatest(F.least("_excess", room), -F.col("_tier_load")))
+    )

@@ -1,18 +1,17 @@
-"""A zero-phase Butterworth low-pass filter for indexed series.
+"""A zero-phase Butterworth low-pass filter for series of any length.
 
 The filter is recursive, but it forgets: after a few seconds a sample's influence is below double
 precision. Chunks that overlap by that much therefore give the same result as the whole series.
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.series import map_chunks
+from tallyforge.operators.series import Series, map_chunks
 
 # The filter for walking: it passes the step rhythm and removes tremor and knocks.
 CUTOFF_HZ = 2.0
@@ -33,12 +32,17 @@ def can_filter(cutoff: float = CUTOFF_HZ, order: int = ORDER) -> Column:
 
 
 def lowpass_filter(
-    df: DataFrame, keys: Sequence[str], value: str, cutoff: float = CUTOFF_HZ, order: int = ORDER
+    df: DataFrame,
+    series: Series,
+    value: str,
+    cutoff: float = CUTOFF_HZ,
+    order: int = ORDER,
+    subset: Column | None = None,
 ) -> DataFrame:
-    """Add `filtered` to series that have `idx` and `fs`, taking their samples as evenly spaced.
+    """The distinct rows with `filtered`, and with the numbering that `map_chunks` describes.
 
-    A series too short to filter is passed through. One whose rate is unknown, or no more than
-    twice the cutoff, gets null.
+    Samples are taken as evenly spaced at the rate `fs`. A series too short to filter is passed
+    through. One whose rate is unknown, or no more than twice the cutoff, gets null.
     """
 
     def add_filtered(rows: pa.Table, owned: slice) -> pa.Table:
@@ -47,7 +51,8 @@ def lowpass_filter(
         return rows.append_column("filtered", column)[owned]
 
     overlap = settling_rows(cutoff, order)
-    return map_chunks(df, keys, overlap, add_filtered, "filtered double").drop("_chunk")
+    chunks = map_chunks(df, series, overlap, add_filtered, "filtered double", subset=subset)
+    return chunks.drop("_chunk")
 
 
 def settling_rows(cutoff: float, order: int) -> Column:

@@ -5,12 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.operators.columns import other_columns
 from tallyforge.operators.joins import lookup_join
+from tallyforge.session import task_count
 from tallyforge.workspace import materialize
 
 Order = Sequence[Column | str]
 
-LIMIT_SALTS = 256
 SAMPLES_PER_RANGE = 100
 
 
@@ -34,7 +35,9 @@ def add_row_index(
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     ).withColumn("_part", F.struct(*keys, "_slice"))
-    parts = placed.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    parts = placed.groupBy("_part").agg(
+        F.count("*").alias("_rows"), F.min("_place").alias("_first")
+    )
     before = sum_before("_rows", [f"_part.{key}" for key in keys], ["_part._slice"])
     offsets = parts.select("_part", (before + start - F.col("_first")).alias("_offset"))
     return lookup_join(placed, offsets, ["_part"]).select(
@@ -51,7 +54,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order, n: int, name
     """The first `n` rows of every key, numbered from 1 in the column `name`.
 
     Up to a configured `n`, Spark trims each key before the shuffle by itself. Beyond it, each key
-    is first trimmed in salted parts, so the final sort sees at most `LIMIT_SALTS * n` of its rows.
+    is first trimmed in salted parts. Either way a task passes on at most `n` rows of a part.
     """
 
     def trim(rows: DataFrame, groups: Order) -> DataFrame:
@@ -59,7 +62,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order, n: int, name
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
     if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = trim(df, [*keys, F.pmod(F.xxhash64(*df.columns), F.lit(LIMIT_SALTS))])
+        df = trim(df, [*keys, F.pmod(F.xxhash64(*df.columns), task_count(df.sparkSession))])
     return trim(df, keys)
 
 
@@ -111,5 +114,5 @@ def range_filters(
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    chosen = pick(F.struct(df.drop(*keys).columns), F.struct(*order))
+    chosen = pick(F.struct(other_columns(df, *keys)), F.struct(*order))
     return df.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*").select(df.columns)

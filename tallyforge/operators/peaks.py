@@ -1,4 +1,4 @@
-"""Peaks of indexed series, a minimum distance apart.
+"""Peaks of series of any length, a minimum distance apart.
 
 A candidate is higher than both its neighbours; a flat top counts once, at its middle. From the
 highest down, the later first among equals, each surviving candidate removes those closer than the
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators import lowpass
-from tallyforge.operators.series import map_chunks
+from tallyforge.operators.series import Series, map_chunks
 from tallyforge.workspace import materialize
 
 OUTLINE_COLUMNS = (
@@ -58,35 +58,43 @@ class Runs(NamedTuple):
         return (self.first[tops] + self.last[tops]) // 2
 
 
+class Peaks(NamedTuple):
+    """The `rows` at peaks, with `idx` and `peak_height`; and all `series`, with `samples`, `fs`."""
+
+    rows: DataFrame
+    series: DataFrame
+
+
 def detect_peaks(
-    df: DataFrame, keys: Sequence[str], value: str, distance: Column, height: Column | None = None
-) -> DataFrame:
-    """The rows at peaks of the double `value`, with their `peak_height`.
+    df: DataFrame, series: Series, value: str, distance: Column, height: Column | None = None
+) -> Peaks:
+    """The peaks of the double `value` that reach `height`, by default the mean of their series.
 
-    `distance` is in rows. Peaks below `height`, by default the mean of their series, are dropped.
+    `distance` is in rows and may depend on the keys and the rate `fs`. If null, there are no peaks.
     """
 
     def raw(rows: pa.Table) -> dict[float, np.ndarray]:
         return {np.inf: rows[value].to_numpy()}
 
-    return _peaks(df, keys, raw, F.lit(1), distance, height).drop("cutoff_hz")
+    found = _peaks(df, series, raw, F.lit(1), distance, height)
+    return found._replace(rows=found.rows.drop("cutoff_hz"))
 
 
 def detect_smoothed_peaks(
     df: DataFrame,
-    keys: Sequence[str],
+    series: Series,
     value: str,
     distance: Column,
     cutoffs: Sequence[float] = (lowpass.CUTOFF_HZ,),
     order: int = lowpass.ORDER,
-) -> DataFrame:
-    """`detect_peaks` on the output of `lowpass_filter`, for each `cutoff_hz`, in one shuffle."""
+) -> Peaks:
+    """`detect_peaks` on the output of `lowpass_filter`, for each `cutoff_hz`, in one pass."""
 
     def smooth(rows: pa.Table) -> dict[float, np.ndarray | None]:
         return {float(cutoff): lowpass.smoothed(rows, value, cutoff, order) for cutoff in cutoffs}
 
     overlap = F.array_max(F.array([lowpass.settling_rows(cutoff, order) for cutoff in cutoffs]))
-    return _peaks(df, keys, smooth, overlap, distance, None)
+    return _peaks(df, series, smooth, overlap, distance, None)
 
 
 def keep_apart(
@@ -115,23 +123,24 @@ def keep_apart(
 
 def _peaks(
     df: DataFrame,
-    keys: Sequence[str],
+    series: Series,
     signals: Callable[[pa.Table], dict[float, np.ndarray | None]],
     overlap: Column,
     distance: Column,
     height: Column | None,
-) -> DataFrame:
-    def outline_chunk(rows: pa.Table, owned: slice) -> pa.Table | None:
+) -> Peaks:
+    def outline_chunk(rows: pa.Table, owned: slice) -> pa.Table:
         outlines = [
             _outline(rows, owned, values[owned], cutoff)
             for cutoff, values in signals(rows).items()
-            if values is not None
+            if values is not None and rows["_distance"][0].is_valid
         ]
-        return pa.concat_tables(outlines) if outlines else None
+        # A series without a usable signal still leaves a total, which records its size and rate.
+        return pa.concat_tables(outlines or [_outline(rows[:1], slice(0, 1), np.zeros(1), 0.0)])
 
-    spaced = df.withColumn("_distance", F.ceil(distance).cast("double")).dropna(subset="_distance")
-    outline = materialize(map_chunks(spaced, keys, overlap, outline_chunk, OUTLINE_COLUMNS))
-    signal = [*keys, "cutoff_hz"]
+    spacing = {"_distance": F.ceil(distance).cast("double")}
+    outline = materialize(map_chunks(df, series, overlap, outline_chunk, OUTLINE_COLUMNS, spacing))
+    signal = [*series.keys, "cutoff_hz"]
 
     def having(role: Role) -> DataFrame:
         return outline.where(F.col("_role") == role.value)
@@ -145,7 +154,10 @@ def _peaks(
         means = having(Role.TOTAL).select(*signal, "_chunk", mean.alias("_mean"))
         peaks, height = peaks.join(means, [*signal, "_chunk"]), F.col("_mean")
     high = peaks.where(F.col("peak_height") >= height)
-    return high.select(*df.columns, "cutoff_hz", "peak_height")
+    return Peaks(
+        high.select(*df.columns, "cutoff_hz", "idx", "peak_height"),
+        having(Role.TOTAL).select(*series.keys, "samples", "fs").distinct(),
+    )
 
 
 def _outline(rows: pa.Table, owned: slice, values: np.ndarray, cutoff: float) -> pa.Table:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import finite_or_null, ratio_or_zero
 from tallyforge.functions.text import SENTIMENT_LABELS, WORD, is_negation, sentiment_label, tokens
+from tallyforge.operators.columns import other_columns
 from tallyforge.operators.joins import broadcast_if_small
 
 # What a negation and each exclamation mark multiply a polarity by.
@@ -69,7 +70,7 @@ def as_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace `label_counts` by `comment_count` and the three shares, all 0 without comments."""
     total = sum(map(F.zeroifnull, SENTIMENT_LABELS))
     shares = [ratio_or_zero(name, total).alias(f"{name}_share") for name in SENTIMENT_LABELS]
-    others = counts.drop(*keys, *SENTIMENT_LABELS).columns
+    others = other_columns(counts, *keys, *SENTIMENT_LABELS)
     return counts.select(*keys, total.alias("comment_count"), *others, *shares)
 
 
@@ -92,7 +93,7 @@ def _explode_tokens(df: DataFrame, ids: Sequence[str], pieces: Column) -> DataFr
 
     Only a text's first row carries the other columns; repeating a long text would be quadratic.
     """
-    carried = [F.when(_opens_text(), F.col(name)).alias(name) for name in df.drop(*ids).columns]
+    carried = [F.when(_opens_text(), F.col(name)).alias(name) for name in other_columns(df, *ids)]
     before = [F.get("_tokens", F.col("_position") - n).alias(f"_back{n}") for n in (1, 2)]
     return (
         df.withColumn("_tokens", pieces)
@@ -143,7 +144,7 @@ def _clamp(value: Column) -> Column:
 
 def _mean_value(rated: DataFrame, df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Fold token rows back into the rows of `df`, with the score and label of their `_value`."""
-    carried = [F.first(name, ignorenulls=True).alias(name) for name in df.drop(*ids).columns]
+    carried = [F.first(name, ignorenulls=True).alias(name) for name in other_columns(df, *ids)]
     mean = F.avg("_value")
     score = F.when(F.abs(mean) > NEUTRAL_BAND, mean).otherwise(0.0)
     return (

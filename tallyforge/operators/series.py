@@ -1,19 +1,22 @@
 """Ordered work on series of any length, such as recordings, split over many tasks.
 
-A series is cut into blocks of bounded size. Rows are only ever sorted within a block; what a block
-needs to know about the others comes from a table with one narrow row per block.
+The rows of a series are packed into blocks of bounded size before they are shuffled, which also
+removes copies. What a block needs to know about the others, such as how many rows come before it,
+is worked out on a table with one narrow row per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.numeric import quotient, rate
-from tallyforge.operators.columns import keep_filled
+from tallyforge.operators.columns import compute_once, keep_filled, other_columns
 from tallyforge.operators.ordering import sum_before
 
 BLOCK_ROWS_SETTING = "spark.tallyforge.blockRows"
@@ -21,130 +24,161 @@ DEFAULT_BLOCK_ROWS = 8_192
 BLOCKS_PER_CHUNK = 4
 
 
-def block_rows(spark: SparkSession) -> int:
-    """The most rows of a series that are sorted together."""
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+class Series(NamedTuple):
+    """Which columns make a table a set of series.
+
+    The integer `counter` orders the rows that share `keys`. It may have gaps, and rows that share
+    it are copies of one row. `time` is in seconds.
+    """
 
+    keys: Sequence[str]
+    counter: str
+    time: str
+
+
+def number_rows(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
+    """Drop copies and number the rows of each series without gaps."""
+    block = [*series.keys, "_block"]
+    blocks = _blocks(df, series)
+    offset = sum_before(F.size("_rows"), series.keys, ["_block"]) + start
+    return (
+        _annotated(blocks, blocks.select(*block, offset.alias("_offset")), series)
+        .select(*block, "_offset", F.posexplode(F.sort_array("_rows")).alias("_place", "_row"))
+        .select(*block, "_row.*", (F.col("_offset") + F.col("_place")).alias(name))
+        .select(*df.columns, name)
+    )
 
-def index_series(
-    df: DataFrame, keys: Sequence[str], counter: str, time: str, subset: Column | None = None
-) -> DataFrame:
-    """Drop copies and add `idx`, from 0 without gaps, and the series' `samples` and rate `fs`.
 
-    The integer `counter` orders a series and may have gaps; rows that share it are copies. `fs` is
-    one over the first time step, and null unless that is positive. The rows that meet `subset`
-    are also numbered on their own, as `subset_idx` out of `subset_samples`.
+def sampling_rate(df: DataFrame, series: Series) -> DataFrame:
+    """Per series: `samples`, `fs` from the first step, `mean_rate` overall, and `max_gap_s`.
+
+    A rate is null unless the time it is taken over is positive.
     """
-    block, series = [*keys, "_block"], Window.partitionBy(*keys)
-    sizes = {"_size": F.size("_rows")}
-    facts = {
-        "_offset": sum_before("_size", keys, ["_block"]),
-        "samples": F.sum("_size").over(series),
-        "fs": rate(1, F.first("_first_step").over(series.orderBy("_block"))),
-    }
-    added = [(F.col("_offset") + F.col("_place")).alias("idx"), "samples", "fs"]
-    marked = df
-    if subset is not None:
-        marked = df.withColumn("_in_subset", subset.eqNullSafe(True))
-        sizes["_subset_size"] = F.size(F.array_remove("_rows._in_subset", False))
-        facts["_subset_offset"] = sum_before("_subset_size", keys, ["_block"])
-        facts["subset_samples"] = F.sum("_subset_size").over(series)
-        place = sum_before(F.col("_in_subset").cast("int"), block, ["_place"])
-        subset_idx = F.when(F.col("_in_subset"), F.col("_subset_offset") + place)
-        added += [subset_idx.alias("subset_idx"), "subset_samples"]
-
-    blocks = _blocks(marked, keys, counter)
-    known = _summaries(blocks, keys, time, sizes).withColumns(facts).select(*block, *facts)
-    return _rows_of(blocks.join(known, block)).select(*df.columns, *added)
-
-
-def sampling_rate(df: DataFrame, keys: Sequence[str], counter: str, time: str) -> DataFrame:
-    """Per series: `samples`, `fs` from the first step, `mean_rate` overall, and `max_gap_s`."""
-    times = F.col("_rows")[time]
-    steps = F.zip_with(times, F.slice(times, 2, F.size("_rows")), lambda now, then: then - now)
-    clock = {"_size": F.size("_rows"), "_end": F.element_at(times, -1), "_step": F.array_max(steps)}
+    keys, counter, time = series
+    times = F.col("_times")
+    steps = F.zip_with(times, F.slice(times, 2, F.size(times)), lambda now, then: then - now)
+    blocks = (
+        _blocks(df.select(*keys, counter, time), series)
+        .withColumn("_times", F.sort_array("_rows")[time])
+        .withColumns({"_end": F.element_at(times, -1), "_step": F.array_max(steps)})
+    )
     step_in = F.col("_start") - F.lag("_end").over(Window.partitionBy(*keys).orderBy("_block"))
     span = F.max_by("_end", "_block") - F.min_by("_start", "_block")
     return (
-        _summaries(_blocks(df.select(*keys, counter, time), keys, counter), keys, time, clock)
+        _summaries(blocks, series)
         .withColumn("_step", F.greatest("_step", step_in))
-        .groupBy(*keys)
-        .agg(
-            F.sum("_size").alias("samples"),
-            rate(1, F.min_by("_first_step", "_block")).alias("fs"),
-            rate(F.sum("_size") - 1, span).alias("mean_rate"),
-            F.max("_step").alias("max_gap_s"),
-        )
+        .groupBy(*keys, "samples", "fs")
+        .agg(rate(F.col("samples") - 1, span).alias("mean_rate"), F.max("_step").alias("max_gap_s"))
     )
 
 
-def number_in_series(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number a selection of indexed rows from 1, by `idx`."""
-    block = [*keys, "_block"]
-    blocks = _blocks(df, keys, "idx")
-    sizes = blocks.select(*block, F.size("_rows").alias("_size"))
-    offsets = sizes.select(*block, sum_before("_size", keys, ["_block"]).alias("_offset"))
-    number = F.col("_offset") + F.col("_place") + 1
-    return _rows_of(blocks.join(offsets, block)).select(*df.columns, number.alias(name))
-
-
 def map_chunks(
     df: DataFrame,
-    keys: Sequence[str],
+    series: Series,
     overlap: Column,
-    transform: Callable[[pa.Table, slice], pa.Table | None],
+    transform: Callable[[pa.Table, slice], pa.Table],
     added: str,
+    constants: Mapping[str, Column] | None = None,
+    subset: Column | None = None,
 ) -> DataFrame:
-    """Run `transform(rows, owned)` on consecutive chunks of every indexed series.
+    """Run `transform(rows, owned)` on consecutive chunks of every series.
+
+    `rows` holds, in order and without copies, the chunk's own rows, at `owned`, and `overlap` rows
+    of each neighbour. Besides the columns of `df` it has:
 
-    `rows` is sorted by `idx`: the chunk's own rows, at `owned`, and up to `overlap` rows of each
-    neighbour. The result has the columns of `df`, the number of the `_chunk`, and those declared
-    in `added`. Chunks grow with a long overlap, so that at most half as many rows are copied.
+    - `idx`, the row's number in its series from 0, and the number of the `_chunk`;
+    - the series' `samples` and rate `fs`, as in `sampling_rate`;
+    - `constants`, which like `overlap` are expressions over those two and the keys;
+    - with `subset`, the `subset_idx` of the rows that meet it, out of `subset_samples`.
+
+    `transform` returns rows with these columns and the ones declared in `added`.
     """
-    idx = F.col("idx")
-    length = BLOCKS_PER_CHUNK * F.greatest(F.lit(block_rows(df.sparkSession)), "_overlap")
-    needed_by = F.sequence(
-        quotient(idx - F.col("_overlap"), length), quotient(idx + F.col("_overlap"), length)
-    )
-    routed = (
-        df.withColumn("_overlap", overlap)
-        .withColumn("_chunk", F.explode(needed_by))
-        .select(*df.columns, "_chunk", (quotient(idx, length) - F.col("_chunk")).alias("_side"))
+    marked = df if subset is None else df.withColumn("_in_subset", subset.eqNullSafe(True))
+    blocks = _placed_blocks(marked, series).withColumns({**(constants or {})})
+    # Chunks grow with a long overlap, so that the rows copied between them stay the smaller part.
+    length = BLOCKS_PER_CHUNK * F.greatest(F.lit(_block_rows(df.sparkSession)), overlap)
+    first = F.col("_offset") - F.col("_overlap")
+    last = F.least(F.col("_offset") + F.size("_rows") + F.col("_overlap"), "samples") - 1
+    needed_by = F.sequence(quotient(first, F.col("_length")), quotient(last, F.col("_length")))
+    routed = blocks.withColumns({"_overlap": overlap, "_length": length}).withColumn(
+        "_chunk", F.explode(needed_by)
     )
-    schema = StructType([*routed.drop("_side").schema, *StructType.fromDDL(added)]).toNullable()
-    nothing = to_arrow_schema(schema).empty_table()
+
+    shared = [*series.keys, "_chunk", "samples", "fs", *(constants or ())]
+    numbers = "idx bigint"
+    if subset is not None:
+        shared, numbers = [*shared, "subset_samples"], f"{numbers}, subset_idx bigint"
+    packed = [df.schema[name] for name in other_columns(df, *series.keys)]
+    fields = [*routed.select(shared).schema, *packed, *StructType.fromDDL(f"{numbers}, {added}")]
 
     def run(chunk: pa.Table) -> pa.Table:
-        rows = chunk.sort_by("idx")
-        start, stop = rows["_side"].to_numpy().searchsorted([0, 1]).tolist()
-        result = transform(rows.drop_columns("_side"), slice(start, stop)) if start < stop else None
-        return nothing if result is None else result
+        return transform(*_unpack(chunk, series.counter, shared))
 
-    return routed.groupBy(*keys, "_chunk").applyInArrow(run, schema)
+    return routed.groupBy(*series.keys, "_chunk").applyInArrow(run, StructType(fields).toNullable())
 
 
-def _blocks(df: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
-    """The distinct `_rows` of each `_block`, in order. Copies collapse before the shuffle."""
-    block = [*keys, "_block"]
-    row = F.struct(counter, *df.drop(*keys, counter).columns)
-    rows = df.withColumn("_block", quotient(counter, block_rows(df.sparkSession)))
-    # The join with the block summaries would add this filter to one of its sides only. With it on
+def _block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def _blocks(df: DataFrame, series: Series) -> DataFrame:
+    """The distinct `_rows` of each `_block`, as structs that sort by the counter."""
+    keys, counter, _ = series
+    row = F.struct(counter, *other_columns(df, *keys, counter))
+    rows = df.withColumn("_block", quotient(counter, _block_rows(df.sparkSession)))
+    # A join with the block summaries would add this filter to one of its sides only. With it on
     # both, they are the same plan and share one shuffle.
-    return keep_filled(rows, block).groupBy(block).agg(F.sort_array(F.collect_set(row)).alias("_rows"))
+    rows = compute_once(keep_filled(rows, [*keys, "_block"]), "_row", row)
+    return rows.groupBy(*keys, "_block").agg(F.collect_set("_row").alias("_rows"))
+
+
+def _summaries(blocks: DataFrame, series: Series) -> DataFrame:
+    """In place of each block's rows: its `_offset` and `_start`, and the series' size and rate."""
+    whole = Window.partitionBy(*series.keys)
+    in_order = whole.orderBy("_block")
+    first = F.array_min("_rows")
+    second = F.array_min(F.array_remove("_rows", first))
+    opening = {"_size": F.size("_rows"), "_start": first[series.time], "_next": second[series.time]}
+    first_step = F.coalesce("_next", F.lead("_start").over(in_order)) - F.col("_start")
+    facts = {
+        "_offset": sum_before("_size", series.keys, ["_block"]),
+        "samples": F.sum("_size").over(whole),
+        "fs": rate(1, F.first("_first_step").over(in_order)),
+    }
+    narrow = blocks.withColumns(opening).drop("_rows")
+    return narrow.withColumn("_first_step", first_step).withColumns(facts)
 
 
-def _rows_of(blocks: DataFrame) -> DataFrame:
-    """Undo `_blocks`, giving each row its `_place` in the block, from 0."""
-    carried = blocks.drop("_rows").columns
-    exploded = blocks.select(*carried, F.posexplode_outer("_rows").alias("_place", "_row"))
-    return exploded.select(*carried, "_place", "_row.*")
+def _placed_blocks(df: DataFrame, series: Series) -> DataFrame:
+    """The blocks joined to their summaries, which also count the rows that are `_in_subset`."""
+    blocks = _blocks(df, series)
+    if "_in_subset" not in df.columns:
+        return _annotated(blocks, _summaries(blocks, series), series)
+    counted = blocks.withColumn("_members", F.size(F.array_remove("_rows._in_subset", False)))
+    facts = {
+        "_subset_offset": sum_before("_members", series.keys, ["_block"]),
+        "subset_samples": F.sum("_members").over(Window.partitionBy(*series.keys)),
+    }
+    return _annotated(blocks, _summaries(counted, series).withColumns(facts), series)
 
 
-def _summaries(
-    blocks: DataFrame, keys: Sequence[str], time: str, more: dict[str, Column]
-) -> DataFrame:
-    """Per block, the values `more`, its `_start` and the `_first_step` in time from there."""
-    opening = {"_start": F.get("_rows", 0)[time], "_second": F.get("_rows", 1)[time]}
-    next_start = F.lead("_start").over(Window.partitionBy(*keys).orderBy("_block"))
-    narrow = blocks.withColumns(opening | more).drop("_rows")
-    return narrow.withColumn("_first_step", F.coalesce("_second", next_start) - F.col("_start"))
+def _annotated(blocks: DataFrame, facts: DataFrame, series: Series) -> DataFrame:
+    """Bring the facts to the blocks. The other way around would gather each series in one task."""
+    return blocks.join(facts.hint("shuffle_hash"), [*series.keys, "_block"])
+
+
+def _unpack(blocks: pa.Table, counter: str, shared: Sequence[str]) -> tuple[pa.Table, slice]:
+    """The numbered rows that a chunk needs of its blocks, and where its own lie among them."""
+    rows = pa.Table.from_struct_array(pc.list_flatten(blocks["_rows"])).sort_by(counter)
+    idx = pc.min(blocks["_offset"]).as_py() + np.arange(len(rows))
+    columns = dict(zip(rows.column_names, rows.columns), idx=idx)
+    columns |= {name: pa.repeat(blocks[name][0], len(rows)) for name in shared}
+    if "_in_subset" in columns:
+        inside = columns.pop("_in_subset").to_numpy()
+        before = pc.min(blocks["_subset_offset"]).as_py()
+        columns["subset_idx"] = pa.array(before + inside.cumsum() - 1, mask=~inside)
+
+    chunk, length, overlap = (blocks[name][0].as_py() for name in ("_chunk", "_length", "_overlap"))
+    bounds = chunk * length + np.array([-overlap, 0, length, length + overlap])
+    start, own_start, own_stop, stop = idx.searchsorted(bounds).tolist()
+    return pa.table(columns)[start:stop], slice(own_start - start, own_stop - start)

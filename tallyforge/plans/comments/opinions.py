@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numeric import is_finite
 from tallyforge.functions.text import clean_text, tokens
 from tallyforge.operators import sentiment
-from tallyforge.operators.columns import compute_once, drop_empty_text
+from tallyforge.operators.columns import compute_once, drop_empty_text, other_columns
 from tallyforge.operators.ordering import first_per_key, latest_per_key
 from tallyforge.plans.comments.fetches import COMMENT_KEY, OCCURRENCE
 from tallyforge.reporting import report
@@ -130,7 +130,7 @@ def word_impact(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         (F.sum("value") / F.sum("hits")).alias("mean_value"),
     )
     words = lexicon.where(is_finite("polarity")).select("word")
-    counts = per_word.drop("word", "mean_value").columns
+    counts = other_columns(per_word, "word", "mean_value")
     return words.join(per_word, "word", "left").fillna(0, counts)
 
 

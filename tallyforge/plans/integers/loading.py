@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.operators.columns import other_columns
 from tallyforge.operators.ordering import range_bounds, range_filters
 from tallyforge.reporting import quarantine
 from tallyforge.sources import integer_csv
@@ -69,7 +70,7 @@ def load_in_chunks(
 
 def load_totals(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Control totals for every file in `lines`: the rows in `loaded` and the sum of their cells."""
-    cells = [F.zeroifnull(name).cast("decimal(38,0)") for name in loaded.drop(*LINE_KEY).columns]
+    cells = [F.zeroifnull(name).cast("decimal(38,0)") for name in other_columns(loaded, *LINE_KEY)]
     totals = loaded.groupBy("file_id").agg(
         F.count("*").alias("rows_loaded"), sum(map(F.sum, cells)).alias("cell_sum")
     )

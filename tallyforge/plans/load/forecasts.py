@@ -56,12 +56,12 @@ def revision_effects(forecasts: DataFrame) -> DataFrame:
 
 
 def synthetic_hours(forecasts: DataFrame, seed: int = 42) -> DataFrame:
-    """The forecast hours with modelled loads, scaled to each site's mean, at the standard tariff."""
+    """The forecast hours with modelled loads around each site's mean, at the standard tariff."""
     revisions = usable_revisions(forecasts)
     site_mean = GroupFeature("base", "site_id", F.avg("hour_load"))
-    hours = attach_group_features(revisions.select("site_id", "ts").distinct(), [site_mean], revisions)
+    hours = revisions.select("site_id", "ts").distinct()
     noise = F.col("base") * synthetic.LOAD_NOISE / synthetic.BASE_LOAD
-    return hours.select(
+    return attach_group_features(hours, [site_mean], source=revisions).select(
         "site_id",
         "ts",
         synthetic.modelled_load(F.col("base"), noise, seed).alias("load_forecast"),

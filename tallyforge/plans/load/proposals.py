@@ -64,7 +64,8 @@ def best_plans(plans: DataFrame, hours: DataFrame, shiftable: float = SHIFTABLE_
     """
     day = ["site_id", "plan_date"]
     hours = materialize(hours)
-    feasible = materialize(price_plans(plans, hours, shiftable).where(F.col("status") == "feasible"))
+    priced = price_plans(plans, hours, shiftable)
+    feasible = materialize(priced.where(F.col("status") == "feasible"))
     lowest = feasible.groupBy(day).agg(F.min("penalized_cost").alias("lowest"))
     contender = F.when(F.col("penalized_cost") - F.col("lowest") <= TOLERANCE, F.col("plan_id"))
     best = (

@@ -64,8 +64,8 @@ def compare_first_period(
 
     Raises `DataError` if a schedule does not keep its site's total load.
     """
-    schedules = write_table(first_period_schedules(forecasts, period_hours, shiftable), schedules_path)
-    comparison = load_shifting.compare_schedules(schedules, ["site_id"])
+    hourly = first_period_schedules(forecasts, period_hours, shiftable)
+    comparison = load_shifting.compare_schedules(write_table(hourly, schedules_path), ["site_id"])
     imbalance = F.greatest(F.abs("optimal_net_shift"), F.abs("heuristic_net_shift"))
     allowed = TOLERANCE * max(shiftable / SHIFTABLE_LOAD, 1)
     require_none(comparison.where(imbalance > allowed), "Schedules that change the total load")
@@ -109,7 +109,8 @@ def heuristic_schedules(hours: DataFrame, shiftable: float = SHIFTABLE_LOAD) ->
 
 def optimal_schedules(hours: DataFrame, shiftable: float = SHIFTABLE_LOAD) -> DataFrame:
     """Every hour with its `load_shift` in a cheapest schedule of its day, and that `day_cost`."""
-    day_cost = energy_cost(F.col("hour_load") + F.col("optimal_shift")).over(Window.partitionBy(*DAY))
+    new_load = F.col("hour_load") + F.col("optimal_shift")
+    day_cost = energy_cost(new_load).over(Window.partitionBy(*DAY))
     return load_shifting.shift_load_optimal(hours, DAY, shiftable).select(
         "site_id",
         "ts",

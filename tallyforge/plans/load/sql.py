@@ -102,7 +102,8 @@ tiers AS (
     FROM schedules WINDOW tier AS (PARTITION BY site_id, load_date, price)
 ),
 filled AS (
-    SELECT *, list_sum(list_transform(rooms, lambda other: least(other, room))) <= allotted AS full_up
+    SELECT *,
+           list_sum(list_transform(rooms, lambda its: least(its, room))) <= allotted AS full_up
     FROM tiers
 )
 SELECT site_id, ts, hour_load,

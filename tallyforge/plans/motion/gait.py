@@ -9,15 +9,15 @@ from tallyforge.functions.motion import step_length_sqrt, step_length_weinberg
 from tallyforge.functions.numeric import rate
 from tallyforge.operators import lowpass
 from tallyforge.operators.intervals import aggregate_over_intervals
-from tallyforge.operators.peaks import detect_smoothed_peaks
-from tallyforge.operators.series import number_in_series
+from tallyforge.operators.peaks import Peaks, detect_smoothed_peaks
+from tallyforge.operators.series import number_rows
 from tallyforge.operators.summaries import count_counters
 from tallyforge.plans.motion.samples import (
     RECORDING,
-    clock_report,
+    SERIES,
     exported_samples,
-    indexed,
     magnitudes,
+    with_empty_recordings,
 )
 from tallyforge.reporting import report
 from tallyforge.workspace import materialize
@@ -28,18 +28,17 @@ SWEEP_CUTOFFS_HZ = (2, 3, 4, 5)
 SWEEP_RATE_MARGIN_HZ = 0.1
 
 
-def find_steps(samples: DataFrame, cutoffs: Sequence[float] = (lowpass.CUTOFF_HZ,)) -> DataFrame:
+def find_steps(samples: DataFrame, cutoffs: Sequence[float] = (lowpass.CUTOFF_HZ,)) -> Peaks:
     """The samples at which the smoothed magnitude peaks at or above its mean, per `cutoff_hz`."""
-    signal = indexed(magnitudes(samples)).drop("samples")
     distance = F.col("fs") / MAX_STEPS_PER_SECOND
-    peaks = detect_smoothed_peaks(signal, RECORDING, "magnitude", distance, cutoffs)
-    return peaks.select(*RECORDING, "cutoff_hz", "sample_no", "idx", "time_s", "peak_height")
+    return detect_smoothed_peaks(magnitudes(samples), SERIES, "magnitude", distance, cutoffs)
 
 
 def numbered_steps(samples: DataFrame) -> DataFrame:
     """Every step, with its `step_no` in the recording, from 1."""
-    steps = number_in_series(find_steps(samples).drop("cutoff_hz"), RECORDING, "step_no")
-    return steps.select(*RECORDING, "step_no", "sample_no", "idx", "time_s", "peak_height")
+    details = ["sample_no", "idx", "time_s", "peak_height"]
+    steps = find_steps(samples).rows.select(*RECORDING, *details)
+    return number_rows(steps, SERIES, "step_no", start=1).select(*RECORDING, "step_no", *details)
 
 
 def as_tallies(steps: DataFrame) -> DataFrame:
@@ -88,15 +87,16 @@ def gait_metrics(subjects: DataFrame, tallies: DataFrame, keys: Sequence[str]) -
     )
 
 
-def recording_gait(recordings: DataFrame, samples: DataFrame) -> DataFrame:
-    """The `samples`, `fs` and `gait_metrics` of every recording in `recordings`."""
-    clocks = clock_report(recordings, samples).select(*RECORDING, "samples", "fs")
-    return gait_metrics(clocks, add_tallies(as_tallies(find_steps(samples)), RECORDING), RECORDING)
+def recording_gait(samples: DataFrame) -> DataFrame:
+    """The `samples`, `fs` and `gait_metrics` of every recording, standing included."""
+    steps, recordings = find_steps(samples)
+    return gait_metrics(recordings, add_tallies(as_tallies(steps), RECORDING), RECORDING)
 
 
 def report_from_exports(lines: DataFrame) -> DataFrame:
     """`recording_gait` for every CSV file. Files that cannot be read or smoothed are reported."""
-    gait = materialize(recording_gait(lines, materialize(exported_samples(lines))))
+    measured = with_empty_recordings(recording_gait(exported_samples(lines)), lines)
+    gait = materialize(measured.fillna(0, ["steps"]))
     unsmoothed = gait.where(~lowpass.can_filter()).select(*RECORDING, "samples", "fs")
     report(unsmoothed, "Recordings too short or too slow to smooth")
     return gait
@@ -109,7 +109,7 @@ def steps_by_minute(samples: DataFrame) -> DataFrame:
     minutes = count_counters(samples.withColumns(timed), minute, "sample_no", "samples")
     steps = (
         find_steps(samples)
-        .withColumns(timed)
+        .rows.withColumns(timed)
         .groupBy(minute)
         .agg(F.count("*").alias("steps"), F.avg("peak_height").alias("mean_peak_height"))
     )
@@ -120,7 +120,7 @@ def walking_gait(recordings: DataFrame, samples: DataFrame, intervals: DataFrame
     """`gait_metrics` of every walking interval of `recordings`, from the steps that fall in it."""
     walks = intervals.where(F.col("activity") == "walking").dropna(subset=["start_s", "end_s"])
     recorded = walks.join(recordings.select(*RECORDING).distinct(), list(RECORDING), "left_semi")
-    steps = as_tallies(materialize(find_steps(samples)))
+    steps = as_tallies(materialize(find_steps(samples).rows))
     tallies = aggregate_over_intervals(
         steps, walks, RECORDING, "time_s", "interval_id", combine=add_tallies
     )
@@ -130,14 +130,14 @@ def walking_gait(recordings: DataFrame, samples: DataFrame, intervals: DataFrame
 def cutoff_sweep(samples: DataFrame, cutoffs: Sequence[int] = SWEEP_CUTOFFS_HZ) -> DataFrame:
     """Steps, their mean height and cadence per recording, at each cutoff that its rate allows."""
     trial = [*RECORDING, "cutoff_hz"]
+    steps, recordings = find_steps(samples, cutoffs)
     trials = (
-        clock_report(samples, samples)
-        .withColumn("cutoff_hz", F.explode(F.lit(list(cutoffs))))
+        recordings.withColumn("cutoff_hz", F.explode(F.lit(list(cutoffs))))
         .where(F.col("samples") > lowpass.padding())
         .where(F.col("fs") > 2 * F.col("cutoff_hz") + SWEEP_RATE_MARGIN_HZ)
         .select(trial)
     )
-    tallies = add_tallies(as_tallies(find_steps(samples, cutoffs)), trial)
+    tallies = add_tallies(as_tallies(steps), trial)
     return gait_metrics(trials, tallies, trial).select(
         *trial, "steps", "mean_peak_height", "cadence_spm"
     )

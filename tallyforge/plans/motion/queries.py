@@ -26,7 +26,7 @@ def accel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accel_sampling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's rate by its first two samples, and how well the rest of its clock agrees."""
-    return samples.clock_report(_uploads(spark, data_dir), _samples(spark, data_dir))
+    return samples.clock_report(_uploads(spark, data_dir))
 
 
 def accel_lowpass(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,28 @@
-"""Clean, indexed accelerometer samples from device uploads and from CSV exports."""
+"""Clean accelerometer samples from device uploads and from CSV exports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.motion import magnitude
 from tallyforge.functions.numeric import quotient
-from tallyforge.operators import series
 from tallyforge.operators.columns import keep_finite
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.lowpass import lowpass_filter
 from tallyforge.operators.ordering import first_per_key
+from tallyforge.operators.series import Series, number_rows, sampling_rate
 from tallyforge.reporting import report
 from tallyforge.sources import accel_csv
 from tallyforge.sources.accel_csv import SAMPLE_COLUMNS
 from tallyforge.workspace import materialize, write_table
 
 RECORDING = ("recording_id",)
+SERIES = Series(RECORDING, "sample_no", "time_s")
 AXES = ("acc_x", "acc_y", "acc_z")
 PREVIEW_RANGE = 32
 
 
 def uploaded_samples(uploads: DataFrame) -> DataFrame:
-    """The uploaded samples whose time and axes are finite. Copies remain until they are indexed."""
+    """The uploaded samples whose time and axes are finite. Copies are left for later steps."""
     return keep_finite(uploads, SAMPLE_COLUMNS).select(*RECORDING, "sample_no", *SAMPLE_COLUMNS)
 
 
@@ -34,11 +35,6 @@ def exported_samples(lines: DataFrame) -> DataFrame:
     return samples.select(*RECORDING, F.col("line_no").alias("sample_no"), *SAMPLE_COLUMNS)
 
 
-def indexed(samples: DataFrame) -> DataFrame:
-    """The distinct samples with their `idx`, and their recording's `samples` and rate `fs`."""
-    return series.index_series(samples, RECORDING, "sample_no", "time_s")
-
-
 def with_magnitude(samples: DataFrame) -> DataFrame:
     """Add the `magnitude` of the acceleration, which does not depend on how the device is held."""
     return samples.withColumn("magnitude", magnitude(*AXES))
@@ -51,8 +47,9 @@ def magnitudes(samples: DataFrame) -> DataFrame:
 
 def ingest_exports(lines: DataFrame, path: str) -> DataFrame:
     """Write the typed, numbered samples of CSV lines to a new table and return it."""
-    samples = indexed(exported_samples(lines)).withColumnRenamed("sample_no", "line_no")
-    return write_table(samples.select(*RECORDING, "line_no", "idx", *SAMPLE_COLUMNS), path)
+    samples = number_rows(exported_samples(lines), SERIES, "idx")
+    line_no = F.col("sample_no").alias("line_no")
+    return write_table(samples.select(*RECORDING, line_no, "idx", *SAMPLE_COLUMNS), path)
 
 
 def preview(samples: DataFrame, n: int = 5) -> DataFrame:
@@ -69,14 +66,18 @@ def preview(samples: DataFrame, n: int = 5) -> DataFrame:
     return first.select(*RECORDING, idx, "sample_no", *SAMPLE_COLUMNS)
 
 
-def clock_report(recordings: DataFrame, samples: DataFrame) -> DataFrame:
-    """The sample count, rates and largest time gap of every recording in `recordings`."""
-    rates = series.sampling_rate(samples, RECORDING, "sample_no", "time_s")
-    known = recordings.select(*RECORDING).distinct()
-    return known.join(rates, list(RECORDING), "left").fillna(0, ["samples"])
+def with_empty_recordings(counted: DataFrame, raw: DataFrame) -> DataFrame:
+    """Complete a table of recordings with those of `raw` that have no clean `samples`."""
+    known = raw.select(*RECORDING).distinct()
+    return known.join(counted, list(RECORDING), "left").fillna(0, ["samples"])
+
+
+def clock_report(uploads: DataFrame) -> DataFrame:
+    """The clean sample count, rates and largest time gap of every uploaded recording."""
+    return with_empty_recordings(sampling_rate(uploaded_samples(uploads), SERIES), uploads)
 
 
 def smoothed_magnitudes(samples: DataFrame) -> DataFrame:
     """Every distinct sample's `magnitude`, raw and low-pass `filtered`."""
-    smooth = lowpass_filter(indexed(magnitudes(samples)).drop("samples"), RECORDING, "magnitude")
-    return smooth.drop("idx", "fs")
+    raw = magnitudes(samples)
+    return lowpass_filter(raw, SERIES, "magnitude").select(*raw.columns, "filtered")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.operators import entities
-from tallyforge.operators.columns import dedupe_columns, suffix_clashes
+from tallyforge.operators.columns import dedupe_columns, other_columns, suffix_clashes
 from tallyforge.operators.entities import Entity, Link
 from tallyforge.operators.joins import GroupFeature, attach_group_features
 from tallyforge.sources.stored import MergeTable
@@ -16,13 +16,16 @@ CONSUMPTION = "energy_consumption"
 CUSTOMER_MEAN = "mean_energy_consumption"
 PRODUCT_MAX = "max_energy_consumption"
 
-READING_LINKS = (Link("reading", "customer_id", "customer"), Link("reading", "product_id", "product"))
+READING_LINKS = (
+    Link("reading", "customer_id", "customer"),
+    Link("reading", "product_id", "product"),
+)
 # Suffixes of columns that both the hand-made and the entity features have.
 FEATURE_SUFFIXES = ("_manual", "_ft")
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # An estimated quantile is off by at most one rank in this many.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 
 def group_features() -> list[GroupFeature]:
@@ -53,8 +56,8 @@ def feature_matrix(readings: DataFrame) -> DataFrame:
     inherited = entities.entity_features(reading_entities(own), READING_LINKS, "reading")
     both = attach_group_features(inherited, group_features(), source=own)
     manual, derived = suffix_clashes(
-        [*own.drop("reading_id").columns, CUSTOMER_MEAN, PRODUCT_MAX],
-        inherited.drop("reading_id").columns,
+        [*other_columns(own, "reading_id"), CUSTOMER_MEAN, PRODUCT_MAX],
+        other_columns(inherited, "reading_id"),
         FEATURE_SUFFIXES,
     )
     return dedupe_columns(both.select("reading_id", *manual, *derived))

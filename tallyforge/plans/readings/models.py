@@ -160,10 +160,9 @@ def baseline_errors(readings: DataFrame) -> DataFrame:
 def _with_features_of(readings: DataFrame, known: DataFrame) -> DataFrame:
     """Attach the group features of `known`. An id it lacks gets its overall mean or maximum."""
     features = group_features()
-    overall = known.agg(*(feature.aggregate for feature in features)).first()
-    return attach_group_features(readings, features, source=known).withColumns(
-        {feature.name: F.coalesce(feature.name, F.lit(value)) for feature, value in zip(features, overall)}
-    )
+    overall = known.agg(*(feature.aggregate.alias(feature.name) for feature in features)).first()
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in overall.asDict().items()}
+    return attach_group_features(readings, features, source=known).withColumns(filled)
 
 
 def _fit(train: DataFrame, features: Sequence[str], forest: Forest) -> PipelineModel | None:

@@ -9,15 +9,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Measuring an Arrow batch after every row costs more than the rest of the transfer. Batches
-    # stay limited by their row count.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # The signal jobs compile more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, it is the one that `spark-submit` was given."""
     conf = SparkConf().setAppName("tallyforge")
     conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import is_finite, parse_number
 from tallyforge.operators import columns
-from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.columns import other_columns
+from tallyforge.operators.joins import join_stored, lookup_join
 from tallyforge.sources.csv_files import BYTE_ORDER_MARK, read_numbered_lines
 
 SAMPLE_COLUMNS = ("time_s", "acc_x", "acc_y", "acc_z")
@@ -42,10 +43,11 @@ def is_refused() -> Column:
 def parse_samples(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The typed samples of the lines that are complete and start with four finite numbers.
 
-    A missing cell drops its line even in a column that is not used. Copies of a line remain.
+    `layouts` is the stored result of `file_layouts`. A missing cell drops its line even in a
+    column that is not used. Copies of a line remain.
     """
     fields = F.col("fields")
-    data = lookup_join(lines, layouts.where(~is_refused()), ["recording_id"], "inner").where(
+    data = join_stored(lines, layouts.where(~is_refused()), ["recording_id"], "inner").where(
         F.col("line_no") > F.col("header_no")
     )
     unused = F.slice(fields, len(SAMPLE_COLUMNS) + 1, F.col("field_count"))
@@ -66,7 +68,8 @@ def profile_files(lines: DataFrame) -> DataFrame:
     column = ["recording_id", "column_no"]
     laid_out = lookup_join(lines, file_layouts(lines), ["recording_id"])
     is_header = F.col("line_no") == F.col("header_no")
-    header_fields = F.split(F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""), F.col("separator"))
+    unmarked = F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", "")
+    header_fields = F.split(unmarked, F.col("separator"))
     names = (
         laid_out.where(is_header)
         .distinct()
@@ -86,7 +89,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
             F.count_if(is_finite(parse_number(cell))).alias("numeric_cells"),
         )
     )
-    return names.join(counts, column, "left").fillna(0, counts.drop(*column).columns)
+    return names.join(counts, column, "left").fillna(0, other_columns(counts, *column))
 
 
 def _separator(has_semicolon: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.columns import compute_once
+from tallyforge.operators.columns import compute_once, other_columns
 from tallyforge.sources.filesystem import source_file
 
 # The fields of an answer that are read. All others, replies included, are ignored.
@@ -48,7 +48,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 def flatten_comment_threads(pages: DataFrame) -> DataFrame:
     """One row per top-level comment of a readable page. Missing fields are null."""
-    carried = pages.drop("body", "page_token").columns
+    carried = other_columns(pages, "body", "page_token")
     threads = parse_pages(pages).select(*carried, F.posexplode("items").alias("item_no", "thread"))
     comment = F.col("thread.snippet.topLevelComment.snippet")
     return threads.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.operators.columns import other_columns
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import sum_before
 from tallyforge.sources.filesystem import source_file
@@ -67,7 +68,7 @@ def export_csv(df: DataFrame, path: str, bom: bool = True, folder_per: Sequence[
     no option for it, so it goes in front of the first column name.
     """
     if bom:
-        first = df.drop(*folder_per).columns[0]
+        first = other_columns(df, *folder_per)[0]
         df = df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     df.write.partitionBy(*folder_per).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyforge.operators.columns import other_columns
 from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes
 from tallyforge.sources.filesystem import source_file
 from tallyforge.sources.synthetic import INTEGER_RANGE, integer_columns, random_integers
@@ -34,7 +35,7 @@ def header(n_cols: int = DEFAULT_COLUMNS) -> str:
 def good_rows(lines: DataFrame, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
     """The good lines, with the column `line` parsed into the declared schema."""
     parsed = F.from_csv("line", integer_schema(n_cols).toDDL())
-    carried = lines.drop("line").columns
+    carried = other_columns(lines, "line")
     return lines.where(_is_good(n_cols)).select(*carried, F.inline(F.array(parsed)))
 
 

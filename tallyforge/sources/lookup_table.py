@@ -49,7 +49,8 @@ class LookupTable:
             copy = self._sorted_copy(column)
             pending = self._not_yet_in(copy.commits())
             if pending:
-                copy.append(cluster_for_lookup(self._rows.scan(pending), column), pending[-1].version)
+                rows = cluster_for_lookup(self._rows.scan(pending), column)
+                copy.append(rows, batch=pending[-1].version)
 
     def lookup(self, column: str, value: int | float | str | None) -> DataFrame:
         """The rows whose `column` equals `value`, whether or not the column is prepared."""

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tallyforge.sources.stored import MergeTable
 from tallyforge.sources.tables import SCHEMAS
 from tallyforge.workspace import scratch_scope
 
+FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress together under `path`.
@@ -21,13 +24,14 @@ class StreamJob(ABC):
     """
 
     source_table: str
+    stateful = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, including any stateful operator."""
+        """The streaming part of the job. A job that keeps state here must say it is `stateful`."""
         return stream
 
     @abstractmethod
@@ -38,9 +42,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, **trigger: str | bool
+    ) -> StreamingQuery:
         """Follow the Parquet files that appear in `inbox`, continuing from the saved progress."""
-        stream = self.spark.readStream.schema(SCHEMAS[self.source_table]).parquet(inbox)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.schema(SCHEMAS[self.source_table]).parquet(inbox)
         writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -51,14 +58,12 @@ class StreamJob(ABC):
         self.start(inbox, availableNow=True).awaitTermination()
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            # State advances only if the whole batch is computed, even one that is already stored.
-            rows.count()
-            with scratch_scope():
-                self.store(rows, batch)
-        finally:
-            rows.unpersist()
+        with ExitStack() as cleanup, scratch_scope():
+            if self.stateful:
+                # The state must advance exactly once, even for a batch that is already stored.
+                cleanup.callback(rows.unpersist)
+                rows.persist().count()
+            self.store(rows, batch)
 
 
 class ResultTable:

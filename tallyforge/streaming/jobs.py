@@ -32,6 +32,7 @@ class CsvLoad(StreamJob):
     """Loads each good integer CSV line once and quarantines the bad ones."""
 
     source_table = "bulk_csv_lines"
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -122,6 +123,7 @@ class SecondStats(StreamJob):
     """Summarises the acceleration magnitude per recording and second."""
 
     source_table = "accel_samples"
+    stateful = True
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -159,7 +161,7 @@ class GaitMetrics(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self._samples.append(rows.sortWithinPartitions(*RECORDING), batch)
         touched = restrict_to_keys(self._samples.read(), rows.select(*RECORDING))
-        self._metrics.replace(recording_gait(rows, touched).drop("fs"), batch)
+        self._metrics.replace(recording_gait(touched).drop("fs"), batch)
 
     def result(self) -> DataFrame:
         return self._metrics.read()

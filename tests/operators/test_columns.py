@@ -21,7 +21,8 @@ def test_dedupe_columns_keeps_the_first_of_each_name(spark):
 
 def test_select_features_takes_what_exists_but_needs_the_label(spark):
     df = spark.createDataFrame([], "id int, x int, y int")
-    assert columns.select_features(df, ["id", "absent", "x"], "y", drop=["id"]).columns == ["x", "y"]
+    selected = columns.select_features(df, ["id", "absent", "x"], "y", drop=["id"])
+    assert selected.columns == ["x", "y"]
     with pytest.raises(ValueError, match="label"):
         columns.select_features(df, ["x"], "absent")
     with pytest.raises(ValueError, match="None of the features"):

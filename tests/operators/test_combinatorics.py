@@ -34,7 +34,8 @@ def sequences(items):
 
 
 def test_permutations(lists):
-    assert_rows(combinatorics.explode_permutations(lists, "items"), expected(itertools.permutations))
+    orderings = expected(itertools.permutations)
+    assert_rows(combinatorics.explode_permutations(lists, "items"), orderings)
 
 
 @pytest.mark.parametrize("k", [0, 1, 2, 5])

@@ -10,13 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyforge.operators import lowpass, peaks, series, windows
+from tallyforge.operators.series import Series
 from tests.support import brute_force
 from tests.support.frames import assert_rows, physical_plan, settings
 
+SERIES = Series(["key"], counter="n", time="n")
+
 
 def as_series(spark, signals):
     rows = [(key, idx, float(x)) for key, xs in enumerate(signals) for idx, x in enumerate(xs)]
-    return spark.createDataFrame(rows, "key int, idx bigint, x double")
+    return spark.createDataFrame(rows, "key int, n bigint, x double")
 
 
 def test_filter_has_the_textbook_coefficients():
@@ -46,9 +49,9 @@ def test_a_constant_stays_exactly_constant():
 
 def test_worked_peak_examples(spark):
     df = as_series(spark, [[0, 1, 0, 2, 2, 2, 0, 3, 0, 1]] * 2)
-    spaced = peaks.detect_peaks(df, ["key"], "x", F.col("key") + 3, height=F.lit(0))
+    spaced = peaks.detect_peaks(df, SERIES, "x", F.col("key") + 3, height=F.lit(0)).rows
     assert_rows(spaced.select("key", "idx"), [(0, 1), (0, 4), (0, 7), (1, 1), (1, 7)])
-    above_mean = peaks.detect_peaks(df.where("key = 0"), ["key"], "x", F.lit(1))
+    above_mean = peaks.detect_peaks(df.where("key = 0"), SERIES, "x", F.lit(1)).rows
     assert_rows(above_mean.select("idx", "peak_height"), [(4, 2.0), (7, 3.0)])
 
 
@@ -61,18 +64,19 @@ def test_flat_tops_ties_and_ramps_are_settled_across_chunks(spark, block_rows):
         return sum(runs, [])[: draw.randint(1, 90)]
 
     signals = [signal(draw.choice([2, 4, 50]), draw.choice([1, 3, 15])) for _ in range(120)]
-    signals += [[0, 1] * 60, [n * (n % 2) for n in range(120)], [0] + [5] * 100 + [0], [5] * 100] * 3
+    rising_teeth = [n * (n % 2) for n in range(120)]
+    signals += [[0, 1] * 60, rising_teeth, [0] + [5] * 100 + [0], [5] * 100] * 3
     with settings(spark, {series.BLOCK_ROWS_SETTING: block_rows}):
-        found = peaks.detect_peaks(as_series(spark, signals), ["key"], "x", F.col("key") % 13 + 1)
+        found = peaks.detect_peaks(as_series(spark, signals), SERIES, "x", F.col("key") % 13 + 1)
     expected = [
         (key, idx) for key, xs in enumerate(signals) for idx in brute_force.peaks(xs, key % 13 + 1)
     ]
-    assert_rows(found.select("key", "idx"), expected)
+    assert_rows(found.rows.select("key", "idx"), expected)
 
 
 def test_windows_leave_out_the_last_one_and_break_ties_by_label(spark):
     labelled = as_series(spark, [range(1, 11)]).selectExpr(
-        "*", "10 AS samples", "if(idx < 4, 'walking', 'standing') AS label", "idx / 4 AS time"
+        "*", "n AS idx", "10 AS samples", "if(n < 4, 'walking', 'standing') label", "n / 4 AS time"
     )
     result = windows.window_features(labelled, ["key"], ["x"], "label", "time", F.lit(4), F.lit(2))
     expected = [
@@ -82,13 +86,15 @@ def test_windows_leave_out_the_last_one_and_break_ties_by_label(spark):
     assert_rows(result, expected)
 
 
-def test_one_long_series_is_indexed_in_many_tasks_from_one_shuffle(spark):
+def test_one_long_series_is_filtered_in_many_tasks_from_one_scan(spark):
     samples = spark.range(20_000).selectExpr("id % 1 AS key", "3 * id AS n", "id / 8 AS t", "id")
-    layout = {series.BLOCK_ROWS_SETTING: 500, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    copies = spark.range(10_000).selectExpr("0 AS key", "9 AS n", "3 / 8 AS t", "3 AS id")
+    layout = {series.BLOCK_ROWS_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, layout):
-        indexed = series.index_series(samples, ["key"], "n", "t")
-        placed = indexed.withColumn("task", F.spark_partition_id())
+        smooth = lowpass.lowpass_filter(samples.union(copies), Series(["key"], "n", "t"), "t")
+        placed = smooth.withColumn("task", F.spark_partition_id())
         rows = placed.collect()
+    assert sorted(row.id for row in rows) == list(range(20_000))
     assert {(row.idx - row.id, row.samples, row.fs) for row in rows} == {(0, 20_000, 8)}
     assert np.bincount([row.task for row in rows]).max() < len(rows) / 4
     assert "ReusedExchange" in physical_plan(placed)

@@ -92,6 +92,7 @@ def test_a_prepared_column_lets_the_scan_skip_most_files(spark, tmp_path, place)
         table.prepare([column])
     lookup = table.lookup(column, 42)
     assert f"EqualTo({column},42)" in physical_plan(lookup)
-    ranges = [pq.read_metadata(f).row_group(0).column(place).statistics for f in lookup.inputFiles()]
+    footers = map(pq.read_metadata, lookup.inputFiles())
+    ranges = [footer.row_group(0).column(place).statistics for footer in footers]
     assert len(ranges) == 8
     assert sum(values.min <= 42 <= values.max for values in ranges) <= 2

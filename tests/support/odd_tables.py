@@ -103,8 +103,9 @@ def hourly_load():
     rows += [(3, at(h), 0.0, None, at(-24)) for h in range(24)]
     rows += [(BIG, at(h), draw.choice(loads), draw.choice(prices), at(0)) for h in range(0, 90, 5)]
     rows += [(1, at(5), 99.0, 0.2, at(-2)), (1, at(5), 98.0, 0.2, at(-2))]
-    rows += [(1, at(5), 1.0, 0.2, at(-30)), (1, at(6), NAN, 0.2, at(0)), (1, at(7.5), 9.0, 0.9, at(0))]
-    rows += [(2, at(0), None, 0.1, at(0)), (5, at(1), INF, 0.1, at(0)), (6, at(18), 4.0, NAN, at(0))]
+    rows += [(1, at(5), 1.0, 0.2, at(-30)), (1, at(6), NAN, 0.2, at(0))]
+    rows += [(2, at(0), None, 0.1, at(0)), (5, at(1), INF, 0.1, at(0))]
+    rows += [(1, at(7.5), 9.0, 0.9, at(0)), (6, at(18), 4.0, NAN, at(0))]
     return numbered(rows)
 
 
@@ -130,8 +131,9 @@ def page(*items, next_token=None, **style):
 
 def comment_pages():
     texts = ["<b>Good</b> song!!! 10/10", "not very good", "isn't good, BAD", "ДУЖЕ Гарно", "123 👍"]
-    texts += ["httpd is\N{NO-BREAK SPACE}good http", "a <\n> very very good", None, "", "\x1c ' \x85"]
-    texts += ["pretty pretty good", "extremely awful", "good bad meh", 'good,\r\n"bad"\rgood', "odd"]
+    texts += ["httpd is\N{NO-BREAK SPACE}good http", "a <\n> very very good"]
+    texts += [None, "", "\x1c ' \x85", "odd"]
+    texts += ["pretty pretty good", "extremely awful", "good bad meh", 'good,\r\n"bad"\rgood']
     texts += ["never, ever good", "no weird good", "good " * 3000, "café ёж good", "not meh"]
     dates = ["2024-02-30T10:00:00Z", "2024-02-29T23:59:59Z", "2024-01-09T24:00:00Z", None, ""]
     dates += ["2024-1-9T17:05:00Z", "2024-01-09T17:05:00Z\n", "2024-01-09 17:05:00"]
@@ -156,7 +158,8 @@ def comment_pages():
     rows += [("broken", None, body) for body in unreadable]
     for number in range(21):
         items = [thread(f"{number}-{n}", ["good", "bad", "so"][n % 3], f"u{n}") for n in range(99)]
-        rows.append(("busy", str(number) if number else None, page(*items, next_token=str(number + 1))))
+        token = str(number) if number else None
+        rows.append(("busy", token, page(*items, next_token=str(number + 1))))
     return numbered((video, token, at(-n % 5), body) for n, (video, token, body) in enumerate(rows))
 
 
@@ -181,11 +184,12 @@ def walk(seconds, rate, start=0.0):
 def accel_csv_lines():
     cells = ["1e3", ".5", "5.", "+1", " 2 ", "-0", "1d", "0x1p3", "inf", "1e999", "NA", "NaN", ""]
     cells += [".", "\t1", "1 2", "٣", "1\r", "9" * 400]
+    misfits = ["1,2,3", "1,2,3,4,5,6", "1,5;1;1;1;ok"]
     files = {
         101: [f"{BOM} t ,x,x,z", *(",".join(map(str, row)) for row in walk(24, 25)), "", "t,x,x,z"],
         102: ["a,b;c;d;e;f", *(";".join(map(str, row)) + "; ok" for row in walk(16, 20))],
-        103: ["t,x,y,z,note", *(f"{n},{c},0,1,ok" for n, c in enumerate(cells)), "1,2,3", "1,2,3,4,5,6"],
-        104: ["t;x;y;z;note", *(f"{n};1;2;3;{cell}" for n, cell in enumerate(cells)), "1,5;1;1;1;ok"],
+        103: ["t,x,y,z,note", *(f"{n},{c},0,1,ok" for n, c in enumerate(cells)), *misfits],
+        104: ["t;x;y;z;note", *(f"{n};1;2;3;{cell}" for n, cell in enumerate(cells)), *misfits],
         105: ["t,x,y", "0,1,2", "1,1,2,3"],
         106: ["0,1,2,3"],
         107: ["", "0,1,2,3"],

@@ -39,7 +39,8 @@ def test_generating_loading_and_looking_up(run, stored, tmp_path):
     run("load-csv ~/csv ~/table --columns 2 --lookups column_1")
     run("lookup ~/table column_1 42 --out ~/found")
     lines = next(tmp_path.glob("csv/*.csv")).read_text().splitlines()
-    assert_rows(stored("found"), [map(int, line.split(",")) for line in lines if line[-3:] == ",42"])
+    matches = [map(int, line.split(",")) for line in lines if line.endswith(",42")]
+    assert_rows(stored("found"), matches)
 
 
 def test_the_model_of_generated_readings_errs_by_their_noise(run, stored):
@@ -77,7 +78,8 @@ def test_gait_of_a_folder_of_exports(run, stored, recording):
 
 
 def test_activity_from_exports_and_annotations(run, stored, recording, tmp_path):
-    spans = [f"{s},walk.csv,{s},{s + 4},{'walking' if s % 8 else 'standing'}" for s in range(0, 48, 4)]
+    labels = enumerate(["standing", "walking"] * 6)
+    spans = [f"{n},walk.csv,{4 * n},{4 * n + 4},{label}" for n, label in labels]
     header = "interval_id,recording_id,start_s,end_s,activity"
     (tmp_path / "labels.csv").write_text("\n".join([header, *spans]))
     run("activity ~/exports ~/labels.csv ~/out --trees 20")
