@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.catalog import named_queries
@@ -21,7 +22,7 @@ from tallyforge.plans.load.schedules import compare_first_period
 from tallyforge.plans.motion.activity import assess_on_exports
 from tallyforge.plans.motion.gait import report_from_exports
 from tallyforge.plans.readings.models import assess_forest
-from tallyforge.reporting import LOG, DataError
+from tallyforge.reporting import LOG
 from tallyforge.session import build_session
 from tallyforge.sources import integer_csv, synthetic
 from tallyforge.sources.accel_csv import read_recording_lines
@@ -67,7 +68,9 @@ def generate_csv(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append a folder of integer CSV files to a table and prepare it for lookups."""
-    table = loading.load_csv_to_table(spark, args.source, args.table, args.lookups, args.columns)
+    table = loading.load_csv_to_table(
+        spark, args.source, args.table, args.lookups, args.columns, args.batch
+    )
     LOG.info("%s now has %d rows", args.table, table.read().count())
 
 
@@ -124,11 +127,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the tables in a state folder current as Parquet files arrive in an inbox."""
     extra = [_lexicon(spark, args)] if args.job == "video-sentiment" else []
     job = STREAM_JOBS[args.job](spark, args.state, *extra)
-    if args.once:
-        job.drain(args.inbox)
-        _deliver(job.result(), None)
-    else:
+    if not args.once:
         job.start(args.inbox).awaitTermination()
+        return
+    job.drain(args.inbox)
+    try:
+        _deliver(job.result(), args.out)
+    except FileNotFoundError:
+        LOG.info("Nothing has arrived in %s yet.", args.inbox)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(generate_csv, "out", size_mib=size, columns=columns, chunk_mib=chunk, seed=42)
     command = add(load_csv, "source", "table", columns=columns)
     command.add_argument("--lookups", nargs="*", default=loading.LOOKUP_COLUMNS, metavar="COLUMN")
+    command.add_argument("--batch", help="a name for this load, so that a retry adds no rows twice")
     command = add(lookup, "table", "column")
     command.add_argument("value", type=int)
     command.add_argument("--out")
@@ -184,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("inbox")
     command.add_argument("state")
     command.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
+    command.add_argument("--out", help="with --once, where to store a copy of the current result")
     command.add_argument("--lexicon", help=lexicon_help)
 
     command = add(query)
@@ -200,8 +208,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     LOG.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except DataError as error:
-        raise SystemExit(f"ERROR {error}") from error
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        # Spark follows its own messages with a semicolon and the whole query plan.
+        raise SystemExit("ERROR " + str(error).partition(";\n")[0]) from error
 
 
 def _deliver(result: DataFrame, path: str | None) -> None:

@@ -16,6 +16,8 @@ TAG = "<[^>]+>"
 LINK = f"http[^{WHITE_SPACE}]+"
 FOREIGN_CHARACTERS = f"[^{LETTERS}{WHITE_SPACE}{PUNCTUATION}]+"
 OUTER_WHITE_SPACE = rf"\A[{WHITE_SPACE}]++|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z"
+# No tag can follow a "<" that is never closed. Trying each further "<" would take quadratic time.
+UNCLOSED_TAIL = r"<[^>]*\z"
 
 WORD = f"[{LETTERS}']+"
 NEGATIONS = ("no", "not", "never")
@@ -26,8 +28,8 @@ SENTIMENT_LABELS = ("positive", "negative", "neutral")
 
 def clean_text(text: Column | str) -> Column:
     """Delete tags, links, foreign characters and outer white space. Inner white space stays."""
-    cleaned = as_column(text)
-    for pattern in (TAG, LINK, FOREIGN_CHARACTERS, OUTER_WHITE_SPACE):
+    cleaned = F.regexp_replace(text, f"{TAG}|({UNCLOSED_TAIL})", "$1")
+    for pattern in (LINK, FOREIGN_CHARACTERS, OUTER_WHITE_SPACE):
         cleaned = F.regexp_replace(cleaned, pattern, "")
     return cleaned
 

@@ -1,4 +1,7 @@
-"""Random forests on named feature columns, trained across the cluster by MLlib."""
+"""Random forests on named feature columns, trained across the cluster by MLlib.
+
+Fitting gives no model, None, if there are no rows to learn from.
+"""
 
 import math
 from collections.abc import Sequence
@@ -12,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.columns import other_columns
-from tallyforge.reporting import DataError
 from tallyforge.workspace import materialize
 
 # Every training task holds split statistics for all open nodes, so tiny tasks only add cost.
@@ -28,7 +30,7 @@ class Forest(NamedTuple):
     seed: int = 42
 
 
-def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel:
+def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel | None:
     """Learn `label` from all other columns. Every split considers every feature.
 
     Rows with equal features are first merged into their mean label, weighted by their number.
@@ -37,6 +39,9 @@ def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> Pi
     """
     features = other_columns(train, label)
     merged = train.groupBy(features).agg(F.avg(label).alias(label), F.count("*").alias("_weight"))
+    rows = _laid_out(merged, features)
+    if rows is None:
+        return None
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     learner = RandomForestRegressor(
         featuresCol="_features",
@@ -48,10 +53,10 @@ def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> Pi
         maxDepth=forest.max_depth,
         seed=forest.seed,
     )
-    return PipelineModel([assembler, learner.fit(assembler.transform(_laid_out(merged, features)))])
+    return PipelineModel([assembler, learner.fit(assembler.transform(rows))])
 
 
-def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel:
+def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel | None:
     """Learn the string `label` from all other columns. A split considers √n of the n features.
 
     Equal rows are merged into one, weighted by their number.
@@ -59,6 +64,8 @@ def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> P
     features = other_columns(train, label)
     merged = train.groupBy(train.columns).agg(F.count("*").alias("_weight"))
     rows = _laid_out(merged, train.columns)
+    if rows is None:
+        return None
     # "keep" reserves a spare class, without which MLlib refuses data that has only one.
     encoder = StringIndexer(
         inputCol=label, outputCol="_class", stringOrderType="alphabetAsc", handleInvalid="keep"
@@ -96,12 +103,12 @@ def predict_test_rows(model: PipelineModel | None, split: DataFrame, label: str)
     return predict(model, split.where("is_test")).unionByName(unanswered.where(~F.col("is_test")))
 
 
-def _laid_out(train: DataFrame, order: Sequence[str]) -> DataFrame:
+def _laid_out(train: DataFrame, order: Sequence[str]) -> DataFrame | None:
     """Arrange the rows by content. MLlib resamples by position, so this makes a fit repeatable."""
     rows = materialize(train)
     count = rows.count()
     if not count:
-        raise DataError("There are no rows to train on.")
+        return None
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(math.ceil(count / TRAINING_ROWS_PER_TASK), cores),

@@ -68,7 +68,7 @@ def salted_join(
     1/`SALTED_KEYS` of the rows, is joined as usual.
     """
     hot = materialize(
-        df.groupBy(F.xxhash64(*on).alias("_key"))
+        df.groupBy(F.xxhash64(*on).alias("_hot_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
@@ -77,8 +77,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     hashable = [field.name for field in df.schema if not isinstance(field.dataType, MapType)]
     rows = salted(df, F.pmod(F.xxhash64(*hashable), salts))

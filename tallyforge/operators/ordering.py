@@ -30,17 +30,18 @@ def add_row_index(
     on its own and moved up by the sizes of the slices before it. The sorted rows are written out
     because the slice bounds come from a sample and would differ if computed twice.
     """
-    placed = materialize(
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    ).withColumn("_part", F.struct(*keys, "_slice"))
-    parts = placed.groupBy("_part").agg(
-        F.count("*").alias("_rows"), F.min("_place").alias("_first")
-    )
-    before = sum_before("_rows", [f"_part.{key}" for key in keys], ["_part._slice"])
-    offsets = parts.select("_part", (before + start - F.col("_first")).alias("_offset"))
-    return lookup_join(placed, offsets, ["_part"]).select(
+    # A struct matches null keys in a join, and its first field gives a keyless table one key too.
+    position = {
+        "_key": F.struct(F.lit(0).alias("_table"), *keys),
+        "_slice": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
+    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = materialize(in_order.withColumns(position))
+    part = ["_key", "_slice"]
+    parts = placed.groupBy(part).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    offset = sum_before("_rows", ["_key"], ["_slice"]) + start - F.col("_first")
+    return lookup_join(placed, parts.select(*part, offset.alias("_offset")), part).select(
         *df.columns, (F.col("_place") + F.col("_offset")).alias(name)
     )
 

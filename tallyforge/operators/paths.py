@@ -67,8 +67,10 @@ def _search_in_task(edges: DataFrame, key: str, root: str) -> DataFrame:
                 settled[node] = distance
                 for length, target in successors[node]:
                     heapq.heappush(queue, (distance + length, target))
+        del settled[root]
+        nodes, distances = pa.array(settled, pa.string()), pa.array(settled.values(), pa.int64())
         owner = pa.repeat(graph[key][0], len(settled))
-        return pa.table({key: owner, "node": list(settled), "distance": list(settled.values())})[1:]
+        return pa.table({key: owner, "node": nodes, "distance": distances})
 
     return edges.groupBy(key).applyInArrow(search, _as_distances(edges, key).schema)
 

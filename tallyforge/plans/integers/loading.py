@@ -23,11 +23,13 @@ def load_csv_to_table(
     target: str,
     lookup_columns: Sequence[str] = LOOKUP_COLUMNS,
     n_cols: int = integer_csv.DEFAULT_COLUMNS,
+    batch: str | None = None,
 ) -> LookupTable:
     """Append the good lines of the files in `source` to `target` and prepare it for lookups.
 
-    The table is created if absent. Loading the same files again appends them again. Headers are
-    skipped wherever they stand; other bad lines go to a new table under `<target>/rejected`.
+    The table is created if absent. Loading the same files again appends them again, unless both
+    loads name the same `batch`. Headers are skipped wherever they stand; other bad lines go to a
+    new table under `<target>/rejected`.
     """
     unknown = set(lookup_columns) - set(integer_csv.integer_schema(n_cols).names)
     if unknown:
@@ -36,7 +38,7 @@ def load_csv_to_table(
     rejected = integer_csv.rejected_lines(lines, F.lit(True), n_cols)
     quarantine(rejected, f"{target}/rejected/load={uuid.uuid4().hex}", "Lines not loaded")
     table = LookupTable(spark, target)
-    table.append(integer_csv.good_rows(lines.select("line"), n_cols))
+    table.append(integer_csv.good_rows(lines.select("line"), n_cols), batch)
     table.prepare(lookup_columns)
     return table
 

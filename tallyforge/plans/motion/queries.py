@@ -63,7 +63,8 @@ def gait_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_label_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean sample with the activity annotated for its time."""
-    return _labelled(spark, data_dir).drop(*samples.AXES).distinct()
+    times = _samples(spark, data_dir).drop(*samples.AXES).distinct()
+    return activity.label_samples(times, _annotations(spark, data_dir))
 
 
 def activity_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -80,20 +81,22 @@ def compare_strategies(
     featured = materialize(_with_features_of(split, split.where(~F.col("is_test"))))
     train, test = featured.where(~F.col("is_test")), featured.where("is_test")
     train_count, training_mean = train.agg(F.count("*"), F.avg(CONSUMPTION)).first()
-    test_count = test.count()
-    results = []
+    scores = []
     for name, features in strategies.items():
         started = time.perf_counter()
-        model = _fit(train, features, forest) if features else None
-        if model:
-            answers = forests.predict(model, test)
+        if features and train_count:
+            answers = forests.predict(_fit(train, features, forest), test)
         else:
             answers = test.withColumn("predicted", F.lit(training_mean).cast("double"))
-        error = answers.agg(rmse(CONSUMPTION, "predicted")).first()[0]
-        LOG.info("Strategy %s: RMSE %s in %.2f s", name, error, time.perf_counter() - started)
-        results.append((name, train_count, test_count, error))
-    schema = "strategy string, train_count bigint, test_count bigint, rmse double"
-    return readings.sparkSession.createDataFrame(results, schema)
+        score = answers.agg(
+            F.lit(name).alias("strategy"),
+            F.lit(train_count).cast("long").alias("train_count"),
+            F.count("*").alias("test_count"),
+            rmse(CONSUMPTION, "predicted").alias("rmse"),
+        )
+        scores.append(materialize(score))
+        LOG.info("Strategy %s took %.2f s", name, time.perf_counter() - started)
+    return reduce(DataFrame.union, scores)
 
 
 def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Forest()) -> DataFrame:
@@ -167,4 +170,4 @@ def _with_features_of(readings: DataFrame, known: DataFrame) -> DataFrame:
 
 def _fit(train: DataFrame, features: Sequence[str], forest: Forest) -> PipelineModel | None:
     examples = select_features(train, features, CONSUMPTION, drop=["reading_id"])
-    return None if examples.isEmpty() else forests.fit_regressor(examples, CONSUMPTION, forest)
+    return forests.fit_regressor(examples, CONSUMPTION, forest)

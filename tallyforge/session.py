@@ -3,10 +3,9 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The signal jobs compile more classes than the default cache of 100 holds.
@@ -19,7 +18,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without `master`, it is the one that `spark-submit` was given."""
     conf = SparkConf().setAppName("tallyforge")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    conf.setAll(list({**SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -47,10 +47,6 @@ class _CommittedFolders:
             raise RuntimeError(f"Two writers committed the same version of {self.path}.")
         return sorted(found)
 
-    def holds(self, batch: str | int) -> bool:
-        """Whether the batch of this name has been committed."""
-        return any(commit.batch == str(batch) for commit in self.commits())
-
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits wrote."""
         if not commits:
@@ -74,8 +70,10 @@ class AppendTable(_CommittedFolders):
 
     def append(self, rows: DataFrame, batch: str | int | None = None) -> None:
         """Add `rows`, creating the table if needed. A named batch is added only once."""
-        if batch is None or not self.holds(batch):
-            self._commit(rows, uuid.uuid4().hex if batch is None else batch, self.commits())
+        batch = uuid.uuid4().hex if batch is None else batch
+        commits = self.commits()
+        if _is_new(batch, commits):
+            self._commit(rows, batch, commits)
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -100,9 +98,9 @@ class MergeTable(_CommittedFolders):
 
     def merge(self, rows: DataFrame, batch: str | int) -> None:
         """Merge `rows` in, unless the batch of this name has been merged before."""
-        if self.holds(batch):
-            return
         commits = self.commits()
+        if not _is_new(batch, commits):
+            return
         absorbed = [c for c in _live(commits) if c.version > _untouched(len(commits) + 1)]
         if absorbed:
             rows = rows.unionByName(self.scan(absorbed))
@@ -121,12 +119,17 @@ class MergeTable(_CommittedFolders):
         return [commit for commit in commits if commit not in live]
 
 
+def _is_new(batch: str | int, commits: Sequence[Commit]) -> bool:
+    return all(commit.batch != str(batch) for commit in commits)
+
+
 def _untouched(version: int) -> int:
     """The latest version that `version` does not absorb, or 0."""
     return version & (version - 1)
 
 
 def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that no later one has absorbed."""
     live, version = [], len(commits)
     while version:
         live.append(commits[version - 1])

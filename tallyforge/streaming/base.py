@@ -6,7 +6,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyforge.operators.ordering import latest_per_key
 from tallyforge.sources.stored import MergeTable
@@ -17,26 +17,17 @@ FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress together under `path`.
-
-    After a stop, Spark offers the unfinished batch again under the same number. The tables take
-    each number once, so nothing is lost or counted twice wherever the stop fell.
-    """
+    """A job that reads files of its `source_table` and keeps results and progress under `path`."""
 
     source_table: str
-    stateful = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. A job that keeps state here must say it is `stateful`."""
-        return stream
-
     @abstractmethod
-    def store(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of the prepared stream."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Everything from the arriving rows to the sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,7 +39,7 @@ class StreamJob(ABC):
         """Follow the Parquet files that appear in `inbox`, continuing from the saved progress."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.schema(SCHEMAS[self.source_table]).parquet(inbox)
-        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch)
+        writer = self.writer(stream)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.path}/progress")
@@ -57,6 +48,27 @@ class StreamJob(ABC):
         """Process what has arrived since the last run, then stop."""
         self.start(inbox, availableNow=True).awaitTermination()
 
+
+class StoringJob(StreamJob):
+    """A job that turns each micro-batch into commits to stored tables.
+
+    After a stop, Spark offers the unfinished batch again under the same number. The tables take
+    each number once, so nothing is lost or counted twice wherever the stop fell.
+    """
+
+    stateful = False
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job. A job that keeps state here must say it is `stateful`."""
+        return stream
+
+    @abstractmethod
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Bring the tables up to date with one batch of the prepared stream."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.foreachBatch(self._run_batch)
+
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         with ExitStack() as cleanup, scratch_scope():
             if self.stateful:

@@ -20,7 +20,7 @@ from tallyforge.plans.readings import features
 from tallyforge.sources import integer_csv
 from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.sources.stored import AppendTable, MergeTable
-from tallyforge.streaming.base import ResultTable, StreamJob
+from tallyforge.streaming.base import ResultTable, StoringJob
 from tallyforge.streaming.redelivery import drop_redelivered
 from tallyforge.workspace import materialize
 
@@ -28,7 +28,7 @@ CUSTOMER_DAY = ("customer_id", "reading_date")
 SECOND = (*RECORDING, "second_no")
 
 
-class CsvLoad(StreamJob):
+class CsvLoad(StoringJob):
     """Loads each good integer CSV line once and quarantines the bad ones."""
 
     source_table = "bulk_csv_lines"
@@ -50,7 +50,7 @@ class CsvLoad(StreamJob):
         return self._rows.read()
 
 
-class DailyConsumption(StreamJob):
+class DailyConsumption(StoringJob):
     """Keeps each customer's daily reading count, mean and maximum current."""
 
     source_table = "meter_readings"
@@ -71,7 +71,7 @@ class DailyConsumption(StreamJob):
         return self._totals.read().select(*CUSTOMER_DAY, "reading_count", mean, "max_consumption")
 
 
-class LoadSchedules(StreamJob):
+class LoadSchedules(StoringJob):
     """Costs a site's day anew whenever forecasts for it arrive."""
 
     source_table = "hourly_load"
@@ -90,7 +90,7 @@ class LoadSchedules(StreamJob):
         return self._costs.read()
 
 
-class VideoSentiment(StreamJob):
+class VideoSentiment(StoringJob):
     """Keeps each video's sentiment shares current, counting a comment once, in its newest version.
 
     A batch adjusts the counts by the labels it changes, so a popular video is never recounted.
@@ -119,7 +119,7 @@ class VideoSentiment(StreamJob):
         return sentiment.as_shares(self._counts.read(), ["video_id"])
 
 
-class SecondStats(StreamJob):
+class SecondStats(StoringJob):
     """Summarises the acceleration magnitude per recording and second."""
 
     source_table = "accel_samples"
@@ -141,7 +141,7 @@ class SecondStats(StreamJob):
         return self._moments.read().withColumn("magnitude_std", spread).drop("magnitude_scatter")
 
 
-class GaitMetrics(StreamJob):
+class GaitMetrics(StoringJob):
     """Keeps each recording's step count, cadence and step length current.
 
     One late packet can change a recording's rate and its step threshold, so every recording that

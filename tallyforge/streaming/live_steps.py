@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyforge.operators import lowpass
@@ -20,7 +21,6 @@ from tallyforge.operators.peaks import Role, Runs, keep_apart
 from tallyforge.plans.motion.gait import MAX_STEPS_PER_SECOND
 from tallyforge.plans.motion.samples import RECORDING, magnitudes
 from tallyforge.sources.accel_csv import SAMPLE_COLUMNS
-from tallyforge.sources.stored import AppendTable
 from tallyforge.streaming.base import StreamJob
 
 # A peak is judged once this much signal follows it, in the light of this much signal before it.
@@ -60,13 +60,8 @@ class LiveStepAlerts(StreamJob):
     """Appends each provisional step to a table about a second after its samples arrive."""
 
     source_table = "accel_samples"
-    stateful = True
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._alerts = AppendTable(spark, f"{path}/alerts")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         segments = F.sequence(
             F.shiftright(F.col("sample_no") - SEGMENT_MARGIN, SEGMENT_BITS),
             F.shiftright(F.col("sample_no") + SEGMENT_MARGIN, SEGMENT_BITS),
@@ -80,13 +75,12 @@ class LiveStepAlerts(StreamJob):
             .applyInPandasWithState(
                 _alert, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
             )
+            .writeStream.format("parquet")
+            .option("path", f"{self.path}/alerts")
         )
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self._alerts.append(rows, batch)
-
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.path}/alerts")
 
 
 def advance(tail: Tail, arrived: pd.DataFrame) -> tuple[pd.DataFrame, Tail]:

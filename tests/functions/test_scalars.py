@@ -31,6 +31,11 @@ def test_clean_text(evaluate):
     assert evaluate(*(text.clean_text(F.lit(raw)) for raw in cases)) == list(cases.values())
 
 
+def test_a_long_text_of_unclosed_tags_is_cleaned_whole(evaluate):
+    hearts = F.concat(F.lit("<b>"), F.repeat(F.lit("<3 a"), 200_000))
+    assert evaluate(text.clean_text(hearts)) == [" ".join("a" * 200_000)]
+
+
 def test_cleaning_knows_all_white_space(evaluate):
     spaces = "".join(chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace())
     assert evaluate(text.clean_text(F.lit(f"{spaces}a{spaces}b{spaces}"))) == [f"a{spaces}b"]

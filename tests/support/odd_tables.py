@@ -151,8 +151,8 @@ def comment_pages():
         ("v", "stranded", page(thread("t3", "good"), next_token="lost")),
         ("v", "loop", page(next_token="loop")),
         ("V", None, page(*(thread(f"d{n}", "good", "ann", d) for n, d in enumerate(dates)))),
-        ("a/b=c %", None, page(*(thread(a, "bad", a) for a in authors), next_token="")),
-        ("a/b=c %", "", '{"error": {}, "x": 1, "x": 2, "items": [{"id": "twice"}]}'),
+        ("a/b=ґ %", None, page(*(thread(a, "bad", a) for a in authors), next_token="")),
+        ("a/b=ґ %", "", '{"error": {}, "x": 1, "x": 2, "items": [{"id": "twice"}]}'),
         ("empty", None, page(next_token="first")),
     ]
     rows += [("broken", None, body) for body in unreadable]

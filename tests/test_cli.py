@@ -36,7 +36,8 @@ def test_expanding_a_list(run, stored, tmp_path):
 
 def test_generating_loading_and_looking_up(run, stored, tmp_path):
     run("generate-csv ~/csv --size-mib 0.05 --columns 2")
-    run("load-csv ~/csv ~/table --columns 2 --lookups column_1")
+    for _ in range(2):
+        run("load-csv ~/csv ~/table --columns 2 --lookups column_1 --batch monday")
     run("lookup ~/table column_1 42 --out ~/found")
     lines = next(tmp_path.glob("csv/*.csv")).read_text().splitlines()
     matches = [map(int, line.split(",")) for line in lines if line.endswith(",42")]
@@ -92,3 +93,22 @@ def test_running_a_query_by_name(run, stored, odd_dir):
     assert stored("out").count() == 5
     with pytest.raises(SystemExit):
         run(f"query no_such_query {odd_dir}")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("lookup ~/absent column_0 1", "Nothing has been committed"),
+        ("generate-csv ~ --size-mib 0.01", "already exists"),
+        ("generate-csv ~/csv --columns 0", "must be positive"),
+    ],
+)
+def test_a_mistake_ends_with_one_line(run, line, message):
+    with pytest.raises(SystemExit, match=rf"\AERROR .*{message}.*\Z"):
+        run(line)
+
+
+def test_an_empty_inbox_is_not_an_error(run, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    run("stream daily-consumption ~/inbox ~/state --once")
+    assert "Nothing has arrived" in caplog.text
