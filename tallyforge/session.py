@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session and working with its settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -24,6 +27,22 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not reveal."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

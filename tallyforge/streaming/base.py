@@ -20,6 +20,7 @@ class StreamJob(ABC):
     """A job that reads files of its `source_table` and keeps results and progress under `path`."""
 
     source_table: str
+    stateful = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -56,8 +57,6 @@ class StoringJob(StreamJob):
     each number once, so nothing is lost or counted twice wherever the stop fell.
     """
 
-    stateful = False
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. A job that keeps state here must say it is `stateful`."""
         return stream

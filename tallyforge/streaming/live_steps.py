@@ -60,6 +60,7 @@ class LiveStepAlerts(StreamJob):
     """Appends each provisional step to a table about a second after its samples arrive."""
 
     source_table = "accel_samples"
+    stateful = True
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         segments = F.sequence(

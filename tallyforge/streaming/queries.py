@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.ordering import split_by_range
+from tallyforge.session import configured
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming import jobs
 from tallyforge.streaming.base import StreamJob
@@ -62,7 +63,10 @@ def _replay(job: StreamJob, data_dir: str, arrival: Sequence[str]) -> DataFrame:
     """Deliver the job's table in parts. The job stops after each and restarts from its progress."""
     inbox = scratch_folder(job.spark, "inbox")
     table = read_table(job.spark, data_dir, job.source_table)
+    # AQE cannot merge state partitions, and each has a fixed cost per batch, so use one per core.
+    per_core = {"spark.sql.shuffle.partitions": job.spark.sparkContext.defaultParallelism}
     for delivery in split_by_range(table, arrival, DELIVERIES):
         delivery.write.parquet(inbox, mode="append")
-        job.drain(inbox)
+        with configured(job.spark, per_core if job.stateful else {}):
+            job.drain(inbox)
     return job.result()

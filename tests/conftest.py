@@ -6,8 +6,7 @@ import pytest
 
 from tallyforge.operators.joins import BROADCAST_BYTES_SETTING
 from tallyforge.operators.series import BLOCK_ROWS_SETTING
-from tallyforge.session import build_session
-from tests.support.frames import settings
+from tallyforge.session import build_session, configured
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -35,7 +34,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Send small data down the paths meant for large data: no broadcasts and many blocks."""
-    with settings(spark, {BROADCAST_BYTES_SETTING: 0, BLOCK_ROWS_SETTING: 7}):
+    with configured(spark, {BROADCAST_BYTES_SETTING: 0, BLOCK_ROWS_SETTING: 7}):
         yield
 
 

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import joins
 from tallyforge.operators.joins import GroupFeature
-from tests.support.frames import assert_rows, physical_plan, settings
+from tallyforge.session import configured
+from tests.support.frames import assert_rows, physical_plan
 
 SHUFFLE_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
@@ -22,7 +23,7 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_has_the_same_rows_in_even_partitions(spark, skewed, lookup, how):
-    with settings(spark, SHUFFLE_JOINS):
+    with configured(spark, SHUFFLE_JOINS):
         joined = joins.salted_join(skewed, lookup, ["key"], how, rows_per_salt=30)
         assert_rows(joined, skewed.join(lookup, "key", how).collect())
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -31,7 +32,7 @@ def test_a_salted_join_has_the_same_rows_in_even_partitions(spark, skewed, looku
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (4_000, False)])
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, skewed, lookup, limit, broadcast):
-    with settings(spark, {**SHUFFLE_JOINS, joins.BROADCAST_BYTES_SETTING: limit}):
+    with configured(spark, {**SHUFFLE_JOINS, joins.BROADCAST_BYTES_SETTING: limit}):
         plan = physical_plan(joins.lookup_join(skewed, lookup, ["key"]))
     assert ("SortMergeJoin" not in plan) == broadcast
 

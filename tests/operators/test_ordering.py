@@ -3,7 +3,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators import ordering
-from tests.support.frames import assert_rows, physical_plan, settings
+from tallyforge.session import configured
+from tests.support.frames import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -19,7 +20,7 @@ def ranked(df, keys, order):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_row_index_equals_a_plain_window_across_many_slices(spark, rows, keys):
     order = [F.desc("tied"), "id"]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         indexed = ordering.add_row_index(rows, order, keys, start=1, name="n")
     assert_rows(indexed, ranked(rows, keys, order).collect())
 

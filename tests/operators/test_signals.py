@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators import lowpass, peaks, series, windows
 from tallyforge.operators.series import Series
+from tallyforge.session import configured
 from tests.support import brute_force
-from tests.support.frames import assert_rows, physical_plan, settings
+from tests.support.frames import assert_rows, physical_plan
 
 SERIES = Series(["key"], counter="n", time="n")
 
@@ -66,7 +67,7 @@ def test_flat_tops_ties_and_ramps_are_settled_across_chunks(spark, block_rows):
     signals = [signal(draw.choice([2, 4, 50]), draw.choice([1, 3, 15])) for _ in range(120)]
     rising_teeth = [n * (n % 2) for n in range(120)]
     signals += [[0, 1] * 60, rising_teeth, [0] + [5] * 100 + [0], [5] * 100] * 3
-    with settings(spark, {series.BLOCK_ROWS_SETTING: block_rows}):
+    with configured(spark, {series.BLOCK_ROWS_SETTING: block_rows}):
         found = peaks.detect_peaks(as_series(spark, signals), SERIES, "x", F.col("key") % 13 + 1)
     expected = [
         (key, idx) for key, xs in enumerate(signals) for idx in brute_force.peaks(xs, key % 13 + 1)
@@ -90,7 +91,7 @@ def test_one_long_series_is_filtered_in_many_tasks_from_one_scan(spark):
     samples = spark.range(20_000).selectExpr("id % 1 AS key", "3 * id AS n", "id / 8 AS t", "id")
     copies = spark.range(10_000).selectExpr("0 AS key", "9 AS n", "3 / 8 AS t", "3 AS id")
     layout = {series.BLOCK_ROWS_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, layout):
+    with configured(spark, layout):
         smooth = lowpass.lowpass_filter(samples.union(copies), Series(["key"], "n", "t"), "t")
         placed = smooth.withColumn("task", F.spark_partition_id())
         rows = placed.collect()

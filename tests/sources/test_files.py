@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyforge.session import configured
 from tallyforge.sources import comment_pages, csv_files, integer_csv
 from tallyforge.sources.synthetic import gen_int_table
-from tests.support.frames import assert_rows, settings
+from tests.support.frames import assert_rows
 from tests.support.odd_tables import page, thread
 
 
@@ -28,7 +29,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     files = {"long.csv": [str(n) * (n % 5) for n in range(2000)], "short.csv": ["a", "b"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 999}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 999}):
         numbered = csv_files.read_numbered_lines(spark, str(tmp_path))
     assert_rows(
         numbered.selectExpr("substring_index(file, '/', -1)", "line_no", "line"),

@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.session import configured
 from tallyforge.sources.lookup_table import LookupTable
 from tallyforge.sources.stored import AppendTable, MergeTable
 from tallyforge.sources.synthetic import gen_int_table
-from tests.support.frames import assert_rows, physical_plan, settings
+from tests.support.frames import assert_rows, physical_plan
 
 
 def add_up(rows, keys):
@@ -88,7 +89,7 @@ def test_a_prepared_column_lets_the_scan_skip_most_files(spark, tmp_path, place)
     column = f"column_{place}"
     table = LookupTable(spark, str(tmp_path))
     table.append(gen_int_table(spark, 20_000))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table.prepare([column])
     lookup = table.lookup(column, 42)
     assert f"EqualTo({column},42)" in physical_plan(lookup)

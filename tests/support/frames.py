@@ -1,29 +1,12 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def table_rows(data_dir, name):
     """A table as a list of dicts, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
