@@ -128,7 +128,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     extra = [_lexicon(spark, args)] if args.job == "video-sentiment" else []
     job = STREAM_JOBS[args.job](spark, args.state, *extra)
     if not args.once:
-        job.start(args.inbox).awaitTermination()
+        job.start(args.inbox, processingTime=args.every).awaitTermination()
         return
     job.drain(args.inbox)
     try:
@@ -190,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inbox")
     command.add_argument("state")
+    command.add_argument("--every", default="1 minute", help="time between batches: %(default)s")
     command.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
     command.add_argument("--out", help="with --once, where to store a copy of the current result")
     command.add_argument("--lexicon", help=lexicon_help)

@@ -24,6 +24,16 @@ class GroupFeature(NamedTuple):
     aggregate: Column
 
 
+def group_mean(key: str, value: str, name: str) -> GroupFeature:
+    """The mean of `value` per `key`."""
+    return GroupFeature(name, key, F.avg(value))
+
+
+def group_max(key: str, value: str, name: str) -> GroupFeature:
+    """The maximum of `value` per `key`."""
+    return GroupFeature(name, key, F.max(value))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether the rows of `df`, uncompressed, stay within the broadcast limit."""
     limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numeric import as_column, ratio_or_zero
 from tallyforge.operators.ordering import sum_before
 
+# The load that may be moved by default, and the cost added per unit of negative load.
 SHIFTABLE_LOAD = 20.0
 NEGATIVE_LOAD_PENALTY = 1000.0
 

@@ -136,9 +136,14 @@ def _summaries(blocks: DataFrame, series: Series) -> DataFrame:
     """In place of each block's rows: its `_offset` and `_start`, and the series' size and rate."""
     whole = Window.partitionBy(*series.keys)
     in_order = whole.orderBy("_block")
-    first = F.array_min("_rows")
-    second = F.array_min(F.array_remove("_rows", first))
-    opening = {"_size": F.size("_rows"), "_start": first[series.time], "_next": second[series.time]}
+    counters = F.col("_rows")[series.counter]
+
+    def time_at(counter: Column) -> Column:
+        return F.get("_rows", F.array_position(counters, counter).cast("int") - 1)[series.time]
+
+    first = F.array_min(counters)
+    second = F.array_min(F.array_remove(counters, first))
+    opening = {"_size": F.size("_rows"), "_start": time_at(first), "_next": time_at(second)}
     first_step = F.coalesce("_next", F.lead("_start").over(in_order)) - F.col("_start")
     facts = {
         "_offset": sum_before("_size", series.keys, ["_block"]),

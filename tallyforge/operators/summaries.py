@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup_join
@@ -93,28 +93,33 @@ def partial_moments(values: Sequence[str]) -> list[Column]:
 def merge_moments(
     parts: DataFrame, keys: Sequence[str], values: Sequence[str], extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Combine the few rows of `partial_moments` that each key has into one.
+    """Combine the few rows of `partial_moments` that each key has, adding `extra` aggregates.
 
     Scatter is measured around the merged mean rather than derived from sums of squares, which
     would lose a small variance next to a large mean.
     """
-    group = Window.partitionBy(*keys)
-    samples = F.col("samples")
-    centres = {
-        f"_{value}_centre": F.sum(samples * F.col(f"{value}_mean")).over(group)
-        / F.sum(samples).over(group)
-        for value in values
-    }
-    merged = [F.sum(samples).alias("samples")]
-    for value in values:
-        gap = F.col(f"{value}_mean") - F.col(f"_{value}_centre")
+    means = [f"{value}_mean" for value in values]
+    merged = [
+        F.sum("samples").alias("samples"),
+        F.collect_list(F.struct("samples", *means)).alias("_parts"),
+    ]
+    for value, mean in zip(values, means):
         merged += [
-            F.max(f"_{value}_centre").alias(f"{value}_mean"),
+            (F.sum(F.col("samples") * F.col(mean)) / F.sum("samples")).alias(mean),
             F.min(f"{value}_min").alias(f"{value}_min"),
             F.max(f"{value}_max").alias(f"{value}_max"),
-            F.sum(F.col(f"{value}_scatter") + samples * gap * gap).alias(f"{value}_scatter"),
+            F.sum(f"{value}_scatter").alias(f"{value}_scatter"),
         ]
-    return parts.withColumns(centres).groupBy(*keys).agg(*merged, *extra)
+
+    def scatter(value: str) -> Column:
+        def add_gap(total: Column, part: Column) -> Column:
+            gap = part[f"{value}_mean"] - F.col(f"{value}_mean")
+            return total + part["samples"] * gap * gap
+
+        return F.aggregate("_parts", f"{value}_scatter", add_gap)
+
+    scatters = {f"{value}_scatter": scatter(value) for value in values}
+    return parts.groupBy(*keys).agg(*merged, *extra).withColumns(scatters).drop("_parts")
 
 
 def sample_variance(value: str) -> Column:

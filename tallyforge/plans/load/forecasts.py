@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.functions.tariff import tariff_price
-from tallyforge.operators.joins import GroupFeature, attach_group_features, join_with_suffixes
+from tallyforge.operators.joins import attach_group_features, group_mean, join_with_suffixes
 from tallyforge.operators.ordering import earliest_per_key, latest_per_key
 from tallyforge.sources import synthetic
 from tallyforge.sources.stored import AppendTable, MergeTable
@@ -58,7 +58,7 @@ def revision_effects(forecasts: DataFrame) -> DataFrame:
 def synthetic_hours(forecasts: DataFrame, seed: int = 42) -> DataFrame:
     """The forecast hours with modelled loads around each site's mean, at the standard tariff."""
     revisions = usable_revisions(forecasts)
-    site_mean = GroupFeature("base", "site_id", F.avg("hour_load"))
+    site_mean = group_mean("site_id", "hour_load", "base")
     hours = revisions.select("site_id", "ts").distinct()
     noise = F.col("base") * synthetic.LOAD_NOISE / synthetic.BASE_LOAD
     return attach_group_features(hours, [site_mean], source=revisions).select(

@@ -22,6 +22,7 @@ from tallyforge.plans.motion.samples import (
 from tallyforge.reporting import report
 from tallyforge.workspace import materialize
 
+# Peaks that follow each other faster than this are one step.
 MAX_STEPS_PER_SECOND = 3
 SWEEP_CUTOFFS_HZ = (2, 3, 4, 5)
 # A cutoff is only tried on recordings whose rate exceeds twice the cutoff by this much.

@@ -9,7 +9,7 @@ from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.operators import entities
 from tallyforge.operators.columns import dedupe_columns, other_columns, suffix_clashes
 from tallyforge.operators.entities import Entity, Link
-from tallyforge.operators.joins import GroupFeature, attach_group_features
+from tallyforge.operators.joins import GroupFeature, attach_group_features, group_max, group_mean
 from tallyforge.sources.stored import MergeTable
 
 CONSUMPTION = "energy_consumption"
@@ -31,8 +31,8 @@ QUANTILE_ACCURACY = 2_000
 def group_features() -> list[GroupFeature]:
     """The hand-made features: each customer's mean and each product's maximum consumption."""
     return [
-        GroupFeature(CUSTOMER_MEAN, "customer_id", F.avg(CONSUMPTION)),
-        GroupFeature(PRODUCT_MAX, "product_id", F.max(CONSUMPTION)),
+        group_mean("customer_id", CONSUMPTION, CUSTOMER_MEAN),
+        group_max("product_id", CONSUMPTION, PRODUCT_MAX),
     ]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from tallyforge.sources.filesystem import source_file
 from tallyforge.workspace import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Escaping can triple a name, and most file systems allow 255 bytes.
+FOLDER_NAME_BYTES = 72
 
 
 def read_csv(
@@ -67,6 +69,7 @@ def export_csv(df: DataFrame, path: str, bom: bool = True, folder_per: Sequence[
     Every file has a header. Spreadsheets need the byte-order mark to recognise UTF-8; Spark has
     no option for it, so it goes in front of the first column name.
     """
+    df = df.withColumns({name: _folder_name(F.col(name).cast("string")) for name in folder_per})
     if bom:
         first = other_columns(df, *folder_per)[0]
         df = df.withColumnRenamed(first, BYTE_ORDER_MARK + first)
@@ -79,3 +82,9 @@ def csv_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the CSV files in a folder. Their contents are not read."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
     return files.agg(F.sum("length")).first()[0] or 0
+
+
+def _folder_name(value: Column) -> Column:
+    """The value, or its SHA-1 hash if no file system could take it as a name."""
+    unusable = (F.octet_length(value) > FOLDER_NAME_BYTES) | value.contains("\0")
+    return F.when(unusable, F.sha1(value)).otherwise(value)

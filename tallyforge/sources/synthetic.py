@@ -10,6 +10,7 @@ from tallyforge.functions import draws
 from tallyforge.functions.numeric import quotient
 from tallyforge.functions.tariff import tariff_price
 
+# The least and greatest value of a generated integer cell.
 INTEGER_RANGE = (1, 100)
 
 # Consumption is normal around a base plus a slope on each id.

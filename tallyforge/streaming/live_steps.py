@@ -37,6 +37,7 @@ SEGMENT_MARGIN = 1024
 # Devices deliver up to two days late. State is dropped when no more packets can be expected.
 LATENESS = "3 days"
 
+SIGNAL_COLUMNS = ("sample_no", "time_s", "magnitude")
 ALERT_SCHEMA = "recording_id bigint, sample_no bigint, time_s double, peak_height double"
 STATE_SCHEMA = (
     "sample_no array<bigint>, time_s array<double>, magnitude array<double>, "
@@ -85,34 +86,52 @@ class LiveStepAlerts(StreamJob):
 
 
 def advance(tail: Tail, arrived: pd.DataFrame) -> tuple[pd.DataFrame, Tail]:
-    """Extend a signal by newer samples. Returns the steps that they confirm and the new tail."""
-    counters, rows = np.unique(arrived["sample_no"], return_index=True)
-    fresh = arrived.iloc[rows[counters > tail.sample_no[-1]] if tail.sample_no else rows]
-    numbers, times, values = (
-        np.append(np.array(getattr(tail, name), fresh[name].dtype), fresh[name])
-        for name in ("sample_no", "time_s", "magnitude")
-    )
-    total, seen = tail.total + float(fresh["magnitude"].sum()), tail.seen + len(fresh)
-    judged, keep = tail.judged, lowpass.padding()
-    steps, smooth = np.array([], int), values
-
+    """Add samples to a signal. Returns the steps that they confirm and the new tail."""
+    tail = _extended(tail, arrived)
+    numbers, times, values = tail[:3]
+    steps, smooth, keep = np.array([], int), values, lowpass.padding()
     period = np.median(np.diff(times)) if len(times) > lowpass.padding() else 0
     if 0 < period * lowpass.CUTOFF_HZ < 0.5:
         smooth = lowpass.zero_phase(values, period * lowpass.CUTOFF_HZ, lowpass.ORDER)
-        shortest_step = 1 / MAX_STEPS_PER_SECOND
-        tops = Runs.of(smooth).candidates()
-        tops = tops[smooth[tops] >= total / seen + MIN_RISE]
-        tops = tops[times[tops] - tail.last_step_s >= shortest_step]
-        tops = tops[keep_apart(tops, smooth[tops], shortest_step / period) == Role.PEAK]
-        judged = max(judged, len(values) - int(CONFIRMATION_SECONDS / period))
-        steps = tops[(tops >= tail.judged - RECHECK_SECONDS / period) & (tops < judged)]
+        judged = max(tail.judged, len(values) - int(CONFIRMATION_SECONDS / period))
+        tops = _unannounced_peaks(tail, smooth, period)
+        steps = tops[tops < judged]
+        last_step_s = float(times[steps[-1]]) if len(steps) else tail.last_step_s
+        tail = tail._replace(judged=judged, last_step_s=last_step_s)
         keep = max(keep, int((CONTEXT_SECONDS + CONFIRMATION_SECONDS) / period))
-
-    last_step_s = float(times[steps[-1]]) if len(steps) else tail.last_step_s
-    dropped = max(len(values) - keep, 0)
-    kept = (column[dropped:].tolist() for column in (numbers, times, values))
     confirmed = {"sample_no": numbers[steps], "time_s": times[steps], "peak_height": smooth[steps]}
-    return pd.DataFrame(confirmed), Tail(*kept, max(judged - dropped, 0), last_step_s, total, seen)
+    return pd.DataFrame(confirmed), _trimmed(tail, keep)
+
+
+def _extended(tail: Tail, arrived: pd.DataFrame) -> Tail:
+    """The tail with those arrived samples sorted in that are new and follow the judged part."""
+    numbers = arrived["sample_no"].to_numpy()
+    timely = numbers > tail.sample_no[tail.judged - 1] if tail.judged else slice(None)
+    joined = {}
+    for name in SIGNAL_COLUMNS:
+        fresh = arrived[name].to_numpy()[timely]
+        joined[name] = np.append(np.array(getattr(tail, name), fresh.dtype), fresh)
+    _, in_order = np.unique(joined["sample_no"], return_index=True)
+    added = joined["magnitude"][in_order[in_order >= len(tail.sample_no)]]
+    signal = {name: column[in_order] for name, column in joined.items()}
+    total, seen = tail.total + float(added.sum()), tail.seen + len(added)
+    return tail._replace(**signal, total=total, seen=seen)
+
+
+def _unannounced_peaks(tail: Tail, smooth: np.ndarray, period: float) -> np.ndarray:
+    shortest_step = 1 / MAX_STEPS_PER_SECOND
+    tops = Runs.of(smooth).candidates()
+    tops = tops[smooth[tops] >= tail.total / tail.seen + MIN_RISE]
+    tops = tops[tail.time_s[tops] - tail.last_step_s >= shortest_step]
+    tops = tops[keep_apart(tops, smooth[tops], shortest_step / period) == Role.PEAK]
+    return tops[tops >= tail.judged - RECHECK_SECONDS / period]
+
+
+def _trimmed(tail: Tail, keep: int) -> Tail:
+    """The last `keep` samples, as plain lists that the state store can hold."""
+    dropped = max(len(tail.sample_no) - keep, 0)
+    signal = {name: getattr(tail, name)[dropped:].tolist() for name in SIGNAL_COLUMNS}
+    return tail._replace(**signal, judged=max(tail.judged - dropped, 0))
 
 
 def _alert(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

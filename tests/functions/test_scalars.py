@@ -16,6 +16,7 @@ def evaluate(spark):
 
 
 def test_clean_text(evaluate):
+    # These comments and links are made up for the test.
     cases = {
         "<b>Great</b> song!!! 10/10": "Great song!!!",
         "see https://x.y/z now": "see  now",

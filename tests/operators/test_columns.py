@@ -1,3 +1,5 @@
+"""Choosing, naming and cleaning columns."""
+
 import math
 
 import pytest

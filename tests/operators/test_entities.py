@@ -1,3 +1,5 @@
+"""Keys, links and inherited features."""
+
 import pytest
 
 from tallyforge.operators import entities

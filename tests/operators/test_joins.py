@@ -1,8 +1,9 @@
+"""Lookup joins give plain-join results, whether broadcast or salted."""
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import joins
-from tallyforge.operators.joins import GroupFeature
 from tallyforge.session import configured
 from tests.support.frames import assert_rows, physical_plan
 
@@ -41,8 +42,8 @@ def test_group_features(spark):
     rows = [(1, 1, 10.0), (1, 2, 30.0), (2, 1, 50.0), (None, 2, 0.0)]
     df = spark.createDataFrame(rows, "customer int, product int, amount double")
     features = [
-        GroupFeature("mean", "customer", F.avg("amount")),
-        GroupFeature("max", "product", F.max("amount")),
+        joins.group_mean("customer", "amount", "mean"),
+        joins.group_max("product", "amount", "max"),
     ]
     expected = [(20.0, 50.0), (20.0, 30.0), (50.0, 50.0), (None, 30.0)]
     assert_rows(joins.attach_group_features(df, features), map(tuple.__add__, rows, expected))

@@ -1,3 +1,5 @@
+"""The closed-form schedules, against worked examples and exhaustive search."""
+
 import itertools
 import random
 from collections import defaultdict

@@ -1,3 +1,5 @@
+"""Numbering and limits equal those of a plain window."""
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""The scoring rules, on comments and a lexicon that are made up for the test."""
+
 import pytest
 
 from tallyforge.operators import sentiment

@@ -1,3 +1,5 @@
+"""Frequency tables, profiles and merged moments."""
+
 import statistics
 
 import pytest
@@ -29,3 +31,9 @@ def test_merged_moments_keep_a_small_variance_beside_a_large_mean(spark):
     row = merged.withColumn("variance", summaries.sample_variance("x")).first()
     assert (row.samples, row.x_min, row.x_max) == (20, values[0], values[-1])
     assert row.variance == pytest.approx(statistics.variance(values), rel=1e-6)
+
+
+def test_counters_are_counted_once_at_any_size_and_sign(spark):
+    counters = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    df = spark.createDataFrame([(1, n) for n in counters * 2] + [(2, 63)], "key int, n bigint")
+    assert_rows(summaries.count_counters(df, ["key"], "n", "count"), [(1, 10), (2, 1)])

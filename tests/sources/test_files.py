@@ -19,6 +19,13 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     assert_rows(read_back, rows)
 
 
+def test_any_value_gets_a_folder_of_its_own(spark, tmp_path):
+    keys = ["a", "A", "../up", "", "nul\0", "long" * 100, "long" * 101]
+    df = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
+    csv_files.export_csv(df, f"{tmp_path}/out", folder_per=["key"])
+    assert len(list(tmp_path.glob("out/key=*/*.csv"))) == len(list(tmp_path.glob("out/key=*"))) == 7
+
+
 def test_a_malformed_line_fails_the_plain_reader(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a;b\n1;2\n3;x\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

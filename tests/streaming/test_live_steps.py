@@ -13,17 +13,18 @@ from tests.support.brute_force import uploaded_recordings
 
 
 def alerts_by_packet(swing):
-    """Feed half a minute at 50 Hz in half-second packets, each sent twice and back to front."""
+    """Feed half a minute at 50 Hz in half-second packets, each twice and every pair swapped."""
     times = np.arange(1500) / 50
     noise = np.random.default_rng(0).normal(0, 0.05, len(times))
     magnitude = 9.81 + swing * np.sin(2 * np.pi * 1.25 * times) + noise
     signal = pd.DataFrame({"sample_no": range(1500), "time_s": times, "magnitude": magnitude})
     tail = Tail()
-    for start in np.arange(0, 1500, 25).repeat(2):
+    for start in np.arange(0, 1500, 25).reshape(-1, 2)[:, ::-1].repeat(2):
         packet = signal[start : start + 25][::-1]
         steps, tail = advance(tail, packet)
         assert len(tail.magnitude) <= 301
         yield from ((time, packet["time_s"].max() - time) for time in steps["time_s"])
+    assert tail.seen == len(signal)
 
 
 def test_each_step_is_announced_once_within_two_seconds():
