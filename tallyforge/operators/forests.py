@@ -30,15 +30,21 @@ class Forest(NamedTuple):
     seed: int = 42
 
 
-def fit_regressor(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel | None:
-    """Learn `label` from all other columns. Every split considers every feature.
-
-    Rows with equal features are first merged into their mean label, weighted by their number.
-    That changes neither the best split nor any leaf value under squared error, and the trees
-    then resample those merged rows.
+def fit_regressor(
+    train: DataFrame, label: str, forest: Forest = Forest(), weight: str | None = None
+) -> PipelineModel | None:
+    """Learn `label` from all other columns but `weight`. Every split considers every feature.
+
+    Rows with equal features are first merged into their mean label and total weight. That changes
+    neither the best split nor any leaf value under squared error, and the trees then resample
+    those merged rows.
     """
-    features = other_columns(train, label)
-    merged = train.groupBy(features).agg(F.avg(label).alias(label), F.count("*").alias("_weight"))
+    features = other_columns(train, label, weight)
+    weights = F.col(weight) if weight else F.lit(1)
+    merged = train.groupBy(features).agg(
+        (F.sum(weights * F.col(label)) / F.sum(weights)).alias(label),
+        F.sum(weights).alias("_weight"),
+    )
     rows = _laid_out(merged, features)
     if rows is None:
         return None
@@ -90,6 +96,14 @@ def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> P
     return PipelineModel([assembler, model, decoder])
 
 
+def saved(model: PipelineModel | None, path: str) -> PipelineModel | None:
+    """Save a model in a new folder and return it as loaded back from there."""
+    if model is None:
+        return None
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the model's answer as `predicted`."""
     return model.transform(df).select(*df.columns, "predicted")
@@ -114,4 +128,7 @@ def _laid_out(train: DataFrame, order: Sequence[str]) -> DataFrame | None:
         min(math.ceil(count / TRAINING_ROWS_PER_TASK), cores),
         math.ceil(count / MAX_TRAINING_ROWS_PER_TASK),
     )
-    return rows.repartition(tasks, *order).sortWithinPartitions(*order)
+    # The last bits of a computed feature vary from run to run, so they must not move its row.
+    types = dict(rows.dtypes)
+    keys = [F.col(name).cast("float") if types[name] == "double" else F.col(name) for name in order]
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

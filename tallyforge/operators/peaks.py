@@ -170,7 +170,7 @@ def _outline(rows: pa.Table, owned: slice, values: np.ndarray, cutoff: float) ->
     open_left, open_right = owned.start > 0, owned.stop < len(rows)
     left_edge = runs.last[0] if open_left else -np.inf
     right_edge = runs.first[-1] if open_right else np.inf
-    distance = rows["_distance"][0].as_py()
+    distance = rows["_distance"][0].as_py() or 1
 
     tops = runs.candidates()
     roles = np.full(len(values), Role.REMOVED)

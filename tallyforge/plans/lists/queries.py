@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators import combinatorics
 from tallyforge.plans.lists.expansion import expandable_lists, expansion_sizes
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import read_table, spread_scan
 from tallyforge.workspace import scratch_folder
 
 
@@ -30,4 +30,5 @@ def list_expansion_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _expandable(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = read_table(spark, data_dir, "item_lists")
-    return expandable_lists(lists, f"{scratch_folder(spark, 'lists')}/refused")
+    short = expandable_lists(lists, f"{scratch_folder(spark, 'lists')}/refused")
+    return spread_scan(short, "list_id")

@@ -9,7 +9,7 @@ from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.operators import entities
 from tallyforge.operators.columns import dedupe_columns, other_columns, suffix_clashes
 from tallyforge.operators.entities import Entity, Link
-from tallyforge.operators.joins import GroupFeature, attach_group_features, group_max, group_mean
+from tallyforge.operators.joins import attach_group_features, group_max, group_mean
 from tallyforge.sources.stored import MergeTable
 
 CONSUMPTION = "energy_consumption"
@@ -28,14 +28,6 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 
-def group_features() -> list[GroupFeature]:
-    """The hand-made features: each customer's mean and each product's maximum consumption."""
-    return [
-        group_mean("customer_id", CONSUMPTION, CUSTOMER_MEAN),
-        group_max("product_id", CONSUMPTION, PRODUCT_MAX),
-    ]
-
-
 def reading_entities(readings: DataFrame) -> dict[str, Entity]:
     """The readings, with the customer and product tables that their ids imply."""
     parents = {
@@ -54,7 +46,11 @@ def feature_matrix(readings: DataFrame) -> DataFrame:
         "reading_id", "customer_id", "product_id", finite_or_null(CONSUMPTION).alias(CONSUMPTION)
     )
     inherited = entities.entity_features(reading_entities(own), READING_LINKS, "reading")
-    both = attach_group_features(inherited, group_features(), source=own)
+    hand_made = [
+        group_mean("customer_id", CONSUMPTION, CUSTOMER_MEAN),
+        group_max("product_id", CONSUMPTION, PRODUCT_MAX),
+    ]
+    both = attach_group_features(inherited, hand_made, source=own)
     manual, derived = suffix_clashes(
         [*other_columns(own, "reading_id"), CUSTOMER_MEAN, PRODUCT_MAX],
         other_columns(inherited, "reading_id"),

@@ -1,4 +1,8 @@
-"""Predicting energy consumption, and measuring how well that works."""
+"""Predicting energy consumption, and measuring how well that works.
+
+Every feature depends on the customer and the product alone. So the readings are first reduced to
+one summary per such *pair*, and features, training and prediction all work on that smaller table.
+"""
 
 import time
 from collections.abc import Mapping, Sequence
@@ -12,16 +16,12 @@ from tallyforge.functions.numeric import is_finite
 from tallyforge.operators import forests
 from tallyforge.operators.columns import keep_filled, select_features
 from tallyforge.operators.forests import Forest
-from tallyforge.operators.joins import attach_group_features
+from tallyforge.operators.joins import GroupFeature, attach_group_features, group_max, lookup_join
 from tallyforge.operators.metrics import rmse
 from tallyforge.operators.splits import train_test_split
-from tallyforge.plans.readings.features import (
-    CONSUMPTION,
-    CUSTOMER_MEAN,
-    PRODUCT_MAX,
-    group_features,
-)
-from tallyforge.reporting import LOG
+from tallyforge.operators.summaries import partial_moments
+from tallyforge.plans.readings.features import CONSUMPTION, CUSTOMER_MEAN, PRODUCT_MAX
+from tallyforge.reporting import LOG, DataError
 from tallyforge.workspace import materialize
 
 IDS = ("customer_id", "product_id")
@@ -36,9 +36,15 @@ BASELINE_GROUPS = {
 }
 TEST_SIZE = 0.2
 
+PAIR_MEAN = f"{CONSUMPTION}_mean"
+PAIR_MAX = f"{CONSUMPTION}_max"
+PAIR_SCATTER = f"{CONSUMPTION}_scatter"
+
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings a model can learn from: both ids and a finite consumption."""
+    if CONSUMPTION not in readings.columns:
+        raise DataError(f"The readings lack the label column {CONSUMPTION!r}.")
     return keep_filled(readings, IDS).where(is_finite(CONSUMPTION))
 
 
@@ -53,18 +59,21 @@ def assess_forest(
     The group features are taken before the split, so test values leak into them a little.
     `compare_strategies` gives the error without that leak.
     """
-    usable = usable_readings(readings)
-    split = train_test_split(usable, ["reading_id"], test_size, forest.seed)
-    featured = attach_group_features(split, group_features(), source=usable)
+    split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
+    pairs = _pairs(split, "is_test")
+    featured = attach_group_features(pairs, _group_features())
     model = _fit(featured.where(~F.col("is_test")), features, forest)
-    answers = materialize(
-        forests.predict_test_rows(model, featured, CONSUMPTION).select(
-            "reading_id", F.col(CONSUMPTION).alias("actual"), "is_test", "predicted"
-        )
-    )
-    error = answers.agg(rmse("actual", "predicted")).first()[0]
+    predictions = forests.predict_test_rows(model, featured, PAIR_MEAN).where("is_test")
+    test = lookup_join(split.where("is_test"), predictions.select(*IDS, "predicted"), IDS)
+    error = test.agg(rmse(CONSUMPTION, "predicted")).first()[0]
     LOG.info("RMSE on the held-out readings: %s", error)
-    return answers.withColumn("rmse", F.lit(error).cast("double"))
+    return test.unionByName(split.where(~F.col("is_test")), allowMissingColumns=True).select(
+        "reading_id",
+        F.col(CONSUMPTION).alias("actual"),
+        "is_test",
+        "predicted",
+        F.lit(error).cast("double").alias("rmse"),
+    )
 
 
 def compare_strategies(
@@ -78,9 +87,13 @@ def compare_strategies(
     Group features come from the training rows alone. With no features, the training mean is used.
     """
     split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
-    featured = materialize(_with_features_of(split, split.where(~F.col("is_test"))))
-    train, test = featured.where(~F.col("is_test")), featured.where("is_test")
-    train_count, training_mean = train.agg(F.count("*"), F.avg(CONSUMPTION)).first()
+    pairs, is_test = _pairs(split, "is_test"), F.col("is_test")
+    featured = materialize(_with_features_of(pairs, pairs.where(~is_test)))
+    train, test = featured.where(~is_test), featured.where(is_test)
+    count = F.zeroifnull(F.sum("samples"))
+    train_count, training_mean = train.agg(count, _mean_of_pairs()).first()
+    bias = F.col("predicted") - F.col(PAIR_MEAN)
+    squared_error = F.sum(F.col(PAIR_SCATTER) + F.col("samples") * bias * bias)
     scores = []
     for name, features in strategies.items():
         started = time.perf_counter()
@@ -91,8 +104,8 @@ def compare_strategies(
         score = answers.agg(
             F.lit(name).alias("strategy"),
             F.lit(train_count).cast("long").alias("train_count"),
-            F.count("*").alias("test_count"),
-            rmse(CONSUMPTION, "predicted").alias("rmse"),
+            count.alias("test_count"),
+            F.sqrt(squared_error / F.sum("samples")).alias("rmse"),
         )
         scores.append(materialize(score))
         LOG.info("Strategy %s took %.2f s", name, time.perf_counter() - started)
@@ -101,17 +114,19 @@ def compare_strategies(
 
 def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Forest()) -> DataFrame:
     """Save a forest trained on all usable readings and let it fill in those without a value."""
-    known = usable_readings(readings)
-    featured = _with_features_of(keep_filled(readings, IDS), known)
-    missing = featured.where(~is_finite(CONSUMPTION))
-    model = _fit(featured.where(is_finite(CONSUMPTION)), FEATURES, forest)
-    if model:
-        model.save(model_path)
-        estimates = forests.predict(PipelineModel.load(model_path), missing)
-    else:
+    known = _pairs(usable_readings(readings))
+    missing = keep_filled(readings, IDS).where(~is_finite(CONSUMPTION))
+    asked = missing.select(*IDS).distinct()
+    pairs = _with_features_of(known.unionByName(asked, allowMissingColumns=True), known)
+    pairs = pairs.withColumn("is_test", F.col("samples").isNull())
+    model = _fit(pairs.where(~F.col("is_test")), FEATURES, forest)
+    if model is None:
         LOG.warning("No reading has a value to learn from, so none can be estimated.")
-        estimates = missing.where(F.lit(False)).withColumn("predicted", F.lit(None).cast("double"))
-    return estimates.select("reading_id", *AGGREGATES, "predicted")
+    answers = forests.predict_test_rows(forests.saved(model, model_path), pairs, PAIR_MEAN)
+    estimates = keep_filled(answers, ["predicted"]).select(*FEATURES, "predicted")
+    return lookup_join(missing, estimates, IDS, "inner").select(
+        "reading_id", *AGGREGATES, "predicted"
+    )
 
 
 def baseline_errors(readings: DataFrame) -> DataFrame:
@@ -160,14 +175,30 @@ def baseline_errors(readings: DataFrame) -> DataFrame:
     return groups.agg(predictors.alias("predictors")).select(F.inline("predictors"))
 
 
-def _with_features_of(readings: DataFrame, known: DataFrame) -> DataFrame:
+def _pairs(usable: DataFrame, *keys: str) -> DataFrame:
+    return materialize(usable.groupBy(*IDS, *keys).agg(*partial_moments([CONSUMPTION])))
+
+
+def _mean_of_pairs() -> Column:
+    return F.sum(F.col("samples") * F.col(PAIR_MEAN)) / F.sum("samples")
+
+
+def _group_features() -> list[GroupFeature]:
+    return [
+        GroupFeature(CUSTOMER_MEAN, "customer_id", _mean_of_pairs()),
+        group_max("product_id", PAIR_MAX, PRODUCT_MAX),
+    ]
+
+
+def _with_features_of(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Attach the group features of `known`. An id it lacks gets its overall mean or maximum."""
-    features = group_features()
+    features = _group_features()
     overall = known.agg(*(feature.aggregate.alias(feature.name) for feature in features)).first()
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in overall.asDict().items()}
-    return attach_group_features(readings, features, source=known).withColumns(filled)
+    return attach_group_features(pairs, features, source=known).withColumns(filled)
 
 
-def _fit(train: DataFrame, features: Sequence[str], forest: Forest) -> PipelineModel | None:
-    examples = select_features(train, features, CONSUMPTION, drop=["reading_id"])
-    return forests.fit_regressor(examples, CONSUMPTION, forest)
+def _fit(pairs: DataFrame, features: Sequence[str], forest: Forest) -> PipelineModel | None:
+    examples = select_features(pairs, features, PAIR_MEAN, drop=["reading_id"])
+    weighted = pairs.select(*examples.columns, "samples")
+    return forests.fit_regressor(weighted, PAIR_MEAN, forest, weight="samples")

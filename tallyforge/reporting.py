@@ -26,7 +26,7 @@ def report(findings: DataFrame, message: str, level: int = logging.WARNING) -> N
 
 def quarantine(findings: DataFrame, path: str, message: str) -> DataFrame:
     """Write all of `findings` to a new table, report them and return them as stored."""
-    stored = write_table(findings, path)
+    stored = write_table(findings.hint("rebalance"), path)
     report(stored, f"{message}, kept in {path}")
     return stored
 

@@ -7,10 +7,11 @@ from statistics import fmean
 
 import pytest
 
+from tallyforge.operators.forests import Forest
 from tallyforge.plans.readings import features, models, queries, sql
 from tallyforge.reporting import DataError
 from tallyforge.sources.tables import read_table
-from tests.support.frames import assert_matches_sql, table_rows
+from tests.support.frames import assert_matches_sql, assert_rows, table_rows
 
 
 def has_value(reading):
@@ -81,6 +82,24 @@ def test_every_feature_set_beats_the_constant(spark, sample_dir, caplog):
     assert all(f"Strategy {name}" in caplog.text for name in errors)
 
 
+def test_errors_from_summaries_equal_errors_over_single_readings(spark, sample_dir):
+    readings = read_table(spark, sample_dir, "meter_readings")
+    rows = models.assess_forest(readings, ["reading_id", "product_id"], forest=Forest(3)).collect()
+    assert len({row.predicted for row in rows if row.is_test}) <= 5
+    mean = fmean(row.actual for row in rows if not row.is_test)
+    constant = root_mean_square(mean - row.actual for row in rows if row.is_test)
+    strategies = {"constant": [], "product": ["product_id"]}
+    errors = models.compare_strategies(readings, strategies, forest=Forest(3))
+    expected = [("constant", constant), ("product", rows[0].rmse)]
+    assert_rows(errors.select("strategy", "rmse"), expected)
+
+
+def test_a_missing_label_fails_the_model(spark, odd_dir):
+    readings = read_table(spark, odd_dir, "meter_readings")
+    with pytest.raises(DataError, match="label"):
+        models.assess_forest(readings.drop("energy_consumption"))
+
+
 def test_estimates_follow_customer_and_product(spark, sample_dir):
     readings = identified(sample_dir)
     overall = fmean(row["energy_consumption"] for row in readings.values() if has_value(row))
