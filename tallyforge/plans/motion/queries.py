@@ -79,13 +79,14 @@ def activity_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 70/30 split of the windows that keeps each activity's share."""
-    windows = activity_window_features(spark, data_dir).select(*activity.WINDOW, "activity")
+    windows = activity.activity_windows(_labelled(spark, data_dir), signals=()).drop("start_s")
     return activity.split_windows(windows).withColumnRenamed("test_count", "class_test_count")
 
 
 def activity_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full classification report of a simple threshold rule for walking."""
-    return activity.baseline_report(activity_window_features(spark, data_dir))
+    windows = activity.activity_windows(_labelled(spark, data_dir), signals=["magnitude"])
+    return activity.baseline_report(windows)
 
 
 def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

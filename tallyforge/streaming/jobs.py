@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.text import SENTIMENT_LABELS
@@ -107,12 +107,12 @@ class VideoSentiment(StoringJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         scored = scored_newest_comments(rows, self._lexicon)
         arrived = materialize(scored.select(*COMMENT_KEY, *OCCURRENCE, "sentiment_label"))
-        earlier = arrived.limit(0)
+        versions = arrived.withColumn("counted", F.lit(False))
         if self._labels.commits():
             earlier = self._labels.read(only=arrived.select(*COMMENT_KEY))
-        current = _newest(arrived.unionByName(earlier), COMMENT_KEY)
+            versions = versions.unionByName(earlier.withColumn("counted", F.lit(True)))
         # The counts go first: a batch offered again must still find the labels it replaces.
-        self._counts.merge(_signed_counts(current, 1).union(_signed_counts(earlier, -1)), batch)
+        self._counts.merge(_count_changes(versions), batch)
         self._labels.merge(arrived, batch)
 
     def result(self) -> DataFrame:
@@ -171,10 +171,15 @@ def _newest(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(labels, keys, OCCURRENCE)
 
 
-def _signed_counts(labels: DataFrame, sign: int) -> DataFrame:
-    label = F.col("sentiment_label")
-    votes = [F.when(label == name, sign).otherwise(0).alias(name) for name in SENTIMENT_LABELS]
-    return labels.select("video_id", *votes)
+def _count_changes(versions: DataFrame) -> DataFrame:
+    """Per comment: one more for its newest label, one less for the label `counted` so far."""
+    newest = F.max_by("sentiment_label", F.struct(*OCCURRENCE))
+
+    def change(label: str) -> Column:
+        so_far = F.count_if(F.col("counted") & (F.col("sentiment_label") == label))
+        return ((newest == label).cast("long") - so_far).alias(label)
+
+    return versions.groupBy(*COMMENT_KEY).agg(*map(change, SENTIMENT_LABELS)).drop("comment_id")
 
 
 def _add_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from tallyforge.operators.joins import BROADCAST_BYTES_SETTING
 from tallyforge.operators.series import BLOCK_ROWS_SETTING
 from tallyforge.session import build_session, configured
+from tests.support.learnable_tables import write_learnable_tables
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -31,6 +32,19 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    write_learnable_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "learnable"])
+def model_dir(request):
+    """The sample tables, and then hand-made ones on which a model can also succeed."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Send small data down the paths meant for large data: no broadcasts and many blocks."""

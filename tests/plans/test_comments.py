@@ -77,3 +77,11 @@ def test_english_scores_cover_all_comments_and_side_with_the_lexicon_table(spark
     assert all(-1 <= row.sentiment_score <= 1 for row in rows)
     products = [row.sentiment_score * by_table[row[:2]] for row in rows]
     assert statistics.fmean(product > 0 for product in products if product) > 0.75
+
+
+def test_english_scores_of_odd_pages(spark, odd_dir):
+    scored = queries.comment_polarity_full_rules(spark, odd_dir).where("page_id = 1").collect()
+    scores = {row.item_no: row.sentiment_score for row in scored}
+    expected = {0: 1.0, 1: -0.5 * 0.6 / 1.3, 2: (-0.3 - 0.6) / 2, 3: 0.0, 6: 1.0}
+    assert {item: scores[item] for item in expected} == pytest.approx(expected)
+    assert 4 not in scores

@@ -89,3 +89,11 @@ def test_a_synthetic_copy_waves_around_the_mean_of_each_site(spark, sample_dir):
         for row in rows
     ]
     assert (statistics.fmean(noise), statistics.stdev(noise)) == pytest.approx((0, 0.05), abs=0.002)
+
+
+def test_a_synthetic_copy_of_odd_forecasts_has_their_usable_hours(spark, odd_dir):
+    _, hours = run_sql(odd_dir, sql.LOAD_FORECAST_UPSERT)
+    rows = queries.load_synthetic_copy(spark, odd_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(hour[:2] for hour in hours)
+    assert all(0 <= row.load_forecast < math.inf for row in rows)
+    assert {row.load_forecast for row in rows if row.site_id == 3} == {0}

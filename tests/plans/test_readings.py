@@ -48,18 +48,18 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
             assert fmean(amount <= estimate for amount in amounts) >= quantile - 0.002
 
 
-def test_split_is_exact_and_favours_no_run_of_ids(spark, sample_dir):
-    rows = sorted(queries.readings_train_test_split(spark, sample_dir).collect())
-    assert len(rows) == len(table_rows(sample_dir, "meter_readings"))
+def test_split_is_exact_and_favours_no_run_of_ids(spark, data_dir):
+    rows = sorted(queries.readings_train_test_split(spark, data_dir).collect())
+    assert len(rows) == len(table_rows(data_dir, "meter_readings"))
     assert {row.test_count for row in rows} == {math.ceil(len(rows) / 5)}
     assert sum(row.is_test for row in rows) == rows[0].test_count
     for start in range(0, len(rows) - 2000, 100):
         assert 0.15 <= fmean(row.is_test for row in rows[start : start + 2000]) <= 0.25
 
 
-def test_forest_beats_the_training_mean(spark, sample_dir):
-    usable = {key: row for key, row in identified(sample_dir).items() if has_value(row)}
-    rows = queries.consumption_forest_regression(spark, sample_dir).collect()
+def test_forest_beats_the_training_mean(spark, model_dir):
+    usable = {key: row for key, row in identified(model_dir).items() if has_value(row)}
+    rows = queries.consumption_forest_regression(spark, model_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(
         (key, row["energy_consumption"]) for key, row in usable.items()
     )
@@ -72,10 +72,10 @@ def test_forest_beats_the_training_mean(spark, sample_dir):
     assert error < 0.8 * root_mean_square(mean - row.actual for row in test)
 
 
-def test_every_feature_set_beats_the_constant(spark, sample_dir, caplog):
+def test_every_feature_set_beats_the_constant(spark, model_dir, caplog):
     caplog.set_level(logging.INFO, "tallyforge")
-    usable = sum(map(has_value, identified(sample_dir).values()))
-    rows = queries.consumption_feature_strategies(spark, sample_dir).collect()
+    usable = sum(map(has_value, identified(model_dir).values()))
+    rows = queries.consumption_feature_strategies(spark, model_dir).collect()
     assert {row[1:3] for row in rows} == {(usable - math.ceil(usable / 5), math.ceil(usable / 5))}
     errors = {row.strategy: row.rmse for row in rows}
     assert max(errors["ids"], errors["aggregates"], errors["both"]) < errors["constant"]
@@ -100,8 +100,8 @@ def test_a_missing_label_fails_the_model(spark, odd_dir):
         models.assess_forest(readings.drop("energy_consumption"))
 
 
-def test_estimates_follow_customer_and_product(spark, sample_dir):
-    readings = identified(sample_dir)
+def test_estimates_follow_customer_and_product(spark, model_dir):
+    readings = identified(model_dir)
     overall = fmean(row["energy_consumption"] for row in readings.values() if has_value(row))
     groups = {key: amounts_by(readings.values(), key) for key in ("customer_id", "product_id")}
 
@@ -109,7 +109,7 @@ def test_estimates_follow_customer_and_product(spark, sample_dir):
         return sum(fmean(groups[key].get(reading[key], [overall])) for key in groups) - overall
 
     wanted = {key: additive(row) for key, row in readings.items() if not has_value(row)}
-    rows = queries.consumption_predict_missing(spark, sample_dir).collect()
+    rows = queries.consumption_predict_missing(spark, model_dir).collect()
     assert sorted(row.reading_id for row in rows) == sorted(wanted)
     error = root_mean_square(row.predicted - wanted[row.reading_id] for row in rows)
     assert error < 0.5 * root_mean_square(overall - value for value in wanted.values())
@@ -164,3 +164,8 @@ def test_a_synthetic_copy_keeps_the_keys_and_follows_the_model(spark, sample_dir
         if None not in row[:3]
     ]
     assert (fmean(noise), root_mean_square(noise)) == pytest.approx((0, 20), abs=0.7)
+
+
+def test_a_synthetic_copy_has_a_value_wherever_both_ids_are_known(spark, odd_dir):
+    rows = queries.readings_synthetic_copy(spark, odd_dir).collect()
+    assert {row.reading_id for row in rows if has_value(row)} == identified(odd_dir).keys()

@@ -9,7 +9,7 @@ from tallyforge.sources.tables import read_table
 from tallyforge.streaming import jobs, queries, sql
 from tests.support import brute_force
 from tests.support.frames import assert_matches_sql, assert_rows, table_rows
-from tests.support.odd_tables import write_table
+from tests.support.odd_tables import at, page, thread, write_table
 
 
 @pytest.fixture
@@ -69,6 +69,18 @@ def test_sentiment_survives_a_crash_between_its_two_tables(spark, survive_a_cras
     assert_matches_sql(shares, odd_dir, sql.STREAM_VIDEO_SENTIMENT)
 
 
+def test_an_edit_changes_the_count_but_a_late_old_page_does_not(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = jobs.VideoSentiment(spark, f"{tmp_path}/job")
+    made_up_versions = [(2, "good", 1.0), (3, "bad", 0.0), (1, "good", 0.0), (4, "123", 0.0)]
+    for page_id, text, positive in made_up_versions:
+        fetched = (page_id, "v", None, at(0), page(thread("c", text)))
+        write_table(inbox / f"{page_id}.parquet", "comment_pages", [fetched])
+        job.drain(str(inbox))
+        assert_rows(job.result(), [("v", 1, positive, 1 - positive, 0.0)])
+
+
 def whole_recording_gait(data_dir):
     return [
         (key, len(recording.samples), *brute_force.gait(recording.steps()))

@@ -37,12 +37,12 @@ def test_standing_still_raises_no_alert():
     assert not list(alerts_by_packet(swing=0))
 
 
-def test_alerts_agree_with_the_exact_steps_of_walks(spark, sample_dir):
+def test_alerts_agree_with_the_exact_steps_of_walks(spark, model_dir):
     alerts = defaultdict(list)
-    for alert in queries.stream_live_step_alerts(spark, sample_dir).collect():
+    for alert in queries.stream_live_step_alerts(spark, model_dir).collect():
         alerts[alert.recording_id].append(alert.time_s)
     announced, confirmed = [], []
-    for key, recording in uploaded_recordings(sample_dir).items():
+    for key, recording in uploaded_recordings(model_dir).items():
         steps = recording.steps()
         walked = [step["time_s"] for step in steps if step["activity"] == "walking"]
         announced += [any(abs(time - alert) < 0.1 for alert in alerts[key]) for time in walked]
