@@ -144,7 +144,8 @@ def _clamp(value: Column) -> Column:
 
 def _mean_value(rated: DataFrame, df: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Fold token rows back into the rows of `df`, with the score and label of their `_value`."""
-    carried = [F.first(name, ignorenulls=True).alias(name) for name in other_columns(df, *ids)]
+    # Each list has one element at most. `first` would copy a long text again for every token.
+    carried = [F.get(F.collect_list(name), 0).alias(name) for name in other_columns(df, *ids)]
     mean = F.avg("_value")
     score = F.when(F.abs(mean) > NEUTRAL_BAND, mean).otherwise(0.0)
     return (

@@ -139,7 +139,7 @@ def _alert(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Ite
         state.remove()
         return
     recording_id, segment = key
-    arrived = pd.concat(frames)
+    arrived = pd.concat(frame.drop_duplicates("sample_no") for frame in frames)
     steps, tail = advance(Tail(*state.get) if state.exists else Tail(), arrived)
     state.update(tuple(tail))
     last_sent_ms = int(arrived["sent_at"].max().timestamp() * 1000)

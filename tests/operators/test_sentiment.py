@@ -59,6 +59,10 @@ def test_phrase_rules(assert_scores):
     assert_scores(sentiment.phrase_polarity, cases)
 
 
+def test_a_very_long_text_is_scored_and_returned_whole(assert_scores):
+    assert_scores(sentiment.sentiment_score, {"good " * 200_000 + "bad " * 200_000: -0.1})
+
+
 def test_summary_gives_fractions_and_zeros_without_rows(spark):
     labels = [("positive",), ("negative",), ("neutral",), ("neutral",)]
     scored = spark.createDataFrame(labels, ["sentiment_label"])
