@@ -24,7 +24,9 @@ BLOCK_TAGS = TEXT_TAGS | frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup "
     "main menu nav ol section summary table td th tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 FRAME_TAGS = frozenset("html head body".split())
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 # The open elements that a start tag ends without saying so. Any block also ends a paragraph.

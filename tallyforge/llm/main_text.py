@@ -65,7 +65,7 @@ def _furniture(page: Page) -> set[int]:
 def _article_roots(page: Page, blocks: list[Block]) -> set[int]:
     """The declared article or main part, or else the branch around the title with the most text."""
     chars = _characters(page, blocks)
-    standing = [(number, element.tag) for number, element in enumerate(page.elements) if chars[number]]
+    standing = [(number, own.tag) for number, own in enumerate(page.elements) if chars[number]]
     titles = [number for number, tag in standing if tag == "h1"]
     titled = page.totals(dict.fromkeys(titles, 1))
     for landmark in ("article", "main"):

@@ -59,7 +59,8 @@ class Lattice:
         hashes, empty = np.empty((0, count), np.uint64), np.zeros((1, count), np.uint64)
         for end in range(1, length + 1):
             # Row j stands for the substring of j + 1 characters that ends here.
-            hashes = np.vstack([empty, hashes[: self._longest - 1]]) * GOLDEN + (points[end - 1] + 1)
+            shorter = np.vstack([empty, hashes[: self._longest - 1]])
+            hashes = shorter * GOLDEN + (points[end - 1] + 1)
             starts = end - 1 - np.arange(len(hashes))
             pieces = self._model.find(hashes)
             usable = pieces != NO_PIECE
@@ -110,7 +111,8 @@ class MergeHistories:
         for text, number in ids.items():
             symbols = list(text)
             for step in range(len(text)):
-                self._first[number, step], self._last[number, step] = ids[symbols[0]], ids[symbols[-1]]
+                self._first[number, step] = ids[symbols[0]]
+                self._last[number, step] = ids[symbols[-1]]
                 offers = [scores.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
                 if max(offers, default=-np.inf) == -np.inf:
                     break
@@ -140,6 +142,6 @@ class MergeHistories:
             apart[pairs[merged]] = False
             going = ~merged & (np.maximum(left_next, right_next) > -np.inf)
             left_first = left_next >= right_next
-            left_step, right_step = (left_step + left_first)[going], (right_step + ~left_first)[going]
-            pairs = pairs[going]
+            left_step, right_step = left_step + left_first, right_step + ~left_first
+            pairs, left_step, right_step = pairs[going], left_step[going], right_step[going]
         return apart

@@ -38,7 +38,7 @@ class PieceModel:
         self.merges, self.dummy_prefix = merges, dummy_prefix
         self.scores = np.array([piece.score for piece in pieces])
         self.texts = [
-            piece.text.replace(SPACE_SYMBOL, " ") if piece.kind == NORMAL else "" for piece in pieces
+            text.replace(SPACE_SYMBOL, " ") if kind == NORMAL else "" for text, _, kind in pieces
         ]
         self.lengths = np.array([len(text) for text in self.texts])
         self.hashes = np.array([substring_hash(text) for text in self.texts], np.uint64)
@@ -46,7 +46,11 @@ class PieceModel:
         self._ids_by_key = normal[np.argsort(self.hashes[normal])].astype(np.int32)
         self._keys = self.hashes[self._ids_by_key]
 
-        byte_ids = {int(text[1:-1], 16): n for n, (text, _, kind) in enumerate(pieces) if kind == BYTE}
+        byte_ids = {
+            int(piece.text[1:-1], 16): number
+            for number, piece in enumerate(pieces)
+            if piece.kind == BYTE
+        }
         if len(byte_ids) != 256:
             raise ValueError("The vocabulary needs a piece for every byte.")
         self.byte_ids = np.array([byte_ids[value] for value in range(256)], np.int32)

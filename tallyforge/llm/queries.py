@@ -14,7 +14,7 @@ from tallyforge.llm.repeated_passages import remove_repeated_passages
 from tallyforge.llm.sentence_pieces import encode_documents
 from tallyforge.llm.similar_embeddings import embedding_duplicate_groups
 from tallyforge.llm.style_tree import extract_main_text
-from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, seed_labels
 from tallyforge.llm.vector_search import top_matches
 from tallyforge.sources.tables import read_table, spread_scan
 
@@ -71,8 +71,9 @@ def document_pieces(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The URLs that `URL_RULES` decide train the model."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block every page's URL, by `URL_RULES` or by a model trained on seed labels."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, seed_labels(pages, URL_RULES))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

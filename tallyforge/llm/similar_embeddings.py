@@ -57,15 +57,15 @@ def embedding_duplicate_groups(
     distinct = store(
         usable.groupBy("vector").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
     )
-    edges, partners = _find_links(
-        distinct.withColumnRenamed("original", "id"), threshold, recall, training_rows, block_vectors
-    )
+    vectors = distinct.withColumnRenamed("original", "id")
+    edges, partners = _find_links(vectors, threshold, recall, training_rows, block_vectors)
     summary = partners.join(connected_components(edges), "id", "left").select(
         F.col("id").alias("original"),
         "n_links",
         F.coalesce("component_id", "id").alias("component_id"),
     )
-    linked = usable.join(distinct, "vector").select("id", "original").join(store(summary), "original")
+    members = usable.join(distinct, "vector").select("id", "original")
+    linked = members.join(store(summary), "original")
     ids = embeddings.select(F.col("vec_id").cast("bigint").alias("id")).dropna().distinct()
     component = F.coalesce("component_id", "id")
     return ids.join(linked, "id", "left").select(

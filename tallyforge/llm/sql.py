@@ -1,4 +1,4 @@
-"""DuckDB restatements of the corpus queries that have an exact result, for tests to compare with."""
+"""DuckDB restatements of the corpus queries with an exact result, for tests to compare with."""
 
 NEAREST_EMBEDDINGS = """
 WITH components AS (

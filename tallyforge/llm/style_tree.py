@@ -90,6 +90,7 @@ def style_trees(rows: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFram
         F.sum(F.when(is_style, chars)).alias("chars"),
         F.sum(F.when(is_style, 0).otherwise(chars * F.log(pages))).alias("content_logs"),
     )
+    style_entropy = F.log(pages) - F.col("style_logs") / pages
     return (
         nodes.where(pages > 1)
         .join(sites, "host")
@@ -97,7 +98,7 @@ def style_trees(rows: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFram
         .select(
             *node,
             "chars",
-            ((F.log(pages) - F.col("style_logs") / pages) / F.log(site_pages)).alias("presentation"),
+            (style_entropy / F.log(site_pages)).alias("presentation"),
             (F.col("content_logs") / F.log(site_pages)).alias("repeated"),
         )
     )
@@ -142,7 +143,8 @@ def _observe(page: Page) -> list[tuple]:
         places[element.node] = (element.node, parent, places[parent][2] + 1 if places else 0)
         styles[element.node].update(element.children)
         chars[element.node] += total
+    layouts = {node: digest(" ".join(sorted(kinds))) for node, kinds in styles.items()}
     return [
-        *((*places[node], True, digest(" ".join(sorted(styles[node]))), chars[node]) for node in places),
+        *((*places[node], True, layout, chars[node]) for node, layout in layouts.items()),
         *((*places[node], False, feature, size) for (node, feature), size in contents.items()),
     ]

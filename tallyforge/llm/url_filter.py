@@ -26,6 +26,10 @@ DEPTH = 3
 STEP_SIZE = 0.2
 # A suffix's block rate starts from one half, held with the weight of so many labelled URLs.
 SUFFIX_PRIOR_ROWS = 20
+# Words in the host names of gambling, adult, drug-selling and advertising sites.
+UNWANTED_WORDS = tuple(
+    "ads adserver adult bet bets betting casino escort pills poker porn spam viagra xxx".split()
+)
 
 
 class Rule(NamedTuple):
@@ -43,15 +47,15 @@ class Rule(NamedTuple):
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
-    labelled: DataFrame | None = None,
+    labelled: DataFrame,
     threshold: float = 0.5,
     training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
     """Give every page a verdict: that of the longest rule that fits its `url`, else the model's.
 
-    The model learns from `labelled`, a table of `url` and `verdict`, or by default from the pages
-    that a rule fits. It is fitted on at most `training_rows` of them, half for each verdict; suffix
-    statistics cover all rows. Unless both verdicts occur among the labels, the model allows all.
+    The model learns from `labelled`, a table of `url` and `verdict`. It is fitted on at most
+    `training_rows` of them, half for each verdict; suffix statistics cover all rows. Unless both
+    verdicts occur among the labels, the model allows everything.
 
     Returns `page_id`, `host`, `path`, `rule`, `verdict` and the model's `block_score`, which blocks
     when above `threshold`. Of two equally long rules the blocking one wins. A null URL is judged as
@@ -59,8 +63,6 @@ def filter_urls(
     result row. Other columns are ignored, and an empty table gives an empty result.
     """
     urls = _with_parts(pages.select("page_id", "url")).withColumn("fit", _longest_rule(rules))
-    if labelled is None:
-        labelled = urls.select("url", "fit.verdict")
     examples = _with_parts(labelled.select("url", "verdict")).where(
         F.col("verdict").isin(ALLOW, BLOCK)
     )
@@ -83,6 +85,20 @@ def filter_urls(
     )
 
 
+def seed_labels(
+    pages: DataFrame, rules: Sequence[Rule], words: Sequence[str] = UNWANTED_WORDS
+) -> DataFrame:
+    """Labels for a crawl that nobody has labelled: `url` and a `verdict`, null where unknown.
+
+    A host with one of `words` is blocked, and what a rule allows is otherwise allowed. Blocking
+    rules give no labels: they state a policy about sites, not what a bad URL looks like.
+    """
+    suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    allowed = _longest_rule(rules)["verdict"] == ALLOW
+    verdict = F.when(suspect, BLOCK).when(allowed, ALLOW)
+    return _with_parts(pages.select("url")).select("url", verdict.alias("verdict"))
+
+
 def lexical_features() -> dict[str, Column]:
     """The model's inputs, from a URL's parts and the statistics of its host's last label."""
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
@@ -173,8 +189,8 @@ def _subtree(nodes: Mapping[tuple, Row], tree: int, number: int, names: Sequence
     if node.leftChild < 0:
         return F.lit(node.prediction)
     goes_left = F.col(names[node.split.featureIndex]) <= node.split.leftCategoriesOrThreshold[0]
-    left, right = (_subtree(nodes, tree, child, names) for child in (node.leftChild, node.rightChild))
-    return F.when(goes_left, left).otherwise(right)
+    left = _subtree(nodes, tree, node.leftChild, names)
+    return F.when(goes_left, left).otherwise(_subtree(nodes, tree, node.rightChild, names))
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -107,6 +107,6 @@ def _search_tile(tile: pa.RecordBatch, k: int) -> np.ndarray:
         return from_binary(tile[name], dtype).values
 
     shape = (-1, tile["dimensions"][0].as_py())
-    marks, vectors, queries = (values(name).reshape(shape) for name in ("marks", "vectors", "queries"))
+    marks, vectors = values("marks").reshape(shape), values("vectors").reshape(shape)
     page = Page(values("ids"), marks, values("cells", np.uint8).reshape(shape), vectors)
-    return search_page(page, values("query_ids"), queries, k)
+    return search_page(page, values("query_ids"), values("queries").reshape(shape), k)

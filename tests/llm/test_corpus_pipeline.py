@@ -26,13 +26,15 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     quoting = document(400, prose(400) + " " + " ".join(prose(6).split()[:60]))
     rows = [*clean, *spam, foreign, *copies, quoting, document(500, None), document(None, prose(8))]
     labels = [(row[0], 1) for row in [*clean, foreign]] + [(row[0], 0) for row in spam]
-    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
 
     docs, lost = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "kept"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, str(tmp_path)))
         assert docs.columns == corpus_pipeline.DOCUMENT_COLUMNS
-        lost[name] = {row[0] for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()}
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        lost[name] = {row.doc_id for row in gone.collect()}
     assert lost == {
         "quality": {*range(100, 120), 500, None},
         "language": {200},

@@ -88,7 +88,7 @@ def test_expected_collisions_match_those_of_disjoint_sets():
 
 
 def test_a_settled_crowd_is_not_paired_with_itself(spark):
-    members = spark.range(5000).selectExpr("0L AS pivot", "id", "array(0) AS bands", "0.01D AS cost")
+    members = spark.range(5000).selectExpr("0L pivot", "id", "array(0) bands", "0.01D cost")
     tiles = pair_tiles(members, spark.range(4990).selectExpr("id", "0L AS group"))
     sizes = [row["count"] for row in tiles.groupBy("tile").count().collect()]
     assert sum(sizes) < 6000 and max(sizes) < 200

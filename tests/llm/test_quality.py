@@ -21,7 +21,8 @@ def junk(seed):
 
 def score(spark, rows, labels):
     docs = with_clashes(spark.createDataFrame(rows, SITED), "host", "score", "blank", "quality")
-    return score_quality(docs, spark.createDataFrame(labels, LABELS), F.col("site"), F.col("section"))
+    labelled = spark.createDataFrame(labels, LABELS)
+    return score_quality(docs, labelled, F.col("site"), F.col("section"))
 
 
 def test_held_out_sample_labels(spark, sample_dir):

@@ -68,7 +68,8 @@ def test_exact_near_and_short_passages(spark):
     own = [made_up_words(10 + n, 30) for n in range(400)]
     documents = [own[0] + passage + own[1] + near + own[2] + short]
     documents += [own[3] + edited + own[4], own[5] + short + own[6], own[7] + own[8] * 6]
-    documents += [own[n] + [word.upper() for word in passage] + own[n + 1] for n in range(10, 398, 2)]
+    shouted = [word.upper() for word in passage]
+    documents += [own[n] + shouted + own[n + 1] for n in range(10, 398, 2)]
     shortened = shorten(spark, documents)
     assert shortened[:4] == [documents[0], own[3] + own[4], documents[2], documents[3]]
     assert shortened[4:] == [own[n] + own[n + 1] for n in range(10, 398, 2)]
@@ -87,10 +88,10 @@ def test_odd_rows(spark):
     stutter = "la " * 100_000
     rows = [*enumerate(AWKWARD_TEXTS * 2), (-(2**63), long), (None, long), (100, stutter)]
     copies = [(101, "own\nwords " + long[-20_000:].partition(" ")[2]), (2**63 - 1, stutter)] * 2
-    docs = with_clashes(spark.createDataFrame(rows + copies, DOCS), "passages", "start", "source_id")
+    docs = with_clashes(spark.createDataFrame(rows + copies, DOCS), "passages", "start", "stop")
     result = remove_repeated_passages(docs).select("doc_id", "text", "start").collect()
-    expected = [*rows, *[(101, "own\nwords"), (2**63 - 1, "")] * 2]
-    assert sorted(map(tuple, result), key=repr) == sorted(((*row, "clash") for row in expected), key=repr)
+    expected = [(*row, "clash") for row in rows + [(101, "own\nwords"), (2**63 - 1, "")] * 2]
+    assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

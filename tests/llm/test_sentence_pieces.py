@@ -39,7 +39,8 @@ def words(model):
 
 
 def test_sample_ids_equal_the_library(spark, sample_dir, library):
-    ids = {row["doc_id"]: library.encode(row["text"]) for row in table_rows(sample_dir, "documents")}
+    rows = table_rows(sample_dir, "documents")
+    ids = {row["doc_id"]: library.encode(row["text"]) for row in rows}
     expected = [(doc_id, own, len(own), True) for doc_id, own in ids.items()]
     assert_rows(document_pieces(spark, sample_dir), expected)
 

@@ -32,7 +32,8 @@ def brute_force_groups(rows):
     units = unit(np.array(vectors))
     linked = (units @ units.T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
-    return [(own, links, roots[own], roots[own] == own) for own, links in zip(ids, linked.sum(1).tolist())]
+    counts = linked.sum(axis=1).tolist()
+    return [(own, links, roots[own], roots[own] == own) for own, links in zip(ids, counts)]
 
 
 def brute_force_matches(rows, query_ids, k):
@@ -57,7 +58,8 @@ def test_crowds_copies_and_odd_rows_match_brute_force(spark):
     rows = as_rows([*loose, *crowd, *[crowd[5]] * 50, *around(loose[1:40], 0.15, random) * 1e20])
     alone = list(enumerate([*BROKEN, *[[0.0] * DIMENSIONS] * 2, rows[50][1] + [0.0]], 1000))
     table = spark.createDataFrame([*rows, *alone, rows[0], (None, rows[0][1])], EMBEDDINGS)
-    found = embedding_duplicate_groups(with_clashes(table, "id", "vector", "kept"), block_vectors=16)
+    table = with_clashes(table, "id", "vector", "kept")
+    found = embedding_duplicate_groups(table, block_vectors=16)
     assert_rows(found, brute_force_groups(rows) + [(own, 0, own, True) for own, _ in alone])
 
 
