@@ -2,16 +2,19 @@
 
 The filter is recursive, but it forgets: after a few seconds a sample's influence is below double
 precision. Chunks that overlap by that much therefore give the same result as the whole series.
+At rates so high that a few seconds outgrow a chunk, the filter's state is relayed instead: it is
+linear, so each chunk can say how the states at its ends depend on those it is given.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.series import Series, map_chunks
+from tallyforge.operators.series import Chunk, Relay, Series, map_chunks
 
 # The filter for walking: it passes the step rhythm and removes tremor and knocks.
 CUTOFF_HZ = 2.0
@@ -45,14 +48,15 @@ def lowpass_filter(
     through. One whose rate is unknown, or no more than twice the cutoff, gets null.
     """
 
-    def add_filtered(rows: pa.Table, owned: slice) -> pa.Table:
-        smooth = smoothed(rows, value, cutoff, order)
+    def add_filtered(chunk: Chunk) -> pa.Table:
+        rows, smooth = chunk.rows[chunk.owned], smoothed(chunk, value, [cutoff], order)[cutoff]
         column = pa.nulls(len(rows), pa.float64()) if smooth is None else pa.array(smooth)
-        return rows.append_column("filtered", column)[owned]
+        return rows.append_column("filtered", column)
 
-    overlap = settling_rows(cutoff, order)
-    chunks = map_chunks(df, series, overlap, add_filtered, "filtered double", subset=subset)
-    return chunks.drop("_chunk")
+    overlap, relay = settling_rows(cutoff, order), state_relay(value, [cutoff], order)
+    return map_chunks(
+        df, series, overlap, add_filtered, "filtered double", subset=subset, relay=relay
+    ).drop("_chunk")
 
 
 def settling_rows(cutoff: float, order: int) -> Column:
@@ -63,26 +67,90 @@ def settling_rows(cutoff: float, order: int) -> Column:
     return F.least(rows, F.lit(LONGEST_OVERLAP)).cast("long") + padding(order) + 1
 
 
-def smoothed(rows: pa.Table, value: str, cutoff: float, order: int) -> np.ndarray | None:
-    """The filtered column `value` of consecutive rows, or None if their rate forbids filtering."""
-    values, fs = rows[value].to_numpy(), rows["fs"][0].as_py()
-    if len(values) <= padding(order):
-        return values
-    if fs is None or fs <= 2 * cutoff:
-        return None
-    return zero_phase(values, cutoff / fs, order)
+def smoothed(
+    chunk: Chunk, value: str, cutoffs: Sequence[float], order: int
+) -> dict[float, np.ndarray | None]:
+    """Per cutoff, the filtered `value` of a chunk's own rows; None if their rate forbids it."""
+    values, fs = chunk.rows[value].to_numpy(), chunk.rows["fs"][0].as_py()
+
+    def at_cutoff(place: int, cutoff: float) -> np.ndarray | None:
+        if len(values) <= padding(order):
+            return values[chunk.owned]
+        if fs is None or fs <= 2 * cutoff:
+            return None
+        if chunk.relayed is None:
+            return zero_phase(values, cutoff / fs, order)[chunk.owned]
+        states = chunk.relayed.reshape(len(cutoffs), -1)[place]
+        return _there_and_back(values, chunk.owned, cutoff / fs, order, states)[0]
+
+    return {float(cutoff): at_cutoff(place, cutoff) for place, cutoff in enumerate(cutoffs)}
+
+
+def state_relay(value: str, cutoffs: Sequence[float], order: int) -> Relay:
+    """Finds the states with which the forward and the backward pass enter each chunk."""
+    size = _state_size(order)
+    forward, backward = slice(0, size // 2), slice(size // 2, size)
+
+    def summarise(chunk: Chunk) -> np.ndarray:
+        """The states that leave the chunk: from its values alone, then from each entering one."""
+        values, fs = chunk.rows[value].to_numpy(), chunk.rows["fs"][0].as_py()
+        causes = [(values, np.zeros(size)), *((0 * values, unit) for unit in np.eye(size))]
+        effects = [
+            _there_and_back(signal, chunk.owned, min(cutoff / fs, 0.5), order, states)[1]
+            for cutoff in cutoffs
+            for signal, states in causes
+        ]
+        return np.ravel(effects)
+
+    def scan(summaries: np.ndarray) -> np.ndarray:
+        effects = summaries.reshape(len(summaries), len(cutoffs), 1 + size, size)
+        states = np.zeros((len(summaries), len(cutoffs), size))
+
+        def leaving(number: int) -> np.ndarray:
+            passed_on = np.einsum("ci,cio->co", states[number], effects[number, :, 1:])
+            return effects[number, :, 0] + passed_on
+
+        for number in range(len(states) - 1):
+            states[number + 1, :, forward] = leaving(number)[:, forward]
+        for number in range(len(states) - 1, 0, -1):
+            states[number - 1, :, backward] = leaving(number)[:, backward]
+        return states.reshape(len(states), -1)
+
+    return Relay(padding(order) + 1, summarise, scan)
 
 
 def zero_phase(values: np.ndarray, cycles_per_sample: float, order: int) -> np.ndarray:
     """Filter forwards and then backwards, with both ends extended by point reflection."""
-    pad = padding(order)
-    extended = np.pad(values, pad, mode="reflect", reflect_type="odd")
+    at_rest = np.zeros(_state_size(order))
+    return _there_and_back(values, slice(0, len(values)), cycles_per_sample, order, at_rest)[0]
+
+
+def _there_and_back(
+    values: np.ndarray, owned: slice, cycles_per_sample: float, order: int, states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Filter `values[owned]` from the entering `states`; also return the leaving ones.
+
+    Two chunks hand over their states at the first value of the later one.
+    """
+    left = padding(order) if owned.start == 0 else 0
+    right = padding(order) if owned.stop == len(values) else 0
+    extended = np.pad(values, (left, right), mode="reflect", reflect_type="odd")
+    stretch = extended[owned.start : left + owned.stop + max(right, 1)]
     sections = _sections(cycles_per_sample, order)
-    return _one_pass(_one_pass(extended, sections)[::-1], sections)[::-1][pad:-pad]
+    entering = np.ascontiguousarray(states).view(complex).reshape(2, -1)
+    there, forward = _one_pass(stretch, sections, entering[0])
+    back, backward = _one_pass(there[::-1], sections, entering[1])
+    own = back[::-1][left : left + owned.stop - owned.start]
+    return own, np.array([*forward, *backward]).view(float)
+
+
+def _state_size(order: int) -> int:
+    """Two passes, each with one complex number per section."""
+    return 4 * ((order + 1) // 2)
 
 
 def _sections(cycles_per_sample: float, order: int) -> list[tuple[complex, complex]]:
-    """The prewarped bilinear design as a sum of terms gain * (1 + 1/z) / (1 - pole/z).
+    """The prewarped bilinear design as 1 plus a sum of terms gain * (1 - 1/z) / (1 - pole/z).
 
     Of two conjugate terms one is kept, with twice the gain; its real part stands for both.
     """
@@ -91,22 +159,25 @@ def _sections(cycles_per_sample: float, order: int) -> list[tuple[complex, compl
     sections = []
     for k, root in enumerate(analog[: (order + 1) // 2]):
         residue = (1 if 2 * k + 1 == order else 2) / np.prod(root - np.delete(analog, k))
-        sections.append((residue * warp / (1 - warp * root), (1 + warp * root) / (1 - warp * root)))
+        sections.append((residue / root / (1 - warp * root), (1 + warp * root) / (1 - warp * root)))
     return sections
 
 
-def _one_pass(values: np.ndarray, sections: list[tuple[complex, complex]]) -> np.ndarray:
-    """Run the filter from a steady state at the first value.
+def _one_pass(
+    values: np.ndarray, sections: list[tuple[complex, complex]], entering: np.ndarray
+) -> tuple[np.ndarray, list[complex]]:
+    """Run the filter from its states at the first value, 0 being steady, to those at the last.
 
     Each section's recursion is unrolled by doubling: one vector step adds the last sample, the
     next the two before it, the next four more, until their weight no longer matters.
     """
-    drive = np.convolve(values - values[0], [1, 1])[:-1]
-    response = np.zeros(len(values))
-    for gain, pole in sections:
-        state, reach, weight = gain * drive, 1, pole
+    changes = np.diff(values)
+    lag, leaving = np.zeros(len(values)), []
+    for (gain, pole), first in zip(sections, entering):
+        state, reach, weight = np.append(first, gain * changes), 1, pole
         while reach < len(state) and abs(weight) > NEGLIGIBLE_INFLUENCE:
             state[reach:] += weight * state[:-reach]
             reach, weight = 2 * reach, weight * weight
-        response += state.real
-    return values[0] + response
+        lag += state.real
+        leaving.append(state[-1])
+    return values + lag, leaving

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.operators import lowpass
-from tallyforge.operators.series import Series, map_chunks
+from tallyforge.operators.series import Chunk, Relay, Series, map_chunks
 from tallyforge.workspace import materialize
 
 OUTLINE_COLUMNS = (
@@ -73,8 +73,8 @@ def detect_peaks(
     `distance` is in rows and may depend on the keys and the rate `fs`. If null, there are no peaks.
     """
 
-    def raw(rows: pa.Table) -> dict[float, np.ndarray]:
-        return {np.inf: rows[value].to_numpy()}
+    def raw(chunk: Chunk) -> dict[float, np.ndarray]:
+        return {np.inf: chunk.rows[value].to_numpy()[chunk.owned]}
 
     found = _peaks(df, series, raw, F.lit(1), distance, height)
     return found._replace(rows=found.rows.drop("cutoff_hz"))
@@ -90,11 +90,12 @@ def detect_smoothed_peaks(
 ) -> Peaks:
     """`detect_peaks` on the output of `lowpass_filter`, for each `cutoff_hz`, in one pass."""
 
-    def smooth(rows: pa.Table) -> dict[float, np.ndarray | None]:
-        return {float(cutoff): lowpass.smoothed(rows, value, cutoff, order) for cutoff in cutoffs}
+    def smooth(chunk: Chunk) -> dict[float, np.ndarray | None]:
+        return lowpass.smoothed(chunk, value, cutoffs, order)
 
     overlap = F.array_max(F.array([lowpass.settling_rows(cutoff, order) for cutoff in cutoffs]))
-    return _peaks(df, series, smooth, overlap, distance, None)
+    relay = lowpass.state_relay(value, cutoffs, order)
+    return _peaks(df, series, smooth, overlap, distance, None, relay)
 
 
 def keep_apart(
@@ -124,22 +125,26 @@ def keep_apart(
 def _peaks(
     df: DataFrame,
     series: Series,
-    signals: Callable[[pa.Table], dict[float, np.ndarray | None]],
+    signals: Callable[[Chunk], dict[float, np.ndarray | None]],
     overlap: Column,
     distance: Column,
     height: Column | None,
+    relay: Relay | None = None,
 ) -> Peaks:
-    def outline_chunk(rows: pa.Table, owned: slice) -> pa.Table:
+    def outline_chunk(chunk: Chunk) -> pa.Table:
+        rows = chunk.rows
         outlines = [
-            _outline(rows, owned, values[owned], cutoff)
-            for cutoff, values in signals(rows).items()
+            _outline(rows, chunk.owned, values, cutoff)
+            for cutoff, values in signals(chunk).items()
             if values is not None and rows["_distance"][0].is_valid
         ]
         # A series without a usable signal still leaves a total, which records its size and rate.
         return pa.concat_tables(outlines or [_outline(rows[:1], slice(0, 1), np.zeros(1), 0.0)])
 
     spacing = {"_distance": F.ceil(distance).cast("double")}
-    outline = materialize(map_chunks(df, series, overlap, outline_chunk, OUTLINE_COLUMNS, spacing))
+    outline = materialize(
+        map_chunks(df, series, overlap, outline_chunk, OUTLINE_COLUMNS, spacing, relay=relay)
+    )
     signal = [*series.keys, "cutoff_hz"]
 
     def having(role: Role) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The rows of a series are packed into blocks of bounded size before they are shuffled, which also
 removes copies. What a block needs to know about the others, such as how many rows come before it,
-is worked out on a table with one narrow row per block.
+is worked out on a table with one narrow row per block. A sparse counter makes many small blocks, so
+those rows are in turn summed up per section, and only the sections of a series meet in one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,8 @@ from tallyforge.operators.ordering import sum_before
 BLOCK_ROWS_SETTING = "spark.tallyforge.blockRows"
 DEFAULT_BLOCK_ROWS = 8_192
 BLOCKS_PER_CHUNK = 4
+# A section has this many times as many blocks as a block has rows.
+SECTION_FACTOR = 16
 
 
 class Series(NamedTuple):
@@ -36,15 +39,33 @@ class Series(NamedTuple):
     time: str
 
 
+class Chunk(NamedTuple):
+    """Consecutive `rows` of a series without copies: its own, at `owned`, and some on each side."""
+
+    rows: pa.Table
+    owned: slice
+    relayed: np.ndarray | None = None
+
+
+class Relay(NamedTuple):
+    """How chunks learn what lies beyond a short `overlap`, where the full one would be too long.
+
+    `summarise` reduces a chunk to a few numbers. `scan` turns those of all chunks of a series, one
+    row each, into the numbers that are `relayed` to each chunk.
+    """
+
+    overlap: int
+    summarise: Callable[[Chunk], np.ndarray]
+    scan: Callable[[np.ndarray], np.ndarray]
+
+
 def number_rows(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
     """Drop copies and number the rows of each series without gaps."""
     block = [*series.keys, "_block"]
-    blocks = _blocks(df, series)
-    offset = sum_before(F.size("_rows"), series.keys, ["_block"]) + start
     return (
-        _annotated(blocks, blocks.select(*block, offset.alias("_offset")), series)
+        _placed_blocks(df, series)
         .select(*block, "_offset", F.posexplode(F.sort_array("_rows")).alias("_place", "_row"))
-        .select(*block, "_row.*", (F.col("_offset") + F.col("_place")).alias(name))
+        .select(*block, "_row.*", (F.col("_offset") + F.col("_place") + start).alias(name))
         .select(*df.columns, name)
     )
 
@@ -62,13 +83,19 @@ def sampling_rate(df: DataFrame, series: Series) -> DataFrame:
         .withColumn("_times", F.sort_array("_rows")[time])
         .withColumns({"_end": F.element_at(times, -1), "_step": F.array_max(steps)})
     )
-    step_in = F.col("_start") - F.lag("_end").over(Window.partitionBy(*keys).orderBy("_block"))
-    span = F.max_by("_end", "_block") - F.min_by("_start", "_block")
-    return (
-        _summaries(blocks, series)
-        .withColumn("_step", F.greatest("_step", step_in))
-        .groupBy(*keys, "samples", "fs")
-        .agg(rate(F.col("samples") - 1, span).alias("mean_rate"), F.max("_step").alias("max_gap_s"))
+    extent = F.max_by("_end", "_block").alias("_end"), F.max("_step").alias("_step")
+
+    def merged(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+        before = F.lag("_end").over(Window.partitionBy(*group).orderBy("_block"))
+        joined = parts.withColumn("_step", F.greatest("_step", F.col("_start") - before))
+        return _merged(joined, group, ["samples"], *extent)
+
+    return merged(merged(_outlines(blocks, series), [*keys, "_section"]), keys).select(
+        *keys,
+        "samples",
+        _first_rate().alias("fs"),
+        rate(F.col("samples") - 1, F.col("_end") - F.col("_start")).alias("mean_rate"),
+        F.col("_step").alias("max_gap_s"),
     )
 
 
@@ -76,15 +103,16 @@ def map_chunks(
     df: DataFrame,
     series: Series,
     overlap: Column,
-    transform: Callable[[pa.Table, slice], pa.Table],
+    transform: Callable[[Chunk], pa.Table],
     added: str,
     constants: Mapping[str, Column] | None = None,
     subset: Column | None = None,
+    relay: Relay | None = None,
 ) -> DataFrame:
-    """Run `transform(rows, owned)` on consecutive chunks of every series.
+    """Run `transform` on consecutive chunks of every series. All chunks have the same size limit.
 
-    `rows` holds, in order and without copies, the chunk's own rows, at `owned`, and `overlap` rows
-    of each neighbour. Besides the columns of `df` it has:
+    A chunk sees `overlap` rows of each neighbour. Where that is more than a chunk's own size, the
+    `relay` takes its place. Besides the columns of `df`, a chunk's rows have:
 
     - `idx`, the row's number in its series from 0, and the number of the `_chunk`;
     - the series' `samples` and rate `fs`, as in `sampling_rate`;
@@ -95,26 +123,59 @@ def map_chunks(
     """
     marked = df if subset is None else df.withColumn("_in_subset", subset.eqNullSafe(True))
     blocks = _placed_blocks(marked, series).withColumns({**(constants or {})})
-    # Chunks grow with a long overlap, so that the rows copied between them stay the smaller part.
-    length = BLOCKS_PER_CHUNK * F.greatest(F.lit(_block_rows(df.sparkSession)), overlap)
-    first = F.col("_offset") - F.col("_overlap")
-    last = F.least(F.col("_offset") + F.size("_rows") + F.col("_overlap"), "samples") - 1
-    needed_by = F.sequence(quotient(first, F.col("_length")), quotient(last, F.col("_length")))
-    routed = blocks.withColumns({"_overlap": overlap, "_length": length}).withColumn(
-        "_chunk", F.explode(needed_by)
-    )
+    blocks = blocks.withColumn("_overlap", overlap)
+    length = BLOCKS_PER_CHUNK * _block_rows(df.sparkSession)
+    chunk = [*series.keys, "_chunk"]
 
-    shared = [*series.keys, "_chunk", "samples", "fs", *(constants or ())]
+    shared = [*chunk, "samples", "fs", *(constants or ())]
     numbers = "idx bigint"
     if subset is not None:
         shared, numbers = [*shared, "subset_samples"], f"{numbers}, subset_idx bigint"
     packed = [df.schema[name] for name in other_columns(df, *series.keys)]
+
+    def unpack(own_blocks: pa.Table) -> Chunk:
+        return _unpack(own_blocks, series.counter, shared, length)
+
+    if relay is None:
+        routed = _routed(blocks, length)
+    else:
+        blocks = blocks.withColumn("_far", F.col("_overlap") > length)
+        short = F.when(F.col("_far"), relay.overlap).otherwise(F.col("_overlap"))
+        routed = _routed(blocks.withColumn("_overlap", short), length)
+        several_chunks = routed.where(F.col("_far") & (F.col("samples") > length))
+        relayed = _relayed(several_chunks, chunk, unpack, relay)
+        routed = routed.unionByName(relayed, allowMissingColumns=True)
     fields = [*routed.select(shared).schema, *packed, *StructType.fromDDL(f"{numbers}, {added}")]
+    return routed.groupBy(chunk).applyInArrow(
+        lambda own_blocks: transform(unpack(own_blocks)), StructType(fields).toNullable()
+    )
+
+
+def _routed(blocks: DataFrame, length: int) -> DataFrame:
+    """A copy of each block for every `_chunk` that needs some of its rows."""
+    first = F.greatest(F.col("_offset") - F.col("_overlap"), F.lit(0))
+    last = F.least(F.col("_offset") + F.size("_rows") + F.col("_overlap"), "samples") - 1
+    needed_by = F.sequence(quotient(first, length), quotient(last, length))
+    return blocks.withColumn("_chunk", F.explode(needed_by))
 
-    def run(chunk: pa.Table) -> pa.Table:
-        return transform(*_unpack(chunk, series.counter, shared))
 
-    return routed.groupBy(*series.keys, "_chunk").applyInArrow(run, StructType(fields).toNullable())
+def _relayed(
+    routed: DataFrame, chunk: Sequence[str], unpack: Callable[[pa.Table], Chunk], relay: Relay
+) -> DataFrame:
+    """One row per chunk with the numbers `_relayed` to it."""
+
+    def summarise(blocks: pa.Table) -> pa.Table:
+        numbers = pa.array([relay.summarise(unpack(blocks))])
+        return blocks.select(chunk)[:1].append_column("_relayed", numbers)
+
+    def scan(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by("_chunk")
+        numbers = relay.scan(np.stack(summaries["_relayed"].to_numpy()))
+        return summaries.select(chunk).append_column("_relayed", pa.array(list(numbers)))
+
+    schema = routed.select(*chunk, F.lit(None).cast("array<double>").alias("_relayed")).schema
+    summaries = routed.groupBy(*chunk).applyInArrow(summarise, schema)
+    return summaries.groupBy(*chunk[:-1]).applyInArrow(scan, schema)
 
 
 def _block_rows(spark: SparkSession) -> int:
@@ -132,48 +193,86 @@ def _blocks(df: DataFrame, series: Series) -> DataFrame:
     return rows.groupBy(*keys, "_block").agg(F.collect_set("_row").alias("_rows"))
 
 
-def _summaries(blocks: DataFrame, series: Series) -> DataFrame:
-    """In place of each block's rows: its `_offset` and `_start`, and the series' size and rate."""
-    whole = Window.partitionBy(*series.keys)
-    in_order = whole.orderBy("_block")
+def _outlines(blocks: DataFrame, series: Series) -> DataFrame:
+    """In place of each block's rows: its `_section`, `samples` and first two times."""
     counters = F.col("_rows")[series.counter]
 
     def time_at(counter: Column) -> Column:
         return F.get("_rows", F.array_position(counters, counter).cast("int") - 1)[series.time]
 
     first = F.array_min(counters)
-    second = F.array_min(F.array_remove(counters, first))
-    opening = {"_size": F.size("_rows"), "_start": time_at(first), "_next": time_at(second)}
-    first_step = F.coalesce("_next", F.lead("_start").over(in_order)) - F.col("_start")
-    facts = {
-        "_offset": sum_before("_size", series.keys, ["_block"]),
-        "samples": F.sum("_size").over(whole),
-        "fs": rate(1, F.first("_first_step").over(in_order)),
+    outline = {
+        "_section": quotient("_block", SECTION_FACTOR * _block_rows(blocks.sparkSession)),
+        "samples": F.size("_rows"),
+        "_start": time_at(first),
+        "_next": time_at(F.array_min(F.array_remove(counters, first))),
     }
-    narrow = blocks.withColumns(opening).drop("_rows")
-    return narrow.withColumn("_first_step", first_step).withColumns(facts)
+    return blocks.withColumns(outline).drop("_rows")
 
 
-def _placed_blocks(df: DataFrame, series: Series) -> DataFrame:
-    """The blocks joined to their summaries, which also count the rows that are `_in_subset`."""
-    blocks = _blocks(df, series)
-    if "_in_subset" not in df.columns:
-        return _annotated(blocks, _summaries(blocks, series), series)
-    counted = blocks.withColumn("_members", F.size(F.array_remove("_rows._in_subset", False)))
-    facts = {
-        "_subset_offset": sum_before("_members", series.keys, ["_block"]),
-        "subset_samples": F.sum("_members").over(Window.partitionBy(*series.keys)),
-    }
-    return _annotated(blocks, _summaries(counted, series).withColumns(facts), series)
+def _merged(
+    parts: DataFrame, group: Sequence[str], counts: Sequence[str], *extra: Column
+) -> DataFrame:
+    """One outline for the outlines of each group."""
+    following = F.lead("_start").over(Window.partitionBy(*group).orderBy("_block"))
+    return (
+        parts.withColumn("_next", F.coalesce("_next", following))
+        .groupBy(*group)
+        .agg(
+            F.min("_block").alias("_block"),
+            *(F.min_by(name, "_block").alias(name) for name in ("_start", "_next")),
+            *(F.sum(name).alias(name) for name in counts),
+            *extra,
+        )
+    )
+
+
+def _first_rate() -> Column:
+    return rate(1, F.col("_next") - F.col("_start"))
 
 
-def _annotated(blocks: DataFrame, facts: DataFrame, series: Series) -> DataFrame:
-    """Bring the facts to the blocks. The other way around would gather each series in one task."""
+def _placed_blocks(df: DataFrame, series: Series) -> DataFrame:
+    """The blocks with their `_offset` and the series' size and rate; likewise for `_in_subset`."""
+    blocks = counted = _blocks(df, series)
+    offsets = {"samples": "_offset"}
+    if "_in_subset" in df.columns:
+        members = F.size(F.array_remove("_rows._in_subset", False))
+        counted = blocks.withColumn("subset_samples", members)
+        offsets["subset_samples"] = "_subset_offset"
+
+    def before(count: str, group: Sequence[str]) -> Column:
+        return sum_before(count, group, ["_block"])
+
+    section, whole = [*series.keys, "_section"], Window.partitionBy(*series.keys)
+    in_order = whole.orderBy("_block")
+    outlines = _outlines(counted, series)
+    sections = (
+        _merged(outlines, section, list(offsets))
+        .withColumn("_next", F.coalesce("_next", F.lead("_start").over(in_order)))
+        .select(
+            *section,
+            F.first(_first_rate()).over(in_order).alias("fs"),
+            *(F.sum(count).over(whole).alias(f"_all_{count}") for count in offsets),
+            *(before(count, series.keys).alias(name) for count, name in offsets.items()),
+        )
+    )
+    facts = outlines.join(sections.hint("shuffle_hash"), section).select(
+        *series.keys,
+        "_block",
+        "fs",
+        *(F.col(f"_all_{count}").alias(count) for count in offsets),
+        *((F.col(name) + before(count, section)).alias(name) for count, name in offsets.items()),
+    )
+    # Bringing the blocks to the facts instead would gather each series in one task.
     return blocks.join(facts.hint("shuffle_hash"), [*series.keys, "_block"])
 
 
-def _unpack(blocks: pa.Table, counter: str, shared: Sequence[str]) -> tuple[pa.Table, slice]:
+def _unpack(blocks: pa.Table, counter: str, shared: Sequence[str], length: int) -> Chunk:
     """The numbered rows that a chunk needs of its blocks, and where its own lie among them."""
+    relayed = None
+    if blocks["_rows"].null_count:
+        relayed = pc.list_flatten(blocks["_relayed"]).to_numpy()
+        blocks = blocks.filter(blocks["_rows"].is_valid())
     rows = pa.Table.from_struct_array(pc.list_flatten(blocks["_rows"])).sort_by(counter)
     idx = pc.min(blocks["_offset"]).as_py() + np.arange(len(rows))
     columns = dict(zip(rows.column_names, rows.columns), idx=idx)
@@ -183,7 +282,8 @@ def _unpack(blocks: pa.Table, counter: str, shared: Sequence[str]) -> tuple[pa.T
         before = pc.min(blocks["_subset_offset"]).as_py()
         columns["subset_idx"] = pa.array(before + inside.cumsum() - 1, mask=~inside)
 
-    chunk, length, overlap = (blocks[name][0].as_py() for name in ("_chunk", "_length", "_overlap"))
+    chunk, overlap = (blocks[name][0].as_py() for name in ("_chunk", "_overlap"))
     bounds = chunk * length + np.array([-overlap, 0, length, length + overlap])
     start, own_start, own_stop, stop = idx.searchsorted(bounds).tolist()
-    return pa.table(columns)[start:stop], slice(own_start - start, own_stop - start)
+    owned = slice(own_start - start, own_stop - start)
+    return Chunk(pa.table(columns)[start:stop], owned, relayed)

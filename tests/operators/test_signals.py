@@ -99,3 +99,19 @@ def test_one_long_series_is_filtered_in_many_tasks_from_one_scan(spark):
     assert {(row.idx - row.id, row.samples, row.fs) for row in rows} == {(0, 20_000, 8)}
     assert np.bincount([row.task for row in rows]).max() < len(rows) / 4
     assert "ReusedExchange" in physical_plan(placed)
+
+
+@pytest.mark.parametrize(("first_gap", "jump"), [(1e-5, 1), (2e-3, 3), (0.02, 100_000)])
+def test_chunks_stay_small_at_absurd_rates_and_with_sparse_counters(spark, first_gap, jump):
+    values = np.random.default_rng(0).normal(size=8003).cumsum()
+    times = np.append(0, first_gap + np.arange(len(values) - 1) / 50)
+    rows = [(0, n * jump, *sample) for n, sample in enumerate(zip(times.tolist(), values.tolist()))]
+    samples = spark.createDataFrame(rows, "key int, n bigint, t double, x double")
+    layout = {series.BLOCK_ROWS_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, layout):
+        smooth = lowpass.lowpass_filter(samples, Series(["key"], "n", "t"), "x")
+        found = sorted(smooth.select("idx", "filtered", F.spark_partition_id()).collect())
+    idx, filtered, tasks = zip(*found)
+    assert list(idx) == list(range(len(values)))
+    assert filtered == pytest.approx(lowpass.zero_phase(values, 2 * first_gap, 4), abs=1e-9)
+    assert np.bincount(tasks).max() < len(values) / 3
