@@ -10,7 +10,7 @@ from tallyforge.functions.tariff import tariff_price
 from tallyforge.operators.joins import attach_group_features, group_mean, join_with_suffixes
 from tallyforge.operators.ordering import earliest_per_key, latest_per_key
 from tallyforge.sources import synthetic
-from tallyforge.sources.stored import AppendTable, MergeTable
+from tallyforge.sources.stored import AppendTable, PartitionedTable
 
 DAY = ("site_id", "load_date")
 HOUR = ("load_date", "site_id", "ts")
@@ -73,7 +73,8 @@ class ForecastStore:
     """The `current_hours` of all batches merged so far, whatever their order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hours = MergeTable(spark, f"{path}/hours", HOUR, _latest)
+        by_date = F.dayofyear("load_date")
+        self.hours = PartitionedTable(spark, f"{path}/hours", HOUR, _latest, by_date)
         self.rejected = AppendTable(spark, f"{path}/rejected")
 
     def merge(self, forecasts: DataFrame, batch: str | int) -> None:

@@ -11,13 +11,15 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.operators.joins import restrict_to_keys
 from tallyforge.sources import filesystem
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
+KEY_BUCKETS = 64
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -35,25 +37,34 @@ class _CommittedFolders:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        found = []
-        for marker in filesystem.glob(self.spark, f"{self.path}/v*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            version, batch, _ = folder.rpartition("/v")[2].split("_")
-            found.append(Commit(int(version), batch, folder))
-        if len({commit.version for commit in found}) < len(found):
-            raise RuntimeError(f"Two writers committed the same version of {self.path}.")
-        return sorted(found)
+        """The finished writes, oldest first. All are listed only if the newest have changed."""
+        newest = f"{{{len(self._known):08d},{len(self._known) + 1:08d}}}"
+        if self._list(newest) != self._known[-1:]:
+            self._known = self._list("*")
+        return list(self._known)
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that these commits wrote."""
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(commits[-1].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
+        return self._reader(commits[-1].path).parquet(*(commit.path for commit in commits))
+
+    def _reader(self, example: str) -> DataFrameReader:
+        self._schema = self._schema or self.spark.read.parquet(example).schema
+        return self.spark.read.schema(self._schema)
+
+    def _list(self, versions: str) -> list[Commit]:
+        found = []
+        for marker in filesystem.glob(self.spark, f"{self.path}/v{versions}_*/_SUCCESS"):
+            folder = marker.split("/")[-2]
+            version, batch, _ = folder.removeprefix("v").split("_")
+            found.append(Commit(int(version), batch, f"{self.path}/{folder}"))
+        if len({commit.version for commit in found}) < len(found):
+            raise RuntimeError(f"Two writers committed the same version of {self.path}.")
+        return sorted(found)
 
     def _commit(self, rows: DataFrame, batch: str | int, earlier: Sequence[Commit]) -> None:
         if not BATCH_NAME.fullmatch(str(batch)):
@@ -61,8 +72,13 @@ class _CommittedFolders:
         if earlier and sorted(self.scan(earlier[-1:]).dtypes) != sorted(rows.dtypes):
             raise ValueError(f"The columns {rows.dtypes} are not those of {self.path}.")
         folder = f"{self.path}/v{len(earlier) + 1:08d}_{batch}_{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        self._writer(rows).options(**marked).parquet(folder)
         self._schema = self._schema or rows.schema
+        self._known = [*earlier, Commit(len(earlier) + 1, str(batch), folder)]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
 
 class AppendTable(_CommittedFolders):
@@ -104,12 +120,12 @@ class MergeTable(_CommittedFolders):
         absorbed = [c for c in _live(commits) if c.version > _untouched(len(commits) + 1)]
         if absorbed:
             rows = rows.unionByName(self.scan(absorbed))
-        self._commit(self._combine(rows, self.keys).sortWithinPartitions(self.keys), batch, commits)
+        self._commit(self._combine(rows, self.keys), batch, commits)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys that match a row of `only`."""
         live = _live(self.commits())
-        rows = self.scan(live) if only is None else restrict_to_keys(self.scan(live), only)
+        rows = self.scan(live) if only is None else self._matching(live, only)
         return rows if len(live) == 1 else self._combine(rows, self.keys)
 
     def superseded(self) -> list[Commit]:
@@ -118,6 +134,48 @@ class MergeTable(_CommittedFolders):
         live = _live(commits)
         return [commit for commit in commits if commit not in live]
 
+    def _matching(self, commits: Sequence[Commit], keys: DataFrame) -> DataFrame:
+        return restrict_to_keys(self.scan(commits), keys)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(self.keys).write
+
+
+class PartitionedTable(MergeTable):
+    """A `MergeTable` with a subfolder per `part`, so that reading some keys opens only theirs.
+
+    `part` is an integer expression over the keys with a bounded number of values.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], combine: Combine, part: Column
+    ):
+        super().__init__(spark, path, keys, combine)
+        self._part = part
+        # A partitioned write of no rows leaves no file to read the columns from.
+        self._columns = AppendTable(spark, f"{path}/columns")
+
+    def scan(self, commits: Sequence[Commit], parts: str = "*") -> DataFrame:
+        """The rows that these commits wrote to the parts that match a glob pattern."""
+        nothing = self._columns.read()
+        patterns = (f"{commit.path}/part={parts}" for commit in commits)
+        folders = [found for own in patterns for found in filesystem.glob(self.spark, own)]
+        return self.spark.read.schema(nothing.schema).parquet(*folders)
+
+    def _matching(self, commits: Sequence[Commit], keys: DataFrame) -> DataFrame:
+        parts = ",".join(str(row[0]) for row in keys.select(self._part).distinct().collect())
+        return restrict_to_keys(self.scan(commits, f"{{{parts}}}"), keys)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._columns.append(rows.limit(0), "columns")
+        placed = rows.withColumn("part", self._part).hint("rebalance", "part")
+        return placed.sortWithinPartitions("part", *self.keys).write.partitionBy("part")
+
+
+def key_bucket(column: str, buckets: int = KEY_BUCKETS) -> Column:
+    """A `part` for keys that have no useful order."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
 
 def _is_new(batch: str | int, commits: Sequence[Commit]) -> bool:
     return all(commit.batch != str(batch) for commit in commits)

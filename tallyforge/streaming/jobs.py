@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.text import SENTIMENT_LABELS
 from tallyforge.operators import sentiment, summaries
-from tallyforge.operators.joins import restrict_to_keys
 from tallyforge.operators.ordering import latest_per_key
 from tallyforge.plans.comments.fetches import COMMENT_KEY, OCCURRENCE
 from tallyforge.plans.comments.opinions import scored_newest_comments
@@ -19,7 +18,7 @@ from tallyforge.plans.motion.samples import RECORDING, magnitudes, uploaded_samp
 from tallyforge.plans.readings import features
 from tallyforge.sources import integer_csv
 from tallyforge.sources.english_lexicon import english_lexicon
-from tallyforge.sources.stored import AppendTable, MergeTable
+from tallyforge.sources.stored import AppendTable, MergeTable, PartitionedTable, key_bucket
 from tallyforge.streaming.base import ResultTable, StoringJob
 from tallyforge.streaming.redelivery import drop_redelivered
 from tallyforge.workspace import materialize
@@ -101,7 +100,8 @@ class VideoSentiment(StoringJob):
     def __init__(self, spark: SparkSession, path: str, lexicon: DataFrame | None = None):
         super().__init__(spark, path)
         self._lexicon = english_lexicon(spark) if lexicon is None else lexicon
-        self._labels = MergeTable(spark, f"{path}/labels", COMMENT_KEY, _newest)
+        by_video = key_bucket("video_id")
+        self._labels = PartitionedTable(spark, f"{path}/labels", COMMENT_KEY, _newest, by_video)
         self._counts = MergeTable(spark, f"{path}/counts", ["video_id"], _add_counts)
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -152,21 +152,26 @@ class GaitMetrics(StoringJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._samples = AppendTable(spark, f"{path}/samples")
+        bucket = key_bucket(*RECORDING)
+        self._samples = PartitionedTable(spark, f"{path}/samples", RECORDING, _keep_all, bucket)
         self._metrics = ResultTable(spark, f"{path}/metrics", RECORDING)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return uploaded_samples(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._samples.append(rows.sortWithinPartitions(*RECORDING), batch)
-        touched = restrict_to_keys(self._samples.read(), rows.select(*RECORDING))
+        self._samples.merge(rows, batch)
+        touched = self._samples.read(only=rows.select(*RECORDING))
         self._metrics.replace(recording_gait(touched).drop("fs"), batch)
 
     def result(self) -> DataFrame:
         return self._metrics.read()
 
 
+def _keep_all(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows
+
+
 def _newest(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(labels, keys, OCCURRENCE)
 

@@ -1,5 +1,6 @@
 """Dropping rows that a stream delivers again, however much later."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,21 +16,21 @@ def drop_redelivered(stream: DataFrame, key: str, counter: str) -> DataFrame:
     """Pass on only the first row for each `key` and integer `counter`.
 
     Without a watermark, `dropDuplicates` would keep a state entry for every row for ever. This
-    keeps one bit per row, in blocks of consecutive counters, which also spread a hot key.
+    keeps one bit per row, in compressed blocks of consecutive counters, which spread a hot key.
     """
     block_size = 2**BLOCK_BITS
 
     def first_deliveries(
         _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        packed = state.get[0] if state.exists else bytes(block_size // 8)
+        packed = zlib.decompress(state.get[0]) if state.exists else bytes(block_size // 8)
         seen = np.unpackbits(np.frombuffer(packed, np.uint8))
         for frame in frames:
             slots, rows = np.unique(frame[counter].to_numpy() % block_size, return_index=True)
             fresh = rows[seen[slots] == 0]
             seen[slots] = 1
             yield frame.iloc[fresh]
-        state.update((np.packbits(seen).tobytes(),))
+        state.update((zlib.compress(np.packbits(seen)),))
 
     blocked = stream.withColumn("_block", F.shiftright(counter, BLOCK_BITS))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.session import configured
 from tallyforge.sources.lookup_table import LookupTable
-from tallyforge.sources.stored import AppendTable, MergeTable
+from tallyforge.sources.stored import AppendTable, MergeTable, PartitionedTable
 from tallyforge.sources.synthetic import gen_int_table
 from tests.support.frames import assert_rows, physical_plan
 
@@ -56,6 +56,21 @@ def test_merging_is_right_after_every_batch_and_keeps_few_folders_live(spark, tm
     assert_rows(table.read(only=spark.range(6, 20)), [(6, 2), (7, 1)])
 
 
+def test_after_many_batches_a_read_opens_only_the_parts_it_touches(spark, tmp_path):
+    def opened():
+        return PartitionedTable(spark, str(tmp_path), ["id"], add_up, F.col("id") % 5)
+
+    opened().merge(ones(spark, 0), "empty")
+    assert opened().read().isEmpty() and opened().read(only=spark.range(0)).isEmpty()
+    writers = opened(), opened()
+    for batch in range(22):
+        writers[batch % 3 == 0].merge(ones(spark, 10), batch)
+    touched = opened().read(only=spark.range(7, 8))
+    assert_rows(touched, [(7, 22)])
+    folders = {file.rpartition("/")[0] for file in touched.inputFiles() if str(tmp_path) in file}
+    assert len(folders) == (23).bit_count() and all(name.endswith("part=2") for name in folders)
+
+
 def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ["id"], add_up)
     table.merge(ones(spark, 2), "first")
