@@ -21,6 +21,7 @@ class StreamJob(ABC):
 
     source_table: str
     stateful = False
+    interval = "1 minute"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -40,9 +41,7 @@ class StreamJob(ABC):
         """Follow the Parquet files that appear in `inbox`, continuing from the saved progress."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.schema(SCHEMAS[self.source_table]).parquet(inbox)
-        writer = self.writer(stream)
-        if trigger:
-            writer = writer.trigger(**trigger)
+        writer = self.writer(stream).trigger(**trigger or {"processingTime": self.interval})
         return writer.start(checkpointLocation=f"{self.path}/progress")
 
     def drain(self, inbox: str) -> None:

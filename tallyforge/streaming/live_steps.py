@@ -1,16 +1,18 @@
 """Provisional steps, emitted while a recording is still running.
 
 The exact step count needs the whole recording. This job instead smooths the last few seconds and
-reports a step as soon as one more second has been seen. It never revises an alert, so packets
-that arrive after their part of the signal was judged add nothing. `GaitMetrics` counts those.
+reports a step as soon as one more second has been seen, or the device has gone quiet. It never
+revises an alert, so samples that arrive after their part of the signal was judged are only counted.
+There is no watermark: what one device's clock says cannot affect another's rows.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,6 +22,7 @@ from tallyforge.operators.columns import keep_finite
 from tallyforge.operators.peaks import Role, Runs, keep_apart
 from tallyforge.plans.motion.gait import MAX_STEPS_PER_SECOND
 from tallyforge.plans.motion.samples import RECORDING, magnitudes
+from tallyforge.session import configured
 from tallyforge.sources.accel_csv import SAMPLE_COLUMNS
 from tallyforge.streaming.base import StreamJob
 
@@ -32,16 +35,21 @@ RECHECK_SECONDS = 0.1
 MIN_RISE = 0.15
 # State is kept per segment of a recording, so a backlog is caught up on in parallel. A segment
 # also sees the nearest samples of its neighbours.
-SEGMENT_BITS = 14
-SEGMENT_MARGIN = 1024
+SEGMENT_SECONDS = 300
+SEGMENT_MARGIN_SECONDS = CONTEXT_SECONDS + CONFIRMATION_SECONDS
+# After this silence a segment's last second is judged as it is.
+QUIET_MS = 3_000
 # Devices deliver up to two days late. State is dropped when no more packets can be expected.
-LATENESS = "3 days"
+FORGET_MS = 3 * 24 * 3_600_000
 
 SIGNAL_COLUMNS = ("sample_no", "time_s", "magnitude")
-ALERT_SCHEMA = "recording_id bigint, sample_no bigint, time_s double, peak_height double"
+# A row is either a step or a count of late samples.
+OUTPUT_SCHEMA = (
+    "recording_id bigint, sample_no bigint, time_s double, peak_height double, late_samples bigint"
+)
 STATE_SCHEMA = (
     "sample_no array<bigint>, time_s array<double>, magnitude array<double>, "
-    "judged int, last_step_s double, total double, seen bigint"
+    "judged int, last_step_s double, total double, seen bigint, quiet boolean"
 )
 
 
@@ -55,6 +63,7 @@ class Tail(NamedTuple):
     last_step_s: float = -np.inf
     total: float = 0.0
     seen: int = 0
+    quiet: bool = False
 
 
 class LiveStepAlerts(StreamJob):
@@ -62,32 +71,56 @@ class LiveStepAlerts(StreamJob):
 
     source_table = "accel_samples"
     stateful = True
+    interval = "2 seconds"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._draining = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        segments = F.sequence(
-            F.shiftright(F.col("sample_no") - SEGMENT_MARGIN, SEGMENT_BITS),
-            F.shiftright(F.col("sample_no") + SEGMENT_MARGIN, SEGMENT_BITS),
+        first, last = (
+            F.floor((F.col("time_s") + margin) / SEGMENT_SECONDS)
+            for margin in (-SEGMENT_MARGIN_SECONDS, SEGMENT_MARGIN_SECONDS)
         )
+        alert, timeout = partial(_alert, self._draining), GroupStateTimeout.ProcessingTimeTimeout
         return (
             magnitudes(keep_finite(stream, SAMPLE_COLUMNS))
-            .withColumn("sent_at", F.col("sent_at").cast("timestamp"))
-            .withColumn("segment", F.explode(segments))
-            .withWatermark("sent_at", LATENESS)
+            .select(*RECORDING, *SIGNAL_COLUMNS)
+            .withColumn("segment", F.explode(F.sequence(first, last)))
             .groupBy(*RECORDING, "segment")
-            .applyInPandasWithState(
-                _alert, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-            )
+            .applyInPandasWithState(alert, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
             .writeStream.format("parquet")
             .option("path", f"{self.path}/alerts")
         )
 
+    def drain(self, inbox: str) -> None:
+        """A job that is about to stop cannot wait for silence, so it judges last seconds now."""
+        self._draining = True
+        try:
+            with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+                super().drain(inbox)
+        finally:
+            self._draining = False
+
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ALERT_SCHEMA).parquet(f"{self.path}/alerts")
+        return self._output().where(F.col("late_samples") == 0).drop("late_samples")
+
+    def late_samples(self) -> DataFrame:
+        """Per recording, the samples that came too late. Old ones delivered again count too."""
+        late = self._output().where(F.col("late_samples") > 0)
+        return late.groupBy(*RECORDING).agg(F.sum("late_samples").alias("late_samples"))
 
+    def _output(self) -> DataFrame:
+        return self.spark.read.schema(OUTPUT_SCHEMA).parquet(f"{self.path}/alerts")
 
-def advance(tail: Tail, arrived: pd.DataFrame) -> tuple[pd.DataFrame, Tail]:
-    """Add samples to a signal. Returns the steps that they confirm and the new tail."""
-    tail = _extended(tail, arrived)
+
+def advance(tail: Tail, arrived: pd.DataFrame, quiet: bool = False) -> tuple[pd.DataFrame, Tail]:
+    """Add samples to a signal. Returns the steps that they confirm and the new tail.
+
+    If the device is `quiet`, steps in the last second need no confirmation. That second still
+    takes further samples, and its steps are not announced again.
+    """
+    tail = _extended(tail, arrived)._replace(quiet=quiet)
     numbers, times, values = tail[:3]
     steps, smooth, keep = np.array([], int), values, lowpass.padding()
     period = np.median(np.diff(times)) if len(times) > lowpass.padding() else 0
@@ -95,7 +128,7 @@ def advance(tail: Tail, arrived: pd.DataFrame) -> tuple[pd.DataFrame, Tail]:
         smooth = lowpass.zero_phase(values, period * lowpass.CUTOFF_HZ, lowpass.ORDER)
         judged = max(tail.judged, len(values) - int(CONFIRMATION_SECONDS / period))
         tops = _unannounced_peaks(tail, smooth, period)
-        steps = tops[tops < judged]
+        steps = tops if quiet else tops[tops < judged]
         last_step_s = float(times[steps[-1]]) if len(steps) else tail.last_step_s
         tail = tail._replace(judged=judged, last_step_s=last_step_s)
         keep = max(keep, int((CONTEXT_SECONDS + CONFIRMATION_SECONDS) / period))
@@ -103,10 +136,17 @@ def advance(tail: Tail, arrived: pd.DataFrame) -> tuple[pd.DataFrame, Tail]:
     return pd.DataFrame(confirmed), _trimmed(tail, keep)
 
 
+def _is_late(tail: Tail, arrived: pd.DataFrame) -> np.ndarray:
+    """Whether each arrived sample belongs to the part of the signal that has been judged."""
+    numbers = arrived["sample_no"].to_numpy()
+    if not tail.judged:
+        return np.zeros(len(numbers), bool)
+    return numbers <= tail.sample_no[tail.judged - 1]
+
+
 def _extended(tail: Tail, arrived: pd.DataFrame) -> Tail:
     """The tail with those arrived samples sorted in that are new and follow the judged part."""
-    numbers = arrived["sample_no"].to_numpy()
-    timely = numbers > tail.sample_no[tail.judged - 1] if tail.judged else slice(None)
+    timely = ~_is_late(tail, arrived)
     joined = {}
     for name in SIGNAL_COLUMNS:
         fresh = arrived[name].to_numpy()[timely]
@@ -134,15 +174,27 @@ def _trimmed(tail: Tail, keep: int) -> Tail:
     return tail._replace(**signal, judged=max(tail.judged - dropped, 0))
 
 
-def _alert(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
+def _alert(
+    draining: bool, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    recording_id, segment = key
+    before = Tail(*state.get) if state.exists else Tail()
+    if state.hasTimedOut and before.quiet:
         state.remove()
         return
-    recording_id, segment = key
-    arrived = pd.concat(frame.drop_duplicates("sample_no") for frame in frames)
-    steps, tail = advance(Tail(*state.get) if state.exists else Tail(), arrived)
+    if state.hasTimedOut:
+        arrived = pd.DataFrame({name: getattr(before, name) for name in SIGNAL_COLUMNS})[:0]
+    else:
+        arrived = pd.concat(frame.drop_duplicates("sample_no") for frame in frames)
+    steps, tail = advance(before, arrived, quiet=draining or state.hasTimedOut)
     state.update(tuple(tail))
-    last_sent_ms = int(arrived["sent_at"].max().timestamp() * 1000)
-    state.setTimeoutTimestamp(max(last_sent_ms, state.getCurrentWatermarkMs()) + 1)
-    own = steps[steps["sample_no"].to_numpy() >> SEGMENT_BITS == segment]
-    yield own.assign(recording_id=recording_id)
+    state.setTimeoutDuration(FORGET_MS if tail.quiet else QUIET_MS)
+
+    def own(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[np.floor(rows["time_s"] / SEGMENT_SECONDS) == segment]
+
+    yield own(steps).assign(recording_id=recording_id, late_samples=0)
+    late = own(arrived[_is_late(before, arrived) & ~arrived["sample_no"].isin(before.sample_no)])
+    if count := late["sample_no"].nunique():
+        first = late.nsmallest(1, "sample_no")[[*RECORDING, "sample_no", "time_s"]]
+        yield first.assign(peak_height=np.nan, late_samples=count)

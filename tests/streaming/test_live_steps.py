@@ -2,14 +2,17 @@
 
 from collections import defaultdict
 from statistics import fmean
+from time import monotonic, sleep
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyforge.streaming import queries
-from tallyforge.streaming.live_steps import Tail, advance
+from tallyforge.streaming.live_steps import LiveStepAlerts, Tail, advance
 from tests.support.brute_force import uploaded_recordings
+from tests.support.frames import assert_rows
+from tests.support.odd_tables import at, write_table
 
 
 def alerts_by_packet(swing):
@@ -37,6 +40,44 @@ def test_standing_still_raises_no_alert():
     assert not list(alerts_by_packet(swing=0))
 
 
+def deliver_walk(inbox, recording, seconds=(0, 20), jump=1, sent=at(0), start=0):
+    """Part of a made-up walk of 25 steps, the last of them 0.3 s before its end."""
+    ticks = np.arange(*np.multiply(seconds, 50))
+    heights = 9.81 + 2 * np.cos(2 * np.pi * 1.25 * (ticks / 50 - 0.5))
+    rows = [
+        (recording, tick * jump, start + tick / 50, 0.0, 0.0, height, sent)
+        for tick, height in zip(ticks.tolist(), heights.tolist())
+    ]
+    inbox.mkdir(exist_ok=True)
+    write_table(inbox / f"{recording}-{seconds[0]}.parquet", "accel_samples", rows)
+
+
+def test_no_clock_counter_or_restart_loses_steps_and_late_samples_are_counted(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", LiveStepAlerts(spark, f"{tmp_path}/job")
+    deliver_walk(inbox, 1, sent=at(100_000))
+    deliver_walk(inbox, 2, (0, 10), jump=1000)
+    deliver_walk(inbox, 3, (4, 20))
+    job.drain(str(inbox))
+    deliver_walk(inbox, 2, (10, 20), jump=1000)
+    deliver_walk(inbox, 3, (0, 4))
+    deliver_walk(inbox, 4, start=290)
+    job.drain(str(inbox))
+    assert_rows(job.result().groupBy("recording_id").count(), [(1, 25), (2, 25), (3, 20), (4, 25)])
+    assert_rows(job.late_samples(), [(3, 200)])
+
+
+def test_a_running_stream_announces_the_last_step_once_the_device_is_quiet(spark, tmp_path):
+    deliver_walk(tmp_path / "inbox", 1)
+    job = LiveStepAlerts(spark, f"{tmp_path}/job")
+    running, deadline = job.start(f"{tmp_path}/inbox"), monotonic() + 60
+    try:
+        while job.result().count() < 25 and monotonic() < deadline:
+            sleep(0.5)
+    finally:
+        running.stop()
+    assert job.result().count() == 25
+
+
 def test_alerts_agree_with_the_exact_steps_of_walks(spark, model_dir):
     alerts = defaultdict(list)
     for alert in queries.stream_live_step_alerts(spark, model_dir).collect():
