@@ -28,17 +28,16 @@ def load_csv_to_table(
     """Append the good lines of the files in `source` to `target` and prepare it for lookups.
 
     The table is created if absent. Loading the same files again appends them again, unless both
-    loads name the same `batch`. Headers are skipped wherever they stand; other bad lines go to a
-    new table under `<target>/rejected`.
+    loads name the same `batch`. Bad lines and repeated headers go, with their file and line
+    number, to a new table under `<target>/rejected`.
     """
     unknown = set(lookup_columns) - set(integer_csv.integer_schema(n_cols).names)
     if unknown:
         raise ValueError(f"Cannot prepare lookups on unknown columns: {sorted(unknown)}.")
-    lines = integer_csv.read_lines(spark, source)
-    rejected = integer_csv.rejected_lines(lines, F.lit(True), n_cols)
+    rejected = integer_csv.read_rejected(spark, source, n_cols)
     quarantine(rejected, f"{target}/rejected/load={uuid.uuid4().hex}", "Lines not loaded")
     table = LookupTable(spark, target)
-    table.append(integer_csv.good_rows(lines.select("line"), n_cols), batch)
+    table.append(integer_csv.read_good_rows(spark, source, n_cols), batch)
     table.prepare(lookup_columns)
     return table
 

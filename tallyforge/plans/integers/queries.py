@@ -45,7 +45,7 @@ def csv_load_indexed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "load")
     source, target = f"{folder}/landed", f"{folder}/table"
     LookupTable(spark, target).append(read_table(spark, data_dir, "int_records"))
-    integer_csv.land_lines(read_table(spark, data_dir, "bulk_csv_lines").distinct(), source)
+    integer_csv.land_lines(read_table(spark, data_dir, "bulk_csv_lines"), source)
     return loading.load_csv_to_table(spark, source, target).read()
 
 

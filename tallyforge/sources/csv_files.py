@@ -15,6 +15,7 @@ from tallyforge.workspace import materialize
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Escaping can triple a name, and most file systems allow 255 bytes.
 FOLDER_NAME_BYTES = 72
+SPLIT = ("file", "_split")
 
 
 def read_csv(
@@ -47,20 +48,21 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in splits. A task counts the lines it reads, and the sizes of a file's
     earlier splits turn those counts into line numbers.
     """
-    split = ["file", "_split"]
-    lines = materialize(
-        spark.read.text(folder).select(
-            source_file().alias("file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_count"),
-            F.col("value").alias("line"),
+    lines = materialize(_counted_lines(spark, folder))
+    return _numbered(lines, lines.withColumn("_lines", F.lit(1)))
+
+
+def find_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """`read_numbered_lines` for the few whose `line` is `wanted`. The others are only counted."""
+    own_place = F.when(wanted, F.col("_count")).alias("_place")
+    lines = _counted_lines(spark, folder).select("*", own_place)
+    found = F.col("_place").isNotNull()
+    tallies = materialize(
+        lines.groupBy(*SPLIT, "_place", F.when(found, F.col("line")).alias("line")).agg(
+            F.count("*").alias("_lines"), F.min("_count").alias("_count")
         )
     )
-    splits = lines.groupBy(split).agg(F.count("*").alias("_lines"), F.min("_count").alias("_first"))
-    offset = sum_before("_lines", ["file"], ["_split"]) - F.col("_first") + 1
-    return lookup_join(lines, splits.select(*split, offset.alias("_offset")), split).select(
-        "file", (F.col("_count") + F.col("_offset")).alias("line_no"), "line"
-    )
+    return _numbered(tallies.where(found), tallies)
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = True, folder_per: Sequence[str] = ()) -> None:
@@ -84,6 +86,27 @@ def csv_bytes(spark: SparkSession, path: str) -> int:
     return files.agg(F.sum("length")).first()[0] or 0
 
 
+def _counted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_count"),
+        F.col("value").alias("line"),
+    )
+
+
+def _numbered(lines: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Number `lines` by `tallies`, whose rows stand for all `_lines` of the files."""
+    totals = F.sum("_lines").alias("_lines"), F.min("_count").alias("_first")
+    offset = sum_before("_lines", ["file"], ["_split"]) - F.col("_first") + 1
+    offsets = tallies.groupBy(*SPLIT).agg(*totals).select(*SPLIT, offset.alias("_offset"))
+    return lookup_join(lines, offsets, SPLIT).select(
+        source_file("file").alias("file"),
+        (F.col("_count") + F.col("_offset")).alias("line_no"),
+        "line",
+    )
+
+
 def _folder_name(value: Column) -> Column:
     """The value, or its SHA-1 hash if no file system could take it as a name."""
     unusable = (F.octet_length(value) > FOLDER_NAME_BYTES) | value.contains("\0")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyforge.operators.columns import other_columns
-from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes
-from tallyforge.sources.filesystem import source_file
+from tallyforge.session import task_count
+from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes, find_lines
 from tallyforge.sources.synthetic import INTEGER_RANGE, integer_columns, random_integers
 
 FIELD = "(?:-?[0-9]{1,18})?"
 DEFAULT_COLUMNS = 5
 DEFAULT_TARGET_BYTES = 2**30
 DEFAULT_CHUNK_BYTES = 64 * 2**20
+LANDED_LINE_BITS = 24
 
 
 def integer_schema(n_cols: int = DEFAULT_COLUMNS) -> StructType:
@@ -61,24 +62,37 @@ def rejected_lines(lines: DataFrame, is_first: Column, n_cols: int = DEFAULT_COL
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line` in the files of a folder, with the path of its `file`.
+def read_good_rows(spark: SparkSession, folder: str, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
+    """The `good_rows` of the files in a folder.
 
     Lines are validated as text before they are parsed because the CSV reader alone is too
     forgiving: it takes "+5", strips quotes and skips blank lines.
     """
-    lines = spark.read.schema("line string").text(folder)
-    return lines.select(source_file().alias("file"), "line")
+    return good_rows(spark.read.schema("line string").text(folder).select("line"), n_cols)
+
+
+def read_rejected(spark: SparkSession, folder: str, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
+    """The `rejected_lines` of the files in a folder, each with its `file` and `line_no`."""
+    suspects = find_lines(spark, folder, ~_is_good(n_cols))
+    return rejected_lines(suspects, F.col("line_no") == 1, n_cols)
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write the column `line` to a new folder of files, one row to a line.
+    """Write each `file_id`'s distinct lines, in order, to a subfolder; a long file in parts.
 
     A line break or byte-order mark inside a line would vanish on reading and could turn a bad
     line into good ones, so it is written as the replacement character.
     """
-    fragile = f"[\r\n{BYTE_ORDER_MARK}]"
-    lines.select(F.regexp_replace("line", fragile, "\N{REPLACEMENT CHARACTER}")).write.text(folder)
+    fragile, part = f"[\r\n{BYTE_ORDER_MARK}]", ["file_id", "part"]
+    (
+        lines.withColumn("part", F.shiftright("line_no", LANDED_LINE_BITS))
+        .repartition(task_count(lines.sparkSession), *part)
+        .distinct()
+        .sortWithinPartitions(*part, "line_no")
+        .select(*part, F.regexp_replace("line", fragile, "\N{REPLACEMENT CHARACTER}"))
+        .write.partitionBy(part)
+        .text(folder)
+    )
 
 
 def write_csv_to_size(

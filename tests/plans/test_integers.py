@@ -5,6 +5,8 @@ import math
 import pytest
 
 from tallyforge.plans.integers import loading, queries, sql
+from tallyforge.session import configured
+from tallyforge.sources import integer_csv
 from tallyforge.sources.tables import read_table
 from tests.support.frames import assert_matches_sql, assert_rows, table_rows
 from tests.support.odd_tables import HEADER
@@ -33,14 +35,26 @@ def test_profile(spark, data_dir):
 def test_loading_creates_the_table_and_loading_again_appends(spark, tmp_path):
     source, target = tmp_path / "csv", f"{tmp_path}/table"
     source.mkdir()
-    (source / "a.csv").write_bytes(f"{HEADER}\r\n1,2,3,4,5\r\n1,2,x,4,5\r\n\r\n7,,,,".encode())
+    lines = [HEADER, "1,2,3,4,5", "1,2,x,4,5", "", HEADER, "7,,,,"]
+    (source / "a.csv").write_bytes("\r\n".join(lines).encode())
     rows = [(1, 2, 3, 4, 5), (7, None, None, None, None)]
     assert_rows(loading.load_csv_to_table(spark, str(source), target).read(), rows)
     table = loading.load_csv_to_table(spark, str(source), target)
     assert_rows(table.read(), rows * 2)
     assert_rows(table.lookup("column_1", 2), rows[:1] * 2)
-    rejected = spark.read.parquet(f"{target}/rejected").select("line", "reason", "bad_column")
-    assert_rows(rejected, [("1,2,x,4,5", "not_integer", 2)] * 2)
+    file = (source / "a.csv").as_uri().replace("///", "/")
+    bad = [(file, 3, "1,2,x,4,5", "not_integer", 2), (file, 5, HEADER, "repeated_header", None)]
+    assert_rows(spark.read.parquet(f"{target}/rejected").drop("load"), bad * 2)
+
+
+def test_landed_lines_are_rejected_under_their_own_file_and_number(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "bulk_csv_lines")
+    integer_csv.land_lines(lines, f"{tmp_path}/csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        rejected = integer_csv.read_rejected(spark, f"{tmp_path}/csv")
+    file_id = "bigint(regexp_extract(file, 'file_id=([^/]+)'))"
+    traced = rejected.selectExpr(file_id, "line_no", "reason")
+    assert_rows(traced, loading.rejected_deliveries(lines).drop("line", "bad_column").collect())
 
 
 def test_an_unknown_lookup_column_fails_before_anything_is_loaded(spark, tmp_path):
