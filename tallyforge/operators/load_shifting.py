@@ -22,6 +22,7 @@ from tallyforge.operators.ordering import sum_before
 # The load that may be moved by default, and the cost added per unit of negative load.
 SHIFTABLE_LOAD = 20.0
 NEGATIVE_LOAD_PENALTY = 1000.0
+COST_ROUNDING = 1e-13
 
 
 def energy_cost(load: Column | str = "hour_load", price: Column | str = "price") -> Column:
@@ -102,7 +103,7 @@ def compare_schedules(schedules: DataFrame, keys: Sequence[str]) -> DataFrame:
     # flat price then gives exactly equal costs.
     premium = F.col("price") - F.min("price").over(Window.partitionBy(*keys))
     heuristic_change = energy_cost("heuristic_shift", "_premium")
-    optimal_change = F.least(energy_cost("optimal_shift", "_premium"), heuristic_change)
+    optimal_change = _equal_if_close(energy_cost("optimal_shift", "_premium"), heuristic_change)
     return (
         schedules.withColumn("_premium", premium)
         .groupBy(*keys)
@@ -141,8 +142,7 @@ def period_costs(
         carried = F.least("_load_above", F.col("_hours_below") * _amount(amount))
         moved = F.least(F.min("_load_above"), _amount(amount))
         heuristic_saving = moved * (F.max("price") - F.min("price"))
-        # The optimum is never worse; this only keeps rounding from suggesting otherwise.
-        optimal_saving = F.greatest(F.sum(carried * F.col("_step")), heuristic_saving)
+        optimal_saving = _equal_if_close(F.sum(carried * F.col("_step")), heuristic_saving)
         return F.struct(
             F.lit(amount).alias("shiftable"),
             F.count("*").alias("hour_count"),
@@ -155,6 +155,12 @@ def period_costs(
     return ladder.groupBy(*keys).agg(per_amount.alias("_costs")).select(*keys, F.inline("_costs"))
 
 
+def _equal_if_close(optimal: Column, heuristic: Column) -> Column:
+    """Keeps rounding from making the optimum look worse than an equally good heuristic."""
+    rounding = COST_ROUNDING * F.sum("hour_load") * F.max(F.abs("price"))
+    return F.when(F.abs(optimal - heuristic) <= rounding, heuristic).otherwise(optimal)
+
+
 def _amount(shiftable: float) -> Column:
     if not shiftable >= 0:
         raise ValueError("The shiftable load cannot be negative.")
