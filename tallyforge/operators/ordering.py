@@ -13,6 +13,7 @@ from tallyforge.workspace import materialize
 Order = Sequence[Column | str]
 
 SAMPLES_PER_RANGE = 100
+EARLY_TRIM_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def sum_before(value: Column | str, keys: Order, order: Order) -> Column:
@@ -62,7 +63,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order, n: int, name
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
-    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if n > int(df.sparkSession.conf.get(EARLY_TRIM_SETTING)):
         df = trim(df, [*keys, F.pmod(F.xxhash64(*df.columns), task_count(df.sparkSession))])
     return trim(df, keys)
 

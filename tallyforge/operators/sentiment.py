@@ -1,33 +1,37 @@
 """Scoring texts against a lexicon of `word`, `polarity` and `intensity`.
 
-Texts are exploded into tokens, joined to the lexicon and aggregated again. With a broadcast
-lexicon the tokens never cross a shuffle, and input already partitioned by its ids needs none.
+Each text's tokens are rated and scored in place, by higher-order functions, so nothing is shuffled.
+Only a lexicon too large to broadcast is joined to the exploded tokens instead.
 """
 
+import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import finite_or_null, ratio_or_zero
 from tallyforge.functions.text import SENTIMENT_LABELS, WORD, is_negation, sentiment_label, tokens
-from tallyforge.operators.columns import other_columns
-from tallyforge.operators.joins import broadcast_if_small
+from tallyforge.operators.columns import compute_once, keep_filled, other_columns
+from tallyforge.operators.joins import fits_broadcast, salted_join
 
 # What a negation and each exclamation mark multiply a polarity by.
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25
-ARTICLES = ("a", "an", "the")
+ARTICLES = ("a", "an")
 # Hits that cancel out can leave a rounding error, which must not read as an opinion.
 NEUTRAL_BAND = 1e-9
+# Strengths are kept as logarithms, up to this one, so that thousands of marks cannot overflow.
+LARGEST_LOG = 700.0
+# Spark searches a map key by key, so the lexicon is spread over this many small maps.
+LEXICON_BUCKETS = 1024
 
 
 def lexicon_hits(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
     """One row per token that has a polarity: its `word`, whether it is `negated`, its `value`."""
-    rated = _rated_tokens(df.select(*ids, text), ids, text, lexicon)
-    return rated.where(F.col("_polarity").isNotNull()).select(
-        *ids, *(F.col(f"_{name}").alias(name) for name in ("word", "negated", "value"))
-    )
+    rated = _with_ratings(df.select(*ids, text), ids, tokens(text), _entries(lexicon))
+    return rated.select(*ids, F.inline(_word_hits()))
 
 
 def sentiment_score(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
@@ -36,29 +40,23 @@ def sentiment_score(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataF
     A hit's value is its polarity, times the intensity of the token before it, times -0.5 if a
     negation comes just before the two, clamped to [-1, 1]. `ids` must identify the rows.
     """
-    rated = _rated_tokens(df, ids, text, lexicon)
-    return _mean_value(rated.where(F.col("_polarity").isNotNull() | _opens_text()), df, ids)
+    rated = _with_ratings(df, ids, tokens(text), _entries(lexicon))
+    return _with_score(rated, _mean(_word_hits()["value"]))
 
 
 def phrase_polarity(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
     """Like `sentiment_score`, but by whole phrases, after De Smedt and Daelemans (2012).
 
-    A phrase is any run of modifiers and negations up to an opinion word; articles do not break it.
-    Its modifiers multiply ("really very good"), but weaken it when negated ("not very good"). Each
-    exclamation mark strengthens the latest opinion before it.
+    A phrase is a run of modifiers and negations up to an opinion word; "a" and "an" do not break
+    it. Its modifiers multiply ("really very good"), but divide once past a negation ("not very
+    good"). Each exclamation mark strengthens the latest opinion before it. The result is clamped
+    and then, if the phrase has any negation, multiplied by -0.5. A word that is both opinion and
+    modifier ("pretty") only modifies when the phrase goes on after it.
     """
-    pieces = F.filter(tokens(text, f"{WORD}|[.,!?]"), lambda token: ~token.isin(*ARTICLES))
-    words = _explode_tokens(df, ids, pieces).join(_entries(lexicon), "_word", "left")
-    phrase, opinion = Window.partitionBy(*ids, "_phrase"), Window.partitionBy(*ids, "_opinion")
-    leads_on = F.col("_leads_on")
-    negated = F.bool_or(leads_on & is_negation(F.col("_word"))).over(phrase)
-    strength = F.product(F.coalesce(F.when(leads_on, F.col("_intensity")), F.lit(1.0))).over(phrase)
-    factor = F.when(negated, ratio_or_zero(F.lit(1), strength)).otherwise(strength)
-    emphasis = F.pow(EXCLAMATION_FACTOR, F.count_if(F.col("_word") == "!").over(opinion))
-    # Thousands of exclamation marks overflow to infinity, which times a polarity of 0 is NaN.
-    plain = _clamp(F.nanvl(F.col("_polarity") * factor * emphasis, F.lit(0.0)))
-    value = F.when(~leads_on, plain * F.when(negated, NEGATION_FACTOR).otherwise(1.0))
-    return _mean_value(_in_phrases(words, ids).withColumn("_value", value), df, ids)
+    pieces = F.filter(tokens(text, f"{WORD}|!"), lambda token: ~token.isin(*ARTICLES))
+    entries = _entries(lexicon).where(~is_negation(F.col("word")))
+    entries = entries.withColumn("intensity", F.when(F.col("intensity") > 0, F.col("intensity")))
+    return _with_score(_with_ratings(df, ids, pieces, entries), _phrase_mean())
 
 
 def label_counts() -> list[Column]:
@@ -80,77 +78,119 @@ def sentiment_summary(scored: DataFrame, keys: Sequence[str], *extra: Column) ->
 
 
 def _entries(lexicon: DataFrame) -> DataFrame:
-    rated = lexicon.select("word", finite_or_null("polarity"), finite_or_null("intensity"))
-    return broadcast_if_small(rated.toDF("_word", "_polarity", "_intensity"))
-
-
-def _opens_text() -> Column:
-    return F.zeroifnull("_position") == 0
-
-
-def _explode_tokens(df: DataFrame, ids: Sequence[str], pieces: Column) -> DataFrame:
-    """One row per token, or one for a text without any, with the two tokens before it.
-
-    Only a text's first row carries the other columns; repeating a long text would be quadratic.
-    """
-    carried = [F.when(_opens_text(), F.col(name)).alias(name) for name in other_columns(df, *ids)]
-    before = [F.get("_tokens", F.col("_position") - n).alias(f"_back{n}") for n in (1, 2)]
-    return (
-        df.withColumn("_tokens", pieces)
-        .select("*", F.posexplode_outer("_tokens").alias("_position", "_word"))
-        .select(*ids, *carried, "_position", "_word", *before)
+    ratings = [finite_or_null(name).alias(name) for name in ("polarity", "intensity")]
+    return keep_filled(lexicon, ["word"]).select("word", *ratings)
+
+
+def _with_ratings(
+    df: DataFrame, ids: Sequence[str], pieces: Column, entries: DataFrame
+) -> DataFrame:
+    """Add `_rated`: for each of the text's `pieces`, its `word`, `polarity` and `intensity`."""
+    if not fits_broadcast(entries):
+        words = df.select(*ids, F.posexplode_outer(pieces).alias("place", "word"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word", "polarity", "intensity")))
+        rated = salted_join(words, entries, ["word"]).groupBy(*ids).agg(in_order.alias("_rated"))
+        return df.join(rated, list(ids)).select(*df.columns, "_rated")
+
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(LEXICON_BUCKETS))
+
+    def rating(word: Column) -> Column:
+        unrated = [F.lit(None).cast("double").alias(name) for name in ("polarity", "intensity")]
+        found = F.try_element_at(F.get("_lexicon", bucket(word)), word)
+        return F.coalesce(found, F.struct(word.alias("word"), *unrated))
+
+    def as_map(key: str, value: Column | str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    buckets = entries.groupBy(bucket(F.col("word")).alias("bucket"))
+    maps = buckets.agg(as_map("word", F.struct("word", "polarity", "intensity")).alias("words"))
+    numbers = F.sequence(F.lit(0), F.lit(LEXICON_BUCKETS - 1))
+    table = maps.agg(as_map("bucket", "words").alias("maps")).select(
+        F.transform(numbers, lambda number: F.try_element_at("maps", number))
     )
-
-
-def _rated_tokens(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
-    entries = _entries(lexicon)
-    intensity = F.col("_intensity")
-    negated = is_negation(F.when(intensity.isNull(), F.col("_back1")).otherwise(F.col("_back2")))
-    value = (
-        F.col("_polarity")
-        * F.coalesce(intensity, F.lit(1.0))
-        * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
-    )
-    return (
-        _explode_tokens(df, ids, tokens(text))
-        .join(entries.select("_word", "_polarity"), "_word", "left")
-        .join(entries.select(F.col("_word").alias("_back1"), "_intensity"), "_back1", "left")
-        .withColumns({"_negated": negated, "_value": _clamp(value)})
+    rated = df.withColumn("_lexicon", table.scalar())
+    rated = rated.select(*df.columns, F.transform(pieces, rating).alias("_rated"))
+    return compute_once(rated, "_rated", F.col("_rated"))
+
+
+def _word_hits() -> Column:
+    def hit(place: Column) -> Column:
+        token, before, earlier = (F.get("_rated", place - back) for back in range(3))
+        intensity = before["intensity"]
+        negated = is_negation(F.when(intensity.isNull(), before["word"]).otherwise(earlier["word"]))
+        value = token["polarity"] * F.coalesce(intensity, F.lit(1.0)) * _sign(negated)
+        return _fields(word=token["word"], negated=negated, value=_clamp(value))
+
+    places = F.transform("_rated", lambda token, at: F.when(token["polarity"].isNotNull(), at))
+    return F.transform(F.array_compact(places), hit)
+
+
+def _mean(values: Column) -> Column:
+    def of(own: Column) -> Column:
+        return F.try_divide(F.aggregate(own, F.lit(0.0), operator.add), F.size(own))
+
+    return F.transform(F.array(values), of)[0]
+
+
+def _phrase_mean() -> Column:
+    """Fold the tokens. The latest hit stays open, as exclamation marks may still strengthen it."""
+
+    def leads(token: Column) -> Column:
+        return token["intensity"].isNotNull() | is_negation(token["word"])
+
+    def with_role(token: Column, following: Column) -> Column:
+        goes_on = following["polarity"].isNotNull() | leads(following)
+        is_hit = token["polarity"].isNotNull() & ~(token["intensity"].isNotNull() & goes_on)
+        return _fields(token=token, is_hit=is_hit)
+
+    def total(hits: Column) -> Column:
+        strength = F.exp(F.least(hits["log"], F.lit(LARGEST_LOG)))
+        return hits["closed"] + _clamp(hits["polarity"] * strength) * hits["sign"]
+
+    def advance(state: Column, step: Column) -> Column:
+        hits, log, negated, token = state["hits"], state["log"], state["negated"], step["token"]
+        opened = _fields(
+            count=hits["count"] + 1,
+            closed=total(hits),
+            polarity=token["polarity"],
+            log=log,
+            sign=_sign(negated),
+        )
+        stressed = hits.withField("log", hits["log"] + math.log(EXCLAMATION_FACTOR))
+        modified = log + F.log(token["intensity"]) * F.when(negated, -1).otherwise(1)
+        return (
+            F.when(step["is_hit"], _fields(hits=opened, log=0.0, negated=False))
+            .when(token["intensity"].isNotNull(), _fields(hits=hits, log=modified, negated=negated))
+            .when(is_negation(token["word"]), _fields(hits=hits, log=log, negated=True))
+            .when(token["word"] == "!", _fields(hits=stressed, log=0.0, negated=False))
+            .otherwise(_fields(hits=hits, log=0.0, negated=False))
+        )
+
+    steps = F.zip_with("_rated", F.slice("_rated", 2, F.array_size("_rated")), with_role)
+    no_hits = _fields(count=0, closed=0.0, polarity=0.0, log=0.0, sign=1.0)
+    start = _fields(hits=no_hits, log=0.0, negated=False)
+    return F.aggregate(
+        steps, start, advance, lambda end: F.try_divide(total(end["hits"]), end["hits"]["count"])
     )
 
 
-def _in_phrases(words: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The tokens that matter, numbered by their `_phrase` and by the latest `_opinion` so far.
+def _fields(**values: Column | float) -> Column:
+    return F.struct([F.lit(value).alias(name) for name, value in values.items()])
 
-    A token `_leads_on` if it modifies or negates the next one; any other token ends its phrase.
-    """
-    in_order = Window.partitionBy(*ids).orderBy("_position")
-    position, has_polarity = F.col("_position"), F.col("_polarity").isNotNull()
-    can_lead = F.col("_intensity").isNotNull() | is_negation(F.col("_word"))
-    next_member = F.lead(F.when(can_lead | has_polarity, position)).over(in_order)
-    ends_phrase = ~F.col("_leads_on")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        words.where(can_lead | has_polarity | (F.col("_word") == "!") | _opens_text())
-        .withColumn("_leads_on", can_lead & next_member.eqNullSafe(position + 1))
-        .withColumn("_phrase", F.count_if(ends_phrase).over(earlier))
-        .withColumn("_opinion", F.count_if(ends_phrase & has_polarity).over(in_order))
-    )
+
+def _sign(negated: Column) -> Column:
+    return F.when(negated, NEGATION_FACTOR).otherwise(1.0)
 
 
 def _clamp(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0)))
+    return F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0))
 
 
-def _mean_value(rated: DataFrame, df: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Fold token rows back into the rows of `df`, with the score and label of their `_value`."""
-    # Each list has one element at most. `first` would copy a long text again for every token.
-    carried = [F.get(F.collect_list(name), 0).alias(name) for name in other_columns(df, *ids)]
-    mean = F.avg("_value")
-    score = F.when(F.abs(mean) > NEUTRAL_BAND, mean).otherwise(0.0)
+def _with_score(rated: DataFrame, mean: Column) -> DataFrame:
+    score = F.when(F.abs("_mean") > NEUTRAL_BAND, F.col("_mean")).otherwise(0.0)
     return (
-        rated.groupBy(*ids)
-        .agg(score.alias("sentiment_score"), *carried)
-        .select(*df.columns, "sentiment_score")
-        .withColumn("sentiment_label", sentiment_label("sentiment_score"))
+        compute_once(rated, "_mean", mean)
+        .withColumns({"sentiment_score": score, "sentiment_label": sentiment_label(score)})
+        .drop("_rated", "_mean")
     )

@@ -7,11 +7,11 @@ from tallyforge.functions.numeric import is_finite
 from tallyforge.functions.text import clean_text, tokens
 from tallyforge.operators import sentiment
 from tallyforge.operators.columns import compute_once, drop_empty_text, other_columns
-from tallyforge.operators.ordering import first_per_key, latest_per_key
+from tallyforge.operators.ordering import EARLY_TRIM_SETTING, first_per_key, latest_per_key
 from tallyforge.plans.comments.fetches import COMMENT_KEY, OCCURRENCE
 from tallyforge.reporting import report
-from tallyforge.session import task_count
-from tallyforge.sources.comment_pages import flatten_comment_threads, unreadable_pages
+from tallyforge.session import configured, task_count
+from tallyforge.sources.comment_pages import flatten_comment_threads, is_unreadable
 from tallyforge.sources.csv_files import export_csv
 from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.workspace import materialize
@@ -36,6 +36,13 @@ def scored_comments(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     return sentiment.sentiment_score(cleaned_comments(pages), ids, "text", lexicon)
 
 
+def scored_as_english(pages: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """`scored_comments` by whole phrases, with the given lexicon or the built-in English one."""
+    lexicon = english_lexicon(pages.sparkSession) if lexicon is None else lexicon
+    ids = ["video_id", *OCCURRENCE]
+    return sentiment.phrase_polarity(cleaned_comments(pages), ids, "text", lexicon)
+
+
 def scored_newest_comments(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each comment with an id once, scored in its newest version that has any text."""
     identified = cleaned_comments(pages).where(F.col("comment_id").isNotNull())
@@ -51,21 +58,39 @@ def first_comments(pages: DataFrame, limit: int = COLLECTION_LIMIT) -> DataFrame
     )
 
 
-def scored_first_comments(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> DataFrame:
-    """`first_comments`, scored by the lexicon or, without one, as English phrases."""
-    first = first_comments(pages, limit).drop("author", "published_at")
-    ids = ["video_id", "comment_no"]
+def analysed_pages(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> DataFrame:
+    """From one parse: each video's first `limit` comments, scored, and every unreadable page.
+
+    Comments are scored by the lexicon or, without one, as English phrases.
+    """
+    rows = flatten_comment_threads(pages, with_unreadable=True)
+    rows = compute_once(rows, "text", clean_text("raw_text"))
+    rows = rows.where(is_unreadable() | (F.col("text") != "")).select(
+        *("video_id", *OCCURRENCE, "state", "comment_id", "text"),
+        F.when(is_unreadable(), F.col("page_id")).alias("unread_page"),
+    )
+    first = first_per_key(rows, ["video_id", "unread_page"], OCCURRENCE, limit, "comment_no")
+    ids = ["video_id", "page_id", "comment_no"]
     if lexicon is None:
         return sentiment.phrase_polarity(first, ids, "text", english_lexicon(pages.sparkSession))
     return sentiment.sentiment_score(first, ids, "text", lexicon)
 
 
+def scored_first_comments(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> DataFrame:
+    """The stored comments of `analysed_pages`. Unreadable pages are reported."""
+    with configured(pages.sparkSession, {EARLY_TRIM_SETTING: limit}):
+        rows = materialize(analysed_pages(pages, lexicon, limit))
+    unreadable = rows.where(is_unreadable()).select("video_id", "page_id", "state")
+    report(unreadable, "unreadable_pages", "Unreadable pages")
+    comments = rows.where(~is_unreadable())
+    return comments.select("video_id", F.col("comment_no").cast("long"), *EXPORT_COLUMNS)
+
+
 def export_sentiment(
     pages: DataFrame, lexicon: DataFrame | None, folder: str, limit: int = ANALYSIS_LIMIT
 ) -> DataFrame:
     """Write one spreadsheet-ready CSV file per video into a new folder and return the rows."""
-    report(unreadable_pages(pages).select("video_id", "page_id", "state"), "Unreadable pages")
-    scored = materialize(scored_first_comments(pages, lexicon, limit))
+    scored = scored_first_comments(pages, lexicon, limit)
     per_video = scored.repartition(task_count(pages.sparkSession), "video_id")
     in_order = per_video.sortWithinPartitions("video_id", "comment_no")
     export_csv(in_order.select("video_id", *EXPORT_COLUMNS), folder, folder_per=["video_id"])
@@ -77,7 +102,8 @@ def video_summary(pages: DataFrame, scored: DataFrame) -> DataFrame:
     counts = scored.groupBy("video_id").agg(*sentiment.label_counts())
     videos = pages.select("video_id").distinct().join(counts, "video_id", "left")
     summary = materialize(sentiment.as_shares(videos, ["video_id"]))
-    report(summary.where(F.col("comment_count") == 0).select("video_id"), "Videos without comments")
+    silent = summary.where(F.col("comment_count") == 0).select("video_id")
+    report(silent, "videos_without_comments", "Videos without comments")
     return summary
 
 

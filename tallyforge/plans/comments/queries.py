@@ -1,14 +1,13 @@
-"""Queries over the `comment_pages` and `sentiment_lexicon` tables."""
+"""Queries over the tables of comment pages and their lexicons."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import split_by_range
-from tallyforge.operators.sentiment import phrase_polarity
 from tallyforge.plans.comments import fetches, opinions
 from tallyforge.plans.comments.fetches import COMMENT_KEY, OCCURRENCE
 from tallyforge.reporting import quarantine
 from tallyforge.sources.comment_pages import flatten_comment_threads, unreadable_pages
-from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.sources.tables import read_table, spread_scan
 from tallyforge.workspace import scratch_folder
 
@@ -67,10 +66,14 @@ def comment_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_polarity_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned comment scored as English, with chained modifiers and exclamation marks."""
-    comments = opinions.cleaned_comments(_pages(spark, data_dir))
-    scored = phrase_polarity(comments, OCCURRENCE, "text", english_lexicon(spark))
-    return scored.select(*SCORE_COLUMNS)
+    """The comments of both page tables scored as English phrases, by the wide lexicon table."""
+    lexicon = read_table(spark, data_dir, "english_lexicon")
+
+    def scored(source: str) -> DataFrame:
+        comments = opinions.scored_as_english(_pages(spark, data_dir, source), lexicon)
+        return comments.select(F.lit(source).alias("source"), *SCORE_COLUMNS)
+
+    return scored("comment_pages").union(scored("english_pages"))
 
 
 def comment_sentiment_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +117,8 @@ def unscored_frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFr
     return opinions.unscored_frequent_words(comments, _lexicon(spark, data_dir))
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, data_dir, "comment_pages"), "page_id")
+def _pages(spark: SparkSession, data_dir: str, table: str = "comment_pages") -> DataFrame:
+    return spread_scan(read_table(spark, data_dir, table), "page_id")
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

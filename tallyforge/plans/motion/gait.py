@@ -99,7 +99,7 @@ def report_from_exports(lines: DataFrame) -> DataFrame:
     measured = with_empty_recordings(recording_gait(exported_samples(lines)), lines)
     gait = materialize(measured.fillna(0, ["steps"]))
     unsmoothed = gait.where(~lowpass.can_filter()).select(*RECORDING, "samples", "fs")
-    report(unsmoothed, "Recordings too short or too slow to smooth")
+    report(unsmoothed, "unsmoothed_recordings", "Recordings too short or too slow to smooth")
     return gait
 
 

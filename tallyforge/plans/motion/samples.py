@@ -30,7 +30,7 @@ def exported_samples(lines: DataFrame) -> DataFrame:
     """The samples in CSV lines, `sample_no` being the line number. Refused files are reported."""
     layouts = materialize(accel_csv.file_layouts(lines))
     refused = layouts.where(accel_csv.is_refused()).select(*RECORDING, "field_count")
-    report(refused, "Files refused for having too few columns")
+    report(refused, "refused_files", "Files refused for having too few columns")
     samples = accel_csv.parse_samples(lines, layouts)
     return samples.select(*RECORDING, F.col("line_no").alias("sample_no"), *SAMPLE_COLUMNS)
 

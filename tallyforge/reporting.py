@@ -1,14 +1,16 @@
 """Telling the operator about bad input without bringing an unbounded result home."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.workspace import write_table
+from tallyforge.workspace import scratch_folder, write_table
 
 LOG = logging.getLogger("tallyforge")
 
+REPORT_FOLDER_SETTING = "spark.tallyforge.reportDir"
 EXAMPLE_ROWS = 25
 EXAMPLE_CHARACTERS = 200
 
@@ -17,17 +19,23 @@ class DataError(ValueError):
     """The data breaks a rule that the job cannot work without."""
 
 
-def report(findings: DataFrame, message: str, level: int = logging.WARNING) -> None:
-    """Log how many rows `findings` has, with examples. Stay silent if it has none."""
-    description = _describe(findings)
-    if description:
-        LOG.log(level, "%s %s", message, description)
+def report(findings: DataFrame, name: str, message: str, level: int = logging.WARNING) -> DataFrame:
+    """`quarantine` findings as one more run of the table `name` in the report folder.
+
+    Unless that folder is set, it is scratch space and lasts only as long as the application.
+    """
+    spark = findings.sparkSession
+    folder = spark.conf.get(REPORT_FOLDER_SETTING, None) or scratch_folder(spark, "reports")
+    return quarantine(findings, f"{folder}/{name}/run={uuid.uuid4()}", message, level)
 
 
-def quarantine(findings: DataFrame, path: str, message: str) -> DataFrame:
-    """Write all of `findings` to a new table, report them and return them as stored."""
+def quarantine(
+    findings: DataFrame, path: str, message: str, level: int = logging.WARNING
+) -> DataFrame:
+    """Write all of `findings` to a new table and return it. If it has rows, log some of them."""
     stored = write_table(findings.hint("rebalance"), path)
-    report(stored, f"{message}, kept in {path}")
+    if LOG.isEnabledFor(level) and (description := _describe(stored)):
+        LOG.log(level, "%s %s\nAll are kept in %s", message, description, path)
     return stored
 
 

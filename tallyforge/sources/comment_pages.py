@@ -9,7 +9,10 @@ from tallyforge.sources.filesystem import source_file
 # The fields of an answer that are read. All others, replies included, are ignored.
 COMMENT = "struct<textDisplay: string, authorDisplayName: string, publishedAt: string>"
 THREAD = f"struct<id: string, snippet: struct<topLevelComment: struct<snippet: {COMMENT}>>>"
-PAGE_FIELDS = f"nextPageToken: string, items: array<{THREAD}>, error: struct<message: string>"
+PAGES = (
+    "array<struct<nextPageToken: string, items: array<{}>, error: struct<message: string>, "
+    "endOfBody: string>>"
+)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,15 +44,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def is_unreadable() -> Column:
+    """Whether a page's `state` says that it yields no list of comments."""
+    return F.col("state") != "readable"
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that yield no list of comments, with their `state`."""
-    return parse_pages(pages).where(F.col("state") != "readable").select(*pages.columns, "state")
+    return parse_pages(pages).where(is_unreadable()).select(*pages.columns, "state")
 
 
-def flatten_comment_threads(pages: DataFrame) -> DataFrame:
-    """One row per top-level comment of a readable page. Missing fields are null."""
-    carried = other_columns(pages, "body", "page_token")
-    threads = parse_pages(pages).select(*carried, F.posexplode("items").alias("item_no", "thread"))
+def flatten_comment_threads(pages: DataFrame, with_unreadable: bool = False) -> DataFrame:
+    """One row per top-level comment of a readable page. Missing fields are null.
+
+    `with_unreadable` adds the `state`, and one row without a comment for each unreadable page.
+    """
+    carried = other_columns(pages, "body", "page_token") + ["state"] * with_unreadable
+    threads = (
+        parse_pages(pages)
+        .select("*", F.posexplode_outer("items").alias("item_no", "thread"))
+        .where(F.col("item_no").isNotNull() | (is_unreadable() & F.lit(with_unreadable)))
+    )
     comment = F.col("thread.snippet.topLevelComment.snippet")
     return threads.select(
         *carried,
@@ -65,14 +80,21 @@ def _sole_object(body: Column) -> Column:
     """The body read with the declared schema, or null unless it is exactly one JSON value.
 
     Spark's parsers ignore whatever follows the first value, so the body is parsed as the first
-    element of an array whose second and last must be a marker.
+    element of an array. The second and last must hold the body's hash, which it cannot supply.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"endOfBody":true}]'))
-    schema = f"array<struct<{PAGE_FIELDS}, endOfBody: boolean>>"
-    # A variant keeps a page in which one item has the wrong type; from_json allows repeated keys.
-    values = F.coalesce(
-        F.try_variant_get(F.try_parse_json(wrapped), "$", schema),
-        F.from_json(wrapped, schema, STRICT_JSON),
+    marker = F.sha1(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"endOfBody":"'), marker, F.lit('"}]'))
+
+    def with_threads(page: Column) -> Column:
+        threads = F.transform(page["items"], lambda item: F.from_json(item, THREAD))
+        return page.withField("items", threads)
+
+    def is_complete(values: Column) -> Column:
+        return (F.size(values) == 2) & (F.get(values, 1)["endOfBody"] == marker)
+
+    # Only from_json allows repeated keys. It takes items one by one, as one bad item spoils a list.
+    parsed = F.coalesce(
+        F.try_variant_get(F.try_parse_json(wrapped), "$", PAGES.format(THREAD)),
+        F.transform(F.from_json(wrapped, PAGES.format("string"), STRICT_JSON), with_threads),
     )
-    complete = F.filter(F.array(values), lambda v: (F.size(v) == 2) & F.get(v, 1)["endOfBody"])
-    return F.get(F.get(complete, 0), 0)
+    return F.get(F.get(F.filter(F.array(parsed), is_complete), 0), 0)

@@ -1,40 +1,159 @@
-"""A small hand-rated English lexicon, for scoring without a lexicon table."""
+"""A hand-rated English lexicon, for scoring without a lexicon table.
+
+Words are listed in their base form, by polarity; spelling rules derive the inflected forms.
+"""
+
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.sources.tables import SCHEMAS
 
-# Opinion words by polarity.
-OPINIONS = {
-    1.0: "awesome best excellent flawless magnificent masterpiece perfect superb wonderful",
-    0.8: "amazing beautiful brilliant fantastic gorgeous great happy incredible outstanding",
-    0.6: "delightful epic glad good impressive legendary love loved lovely nice talented",
-    0.4: "better catchy clever cool cute enjoy enjoyed favorite favourite fun helpful useful",
-    0.2: "clear decent easy fair fine fresh funny interesting ok okay thanks",
-    -0.2: "confusing dull hard loud odd slow strange unclear weird",
-    -0.4: "broken cheap fake lame mediocre overrated poor sad weak worse wrong",
-    -0.6: "angry annoying bad boring disappointed disappointing dumb painful ugly useless",
-    -0.8: "garbage hate hated idiot nasty rubbish stupid trash worthless",
-    -1.0: "awful disgusting dreadful horrible pathetic terrible unbearable worst",
+ADJECTIVES = {
+    1.0: """awesome breathtaking divine excellent exceptional exquisite extraordinary fabulous
+        flawless glorious heavenly immaculate impeccable magnificent marvellous marvelous masterful
+        perfect phenomenal priceless sensational spectacular splendid sublime superb wonderful""",
+    0.8: """adorable amazing astonishing astounding beautiful blissful brilliant dazzling ecstatic
+        elated exhilarating fantastic genius gorgeous great happy hilarious ideal incredible
+        ingenious joyful joyous magical majestic outstanding overjoyed radiant remarkable stellar
+        stunning supreme terrific tremendous unbeatable unforgettable""",
+    0.6: """admirable adept attractive authentic blessed brave charismatic cheerful classy
+        compassionate courageous creative delicious delightful elegant eloquent enjoyable epic
+        enthusiastic generous gifted glad good graceful gracious grateful handsome heartfelt
+        heartwarming heroic iconic imaginative impressive innovative insightful inspirational
+        legendary lovable lovely memorable nice passionate precious proud skilful skillful
+        successful superior talented thankful timeless triumphant uplifting vibrant wholesome""",
+    0.4: """accurate affordable agreeable appealing beneficial bright calm capable catchy clever
+        comfortable competent comprehensive confident considerate convenient cool cosy cozy cute
+        dependable durable eager educational effective efficient energetic faithful favorable
+        favourable fond fortunate friendly gentle genuine healthy helpful honest hopeful humble
+        informative intelligent intuitive likeable lively loyal lucky meaningful neat optimistic
+        peaceful playful pleasant polished polite positive powerful productive professional
+        refreshing reliable respectful rewarding sincere skilled smart smooth strong sturdy stylish
+        supportive sweet tasty thorough thoughtful trustworthy useful valuable wise witty
+        worthwhile worthy""",
+    0.2: """acceptable adequate balanced clean clear concise consistent correct decent easy fair
+        fine fresh funny handy harmless interesting logical popular practical precise reasonable
+        relevant safe satisfactory sensible solid stable suitable tidy unique warm""",
+    -0.2: """awkward bizarre bland blurry cheesy clumsy complicated confusing corny dated difficult
+        doubtful dull expensive forgettable hard imperfect loud messy noisy odd outdated
+        predictable questionable repetitive rough shaky shallow silly slow strange tired unclear
+        uneven unnecessary vague weird""",
+    -0.4: """absurd afraid anxious biased bitter buggy careless cheap childish clueless creepy
+        dirty dubious fake false faulty flawed flimsy foolish gloomy guilty inaccurate inadequate
+        inconsistent inconvenient incorrect ineffective inferior irrelevant jealous lame lazy
+        lifeless lonely meaningless mediocre negative nervous overpriced overrated pointless poor
+        pretentious sad scary sloppy soulless stale stressful tedious tiresome uncomfortable
+        underwhelming unfair unfortunate unfunny unhealthy unhelpful unimpressive uninspired
+        uninteresting unlucky unoriginal unreliable unsafe unstable weak wrong""",
+    -0.6: """angry arrogant ashamed bad boring cringeworthy cringy dangerous defective dishonest
+        disrespectful dumb greedy gross harmful hopeless hostile hurtful ignorant incompetent
+        inappropriate lousy obnoxious offensive painful ridiculous rude selfish shoddy tasteless
+        toxic tragic ugly unacceptable unhappy unpleasant unprofessional unusable upset useless""",
+    -0.8: """abusive brainless corrupt crappy cruel disastrous disgraceful filthy fraudulent
+        furious hateful heartbreaking heartbroken heartless idiotic miserable moronic nasty
+        outrageous rotten shameful stupid talentless unlistenable unwatchable vicious worthless""",
+    -1.0: """abominable abysmal appalling atrocious awful catastrophic deplorable despicable
+        disgusting dreadful evil ghastly hideous horrendous horrible horrid horrific insufferable
+        intolerable pathetic repugnant repulsive revolting terrible unbearable vile wretched""",
+}
+VERBS = {
+    0.8: "adore amaze captivate cherish dazzle delight enchant mesmerise mesmerize thrill treasure",
+    0.6: """admire applaud bless celebrate charm congratulate excel excite fascinate impress inspire
+        love praise rejoice thrive""",
+    0.4: """amuse appreciate approve benefit cheer comfort encourage enjoy enlighten entertain heal
+        improve laugh motivate recommend relax relieve respect satisfy smile soothe succeed win""",
+    0.2: "agree help intrigue support thank trust welcome",
+    -0.2: "baffle bother confuse disagree distract lack lag struggle",
+    -0.4: """blame complain crash criticise criticize damage discourage disturb frighten mislead
+        mock neglect regret scare worry""",
+    -0.6: """annoy bore bully cheat deceive depress destroy disappoint dislike embarrass fail
+        frustrate harm hurt insult irritate offend resent ruin sadden stink suck suffer waste""",
+    -0.8: "abuse betray devastate enrage harass hate humiliate infuriate scam sicken terrify",
+    -1.0: "despise detest disgust horrify loathe",
+}
+NOUNS = {
+    1.0: "masterpiece perfection",
+    0.8: "bliss brilliance excellence gem joy miracle triumph",
+    0.6: "banger beauty champion hero inspiration legend pleasure success talent victory winner",
+    0.4: "achievement advantage compliment favorite favourite gratitude improvement wisdom",
+    -0.2: "drawback glitch pity",
+    -0.4: "complaint defect error flaw mess mistake pain problem trouble",
+    -0.6: """annoyance boredom coward disappointment embarrassment failure fool frustration
+        hypocrite jerk letdown liar loser nonsense ripoff shame""",
+    -0.8: "disaster disgrace fraud hatred idiot misery moron nightmare stupidity torture tragedy",
+    -1.0: "abomination atrocity catastrophe scum",
 }
+# Interjections, slang and irregular forms, which are taken as they stand.
+FIXED_FORMS = {
+    1.0: "best",
+    0.6: "bravo congrats congratulations hooray kudos wow yay",
+    0.4: "better fun pleased won worth yummy",
+    0.2: "alright ok okay",
+    -0.2: "meh",
+    -0.4: "broken ugh worse",
+    -0.6: "cringe stank yuck",
+    -0.8: "crap garbage junk rubbish trash",
+    -1.0: "worst",
+}
+# What the spelling rules also produce, but with another meaning.
+FALSE_FORMS = frozenset("clearly fairly hardly hardness hopefully ideally practically".split())
 
 # Modifiers by the factor they put on the next word.
 MODIFIERS = {
-    1.6: "absolutely extremely incredibly insanely utterly",
-    1.3: "completely deeply highly really so super too totally truly very",
-    1.1: "pretty quite rather",
-    0.6: "fairly kinda mildly slightly somewhat",
-    0.3: "barely hardly scarcely",
+    1.6: """absolutely amazingly awfully enormously exceptionally extremely hugely immensely
+        incredibly insanely remarkably ridiculously terribly tremendously unbelievably utterly""",
+    1.3: """completely deeply definitely entirely especially genuinely highly most particularly
+        really seriously so such super thoroughly too totally truly very""",
+    1.1: "more much pretty quite rather",
+    0.6: "bit fairly kinda less little mildly moderately partly relatively slightly somewhat",
+    0.3: "barely hardly least scarcely",
 }
 
 
 def english_lexicon(spark: SparkSession) -> DataFrame:
-    """The built-in words as a `sentiment_lexicon` table."""
+    """The built-in words as a lexicon table. A listed word overrides a derived one."""
+    derived, listed = {}, {}
+    classes = [(ADJECTIVES, _adjective_forms), (VERBS, _verb_forms), (NOUNS, _noun_forms)]
+    for ratings, inflect in [*classes, (FIXED_FORMS, lambda word: ())]:
+        for word, polarity in _rated(ratings):
+            listed[word] = polarity
+            derived |= dict.fromkeys(inflect(word), polarity)
+    polarities = {word: derived[word] for word in derived if word not in FALSE_FORMS} | listed
+    intensities = dict(_rated(MODIFIERS))
     entries = [
-        {"word": word, "polarity": None, "intensity": None, column: value}
-        for column, ratings in (("polarity", OPINIONS), ("intensity", MODIFIERS))
-        for value, words in ratings.items()
-        for word in words.split()
+        {"word": word, "polarity": polarities.get(word), "intensity": intensities.get(word)}
+        for word in polarities | intensities
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(entries), SCHEMAS["sentiment_lexicon"])
+    return spark.createDataFrame(pa.Table.from_pylist(entries), SCHEMAS["english_lexicon"])
+
+
+def _rated(ratings: dict[float, str]) -> Iterator[tuple[str, float]]:
+    return ((word, value) for value, words in ratings.items() for word in words.split())
+
+
+def _noun_forms(word: str) -> list[str]:
+    return [_suffixed(word, "es") if re.search(r"(s|x|ch|sh|[^aeiou]y)$", word) else f"{word}s"]
+
+
+def _verb_forms(word: str) -> list[str]:
+    return [*_noun_forms(word), _suffixed(word, "ed"), _suffixed(word, "ing")]
+
+
+def _adjective_forms(word: str) -> list[str]:
+    adverb = re.sub(r"icly$", "ically", re.sub(r"(?<=[^aeiou])lely$", "ly", _suffixed(word, "ly")))
+    degrees = [_suffixed(word, "er"), _suffixed(word, "est")] if len(word) <= 6 else []
+    return [adverb, _suffixed(word, "ness"), *degrees]
+
+
+def _suffixed(word: str, suffix: str) -> str:
+    """Turn a final y into i, drop a silent e, or double the consonant of a short syllable."""
+    if re.search(r"[^aeiou]y$", word) and suffix != "ing":
+        return f"{word[:-1]}i{suffix}"
+    if suffix[0] in "ei" and word.endswith("e") and not (word.endswith("ee") and suffix == "ing"):
+        return word[:-1] + suffix
+    if suffix[0] in "ei" and re.fullmatch(r"[^aeiou]*[aeiou][^aeiouwxy]", word):
+        return word + word[-1] + suffix
+    return word + suffix

@@ -31,6 +31,8 @@ SCHEMAS = {
         "interval_id bigint, recording_id bigint, start_s double, end_s double, activity string"
     ),
 }
+SCHEMAS["english_pages"] = SCHEMAS["comment_pages"]
+SCHEMAS["english_lexicon"] = SCHEMAS["sentiment_lexicon"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

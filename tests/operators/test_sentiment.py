@@ -7,6 +7,18 @@ from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.sources.tables import SCHEMAS
 from tests.support.frames import assert_rows
 
+PRAISE = """I'm so excited for the next episode|My daughter loves this song|What a gem of a channel
+    |Beautifully filmed and edited|This helped me pass my exam, thanks|She sings like an angel
+    |The happiest three minutes of my day|Easily the funniest thing on here|I can't stop smiling
+    |You explained it perfectly|Not bad at all|The drummer nailed it|Such an inspiring story
+    |I would recommend this to anyone|These guys never disappoint|Goosebumps every time
+    |A thoughtful and honest review|We really enjoyed the tour|Congrats on the award|Loving it"""
+BLAME = """The acting was horrific|He hates his own fans|What a waste of time|This sucks
+    |The sequel disappointed everyone|Poorly researched and misleading|I fell asleep halfway
+    |The dumbest plot ever|They ruined the original|The app keeps crashing|Not funny
+    |Stop lying to people|These ads are infuriating|It isn't worth the money|Total scam
+    |His voice annoys me|I regret clicking on this|Badly out of tune|Rude staff|Sadly dull"""
+
 
 @pytest.fixture
 def assert_scores(spark):
@@ -43,9 +55,12 @@ def test_phrase_rules(assert_scores):
         "really very good": 0.4 * 1.5 * 1.2,
         "not a good song": -0.2,
         "not very good": -0.5 * 0.4 / 1.5,
-        "really not bad": 0.5 * 0.6 / 1.2,
+        "really not bad": 0.5 * 0.6 * 1.2,
+        "not the good one": 0.4,
+        "never not very good!": -0.5 * 0.4 / 1.5 * 1.25,
+        "good pretty very!": 0.5,
         "not now good": 0.4,
-        "no, good": 0.4,
+        "no, good": -0.2,
         "very! good": 0.4,
         "good song!! bad": (0.4 * 1.25**2 - 0.6) / 2,
         "pretty good": 0.8,
@@ -60,7 +75,8 @@ def test_phrase_rules(assert_scores):
 
 
 def test_a_very_long_text_is_scored_and_returned_whole(assert_scores):
-    assert_scores(sentiment.sentiment_score, {"good " * 200_000 + "bad " * 200_000: -0.1})
+    for scorer in (sentiment.sentiment_score, sentiment.phrase_polarity):
+        assert_scores(scorer, {"good " * 200_000 + "bad " * 200_000: -0.1})
 
 
 def test_summary_gives_fractions_and_zeros_without_rows(spark):
@@ -73,3 +89,12 @@ def test_summary_gives_fractions_and_zeros_without_rows(spark):
 def test_the_built_in_lexicon_lists_each_word_once(spark):
     words = [row.word for row in english_lexicon(spark).collect()]
     assert len(words) == len({word.lower() for word in words})
+
+
+def test_the_built_in_lexicon_reads_ordinary_english(spark):
+    labelled = [(1, text) for text in PRAISE.split("|")] + [(-1, text) for text in BLAME.split("|")]
+    comments = spark.createDataFrame(labelled, "sign int, text string")
+    scored = sentiment.phrase_polarity(comments, ["text"], "text", english_lexicon(spark))
+    agreement = [row.sign * row.sentiment_score for row in scored.collect()]
+    assert sum(product != 0 for product in agreement) >= 0.85 * len(labelled)
+    assert sum(product > 0 for product in agreement) >= 0.8 * len(labelled)

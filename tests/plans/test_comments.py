@@ -1,15 +1,20 @@
 """Comment jobs whose effects or estimates SQL cannot state."""
 
 import csv
+import math
+import re
 import statistics
 from collections import defaultdict
 from urllib.parse import unquote
 
 import pytest
 
+from tallyforge.operators.ordering import EARLY_TRIM_SETTING
 from tallyforge.plans.comments import fetches, opinions, queries, sql
+from tallyforge.session import configured
 from tallyforge.sources.tables import read_table
-from tests.support.frames import assert_matches_sql, assert_rows, run_sql
+from tallyforge.workspace import materialize
+from tests.support.frames import assert_matches_sql, assert_rows, physical_plan, run_sql, table_rows
 
 
 def test_each_video_is_exported_as_one_spreadsheet_file(spark, odd_dir, tmp_path, caplog):
@@ -28,7 +33,7 @@ def test_each_video_is_exported_as_one_spreadsheet_file(spark, odd_dir, tmp_path
         read_back = [[key, text, float(score), label] for key, text, score, label in lines]
         assert [header, *read_back] == expected[unquote(file.parent.name.partition("=")[2])]
     assert len(expected["busy"]) == 1 + 20
-    assert "Unreadable pages (16 in all)" in caplog.text
+    assert "Unreadable pages (17 in all)" in caplog.text
 
 
 def test_videos_without_comments_are_reported(spark, odd_dir, caplog):
@@ -70,18 +75,67 @@ def test_many_authors_are_estimated_closely_and_regardless_of_repeats(spark):
     assert estimates(comments.limit(0)) == {"": 0}
 
 
-def test_english_scores_cover_all_comments_and_side_with_the_lexicon_table(spark, sample_dir):
-    by_table = {row[:2]: row[4] for row in run_sql(sample_dir, sql.COMMENT_SENTIMENT_SCORES)[1]}
-    rows = queries.comment_polarity_full_rules(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(by_table)
-    assert all(-1 <= row.sentiment_score <= 1 for row in rows)
-    products = [row.sentiment_score * by_table[row[:2]] for row in rows]
-    assert statistics.fmean(product > 0 for product in products if product) > 0.75
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
+def phrase_score(text, polarities, intensities):
+    """The phrase rules, applied literally to one text."""
+    words = re.findall(r"(?:[^\W\d_]|')+|!", text.lower())
+    words = [word for word in words if word not in ("a", "an")]
+    negations = {word for word in words if word in ("no", "not", "never") or word.endswith("n't")}
+    leading = negations | {word for word in words if word in intensities}
+    hits = [
+        place
+        for place, (word, after) in enumerate(zip(words, [*words[1:], None]))
+        if word in polarities and word not in negations
+        if not (word in leading and (after in leading or after in polarities))
+    ]
+    values = []
+    for place, following in zip(hits, [*hits[1:], len(words)]):
+        start, value, negated = place, polarities[words[place]], False
+        while start and words[start - 1] in leading:
+            start -= 1
+        for word in words[start:place]:
+            negated = negated or word in negations
+            if word not in negations:
+                value *= intensities[word] ** (-1 if negated else 1)
+        value *= 1.25 ** words[place:following].count("!")
+        values.append(max(-1, min(1, value)) * (-0.5 if negated else 1))
+    return statistics.fmean(values or [0])
+
+
+def test_english_scores_follow_the_phrase_rules(spark, data_dir):
+    lexicon = table_rows(data_dir, "english_lexicon")
+    ratings = [
+        {row["word"]: row[name] for row in lexicon if is_finite(row[name])}
+        for name in ("polarity", "intensity")
+    ]
+    expected = [
+        (source, *row[:-1], phrase_score(row[-1], *ratings))
+        for source in ("comment_pages", "english_pages")
+        for row in run_sql(data_dir, sql.COMMENTS_CLEAN_TEXT.replace("comment_pages", source))[1]
+    ]
+    scored = queries.comment_polarity_full_rules(spark, data_dir)
+    assert_rows(scored.drop("sentiment_label"), expected)
+
+
+def test_flattening_quarantines_every_unreadable_page_whole(spark, odd_dir, caplog):
+    queries.comments_flatten(spark, odd_dir)
+    kept = spark.read.parquet(caplog.messages[-1].rpartition("kept in ")[2]).collect()
+    bodies = {row["page_id"]: row["body"] for row in table_rows(odd_dir, "comment_pages")}
+    assert len(kept) == 17 and all(row.body == bodies[row.page_id] for row in kept)
+
+
+def test_scoring_needs_no_shuffle_and_the_first_comments_one(spark, odd_dir):
+    pages = materialize(read_table(spark, odd_dir, "comment_pages").repartition(16))
+    lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
 
+    def comment_shuffles(df):
+        return len(re.findall(r"Exchange hashpartitioning\((?:video|page)_id", physical_plan(df)))
 
-def test_english_scores_of_odd_pages(spark, odd_dir):
-    scored = queries.comment_polarity_full_rules(spark, odd_dir).where("page_id = 1").collect()
-    scores = {row.item_no: row.sentiment_score for row in scored}
-    expected = {0: 1.0, 1: -0.5 * 0.6 / 1.3, 2: (-0.3 - 0.6) / 2, 3: 0.0, 6: 1.0}
-    assert {item: scores[item] for item in expected} == pytest.approx(expected)
-    assert 4 not in scores
+    assert comment_shuffles(opinions.scored_comments(pages, lexicon)) == 0
+    assert comment_shuffles(opinions.scored_as_english(pages, lexicon)) == 0
+    with configured(spark, {EARLY_TRIM_SETTING: 2000}):
+        first = opinions.analysed_pages(pages, lexicon, 2000)
+        assert comment_shuffles(first) == 1 and "2000, Partial" in physical_plan(first)

@@ -17,6 +17,7 @@ BOM = "\N{BYTE ORDER MARK}"
 
 ORDER_SCHEMAS = {
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double",
+    "lineitem": "l_orderkey bigint, l_quantity double",
     "customer": (
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),
@@ -142,6 +143,7 @@ def comment_pages():
     unreadable = [None, "", "<html>", '{"items": [', '{"items": []} and more', "null", "[]", "{}"]
     unreadable += ['{"items": {}}', '{"error": {}}', '{"error": "no"}', "{'items': []}"]
     unreadable += ['[{"items": []}]', '{"items": []}, {"items": []}', '{"nextPageToken": "b"}']
+    unreadable += ['{"items":[{"id":"a"}]},{"endOfBody":true}] junk']
     rows = [
         ("v", None, page(*(thread(f"t{n}", text) for n, text in enumerate(texts)), next_token="a")),
         ("v", "a", '{"error": {"code": 503}}'),
@@ -153,6 +155,7 @@ def comment_pages():
         ("V", None, page(*(thread(f"d{n}", "good", "ann", d) for n, d in enumerate(dates)))),
         ("a/b=ґ %", None, page(*(thread(a, "bad", a) for a in authors), next_token="")),
         ("a/b=ґ %", "", '{"error": {}, "x": 1, "x": 2, "items": [{"id": "twice"}]}'),
+        ("a/b=ґ %", "x", '{"a":1,"a":2,"items":[1,{"id":"a"}]}'),
         ("empty", None, page(next_token="first")),
     ]
     rows += [("broken", None, body) for body in unreadable]
@@ -193,6 +196,7 @@ def accel_csv_lines():
         105: ["t,x,y", "0,1,2", "1,1,2,3"],
         106: ["0,1,2,3"],
         107: ["", "0,1,2,3"],
+        108: ["t,x,y,z, °C ,,°C", "0,1,2,3, 24.5 ,auto,inf", "1,1,2,3,1,,1"],
     }
     return as_lines(files, first=5)
 
@@ -242,6 +246,11 @@ def orders():
     return [(1, 10, 5.0), (2, 10, NAN), (3, None, 1.0), (4, 404, None), (5, 11, 2.0), (6, 12, 3.0)]
 
 
+def lineitem():
+    rows = [(1, 2.0), (1, 2.0), (1, -7.5), (1, INF), (2, 1e9), (2, 1e9 + 1), (3, 1.0), (404, 1.0)]
+    return rows + [(5, None), (5, NAN)]
+
+
 def customer():
     rows = [(10, " a ", 0, -1.0, None), (11, None, None, 0.0, "x"), (12, "c", 404, NAN, "")]
     return rows + [(13, "without orders", 0, 1.0, "x")]
@@ -268,6 +277,7 @@ TABLES = {
         activity_intervals,
         orders,
         customer,
+        lineitem,
         nation,
     )
-}
+} | {"english_pages": comment_pages, "english_lexicon": sentiment_lexicon}

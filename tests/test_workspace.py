@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyforge import reporting, workspace
+from tallyforge.session import configured
 
 
 def session(master, checkpoint_dir):
@@ -30,9 +31,12 @@ def test_a_scope_frees_only_the_folders_made_inside_it(spark):
     assert (before.exists(), inside.exists(), new_folder().exists()) == (True, False, True)
 
 
-def test_a_report_counts_all_findings_but_quotes_few(spark, caplog):
-    reporting.report(spark.range(0), "Nothing")
-    reporting.report(spark.range(1000).selectExpr("repeat('x', 9999) AS text"), "Long rows")
+def test_a_report_keeps_all_findings_but_quotes_few(spark, caplog, tmp_path):
+    findings = spark.range(1000).selectExpr("repeat('x', 9999) AS text")
+    with configured(spark, {reporting.REPORT_FOLDER_SETTING: tmp_path}):
+        reporting.report(findings.limit(0), "long", "Nothing")
+        reporting.report(findings, "long", "Long rows")
+    assert spark.read.parquet(f"{tmp_path}/long").where("length(text) = 9999").count() == 1000
     (message,) = caplog.messages
     assert message.startswith("Long rows (1000 in all)")
     assert len(message) < 6000
