@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job that runs from files to a stored result.
 
-Inputs are Parquet unless stated. `out` is a folder that must not hold the result yet.
+Inputs are Parquet unless stated. `out` is a folder that must not hold the result yet. Findings
+such as refused files are kept in full beside it, in `<out>-reports`.
 """
 
 import argparse
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.catalog import named_queries
-from tallyforge.operators import combinatorics, metrics
+from tallyforge.operators import combinatorics
 from tallyforge.operators.forests import Forest
 from tallyforge.operators.load_shifting import SHIFTABLE_LOAD
 from tallyforge.plans.comments import opinions
@@ -22,8 +23,8 @@ from tallyforge.plans.load.schedules import compare_first_period
 from tallyforge.plans.motion.activity import assess_on_exports
 from tallyforge.plans.motion.gait import report_from_exports
 from tallyforge.plans.readings.models import assess_forest
-from tallyforge.reporting import LOG
-from tallyforge.session import build_session
+from tallyforge.reporting import LOG, REPORT_FOLDER_SETTING
+from tallyforge.session import build_session, configured
 from tallyforge.sources import integer_csv, synthetic
 from tallyforge.sources.accel_csv import read_recording_lines
 from tallyforge.sources.comment_pages import read_page_files
@@ -118,9 +119,9 @@ def activity(spark: SparkSession, args: Namespace) -> None:
     """Train and assess a classifier from accelerometer CSV files and a CSV file of annotations."""
     lines = read_recording_lines(spark, args.recordings)
     annotations = read_csv(spark, args.annotations, ANNOTATION_SCHEMA)
-    answers = assess_on_exports(lines, annotations, _forest(args))
+    answers, report = assess_on_exports(lines, annotations, _forest(args))
     answers.write.parquet(f"{args.out}/windows")
-    _deliver(metrics.classification_report(answers, "activity", "predicted"), f"{args.out}/report")
+    _deliver(report, f"{args.out}/report")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +129,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     extra = [_lexicon(spark, args)] if args.job == "video-sentiment" else []
     job = STREAM_JOBS[args.job](spark, args.state, *extra)
     if not args.once:
-        job.start(args.inbox, processingTime=args.every).awaitTermination()
+        job.start(args.inbox, processingTime=args.every or job.interval).awaitTermination()
         return
     job.drain(args.inbox)
     try:
@@ -190,7 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inbox")
     command.add_argument("state")
-    command.add_argument("--every", default="1 minute", help="time between batches: %(default)s")
+    command.add_argument("--every", help="time between batches; by default the job's own")
     command.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
     command.add_argument("--out", help="with --once, where to store a copy of the current result")
     command.add_argument("--lexicon", help=lexicon_help)
@@ -207,8 +208,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)
+    spark, reports = build_session(), {}
+    if getattr(args, "out", None) and not spark.conf.get(REPORT_FOLDER_SETTING, None):
+        reports[REPORT_FOLDER_SETTING] = f"{args.out.rstrip('/')}-reports"
     try:
-        args.run(build_session(), args)
+        with configured(spark, reports):
+            args.run(spark, args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         # Spark follows its own messages with a semicolon and the whole query plan.
         raise SystemExit("ERROR " + str(error).partition(";\n")[0]) from error
@@ -220,7 +225,7 @@ def _deliver(result: DataFrame, path: str | None) -> None:
 
 
 def _forest(args: Namespace) -> Forest:
-    return Forest(args.trees, args.max_depth, args.seed)
+    return Forest(args.trees, args.seed)
 
 
 def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame | None:

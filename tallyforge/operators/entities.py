@@ -1,22 +1,25 @@
-"""Keyed tables, their one-to-many links, and the features that a row inherits through them."""
+"""Keyed tables, their one-to-many links, and the features that a row gains through them."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.numeric import finite_or_null
 from tallyforge.operators.columns import keep_filled, other_columns
 from tallyforge.operators.joins import lookup_join
 from tallyforge.reporting import require_none
 
+STATISTICS = ("sum", "mean", "min", "max", "std")
+
 
 class Entity(NamedTuple):
-    """A table whose column `key` identifies its rows."""
+    """A table whose column `key` identifies its rows. A table without children needs none."""
 
     table: DataFrame
-    key: str
+    key: str | None = None
 
 
 class Link(NamedTuple):
@@ -40,6 +43,7 @@ def check_keys(entities: Mapping[str, Entity]) -> None:
         .where(F.col(key).isNull() | (F.col("_rows") > 1))
         .select(F.lit(name).alias("entity"), F.col(key).cast("string").alias("key"))
         for name, (table, key) in entities.items()
+        if key
     ]
     require_none(reduce(DataFrame.union, offenders), "Null or repeated keys")
 
@@ -87,3 +91,90 @@ def entity_features(
 
     check_keys(entities)
     return with_ancestors(target, ())
+
+
+def aggregate_features(
+    entities: Mapping[str, Entity],
+    links: Sequence[Link],
+    target: str,
+    values: Mapping[str, Sequence[str]],
+    statistics: Sequence[str] = STATISTICS,
+) -> DataFrame:
+    """The keys of `target`, with counts of their descendants and `statistics` of their `values`.
+
+    `values` lists columns per entity, and only their finite cells count. The result has
+    `<entity>__count` and `<entity>__<column>_<statistic>`. An entity in between also has the
+    column `<column>_total`, the sum over each row's own descendants. Without values a sum is 0 and
+    the rest null. Rows without a parent count nowhere. Null or repeated keys raise `DataError`.
+
+    Every table is reduced to one row per parent before it is joined, so no join has a hot key.
+    """
+    if unknown := set(statistics) - set(STATISTICS):
+        raise ValueError(f"Unknown statistics: {sorted(unknown)}.")
+    reached = [target]
+
+    def with_descendants(name: str) -> tuple[DataFrame, list[str], list[tuple[str, str]]]:
+        """The rows of `name` with their descendants' counts and moments, and the names of both."""
+        rows, key = entities[name]
+        counts, measured = [], []
+        for child, foreign_key, _ in (link for link in links if link.parent == name):
+            if child in reached:
+                raise ValueError(f"The entity {child!r} is linked to {target!r} more than once.")
+            reached.append(child)
+            members, counts_below, below = with_descendants(child)
+            moments = {(child, own): _moments(finite_or_null(own)) for own in values.get(child, ())}
+            moments |= {value: _merged_moments(F.col("__".join(value))) for value in below}
+            moments |= {
+                (child, f"{column}_total"): _moments(_statistic(f"{entity}__{column}", "sum"))
+                for entity, column in below
+                if column in values.get(entity, ())
+            }
+            summary = members.groupBy(F.col(foreign_key).alias(key)).agg(
+                F.count("*").alias(f"{child}__count"),
+                *(F.sum(count).alias(count) for count in counts_below),
+                *(own.alias("__".join(value)) for value, own in moments.items()),
+            )
+            rows = rows.join(summary, key, "left")
+            counts += [f"{child}__count", *counts_below]
+            measured += moments
+        return rows, counts, measured
+
+    check_keys(entities)
+    rows, counts, measured = with_descendants(target)
+    names = map("__".join, measured)
+    return rows.select(
+        entities[target].key,
+        *(F.zeroifnull(count).alias(count) for count in counts),
+        *(_statistic(name, kind).alias(f"{name}_{kind}") for name in names for kind in statistics),
+    )
+
+
+def _moments(value: Column) -> Column:
+    value = value.cast("double")
+    scatter = F.var_pop(value) * F.count(value)
+    return _as_moments(F.count(value), F.sum(value), F.min(value), F.max(value), scatter)
+
+
+def _merged_moments(part: Column) -> Column:
+    """The scatter between parts comes from covariances, which avoids subtracting large squares."""
+    count, total = F.sum(part["count"]), F.sum(part["sum"])
+    means = F.try_divide(part["sum"], part["count"])
+    between = F.covar_pop(part["sum"], means)
+    between -= F.try_divide(total, count) * F.covar_pop(part["count"], means)
+    scatter = F.sum(part["scatter"]) + F.greatest(between * F.count(means), F.lit(0.0))
+    return _as_moments(count, total, F.min(part["min"]), F.max(part["max"]), scatter)
+
+
+def _as_moments(*fields: Column) -> Column:
+    names = ("count", "sum", "min", "max", "scatter")
+    return F.struct([field.alias(name) for field, name in zip(fields, names)])
+
+
+def _statistic(moments: str, kind: str) -> Column:
+    own = F.col(moments)
+    derived = {
+        "sum": F.zeroifnull(own["sum"]),
+        "mean": F.try_divide(own["sum"], own["count"]),
+        "std": F.sqrt(F.try_divide(own["scatter"], own["count"] - 1)),
+    }
+    return derived.get(kind, own[kind])

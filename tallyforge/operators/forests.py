@@ -1,98 +1,64 @@
-"""Random forests on named feature columns, trained across the cluster by MLlib.
-
-Fitting gives no model, None, if there are no rows to learn from.
-"""
+"""One random forest classifier on named feature columns, trained across the cluster by MLlib."""
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.columns import other_columns
-from tallyforge.workspace import materialize
+from tallyforge.reporting import DataError
 
+TRAINING_ROWS = 1_000_000
+MOST_CLASSES = 1_000
+# The most that MLlib allows. Purity stops nearly every branch long before.
+MAX_DEPTH = 30
 # Every training task holds split statistics for all open nodes, so tiny tasks only add cost.
-TRAINING_ROWS_PER_TASK = 2_500
-MAX_TRAINING_ROWS_PER_TASK = 250_000
+LEAST_ROWS_PER_TASK = 1_000
+MOST_TASKS = 32
 
 
 class Forest(NamedTuple):
-    """The size of a forest. MLlib cannot grow trees of unlimited depth."""
+    """How many fully grown trees a forest has, and the seed of all its random draws."""
 
     trees: int = 100
-    max_depth: int = 6
     seed: int = 42
 
 
-def fit_regressor(
-    train: DataFrame, label: str, forest: Forest = Forest(), weight: str | None = None
+def fit_classifier(
+    train: DataFrame, label: str, forest: Forest = Forest(), training_rows: int = TRAINING_ROWS
 ) -> PipelineModel | None:
-    """Learn `label` from all other columns but `weight`. Every split considers every feature.
-
-    Rows with equal features are first merged into their mean label and total weight. That changes
-    neither the best split nor any leaf value under squared error, and the trees then resample
-    those merged rows.
-    """
-    features = other_columns(train, label, weight)
-    weights = F.col(weight) if weight else F.lit(1)
-    merged = train.groupBy(features).agg(
-        (F.sum(weights * F.col(label)) / F.sum(weights)).alias(label),
-        F.sum(weights).alias("_weight"),
-    )
-    rows = _laid_out(merged, features)
-    if rows is None:
-        return None
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    learner = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="_weight",
-        predictionCol="predicted",
-        featureSubsetStrategy="all",
-        numTrees=forest.trees,
-        maxDepth=forest.max_depth,
-        seed=forest.seed,
-    )
-    return PipelineModel([assembler, learner.fit(assembler.transform(rows))])
-
-
-def fit_classifier(train: DataFrame, label: str, forest: Forest = Forest()) -> PipelineModel | None:
-    """Learn the string `label` from all other columns. A split considers √n of the n features.
+    """Learn the string `label` from all other columns; None if there are no rows.
 
-    Equal rows are merged into one, weighted by their number.
+    A split considers √n of the n features. Fully grown trees grow with their rows and MLlib holds
+    them in one process, so of a larger table about `training_rows` are drawn at random. The rows
+    are laid out by their content alone, which makes the model the same on any cluster.
     """
-    features = other_columns(train, label)
-    merged = train.groupBy(train.columns).agg(F.count("*").alias("_weight"))
-    rows = _laid_out(merged, train.columns)
-    if rows is None:
+    counts = dict(train.groupBy(label).count().orderBy(label).limit(MOST_CLASSES + 1).collect())
+    if not counts:
         return None
+    if len(counts) > MOST_CLASSES:
+        raise DataError(f"The column {label!r} has more than {MOST_CLASSES} classes.")
     # "keep" reserves a spare class, without which MLlib refuses data that has only one.
-    encoder = StringIndexer(
-        inputCol=label, outputCol="_class", stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(rows)
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    encoder = StringIndexerModel.from_labels(list(counts), label, "_class", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=other_columns(train, label), outputCol="_features")
     learner = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_class",
-        weightCol="_weight",
         predictionCol="_predicted_class",
         rawPredictionCol="_votes",
         probabilityCol="_probability",
         featureSubsetStrategy="sqrt",
         numTrees=forest.trees,
-        maxDepth=forest.max_depth,
+        maxDepth=MAX_DEPTH,
         seed=forest.seed,
     )
+    rows = _laid_out(train, sum(counts.values()), training_rows)
     model = learner.fit(assembler.transform(encoder.transform(rows)))
-    decoder = IndexToString(
-        inputCol="_predicted_class", outputCol="predicted", labels=encoder.labels
-    )
+    decoder = IndexToString(inputCol="_predicted_class", outputCol="predicted", labels=list(counts))
     return PipelineModel([assembler, model, decoder])
 
 
@@ -117,18 +83,10 @@ def predict_test_rows(model: PipelineModel | None, split: DataFrame, label: str)
     return predict(model, split.where("is_test")).unionByName(unanswered.where(~F.col("is_test")))
 
 
-def _laid_out(train: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """Arrange the rows by content. MLlib resamples by position, so this makes a fit repeatable."""
-    rows = materialize(train)
-    count = rows.count()
-    if not count:
-        return None
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(math.ceil(count / TRAINING_ROWS_PER_TASK), cores),
-        math.ceil(count / MAX_TRAINING_ROWS_PER_TASK),
-    )
+def _laid_out(train: DataFrame, count: int, training_rows: int) -> DataFrame:
+    """MLlib resamples by position, so a row's position must follow from its values."""
     # The last bits of a computed feature vary from run to run, so they must not move its row.
-    types = dict(rows.dtypes)
-    keys = [F.col(name).cast("float") if types[name] == "double" else F.col(name) for name in order]
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    keys = [F.col(name).cast("float" if kind == "double" else kind) for name, kind in train.dtypes]
+    drawn = train.where(F.pmod(F.xxhash64(*keys), F.lit(count)) < training_rows)
+    tasks = min(math.ceil(min(count, training_rows) / LEAST_ROWS_PER_TASK), MOST_TASKS)
+    return drawn.repartition(tasks, *keys).sortWithinPartitions(*keys)

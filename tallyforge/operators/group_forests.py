@@ -1,29 +1,106 @@
-"""A separate random forest classifier for every key.
+"""Random forests that are tables: one row of fully grown trees for every key.
 
-MLlib trains one model per job, which is right for a large group and hopeless for a million small
-ones. Small groups are therefore trained inside tasks, and only the large ones go to MLlib.
+Spark resamples, groups and bounds the rows; a task grows the trees of one key. No model passes
+through a single process, so it can grow with the data.
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators import forests
+from tallyforge.functions.draws import random_bits
 from tallyforge.operators.columns import other_columns
 from tallyforge.operators.forests import Forest
 from tallyforge.operators.joins import lookup_join
+from tallyforge.operators.ordering import first_per_key
+from tallyforge.operators.trees import Trees, as_points, grow
 from tallyforge.session import task_count
 from tallyforge.workspace import materialize
 
-LOCAL_ROWS = 200_000
-# A group's trees are shared among as many tasks as keep rows times trees below this in each.
-TREE_ROWS_PER_TASK = 500_000
-# Features are cut at this many quantiles, as MLlib cuts them.
-BINS = 32
+TRAINING_ROWS_PER_KEY = 5_000
+CELLS_PER_BRANCH = 2_000
+QUESTIONS_PER_TASK = 20_000
+TREE_COLUMNS = "feature array<long>, threshold array<long>, child array<long>, value array<double>"
+# The chances that a row is drawn at most 0, 1, 2, ... times: a Poisson distribution with mean 1.
+DRAW_CHANCES = tuple(accumulate(1 / (math.e * math.factorial(times)) for times in range(12)))
+
+
+class Regressor(NamedTuple):
+    """A regression forest whose trees all start with one split into `branches`, by a hash."""
+
+    trees: DataFrame
+    features: list[str]
+    branches: int
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add `predicted`, which lies within the range of the training labels."""
+
+        def mean_label(answers: np.ndarray, model: pa.Table) -> np.ndarray:
+            return answers[:, 0].clip(model["low"][0].as_py(), model["high"][0].as_py())
+
+        keyed = df.withColumn("_key", _branch(df, self.features, self.branches))
+        return _ask(self.trees, keyed, self.features, mean_label, "double").drop("_key")
+
+    def save(self, path: str) -> None:
+        """Write the model as a new Parquet table."""
+        facts = {"features": F.lit(self.features), "branches": F.lit(self.branches)}
+        self.trees.withColumns(facts).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Regressor":
+        table = spark.read.parquet(path)
+        features, branches = table.select("features", "branches").first()
+        return cls(table.drop("features", "branches"), features, branches)
+
+
+def fit_regressor(
+    train: DataFrame, row_id: str, label: str, forest: Forest = Forest()
+) -> Regressor | None:
+    """Learn `label` from all columns but it and the unique `row_id`; None if there are no rows.
+
+    Every tree resamples the single rows, by a hash of its number and their id. No split can part
+    rows with equal features, so a tree needs only the count and mean of those it drew from each
+    such cell. Each cell ends in a leaf of its own whatever the splits above it, which is why the
+    first split can deal the cells out to tasks. Every other split considers every feature.
+    """
+    features = other_columns(train, row_id, label)
+    drawn = train.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
+    drawn = drawn.withColumn("_chance", F.xxhash64(F.lit(forest.seed), row_id, "_tree") / 2.0**64)
+    times = F.when(F.lit(False), 0)
+    for count, chance in enumerate(DRAW_CHANCES):
+        times = times.when(F.col("_chance") < chance - 0.5, count)
+    cells = materialize(
+        drawn.withColumn("_times", times.otherwise(len(DRAW_CHANCES)))
+        .groupBy(*features, "_tree")
+        .agg(
+            F.sum("_times").alias("_weight"),
+            F.sum(F.col("_times") * F.col(label)).alias("_total"),
+            F.min(label).alias("_low"),
+            F.max(label).alias("_high"),
+        )
+    )
+    branches = math.ceil(cells.count() / forest.trees / CELLS_PER_BRANCH)
+    if not branches:
+        return None
+
+    def grow_branch(rows: pa.Table) -> dict:
+        points, cell = np.unique(_points(rows, features), axis=0, return_inverse=True)
+        weights, totals = np.zeros((2, forest.trees, len(points)))
+        np.add.at(weights, (rows["_tree"].to_numpy(), cell), rows["_weight"].to_numpy())
+        np.add.at(totals, (rows["_tree"].to_numpy(), cell), rows["_total"].to_numpy())
+        means = (totals / np.maximum(weights, 1))[:, :, None]
+        trees = grow(points, weights, means, _randoms(forest), len(features))
+        limits = {"low": np.min(rows["_low"].to_numpy()), "high": np.max(rows["_high"].to_numpy())}
+        return trees._asdict() | {name: float(value) for name, value in limits.items()}
+
+    keyed = cells.withColumn("_key", _branch(cells, features, branches))
+    return Regressor(_fit(keyed, grow_branch, "low double, high double"), features, branches)
 
 
 def classify_per_key(
@@ -32,121 +109,75 @@ def classify_per_key(
     row_id: str,
     label: str,
     forest: Forest = Forest(),
-    local_rows: int = LOCAL_ROWS,
+    training_rows: int = TRAINING_ROWS_PER_KEY,
 ) -> DataFrame:
     """The test rows, with the label `predicted` by a forest of their own key's training rows.
 
     `is_test` marks the test rows, `row_id` is unique within a key, and all other columns are
-    features. Every key needs a training row.
+    features, √n of which compete for a split. A key learns from at most `training_rows` rows, drawn
+    at random, and needs one. All of its test rows are answered, by as many tasks as they need.
     """
     features = other_columns(split, key, row_id, label, "is_test")
-    split = materialize(split)
-    sizes = split.groupBy(key).agg(F.count("*").alias("_rows"))
-    is_small = F.col("_rows") <= local_rows
-    small = lookup_join(split, sizes.where(is_small), [key], "inner")
-    answers = [_classify_in_tasks(small, key, row_id, label, features, forest)]
-    for large in sizes.where(~is_small).toLocalIterator():
-        rows = split.where(F.col(key) == large[key])
-        train = rows.where(~F.col("is_test")).select(*features, label)
-        model = forests.fit_classifier(train, label, forest)
-        answer = forests.predict(model, rows.where("is_test"))
-        answers.append(materialize(answer.select(key, row_id, label, "predicted")))
-    return reduce(DataFrame.unionByName, answers)
-
-
-def _classify_in_tasks(
-    split: DataFrame, key: str, row_id: str, label: str, features: list[str], forest: Forest
+    keyed = split.withColumn("_key", F.col(key))
+    draw = [random_bits(forest.seed, "training", row_id), row_id]
+    train = first_per_key(keyed.where(~F.col("is_test")), ["_key"], draw, training_rows, "_place")
+
+    def grow_forest(rows: pa.Table) -> dict:
+        rows, randoms = rows.sort_by(row_id), _randoms(forest)
+        names, classes = np.unique(rows[label].to_numpy(), return_inverse=True)
+        resampled = (random.integers(len(rows), size=len(rows)) for random in randoms)
+        weights = np.array([np.bincount(own, minlength=len(rows)) for own in resampled])
+        one_hot = np.broadcast_to(np.eye(len(names))[classes], (*weights.shape, len(names)))
+        trees = grow(_points(rows, features), weights, one_hot, randoms, math.isqrt(len(features)))
+        return trees._asdict() | {"classes": names.tolist()}
+
+    def likeliest(answers: np.ndarray, model: pa.Table) -> pa.Array:
+        return model["classes"][0].values.take(answers.argmax(axis=1))
+
+    models = _fit(train, grow_forest, "classes array<string>")
+    answers = _ask(models, keyed.where("is_test"), features, likeliest, "string")
+    return answers.select(key, row_id, label, "predicted")
+
+
+def _fit(keyed: DataFrame, learn: Callable[[pa.Table], dict], extra_columns: str) -> DataFrame:
+    def model_row(rows: pa.Table) -> pa.Table:
+        model = {name: [value] for name, value in learn(rows).items()}
+        return pa.table({"_key": rows["_key"][:1], **model})
+
+    schema = f"_key {keyed.schema['_key'].dataType.simpleString()}, {TREE_COLUMNS}, {extra_columns}"
+    grouped = keyed.repartition(task_count(keyed.sparkSession), "_key").groupBy("_key")
+    return materialize(grouped.applyInArrow(model_row, schema))
+
+
+def _ask(
+    models: DataFrame, keyed: DataFrame, features: Sequence[str], decide: Callable, answer_type: str
 ) -> DataFrame:
-    def vote(group: pa.Table) -> pa.Table:
-        group = group.sort_by(row_id)
-        part, parts = group["_part"][0].as_py(), group["_parts"][0].as_py()
-        points = np.column_stack([group[name].to_numpy() for name in features])
-        is_test = group["is_test"].to_numpy()
-        names, classes = np.unique(group[label].to_numpy()[~is_test], return_inverse=True)
-        share = forest._replace(trees=len(range(part, forest.trees, parts)))
-        random = np.random.default_rng([forest.seed, part])
-        cuts = np.quantile(points[~is_test], np.arange(1, BINS) / BINS, axis=0)
-        binned = np.column_stack([*map(np.searchsorted, cuts.T, points.T)])
-        votes = _grow_and_vote(binned[~is_test], classes, binned[is_test], share, random)
-        once_per_class = np.flatnonzero(is_test).repeat(len(names))
-        ballots = group.select([key, row_id, label]).take(once_per_class)
-        candidates = pa.array(np.tile(names, len(votes)), group[label].type)
-        return ballots.append_column("_class", candidates).append_column("_votes", [votes.ravel()])
-
-    parts = F.least(F.ceil(F.col("_rows") * forest.trees / TREE_ROWS_PER_TASK), F.lit(forest.trees))
-    schema = split.select(key, row_id, label, F.col(label).alias("_class")).schema
-    return (
-        split.withColumn("_parts", parts)
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        .repartition(task_count(split.sparkSession), key, "_part")
-        .groupBy(key, "_part")
-        .applyInArrow(vote, schema.add("_votes", "double"))
-        .groupBy(key, row_id, label, "_class")
-        .agg(F.sum("_votes").alias("_votes"))
-        .groupBy(key, row_id, label)
-        .agg(F.min_by("_class", F.struct(-F.col("_votes"), "_class")).alias("predicted"))
-    )
+    """Split each key's rows into even parts, and give every part a copy of the key's trees."""
 
+    def answer(rows: pa.Table, model: pa.Table) -> pa.Table:
+        trees = Trees(*(model[name][0].values.to_numpy() for name in Trees._fields))
+        answers = trees.answer(_points(rows, features))
+        return rows.append_column("predicted", [decide(answers, model)])
 
-def _grow_and_vote(
-    points: np.ndarray,
-    classes: np.ndarray,
-    queries: np.ndarray,
-    forest: Forest,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Grow all trees a level at a time; return each query's summed class shares at its leaves.
+    sizes = keyed.groupBy("_key").agg(F.ceil(F.count("*") / QUESTIONS_PER_TASK).alias("_parts"))
+    own_part = F.pmod(F.xxhash64(*keyed.columns), F.col("_parts"))
+    rows = lookup_join(keyed, sizes, ["_key"]).select(*keyed.columns, own_part.alias("_part"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = models.join(sizes, "_key").withColumn("_part", every_part)
+    schema = rows.withColumn("predicted", F.lit(None).cast(answer_type)).schema
+    both = rows.groupBy("_key", "_part").cogroup(copies.groupBy("_key", "_part"))
+    return both.applyInArrow(answer, schema).drop("_part")
 
-    The queries descend along with the resampled training points, so no tree has to be stored.
-    """
-    kinds, nodes = classes.max() + 1, forest.trees
-    point = random.integers(len(points), size=nodes * len(points))
-    point_node = np.arange(nodes).repeat(len(points))
-    query_node, query = np.indices((nodes, len(queries))).reshape(2, -1)
-    votes = np.zeros((len(queries), kinds))
-    for depth in range(forest.max_depth + 1):
-        counts = _tally((point_node, classes[point]), (nodes, kinds))
-        grows = (np.count_nonzero(counts, axis=1) > 1) & (depth < forest.max_depth)
-        arrived = ~grows[query_node]
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        np.add.at(votes, query[arrived], shares[query_node[arrived]])
-        if arrived.all():
-            break
-        renumbered, going_on = grows.cumsum() - 1, grows[point_node]
-        point, point_node = point[going_on], renumbered[point_node[going_on]]
-        query, query_node = query[~arrived], renumbered[query_node[~arrived]]
-        feature, cut = _best_splits(points, classes, point, point_node, random)
-        point_node = 2 * point_node + (points[point, feature[point_node]] > cut[point_node])
-        query_node = 2 * query_node + (queries[query, feature[query_node]] > cut[query_node])
-        nodes = 2 * len(cut)
-    return votes
-
-
-def _best_splits(
-    points: np.ndarray,
-    classes: np.ndarray,
-    point: np.ndarray,
-    node: np.ndarray,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the feature and cut of least Gini impurity among √n random features."""
-    nodes, width = node.max() + 1, points.shape[1]
-    drawn = random.random((width, nodes)).argsort(axis=0)[: math.isqrt(width)]
-    purities = []
-    for feature in drawn:
-        places = classes[point], points[point, feature[node]], node
-        left = _tally(places, (classes.max() + 1, BINS, nodes)).cumsum(axis=1)
-        sides = left, left[:, -1:] - left
-        purities.append(sum((side**2).sum(0) / np.maximum(side.sum(0), 1) for side in sides))
-    winner, every = np.max(purities, axis=1).argmax(axis=0), np.arange(nodes)
-    purity = np.array(purities)[winner, :, every]
-    # Empty bins make a run of equally good cuts. Its middle keeps both classes at a distance.
-    first = purity.argmax(axis=1)
-    worse = (purity < purity.max(axis=1, keepdims=True)) & (np.arange(BINS) > first[:, None])
-    cut = np.where(worse.any(axis=1), (first + worse.argmax(axis=1) - 1) // 2, BINS)
-    return drawn[winner, every], cut
-
-
-def _tally(places: tuple[np.ndarray, ...], shape: tuple[int, ...]) -> np.ndarray:
-    flat = np.ravel_multi_index(places, shape)
-    return np.bincount(flat, minlength=math.prod(shape)).reshape(shape)
+
+def _branch(df: DataFrame, features: Sequence[str], branches: int) -> Column:
+    types = dict(df.dtypes)
+    keys = [F.col(name).cast("float") if types[name] == "double" else name for name in features]
+    return F.pmod(F.xxhash64(*keys), F.lit(branches))
+
+
+def _points(rows: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return as_points([rows[name].to_numpy() for name in features])
+
+
+def _randoms(forest: Forest) -> list[np.random.Generator]:
+    return [np.random.default_rng([forest.seed, tree]) for tree in range(forest.trees)]

@@ -1,0 +1,126 @@
+"""Fully grown decision trees for one bounded group of points, grown inside a task.
+
+MLlib cuts features into a few bins, stops at depth 30 and trains one model per job, so it can give
+neither a leaf to every customer nor a forest to every recording. Targets here are vectors and a
+split minimises their squared error, which for one-hot classes is the Gini criterion.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# The last bits of a computed double depend on the order of summation, so splits ignore them.
+NOISY_BITS = 24
+LEAF = -1
+
+
+class Trees(NamedTuple):
+    """Nodes, roots first. Points up to `threshold` go to `child`, the others to the next node."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+
+    def answer(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the mean over all trees of the value of its leaf."""
+        roots = len(self.child) - 2 * np.count_nonzero(self.child != LEAF)
+        node, point = np.indices((roots, len(points))).reshape(2, -1)
+        moving = np.arange(len(node))
+        while len(moving := moving[self.child[node[moving]] != LEAF]):
+            at = node[moving]
+            goes_right = points[point[moving], self.feature[at]] > self.threshold[at]
+            node[moving] = self.child[at] + goes_right
+        return self.value.reshape(len(self.child), -1)[node.reshape(roots, -1)].mean(axis=0)
+
+
+def as_points(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Features as 64-bit integers in the same order, so that huge ids stay distinct."""
+
+    def in_order(column: np.ndarray) -> np.ndarray:
+        if column.dtype.kind != "f":
+            return column.astype(np.int64)
+        return np.where(column < 0, -1, 1) * _steady(np.abs(column)).view(np.int64)
+
+    return np.column_stack([in_order(column) for column in columns])
+
+
+def grow(
+    points: np.ndarray,
+    weights: np.ndarray,
+    targets: np.ndarray,
+    randoms: Sequence[np.random.Generator],
+    candidates: int,
+) -> Trees:
+    """Grow all trees, a level at a time, until every leaf is pure or cannot be split.
+
+    Tree t sees point i with `weights[t, i]` and `targets[t, i]`, and draws the `candidates`
+    features of each split from `randoms[t]`. A tree that sees no point is left out.
+    """
+    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in points.T])
+    tree, point = np.nonzero(weights)
+    node = np.unique(tree, return_inverse=True)[1]
+    levels, numbered = [], 0
+    while len(node):
+        starts = np.flatnonzero(np.diff(node, prepend=-1))
+        weight, target = weights[tree, point], targets[tree, point]
+        value = np.add.reduceat(weight[:, None] * target, starts)
+        value /= np.add.reduceat(weight, starts)[:, None]
+        usable = _varies(ranks[point], starts) & _varies(_steady(target), starts).any(1)[:, None]
+        sizes = np.bincount(tree[starts], minlength=len(randoms))
+        draws = np.vstack([own.random((n, points.shape[1])) for own, n in zip(randoms, sizes)])
+        splits = usable.any(axis=1)
+        drawn = np.argsort(draws - usable, axis=1)[splits, :candidates]
+
+        numbered += len(starts)
+        feature, threshold = np.zeros((2, len(starts)), np.int64)
+        place, going = splits.cumsum() - 1, splits[node]
+        tree, point, node = tree[going], point[going], place[node[going]]
+        if len(node):
+            feature[splits], threshold[splits] = _best_splits(
+                points[point], ranks[point], node, weight[going], _steady(target[going]), drawn
+            )
+        levels.append((feature, threshold, np.where(splits, numbered + 2 * place, LEAF), value))
+        node = 2 * node + (points[point, feature[splits][node]] > threshold[splits][node])
+        order = np.argsort(node, kind="stable")
+        tree, point, node = tree[order], point[order], node[order]
+    return Trees(*(np.concatenate(part).ravel() for part in zip(*levels)))
+
+
+def _best_splits(
+    points: np.ndarray,
+    ranks: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    target: np.ndarray,
+    drawn: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the best of its `drawn` features and a threshold midway between two values."""
+    rows, starts = np.arange(len(node)), np.flatnonzero(np.diff(node, prepend=-1))
+    total = np.add.reduceat(weight, starts)[node]
+    mean = np.add.reduceat(weight[:, None] * target, starts)[node] / total[:, None]
+    moments = np.column_stack([weight, weight[:, None] * (target - mean)])
+    gains, thresholds = [], []
+    for feature in drawn[node].T:
+        order = np.argsort(node << 32 | ranks[rows, feature], kind="stable")
+        running = np.vstack([0 * moments[0], moments[order].cumsum(axis=0)])
+        left, values = running[1:] - running[starts][node], points[order, feature]
+        balance = left[:, 0] * (total - left[:, 0])
+        gain = (left[:, 1:] ** 2).sum(axis=1) / np.maximum(balance, 1)
+        gain[(balance == 0) | (values == np.roll(values, -1))] = -1
+        gains.append(np.maximum.reduceat(np.nan_to_num(gain, copy=False), starts))
+        at = np.maximum.reduceat(np.where(gain == gains[-1][node], rows, 0), starts)
+        low, high = values[at], values.take(at + 1, mode="clip")
+        thresholds.append((low >> 1) + (high >> 1) + (low & high & 1))
+    nodes, best = np.arange(len(starts)), _steady(np.array(gains)).argmax(axis=0)
+    return drawn[nodes, best], np.array(thresholds)[best, nodes]
+
+
+def _varies(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(values, starts) < np.maximum.reduceat(values, starts)
+
+
+def _steady(values: np.ndarray) -> np.ndarray:
+    bits = values.astype(np.float64).view(np.int64) + (1 << NOISY_BITS - 1)
+    return (bits >> NOISY_BITS << NOISY_BITS).view(np.float64)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.motion import activity, gait, samples
-from tallyforge.sources.accel_csv import profile_files
+from tallyforge.sources.accel_csv import extra_cells, profile_files
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import scratch_folder
 
@@ -14,6 +14,11 @@ def accel_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.ingest_exports(_lines(spark, data_dir), path)
 
 
+def accel_csv_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the exports' further columns, such as temperature, for every clean sample."""
+    return extra_cells(_lines(spark, data_dir))
+
+
 def accel_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's columns with their line, filled and numeric counts, to spot bad exports."""
     return profile_files(_lines(spark, data_dir))
@@ -91,7 +96,12 @@ def activity_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window of the CSV exports, with a random forest's answer if it was held out."""
-    return activity.assess_on_exports(_lines(spark, data_dir), _annotations(spark, data_dir))
+    return _assessment(spark, data_dir).answers
+
+
+def activity_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That classifier's stored assessment: label counts, split sizes, accuracy and scores."""
+    return _assessment(spark, data_dir).report
 
 
 def activity_classifier_per_recording(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +111,7 @@ def activity_classifier_per_recording(spark: SparkSession, data_dir: str) -> Dat
 
 def activity_forest_unseen_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window, with a random forest's answer if its whole recording was held out."""
-    return activity.assess_on_unseen_recordings(activity_window_features(spark, data_dir))
+    return activity.assess_on_unseen_recordings(activity_window_features(spark, data_dir)).answers
 
 
 def activity_predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +138,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.label_samples(_samples(spark, data_dir), _annotations(spark, data_dir))
+
+
+def _assessment(spark: SparkSession, data_dir: str) -> activity.Assessment:
+    return activity.assess_on_exports(_lines(spark, data_dir), _annotations(spark, data_dir))

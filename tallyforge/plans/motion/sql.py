@@ -52,6 +52,15 @@ FROM cells
 WHERE len(fields) = len(names) AND list_bool_and(filled) AND list_count(numbers[1:4]) = 4
 """
 
+ACCEL_CSV_EXTRA_COLUMNS = f"""
+WITH {_CELLS}
+SELECT recording_id, line_no, place::INT AS column_no, numbers[1] AS time_s,
+       trim(names[place + 1], ' ') AS column_name, fields[place + 1] AS text_value,
+       numbers[place + 1] AS number_value
+FROM (SELECT *, unnest(range(4, len(names))) AS place FROM cells)
+WHERE len(fields) = len(names) AND list_bool_and(filled) AND list_count(numbers[1:4]) = 4
+"""
+
 ACCEL_CSV_PROFILE = f"""
 WITH {_CELLS},
 named AS (

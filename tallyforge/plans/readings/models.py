@@ -1,25 +1,23 @@
 """Predicting energy consumption, and measuring how well that works.
 
-Every feature depends on the customer and the product alone. So the readings are first reduced to
-one summary per such *pair*, and features, training and prediction all work on that smaller table.
+The forest learns from single readings. Every feature depends on the customer and the product alone,
+so features, predictions and errors are worked out once per such *pair*.
 """
 
 import time
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import is_finite
-from tallyforge.operators import forests
 from tallyforge.operators.columns import keep_filled, select_features
 from tallyforge.operators.forests import Forest
-from tallyforge.operators.joins import GroupFeature, attach_group_features, group_max, lookup_join
+from tallyforge.operators.group_forests import Regressor, fit_regressor
+from tallyforge.operators.joins import join_stored, lookup_join
 from tallyforge.operators.metrics import rmse
 from tallyforge.operators.splits import train_test_split
-from tallyforge.operators.summaries import partial_moments
 from tallyforge.plans.readings.features import CONSUMPTION, CUSTOMER_MEAN, PRODUCT_MAX
 from tallyforge.reporting import LOG, DataError
 from tallyforge.workspace import materialize
@@ -36,10 +34,6 @@ BASELINE_GROUPS = {
 }
 TEST_SIZE = 0.2
 
-PAIR_MEAN = f"{CONSUMPTION}_mean"
-PAIR_MAX = f"{CONSUMPTION}_max"
-PAIR_SCATTER = f"{CONSUMPTION}_scatter"
-
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings a model can learn from: both ids and a finite consumption."""
@@ -59,20 +53,28 @@ def assess_forest(
     The group features are taken before the split, so test values leak into them a little.
     `compare_strategies` gives the error without that leak.
     """
-    split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
-    pairs = _pairs(split, "is_test")
-    featured = attach_group_features(pairs, _group_features())
-    model = _fit(featured.where(~F.col("is_test")), features, forest)
-    predictions = forests.predict_test_rows(model, featured, PAIR_MEAN).where("is_test")
-    test = lookup_join(split.where("is_test"), predictions.select(*IDS, "predicted"), IDS)
-    error = test.agg(rmse(CONSUMPTION, "predicted")).first()[0]
-    LOG.info("RMSE on the held-out readings: %s", error)
-    return test.unionByName(split.where(~F.col("is_test")), allowMissingColumns=True).select(
+    split, pairs = _fitted_pairs(readings, features, test_size, forest)
+    answered = join_stored(split, materialize(pairs.select(*IDS, "predicted")), IDS).select(
         "reading_id",
         F.col(CONSUMPTION).alias("actual"),
         "is_test",
-        "predicted",
-        F.lit(error).cast("double").alias("rmse"),
+        F.when(F.col("is_test"), F.col("predicted")).alias("predicted"),
+    )
+    error = answered.agg(rmse("actual", "predicted")).first()[0]
+    LOG.info("RMSE on the held-out readings: %s", error)
+    return answered.withColumn("rmse", F.lit(error).cast("double"))
+
+
+def pair_errors(
+    readings: DataFrame, test_size: float = TEST_SIZE, forest: Forest = Forest()
+) -> DataFrame:
+    """Per pair: its readings on both sides of the split, the forest's value and its test error."""
+    _, pairs = _fitted_pairs(readings, FEATURES, test_size, forest)
+    return pairs.select(
+        *IDS,
+        (F.col("train_count") + F.col("test_count")).alias("reading_count"),
+        *("train_count", "test_count", "train_mean", "train_std", "predicted"),
+        F.sqrt(_test_squared_error()).alias("test_rmse"),
     )
 
 
@@ -87,25 +89,21 @@ def compare_strategies(
     Group features come from the training rows alone. With no features, the training mean is used.
     """
     split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
-    pairs, is_test = _pairs(split, "is_test"), F.col("is_test")
-    featured = materialize(_with_features_of(pairs, pairs.where(~is_test)))
-    train, test = featured.where(~is_test), featured.where(is_test)
-    count = F.zeroifnull(F.sum("samples"))
-    train_count, training_mean = train.agg(count, _mean_of_pairs()).first()
-    bias = F.col("predicted") - F.col(PAIR_MEAN)
-    squared_error = F.sum(F.col(PAIR_SCATTER) + F.col("samples") * bias * bias)
+    pairs = _featured_pairs(split, describes=~F.col("is_test"))
+    train_count, test_count = F.col("train_count"), F.col("test_count")
+    training_mean = pairs.agg(_weighted_mean(F.col("train_mean"), train_count)).scalar()
     scores = []
     for name, features in strategies.items():
         started = time.perf_counter()
-        if features and train_count:
-            answers = forests.predict(_fit(train, features, forest), test)
+        if features:
+            answers = _predict(_fit(split, pairs, features, forest), pairs)
         else:
-            answers = test.withColumn("predicted", F.lit(training_mean).cast("double"))
+            answers = pairs.withColumn("predicted", training_mean)
         score = answers.agg(
             F.lit(name).alias("strategy"),
-            F.lit(train_count).cast("long").alias("train_count"),
-            count.alias("test_count"),
-            F.sqrt(squared_error / F.sum("samples")).alias("rmse"),
+            F.zeroifnull(F.sum(train_count)).alias("train_count"),
+            F.zeroifnull(F.sum(test_count)).alias("test_count"),
+            F.sqrt(_weighted_mean(_test_squared_error(), test_count)).alias("rmse"),
         )
         scores.append(materialize(score))
         LOG.info("Strategy %s took %.2f s", name, time.perf_counter() - started)
@@ -114,16 +112,17 @@ def compare_strategies(
 
 def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Forest()) -> DataFrame:
     """Save a forest trained on all usable readings and let it fill in those without a value."""
-    known = _pairs(usable_readings(readings))
-    missing = keep_filled(readings, IDS).where(~is_finite(CONSUMPTION))
-    asked = missing.select(*IDS).distinct()
-    pairs = _with_features_of(known.unionByName(asked, allowMissingColumns=True), known)
-    pairs = pairs.withColumn("is_test", F.col("samples").isNull())
-    model = _fit(pairs.where(~F.col("is_test")), FEATURES, forest)
+    known = is_finite(CONSUMPTION)
+    split = keep_filled(readings, IDS).withColumn("is_test", ~known)
+    pairs, missing = _featured_pairs(split, describes=known), split.where("is_test")
+    model = _fit(split, pairs, FEATURES, forest)
     if model is None:
         LOG.warning("No reading has a value to learn from, so none can be estimated.")
-    answers = forests.predict_test_rows(forests.saved(model, model_path), pairs, PAIR_MEAN)
-    estimates = keep_filled(answers, ["predicted"]).select(*FEATURES, "predicted")
+    else:
+        model.save(model_path)
+        model = Regressor.load(readings.sparkSession, model_path)
+    answers = _predict(model, pairs.where(F.col("test_count") > 0).select(*FEATURES))
+    estimates = keep_filled(answers, ["predicted"])
     return lookup_join(missing, estimates, IDS, "inner").select(
         "reading_id", *AGGREGATES, "predicted"
     )
@@ -175,30 +174,62 @@ def baseline_errors(readings: DataFrame) -> DataFrame:
     return groups.agg(predictors.alias("predictors")).select(F.inline("predictors"))
 
 
-def _pairs(usable: DataFrame, *keys: str) -> DataFrame:
-    return materialize(usable.groupBy(*IDS, *keys).agg(*partial_moments([CONSUMPTION])))
+def _fitted_pairs(
+    readings: DataFrame, features: Sequence[str], test_size: float, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """The split readings, and their pairs with the value that the forest `predicted`."""
+    split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
+    pairs = _featured_pairs(split, describes=F.lit(True))
+    return split, _predict(_fit(split, pairs, features, forest), pairs)
+
+
+def _featured_pairs(split: DataFrame, describes: Column) -> DataFrame:
+    """Per pair: statistics of both sides, and group features of the readings that `describes`.
+
+    A customer or product without such readings gets their overall mean or maximum.
+    """
+    is_test, value = F.col("is_test"), F.col(CONSUMPTION)
+    train, test, seen = (F.when(side, value) for side in (~is_test, is_test, describes))
+    pairs = materialize(
+        split.groupBy(*IDS).agg(
+            F.count(train).alias("train_count"),
+            F.avg(train).alias("train_mean"),
+            F.stddev_samp(train).alias("train_std"),
+            F.count_if(is_test).alias("test_count"),
+            F.avg(test).alias("test_mean"),
+            F.var_pop(test).alias("test_variance"),
+            F.count(seen).alias("seen_count"),
+            F.avg(seen).alias("seen_mean"),
+            F.max(seen).alias("seen_max"),
+        )
+    )
+    aggregates = _weighted_mean(F.col("seen_mean"), F.col("seen_count")), F.max("seen_max")
+    featured, overall = pairs, pairs.agg(*aggregates).first()
+    for key, name, aggregate, default in zip(IDS, AGGREGATES, aggregates, overall):
+        groups = pairs.groupBy(key).agg(F.coalesce(aggregate, F.lit(default)).alias(name))
+        featured = featured.join(groups, key)
+    return materialize(featured)
 
 
-def _mean_of_pairs() -> Column:
-    return F.sum(F.col("samples") * F.col(PAIR_MEAN)) / F.sum("samples")
+def _fit(
+    split: DataFrame, pairs: DataFrame, features: Sequence[str], forest: Forest
+) -> Regressor | None:
+    train = split.where(~F.col("is_test")).select("reading_id", *IDS, CONSUMPTION)
+    train = join_stored(train, pairs.select(*FEATURES), IDS, "inner")
+    columns = select_features(train, features, CONSUMPTION, drop=["reading_id"]).columns
+    return fit_regressor(train.select("reading_id", *columns), "reading_id", CONSUMPTION, forest)
 
 
-def _group_features() -> list[GroupFeature]:
-    return [
-        GroupFeature(CUSTOMER_MEAN, "customer_id", _mean_of_pairs()),
-        group_max("product_id", PAIR_MAX, PRODUCT_MAX),
-    ]
+def _predict(model: Regressor | None, pairs: DataFrame) -> DataFrame:
+    if model is None:
+        return pairs.withColumn("predicted", F.lit(None).cast("double"))
+    return model.predict(pairs)
 
 
-def _with_features_of(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Attach the group features of `known`. An id it lacks gets its overall mean or maximum."""
-    features = _group_features()
-    overall = known.agg(*(feature.aggregate.alias(feature.name) for feature in features)).first()
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in overall.asDict().items()}
-    return attach_group_features(pairs, features, source=known).withColumns(filled)
+def _test_squared_error() -> Column:
+    """The mean squared error of `predicted` over a pair's test readings."""
+    return F.col("test_variance") + (F.col("predicted") - F.col("test_mean")) ** 2
 
 
-def _fit(pairs: DataFrame, features: Sequence[str], forest: Forest) -> PipelineModel | None:
-    examples = select_features(pairs, features, PAIR_MEAN, drop=["reading_id"])
-    weighted = pairs.select(*examples.columns, "samples")
-    return forests.fit_regressor(weighted, PAIR_MEAN, forest, weight="samples")
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(weight * value), F.sum(weight))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.operators.entities import Entity, Link, entity_features
+from tallyforge.operators.entities import Entity, Link, aggregate_features, entity_features
 from tallyforge.operators.ordering import add_row_index, head_rows, split_by_range
 from tallyforge.operators.splits import train_test_split
 from tallyforge.plans.readings import features, models
@@ -42,6 +42,15 @@ def entity_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_features(tables, links, "orders")
 
 
+def entity_aggregate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with statistics of its orders' prices and of their lines' quantities."""
+    keys = {"customer": "c_custkey", "orders": "o_orderkey", "lineitem": None}
+    tables = {name: Entity(read_table(spark, data_dir, name), key) for name, key in keys.items()}
+    links = [Link("orders", "o_custkey", "customer"), Link("lineitem", "l_orderkey", "orders")]
+    values = {"orders": ["o_totalprice"], "lineitem": ["l_quantity"]}
+    return aggregate_features(tables, links, "customer", values)
+
+
 def consumption_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its customer's mean, its product's maximum and its entity features."""
     return features.feature_matrix(_readings(spark, data_dir))
@@ -81,6 +90,11 @@ def consumption_forest_regression(spark: SparkSession, data_dir: str) -> DataFra
     return models.assess_forest(_readings(spark, data_dir))
 
 
+def consumption_forest_pair_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's value and held-out error for every customer and product."""
+    return models.pair_errors(_readings(spark, data_dir))
+
+
 def consumption_feature_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leak-free test error with no features, the ids, the group aggregates, and both."""
     return models.compare_strategies(_readings(spark, data_dir))

@@ -87,3 +87,39 @@ SELECT predictor, count(amount) AS reading_count,
        sqrt(avg(pow(coalesce(by_group, by_all) - amount, 2))) AS rmse
 FROM guesses GROUP BY predictor
 """
+
+
+def _statistics(value: str, name: str) -> str:
+    kinds = {"sum": "sum", "mean": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
+    finite = {kind: f"{call}({value}) FILTER (isfinite({value}))" for kind, call in kinds.items()}
+    finite["sum"] = f"coalesce({finite['sum']}, 0)"
+    return ", ".join(f"{expression} AS {name}_{kind}" for kind, expression in finite.items())
+
+
+ENTITY_AGGREGATE_FEATURES = f"""
+WITH own_orders AS (
+    SELECT c_custkey, o_orderkey, o_totalprice,
+           (SELECT coalesce(sum(l_quantity), if(o_orderkey IS NULL, NULL, 0)) FROM lineitem
+            WHERE l_orderkey = o_orderkey AND isfinite(l_quantity)) AS total
+    FROM customer LEFT JOIN orders ON o_custkey = c_custkey
+),
+own_lines AS (FROM own_orders LEFT JOIN lineitem ON l_orderkey = o_orderkey),
+counts AS (
+    SELECT c_custkey, count(DISTINCT o_orderkey) AS orders__count,
+           count(l_orderkey) AS lineitem__count
+    FROM own_lines GROUP BY ALL
+),
+prices AS (
+    SELECT c_custkey, {_statistics("o_totalprice", "orders__o_totalprice")}
+    FROM own_orders GROUP BY ALL
+),
+quantities AS (
+    SELECT c_custkey, {_statistics("l_quantity", "lineitem__l_quantity")}
+    FROM own_lines GROUP BY ALL
+),
+totals AS (
+    SELECT c_custkey, {_statistics("total", "orders__l_quantity_total")}
+    FROM own_orders GROUP BY ALL
+)
+SELECT * FROM counts NATURAL JOIN prices NATURAL JOIN quantities NATURAL JOIN totals
+"""

@@ -8,11 +8,12 @@ one, else a comma. Nothing is quoted.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numeric import is_finite, parse_number
+from tallyforge.functions.numeric import finite_or_null, is_finite, parse_number
 from tallyforge.operators import columns
 from tallyforge.operators.columns import other_columns
 from tallyforge.operators.joins import join_stored, lookup_join
 from tallyforge.sources.csv_files import BYTE_ORDER_MARK, read_numbered_lines
+from tallyforge.workspace import materialize
 
 SAMPLE_COLUMNS = ("time_s", "acc_x", "acc_y", "acc_z")
 MISSING_CELLS = ("", "NA", "NaN")
@@ -44,17 +45,18 @@ def parse_samples(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The typed samples of the lines that are complete and start with four finite numbers.
 
     `layouts` is the stored result of `file_layouts`. A missing cell drops its line even in a
-    column that is not used. Copies of a line remain.
+    further column; the cells of those are in the list `extras`. Copies of a line remain.
     """
     fields = F.col("fields")
     data = join_stored(lines, layouts.where(~is_refused()), ["recording_id"], "inner").where(
         F.col("line_no") > F.col("header_no")
     )
-    unused = F.slice(fields, len(SAMPLE_COLUMNS) + 1, F.col("field_count"))
+    extras = F.slice(fields, len(SAMPLE_COLUMNS) + 1, F.col("field_count"))
+    measured = [fields[place] for place in range(len(SAMPLE_COLUMNS))]
     cells = (
         columns.compute_once(data, "fields", F.split("line", F.col("separator")))
-        .where((F.size(fields) == F.col("field_count")) & F.forall(unused, _is_filled))
-        .select(*(fields[place] for place in range(len(SAMPLE_COLUMNS))), "recording_id", "line_no")
+        .where((F.size(fields) == F.col("field_count")) & F.forall(extras, _is_filled))
+        .select(*measured, "recording_id", "line_no", extras.alias("extras"))
     )
     return (
         columns.rename_by_position(cells, SAMPLE_COLUMNS)
@@ -63,6 +65,30 @@ def parse_samples(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def extra_cells(lines: DataFrame) -> DataFrame:
+    """One row per sample and further field: its header name, its text and its finite number."""
+    layouts = materialize(file_layouts(lines).where(F.col("field_count") > len(SAMPLE_COLUMNS)))
+    headers = (
+        join_stored(lines, layouts, ["recording_id"], "inner")
+        .where(F.col("line_no") == F.col("header_no"))
+        .select("recording_id", F.posexplode(F.split("line", F.col("separator"))))
+        .toDF("recording_id", "column_no", "column_name")
+    )
+    cells = (
+        parse_samples(lines, layouts)
+        .select("recording_id", "line_no", "time_s", "extras")
+        .distinct()
+        .select("recording_id", "line_no", "time_s", F.posexplode("extras").alias("place", "cell"))
+        .withColumn("column_no", F.col("place") + len(SAMPLE_COLUMNS))
+    )
+    return lookup_join(cells, headers.distinct(), ["recording_id", "column_no"]).select(
+        *("recording_id", "line_no", "column_no", "time_s"),
+        F.trim("column_name").alias("column_name"),
+        F.trim("cell").alias("text_value"),
+        finite_or_null(parse_number(F.col("cell"))).alias("number_value"),
+    )
+
+
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, and the data lines, filled cells and numeric cells."""
     column = ["recording_id", "column_no"]

@@ -43,3 +43,15 @@ def test_a_link_without_a_parent_is_found(family):
 def test_cyclic_links_are_refused(family):
     with pytest.raises(ValueError, match="pet -> person -> pet"):
         entities.entity_features(family, [LINK, Link("person", "age", "pet")], "pet")
+
+
+def test_aggregates_take_chosen_statistics_and_refuse_a_repeated_parent(spark):
+    people = spark.createDataFrame([(1,), (2,)], "id int")
+    pets = spark.createDataFrame([(1, 3), (1, 3), (1, None), (9, 1)], "owner int, age int")
+    tables = {"person": Entity(people, "id"), "pet": Entity(pets)}
+    ages = entities.aggregate_features(tables, [LINK], "person", {"pet": ["age"]}, ["max", "sum"])
+    assert ages.columns == ["id", "pet__count", "pet__age_max", "pet__age_sum"]
+    assert_rows(ages, [(1, 3, 3.0, 6.0), (2, 0, None, 0.0)])
+    tables["person"] = Entity(people.union(people), "id")
+    with pytest.raises(DataError, match="repeated"):
+        entities.aggregate_features(tables, [LINK], "person", {})

@@ -2,8 +2,9 @@
 
 import logging
 import math
+import random
 from collections import defaultdict
-from statistics import fmean
+from statistics import fmean, stdev
 
 import pytest
 
@@ -12,6 +13,7 @@ from tallyforge.plans.readings import features, models, queries, sql
 from tallyforge.reporting import DataError
 from tallyforge.sources.tables import read_table
 from tests.support.frames import assert_matches_sql, assert_rows, table_rows
+from tests.support.odd_tables import at, numbered, write_table
 
 
 def has_value(reading):
@@ -82,6 +84,43 @@ def test_every_feature_set_beats_the_constant(spark, model_dir, caplog):
     assert all(f"Strategy {name}" in caplog.text for name in errors)
 
 
+def test_pair_errors_describe_the_same_fit_and_follow_each_pairs_mean(spark, data_dir):
+    readings, pairs = identified(data_dir), defaultdict(list)
+    for row in queries.consumption_forest_regression(spark, data_dir).collect():
+        pairs[tuple(readings[row.reading_id][key] for key in models.IDS)].append(row)
+    rows = queries.consumption_forest_pair_errors(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(pairs)
+    for row in rows:
+        train = [own.actual for own in pairs[row[:2]] if not own.is_test]
+        errors = [own.predicted - own.actual for own in pairs[row[:2]] if own.is_test]
+        assert row[2:5] == (len(train) + len(errors), len(train), len(errors))
+        assert row.train_mean == (pytest.approx(fmean(train)) if train else None)
+        assert row.train_std == (pytest.approx(stdev(train)) if len(train) > 1 else None)
+        assert row.test_rmse == (pytest.approx(root_mean_square(errors)) if errors else None)
+        if len(train) >= 30:
+            assert abs(row.predicted - row.train_mean) < row.train_std / math.sqrt(len(train))
+
+
+@pytest.mark.parametrize("hot", [False, True], ids=["two_customers", "hot_pair"])
+def test_few_or_hot_pairs_are_predicted_near_their_means(spark, tmp_path, hot):
+    draw = random.Random(0)
+    if hot:
+        rows = [(1, 1, draw.gauss(300, 20)) for _ in range(2000)]
+        rows += [(2 + n % 200, 1, draw.gauss(150, 20)) for n in range(4000)]
+    else:
+        rows = [(1 + n % 2, 1, 150 + 10 * (n % 2) + draw.uniform(-2, 2)) for n in range(6000)]
+    readings = numbered((*row, at(0)) for row in [*rows, (1, 1, None)])
+    write_table(tmp_path / "meter_readings.parquet", "meter_readings", readings)
+    mean = pytest.approx(300, abs=5) if hot else pytest.approx(150, abs=0.2)
+
+    tested = queries.consumption_forest_regression(spark, tmp_path).where("is_test").collect()
+    assert [*{row.predicted for row in tested if rows[row.reading_id - 1][0] == 1}] == [mean]
+    assert queries.consumption_predict_missing(spark, tmp_path).first().predicted == mean
+    scores = queries.consumption_feature_strategies(spark, tmp_path).collect()
+    errors = {row.strategy: row.rmse for row in scores}
+    assert errors.pop("constant") > 3 * max(errors.values())
+
+
 def test_errors_from_summaries_equal_errors_over_single_readings(spark, sample_dir):
     readings = read_table(spark, sample_dir, "meter_readings")
     rows = models.assess_forest(readings, ["reading_id", "product_id"], forest=Forest(3)).collect()
