@@ -16,6 +16,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAME_CODE = re.compile(r"[A-Za-z][A-Za-z0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by how they are laid out.
@@ -179,7 +180,8 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = tuple(sorted({part.lower() for part in NAME_PART.findall(labels)}))
+    parts = NAME_PART.findall(labels) + NAME_CODE.findall(values.get("class", ""))
+    names = tuple(sorted({part.lower() for part in parts}))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return names, hidden or bool(HIDING_STYLE.search(values.get("style", "")))
 

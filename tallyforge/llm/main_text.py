@@ -19,7 +19,12 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article entry main post story".split())
-MENU_LINK_SHARE = 0.7
+WRAPPER_TAGS = frozenset("article div form section table td".split())
+MENU_LINK_SHARE = 0.6
+# The containers that pages are laid out with, as opposed to lists, quotes and sections of a text.
+COLUMN_TAGS = frozenset("body div td".split())
+# In the search for the story, text under a heading counts so many times.
+HEADING_WEIGHTS = {"h1": 8, "h2": 3}
 
 
 def read_page(source: str) -> Page:
@@ -28,7 +33,7 @@ def read_page(source: str) -> Page:
 
 def main_text(page: Page, noisy_nodes: set[int]) -> str:
     """The article's blocks, after removing the branches in `noisy_nodes` and the page furniture."""
-    blocks = _without(page, page.blocks, _furniture(page))
+    blocks = _without_menus(page, _without(page, page.blocks, _furniture(page)))
     noisy = {
         number
         for number, element in enumerate(page.elements)
@@ -42,8 +47,7 @@ def main_text(page: Page, noisy_nodes: set[int]) -> str:
 
 def _furniture(page: Page) -> set[int]:
     chars = _characters(page, page.blocks)
-    links = page.totals(_tally((block.element, block.link_chars) for block in page.blocks))
-    titles, mains = _occurrences(page, "h1"), _occurrences(page, "main")
+    titles, articles, mains = (_occurrences(page, tag) for tag in ("h1", "article", "main"))
     in_article = page.branches(
         {
             number
@@ -54,16 +58,28 @@ def _furniture(page: Page) -> set[int]:
     found = set()
     for number, element in enumerate(page.elements[1:], 1):
         marks = FURNITURE_NAMES.intersection(element.names) | FURNITURE_TAGS & {element.tag}
-        is_menu = element.tag not in TEXT_TAGS and links[number] > MENU_LINK_SHARE * chars[number]
-        wraps_page = mains[number] or (titles[number] and chars[number] > chars[0] / 2)
-        heads_article = marks <= {"header"} and number in in_article and not is_menu
-        if (marks or is_menu) and not wraps_page and not heads_article:
+        holds_story = titles[number] and (articles[number] or chars[number] > chars[0] / 2)
+        wraps_page = mains[number] or (holds_story and element.tag in WRAPPER_TAGS)
+        heads_article = marks == {"header"} and number in in_article
+        if marks and not wraps_page and not heads_article:
             found.add(number)
     return found
 
 
+def _without_menus(page: Page, blocks: list[Block]) -> list[Block]:
+    """Drop the blocks of each container whose own text is mostly links, but for a linked title."""
+    plain = Counter()
+    for number, text, link_chars in blocks:
+        plain[_container(page, number)] += MENU_LINK_SHARE * len(text) - link_chars
+    return [
+        block
+        for block in blocks
+        if plain[_container(page, block.element)] >= 0 or page.elements[block.element].tag == "h1"
+    ]
+
+
 def _article_roots(page: Page, blocks: list[Block]) -> set[int]:
-    """The declared article or main part, or else the branch around the title with the most text."""
+    """The declared article or main part, or else the story that the text points to."""
     chars = _characters(page, blocks)
     standing = [(number, own.tag) for number, own in enumerate(page.elements) if chars[number]]
     titles = [number for number, tag in standing if tag == "h1"]
@@ -78,19 +94,39 @@ def _article_roots(page: Page, blocks: list[Block]) -> set[int]:
             best = max(declared, key=lambda number: (titled[number] > 0, chars[number]))
             heading = [] if titled[best] else [title for title in titles if title < best][-1:]
             return {best, *heading}
-
-    prose = _tally((_container(page, block.element), len(block.text)) for block in blocks)
-    number = max(prose, key=prose.get, default=0)
-    while number and (not titled[number] or _has_twin(page, number)):
-        number = page.elements[number].parent
-    return {number}
-
-
-def _has_twin(page: Page, number: int) -> bool:
-    """Whether the element is one of several sections or equally named parts."""
-    element = page.elements[number]
-    alike = page.elements[element.parent].children[".".join((element.tag, *element.names))]
-    return alike > 1 and (element.tag == "section" or bool(element.names))
+    return _story_roots(page, blocks, titles)
+
+
+def _story_roots(page: Page, blocks: list[Block], titles: list[int]) -> set[int]:
+    """The container with the most text, its namesakes, and what leads from the title up to it.
+
+    Without a heading there is too little to go by, and the whole page is kept.
+    """
+    prose, weights = Counter(), {}
+    for number, text, _ in blocks:
+        container = _container(page, number)
+        if weight := HEADING_WEIGHTS.get(page.elements[number].tag):
+            weights[container] = max(weight, weights.get(container, 1))
+        else:
+            prose[container] += len(text)
+    story = max(prose, key=lambda number: prose[number] * weights.get(number, 1), default=0)
+    while page.elements[story].tag not in COLUMN_TAGS:
+        story = page.elements[story].parent
+
+    own, inside = page.elements[story], page.branches({story})
+    roots = {story} | {
+        number
+        for number, other in enumerate(page.elements)
+        if (other.parent, other.tag, other.names) == (own.parent, own.tag, own.names)
+        and (own.names or other.children.keys() == own.children.keys())
+    }
+    title = max((title for title in titles if title < story), default=None)
+    if title is None or not inside.isdisjoint(titles):
+        return {0} if inside.isdisjoint(weights) else roots
+    encloses, beside_title = page.totals({story: 1}), page.elements[title].parent
+    if encloses[beside_title] and prose[beside_title]:
+        return {beside_title}
+    return roots | {number for number in range(title, story) if not encloses[number]}
 
 
 def _is_declared_text(page: Page, number: int) -> bool:

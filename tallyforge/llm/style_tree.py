@@ -5,8 +5,6 @@ kinds of its children) and its contents (blocks of text). A node that is laid ou
 same on many pages carries little information, and its branch is removed from every page.
 """
 
-import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
@@ -26,9 +24,6 @@ NOISE_THRESHOLD = 0.3
 ATTENUATION = 0.9
 # A branch with this share of its site's information stays, whatever boilerplate it also holds.
 TRUNK_SHARE = 0.1
-# In blocks up to this length numbers are ignored, so that dates and counters do not hide a repeat.
-LABEL_CHARS = 200
-NUMBER = re.compile(r"\d+")
 OBSERVATIONS = (
     "host string, node bigint, parent bigint, depth int, is_style boolean, feature bigint, "
     "chars bigint"
@@ -134,8 +129,7 @@ def _observe(page: Page) -> list[tuple]:
     own, contents = Counter(), Counter()
     for number, text, _ in page.blocks:
         own[number] += len(text)
-        feature = digest(NUMBER.sub("0", text) if len(text) <= LABEL_CHARS else text)
-        contents[page.elements[number].node, feature] += len(text)
+        contents[page.elements[number].node, digest(text)] += len(text)
 
     places, styles, chars = {}, defaultdict(set), Counter()
     for element, total in zip(page.elements, page.totals(own)):
