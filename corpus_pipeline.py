@@ -5,6 +5,8 @@ All but the last return the columns of `documents` and drop any others. Nulls in
 and `n_chars` pass through, long texts are handled whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyforge.llm.queries import quality_by_source, training_pieces
 from tallyforge.llm.repeated_passages import remove_repeated_passages
 from tallyforge.llm.steps import store
 from tallyforge.operators.joins import broadcast_if_small
+from tallyforge.session import build_session
 from tallyforge.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = store(verdicts.where(~F.col("kept")).select("doc_id"))
     return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.out)
