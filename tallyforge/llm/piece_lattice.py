@@ -14,6 +14,7 @@ from tallyforge.llm.piece_model import PieceModel
 UNKNOWN_PENALTY = 10.0
 CHARACTERS_AT_ONCE = 2**18
 REMEMBERED_PAIR_BITS = 21
+WINDOW, WINDOW_OVERLAP = 512, 128
 NO_PIECE, INSIDE_PIECE = -1, -2
 
 
@@ -41,7 +42,10 @@ class Lattice:
             step = 1 + CHARACTERS_AT_ONCE // length
             for first in range(0, len(starts), step):
                 places = starts[first : first + step] + np.arange(length)[:, None]
-                pieces[places] = self._viterbi(points[places])
+                if self._merges and length > WINDOW:
+                    pieces[places] = np.apply_along_axis(self._in_windows, 0, points[places])
+                else:
+                    pieces[places] = self._viterbi(points[places])
 
         by_byte = pieces[characters_before[1:] - 1]
         unknown = by_byte == NO_PIECE
@@ -49,6 +53,23 @@ class Lattice:
         ids = np.where(unknown, self._model.byte_ids[data], by_byte)
         return Ragged(ids[emits], bounds_of(emits)[byte_bounds])
 
+    def _in_windows(self, points: np.ndarray) -> np.ndarray:
+        """`_viterbi` for one long BPE word, such as a run of dashes, whose windows tend to repeat.
+
+        Two paths that share a piece can be spliced there, since all their transitions stay allowed.
+        """
+        pieces, start, solved = np.empty(len(points), np.int32), 0, {}
+        while True:
+            window = points[start : start + WINDOW]
+            if (key := window.tobytes()) not in solved:
+                solved[key] = self._viterbi(window[:, None])[:, 0]
+            if start and solved[key][0] != pieces[start]:
+                return self._viterbi(points[:, None])[:, 0]
+            pieces[start : start + WINDOW] = solved[key]
+            if start + WINDOW >= len(points):
+                return pieces
+            start += np.flatnonzero(solved[key][:-WINDOW_OVERLAP] != INSIDE_PIECE)[-1]
+
     def _viterbi(self, points: np.ndarray) -> np.ndarray:
         """For equally long words, one per column: the piece that starts at each character."""
         length, count = points.shape

@@ -58,6 +58,12 @@ def test_tied_merges_of_runs_equal_the_library(model, words, library):
     assert encode_texts(model, words, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_words_equal_the_library(model, words, library):
+    unbroken = "".join(random.Random(0).choices("aeinrst", k=3000))
+    texts = ["x" * 300_001, " " * 5003, "the" * 999, unbroken]
+    assert encode_texts(model, words, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_unigram_paths_have_the_best_score():
     draw = random.Random(0)
     texts = {*" abc", *("".join(draw.choices(" abc", k=draw.randint(2, 5))) for _ in range(60))}
