@@ -22,7 +22,7 @@ from tallyforge.llm.neighbourhoods import (
     screen,
 )
 from tallyforge.llm.shingles import SHINGLE_WORDS, shingle_sets
-from tallyforge.llm.steps import map_batches, store, texts_of
+from tallyforge.llm.steps import map_batches, store, stores_result, texts_of
 
 THRESHOLD = 0.75
 MISS_RATE = 1e-5
@@ -32,6 +32,7 @@ BLOCK_SHINGLES = 500_000
 ROUNDING = 1e-9
 
 
+@stores_result
 def near_duplicate_groups(
     docs: DataFrame,
     threshold: float = THRESHOLD,

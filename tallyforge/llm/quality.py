@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import from_matrix, sigmoid, to_matrix
-from tallyforge.llm.steps import bounded_sample, map_batches, store
+from tallyforge.llm.steps import bounded_sample, map_batches, store, stores_result
 from tallyforge.llm.text_statistics import STATISTICS, text_statistics
 
 TRAINING_ROWS = 20_000
@@ -45,6 +45,7 @@ class Classifier(NamedTuple):
         return self.basis(statistics) @ self.weights
 
 
+@stores_result
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,

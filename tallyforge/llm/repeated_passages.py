@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.arrays import Ragged, bounds_of, mix, ranges, run_starts
 from tallyforge.llm.compact_windows import compact_windows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
-from tallyforge.llm.steps import map_batches, store, texts_of
+from tallyforge.llm.steps import map_batches, store, stores_result, texts_of
 
 # Verification compares shingles by the low half of their hashes.
 SHORT_HASH = np.dtype(np.uint32)
@@ -79,6 +79,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     )
 
 
+@stores_result
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Rows saying that words [`start`, `stop`) of `doc_id` repeat the earlier `source_id`."""
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())

@@ -22,7 +22,7 @@ from tallyforge.llm.neighbourhoods import (
     pivot_tiles,
     screen,
 )
-from tallyforge.llm.steps import bounded_sample, map_batches, store
+from tallyforge.llm.steps import bounded_sample, map_batches, store, stores_result
 from tallyforge.llm.vectors import finite_vectors
 
 THRESHOLD = 0.95
@@ -35,6 +35,7 @@ WIDTH_RANGE = (8, 32)
 ROUNDING = 1e-12
 
 
+@stores_result
 def embedding_duplicate_groups(
     embeddings: DataFrame,
     threshold: float = THRESHOLD,

@@ -1,6 +1,7 @@
 """The Spark steps that the corpus operators share: storing, sampling and mapping Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyforge.llm.arrays import run_starts
 from tallyforge.session import configured, task_count
-from tallyforge.workspace import materialize
+from tallyforge.workspace import materialize, scratch_folder, scratch_scope, write_table
 
 Compute = Callable[[pa.RecordBatch], Sequence]
 
@@ -43,6 +44,18 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator `store` its result and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        path = f"{scratch_folder(df.sparkSession, 'result')}/rows"
+        with scratch_scope(), configured(df.sparkSession, STORE_SETTINGS):
+            return write_table(operator(df, *arguments, **options), path)
+
+    return run
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size with its classes, which executors may not have."""
     return spark.sparkContext.broadcast(_ByValue(model))
