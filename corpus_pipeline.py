@@ -30,7 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id go too. Repeated rows share one fate, and a score of exactly 0.5 stays.
     """
     docs = docs.select(DOCUMENT_COLUMNS).dropna(subset="doc_id")
-    return _without_rejected(docs, quality_by_source(docs, read_table(spark, sf_dir, "labels")))
+    verdicts = quality_by_source(docs, read_table(spark, sf_dir, "labels"))
+    rejected = verdicts.where(~F.col("kept")).select("doc_id")
+    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts are copies of nothing. Repeated rows become one; rows without an id go.
     """
     docs = docs.select(DOCUMENT_COLUMNS).dropna(subset="doc_id")
-    kept = store(near_duplicate_groups(docs).where(F.col("kept")).select("doc_id"))
+    kept = near_duplicate_groups(docs).where(F.col("kept")).select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
@@ -86,11 +88,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = store(verdicts.where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_small(rejected), "doc_id", "left_anti")
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
