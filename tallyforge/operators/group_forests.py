@@ -24,7 +24,7 @@ from tallyforge.session import task_count
 from tallyforge.workspace import materialize
 
 TRAINING_ROWS_PER_KEY = 5_000
-CELLS_PER_BRANCH = 2_000
+CELLS_PER_BRANCH = 250
 QUESTIONS_PER_TASK = 20_000
 TREE_COLUMNS = "feature array<long>, threshold array<long>, child array<long>, value array<double>"
 # The chances that a row is drawn at most 0, 1, 2, ... times: a Poisson distribution with mean 1.
@@ -70,7 +70,9 @@ def fit_regressor(
     first split can deal the cells out to tasks. Every other split considers every feature.
     """
     features = other_columns(train, row_id, label)
-    drawn = train.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
+    # Even slices of neighbouring cells let a task add up its draws before they are shuffled.
+    sliced = train.repartitionByRange(task_count(train.sparkSession), *features, row_id)
+    drawn = sliced.withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
     drawn = drawn.withColumn("_chance", F.xxhash64(F.lit(forest.seed), row_id, "_tree") / 2.0**64)
     times = F.when(F.lit(False), 0)
     for count, chance in enumerate(DRAW_CHANCES):

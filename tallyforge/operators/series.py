@@ -201,8 +201,10 @@ def _outlines(blocks: DataFrame, series: Series) -> DataFrame:
         return F.get("_rows", F.array_position(counters, counter).cast("int") - 1)[series.time]
 
     first = F.array_min(counters)
+    section = quotient("_block", SECTION_FACTOR * _block_rows(blocks.sparkSession))
     outline = {
-        "_section": quotient("_block", SECTION_FACTOR * _block_rows(blocks.sparkSession)),
+        # A nullable join key would push a filter below the blocks' shuffle and end its reuse.
+        "_section": F.coalesce(section, F.lit(0)),
         "samples": F.size("_rows"),
         "_start": time_at(first),
         "_next": time_at(F.array_min(F.array_remove(counters, first))),

@@ -79,11 +79,11 @@ def grow(
         tree, point, node = tree[going], point[going], place[node[going]]
         if len(node):
             feature[splits], threshold[splits] = _best_splits(
-                points[point], ranks[point], node, weight[going], _steady(target[going]), drawn
+                points, ranks, point, node, weight[going], _steady(target[going]), drawn
             )
         levels.append((feature, threshold, np.where(splits, numbered + 2 * place, LEAF), value))
         node = 2 * node + (points[point, feature[splits][node]] > threshold[splits][node])
-        order = np.argsort(node, kind="stable")
+        order = _stable_order(node)
         tree, point, node = tree[order], point[order], node[order]
     return Trees(*(np.concatenate(part).ravel() for part in zip(*levels)))
 
@@ -91,6 +91,7 @@ def grow(
 def _best_splits(
     points: np.ndarray,
     ranks: np.ndarray,
+    point: np.ndarray,
     node: np.ndarray,
     weight: np.ndarray,
     target: np.ndarray,
@@ -98,25 +99,37 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the best of its `drawn` features and a threshold midway between two values."""
     rows, starts = np.arange(len(node)), np.flatnonzero(np.diff(node, prepend=-1))
+
+    def running(values: np.ndarray) -> np.ndarray:
+        sums = values.cumsum()
+        return sums - (sums[starts] - values[starts])[node]
+
     total = np.add.reduceat(weight, starts)[node]
     mean = np.add.reduceat(weight[:, None] * target, starts)[node] / total[:, None]
-    moments = np.column_stack([weight, weight[:, None] * (target - mean)])
+    residuals = (weight[:, None] * (target - mean)).T
     gains, thresholds = [], []
     for feature in drawn[node].T:
-        order = np.argsort(node << 32 | ranks[rows, feature], kind="stable")
-        running = np.vstack([0 * moments[0], moments[order].cumsum(axis=0)])
-        left, values = running[1:] - running[starts][node], points[order, feature]
-        balance = left[:, 0] * (total - left[:, 0])
-        gain = (left[:, 1:] ** 2).sum(axis=1) / np.maximum(balance, 1)
-        gain[(balance == 0) | (values == np.roll(values, -1))] = -1
-        gains.append(np.maximum.reduceat(np.nan_to_num(gain, copy=False), starts))
+        rank = ranks[point, feature]
+        order = _stable_order(node * len(ranks) + rank)
+        left = running(weight[order])
+        balance = left * (total - left)
+        gain = sum(running(own[order]) ** 2 for own in residuals) / np.maximum(balance, 1)
+        gain[np.isnan(gain)] = 0
+        gain[(balance == 0) | (np.diff(rank[order], append=0) == 0)] = -1
+        gains.append(np.maximum.reduceat(gain, starts))
         at = np.maximum.reduceat(np.where(gain == gains[-1][node], rows, 0), starts)
-        low, high = values[at], values.take(at + 1, mode="clip")
+        low, high = (points[point[order.take(at + n, mode="clip")], feature[at]] for n in (0, 1))
         thresholds.append((low >> 1) + (high >> 1) + (low & high & 1))
     nodes, best = np.arange(len(starts)), _steady(np.array(gains)).argmax(axis=0)
     return drawn[nodes, best], np.array(thresholds)[best, nodes]
 
 
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of small integers; sorting values is several times faster."""
+    bits = len(keys).bit_length()
+    return np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
+
+
 def _varies(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(values, starts) < np.maximum.reduceat(values, starts)
 

@@ -78,7 +78,9 @@ def analysed_pages(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> D
 
 def scored_first_comments(pages: DataFrame, lexicon: DataFrame | None, limit: int) -> DataFrame:
     """The stored comments of `analysed_pages`. Unreadable pages are reported."""
-    with configured(pages.sparkSession, {EARLY_TRIM_SETTING: limit}):
+    # Scoring is costly per byte, so even small parts of the shuffle are worth a task.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    with configured(pages.sparkSession, {EARLY_TRIM_SETTING: limit, **small_tasks}):
         rows = materialize(analysed_pages(pages, lexicon, limit))
     unreadable = rows.where(is_unreadable()).select("video_id", "page_id", "state")
     report(unreadable, "unreadable_pages", "Unreadable pages")

@@ -82,7 +82,7 @@ def _sole_object(body: Column) -> Column:
     Spark's parsers ignore whatever follows the first value, so the body is parsed as the first
     element of an array. The second and last must hold the body's hash, which it cannot supply.
     """
-    marker = F.sha1(body)
+    marker = F.hex(F.xxhash64(body))
     wrapped = F.concat(F.lit("["), body, F.lit(',{"endOfBody":"'), marker, F.lit('"}]'))
 
     def with_threads(page: Column) -> Column:

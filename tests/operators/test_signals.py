@@ -98,7 +98,7 @@ def test_one_long_series_is_filtered_in_many_tasks_from_one_scan(spark):
     assert sorted(row.id for row in rows) == list(range(20_000))
     assert {(row.idx - row.id, row.samples, row.fs) for row in rows} == {(0, 20_000, 8)}
     assert np.bincount([row.task for row in rows]).max() < len(rows) / 4
-    assert "ReusedExchange" in physical_plan(placed)
+    assert physical_plan(placed).partition("Initial Plan")[0].count("Range (0, 20000") == 1
 
 
 @pytest.mark.parametrize(("first_gap", "jump"), [(1e-5, 1), (2e-3, 3), (0.02, 100_000)])
