@@ -22,7 +22,7 @@ from tallyforge.llm.neighbourhoods import (
     screen,
 )
 from tallyforge.llm.shingles import SHINGLE_WORDS, shingle_sets
-from tallyforge.llm.steps import map_batches, store, stores_result, texts_of
+from tallyforge.llm.steps import map_batches, map_groups, store, stores_result, texts_of
 
 THRESHOLD = 0.75
 MISS_RATE = 1e-5
@@ -90,10 +90,9 @@ def _find_links(
 ) -> DataFrame:
     """Edges that span the same components as all links between the sketched documents."""
 
-    def confirmed(tiles: DataFrame, sources: DataFrame) -> DataFrame:
-        with_sketches = tiles.join(sketches.drop("digest"), "id")
-        likely = screen(with_sketches, partial(_may_link, threshold))
-        return link(likely.join(sources, "id"), partial(_links, threshold, width))
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        likely = screen(tiles.join(sketches.drop("digest"), "id"), partial(_may_link, threshold))
+        return link(likely.join(candidates, "id"), partial(_links, threshold, width))
 
     share = F.least(F.col("n_shingles") / BLOCK_SHINGLES + 1 / block_documents, F.lit(0.5))
     costs = sketches.groupBy("id").agg(F.max(share).alias("cost"))
@@ -101,11 +100,10 @@ def _find_links(
     candidates = store(texts.join(members.select("id"), "id", "left_semi").distinct())
 
     around_pivots = store(pivot_tiles(members))
-    crowd = store(candidates.join(around_pivots.select("id"), "id", "left_semi"))
-    groups = pivot_groups(confirmed(around_pivots, crowd))
-    hopeless = around_pivots.join(_loners(crowd, threshold, width), "id").select("pivot", "id")
-    hopeful = store(members.join(hopeless, ["pivot", "id"], "left_anti"))
-    links = confirmed(pair_tiles(hopeful, groups), candidates)
+    groups = pivot_groups(confirmed(around_pivots))
+    loners = _loners(around_pivots.join(candidates, "id"), threshold, width)
+    hopeful = store(members.join(loners, ["pivot", "id"], "left_anti"))
+    links = confirmed(pair_tiles(hopeful, groups))
     return links.select("id", "root").union(groups)
 
 
@@ -121,23 +119,33 @@ def _band_index(sketches: DataFrame, threshold: float) -> DataFrame:
     return keyed.select("id", F.posexplode("keys").alias("band", "key"))
 
 
-def _loners(crowd: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The documents with so many shingles of their own that none in `crowd` can link with them.
+def _loners(around_pivots: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The members with so many shingles of their own that none of a neighbourhood links with them.
 
-    Common boilerplate fills buckets with such documents. Ruling them out takes linear time.
+    Common boilerplate fills buckets with such documents. Ruling them out takes linear time, and
+    only the shingles that the pivot lacks have to be counted.
     """
 
-    def compute(batch: pa.RecordBatch) -> Sequence:
-        sets = shingle_sets(batch["text"], width)
-        owners = sets.owners()
-        return batch["id"].take(owners), sets.sizes()[owners], sets.values.view(np.int64)
+    def compute(tile: pa.RecordBatch) -> Sequence:
+        sets, pivot = shingle_sets(tile["text"], width), tile["pivot"][0].as_py()
+        ids, owners = tile["id"].to_numpy(), sets.owners()
+        extra = ~np.isin(sets.values, sets.values[ids[owners] == pivot])
+        shingles, at, holders = np.unique(sets.values[extra], return_index=True, return_counts=True)
+        row = owners[extra][at]
+        pivots = np.full(len(row), pivot)
+        return pivots, shingles.view(np.int64), holders, ids[row], sets.sizes()[row]
 
-    shingles = map_batches(crowd, compute, "id bigint, size bigint, shingle bigint")
-    holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size")
+    schema = "pivot bigint, shingle bigint, holders bigint, id bigint, size bigint"
+    return (
+        map_groups(around_pivots, "tile", compute, schema)
+        .groupBy("pivot", "shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.min(own).alias(own) for own in ("id", "size")))
+        .where(F.col("holders") == 1)
+        .groupBy("pivot", "id", "size")
+        .count()
+        .where(1 - F.col("count") / F.col("size") < threshold - ROUNDING)
+        .select("pivot", "id")
     )
-    own = holders.where(F.col("holders") == 1).groupBy("id", "size").count()
-    return own.where(1 - F.col("count") / F.col("size") < threshold - ROUNDING).select("id")
 
 
 def _may_link(
