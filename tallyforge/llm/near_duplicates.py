@@ -23,6 +23,7 @@ from tallyforge.llm.neighbourhoods import (
 )
 from tallyforge.llm.shingles import SHINGLE_WORDS, shingle_sets
 from tallyforge.llm.steps import map_batches, map_groups, store, stores_result, texts_of
+from tallyforge.operators.joins import broadcast_if_small
 
 THRESHOLD = 0.75
 MISS_RATE = 1e-5
@@ -91,13 +92,15 @@ def _find_links(
     """Edges that span the same components as all links between the sketched documents."""
 
     def confirmed(tiles: DataFrame) -> DataFrame:
-        likely = screen(tiles.join(sketches.drop("digest"), "id"), partial(_may_link, threshold))
+        likely = screen(tiles.join(registers, "id"), partial(_may_link, threshold))
         return link(likely.join(candidates, "id"), partial(_links, threshold, width))
 
     share = F.least(F.col("n_shingles") / BLOCK_SHINGLES + 1 / block_documents, F.lit(0.5))
     costs = sketches.groupBy("id").agg(F.max(share).alias("cost"))
     members = find_neighbourhoods(_band_index(sketches, threshold), costs)
-    candidates = store(texts.join(members.select("id"), "id", "left_semi").distinct())
+    wanted = broadcast_if_small(store(members.select("id").distinct()))
+    registers = store(sketches.drop("digest").join(wanted, "id", "left_semi"))
+    candidates = store(texts.join(wanted, "id", "left_semi").distinct())
 
     around_pivots = store(pivot_tiles(members))
     groups = pivot_groups(confirmed(around_pivots))
