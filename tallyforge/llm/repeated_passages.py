@@ -23,6 +23,7 @@ from tallyforge.llm.arrays import Ragged, bounds_of, mix, ranges, run_starts
 from tallyforge.llm.compact_windows import compact_windows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
 from tallyforge.llm.steps import map_batches, store, stores_result, texts_of
+from tallyforge.operators.joins import broadcast_if_small
 
 # Verification compares shingles by the low half of their hashes.
 SHORT_HASH = np.dtype(np.uint32)
@@ -66,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     passages = find_repeated_passages(docs, rules)
     listed = F.sort_array(F.collect_list(F.struct("start", "stop", "source_id")))
-    found = passages.groupBy("doc_id").agg(listed.alias("passages"))
+    found = broadcast_if_small(store(passages.groupBy("doc_id").agg(listed.alias("passages"))))
     rows = docs.drop("passages", "removed_words").join(found, "doc_id", "left")
     cut = F.arrow_udf(_cut, "text string, words bigint")
     shortened = cut(F.when(F.col("passages").isNotNull(), F.col("text").cast("string")), "passages")
@@ -96,7 +97,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         .where(F.col("doc_id") > F.col("source_id"))
         .select("doc_id", "start", (F.col("start") + rules.min_words).alias("stop"), "source_id")
     )
-    return store(_merge_intervals(verified.unionByName(exact), ["doc_id", "source_id"]))
+    return _merge_intervals(verified.unionByName(exact), ["doc_id", "source_id"])
 
 
 def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -139,7 +140,7 @@ def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
     familiar = _covered(matches, ["doc_id"], rules.hashes - rules.votes + 1)
     stretches = _merge_intervals(familiar, ["doc_id"]).groupBy("doc_id")
     suspects = stretches.agg(F.collect_list(F.array("start", "stop")).alias("familiar"))
-    suspects = suspects.join(_candidates(texts, matches, rules), "doc_id", "full")
+    suspects = store(suspects.join(_candidates(texts, matches, rules), "doc_id", "full"))
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         shingles = shingle_sequences(batch["text"], rules.shingle_words).split()
@@ -158,7 +159,8 @@ def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
         "doc_id bigint, passages array<struct<start int, stop int, source_id bigint>>, "
         "start array<int>, fingerprint array<bigint>"
     )
-    return map_batches(texts.join(suspects, "doc_id"), compute, schema)
+    suspect_texts = _texts_for(texts, suspects.select("doc_id"))
+    return map_batches(suspect_texts.join(suspects, "doc_id"), compute, schema)
 
 
 def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -178,8 +180,7 @@ def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> Da
         values, bounds = shingle_sequences(batch["text"], rules.shingle_words)
         return batch["doc_id"], Ragged(values.astype(SHORT_HASH), bounds).to_binary()
 
-    source_ids = wanted.select(F.col("source_id").alias("doc_id")).distinct()
-    source_texts = texts.join(source_ids, "doc_id", "left_semi")
+    source_texts = _texts_for(texts, store(wanted.select("source_id").distinct()))
     sources = store(map_batches(source_texts, compute, "source_id bigint, shingles binary"))
     start, stop = (F.col(name) * SHORT_HASH.itemsize for name in ("start", "stop"))
     excerpt = F.substring("shingles", start + 1, stop - start)
@@ -194,6 +195,11 @@ def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> Da
     )
 
 
+def _texts_for(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of stored `ids`. While those fit a broadcast, no other text is shuffled."""
+    return texts.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
+
+
 def _covered(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
     """The interval join, as a sweep: stretches that lie in at least `depth` intervals of a key."""
     ends = [
