@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm import hyperminhash
-from tallyforge.llm.arrays import from_matrix, ranges, to_matrix
+from tallyforge.llm.arrays import Ragged, bounds_of, from_binary, from_matrix, ranges, to_matrix
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.neighbourhoods import (
     find_neighbourhoods,
@@ -30,6 +30,7 @@ MISS_RATE = 1e-5
 STANDARD_ERRORS = 5
 BLOCK_DOCUMENTS = 192
 BLOCK_SHINGLES = 500_000
+TILES_PER_SHARD = 4
 ROUNDING = 1e-9
 
 
@@ -104,7 +105,9 @@ def _find_links(
 
     around_pivots = store(pivot_tiles(members))
     groups = pivot_groups(confirmed(around_pivots))
-    loners = _loners(around_pivots.join(candidates, "id"), threshold, width)
+    # Common boilerplate crowds buckets with documents that share too little to link with any.
+    counted = _own_shingles(around_pivots.join(candidates, "id"), width).join(registers, "id")
+    loners = counted.where(1 - F.col("own") / F.col("n_shingles") < threshold - ROUNDING)
     hopeful = store(members.join(loners, ["pivot", "id"], "left_anti"))
     links = confirmed(pair_tiles(hopeful, groups))
     return links.select("id", "root").union(groups)
@@ -122,33 +125,33 @@ def _band_index(sketches: DataFrame, threshold: float) -> DataFrame:
     return keyed.select("id", F.posexplode("keys").alias("band", "key"))
 
 
-def _loners(around_pivots: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The members with so many shingles of their own that none of a neighbourhood links with them.
+def _own_shingles(around_pivots: DataFrame, width: int) -> DataFrame:
+    """Per `pivot` and `id`: how many shingles no other member of the neighbourhood has, as `own`.
 
-    Common boilerplate fills buckets with such documents. Ruling them out takes linear time, and
-    only the shingles that the pivot lacks have to be counted.
+    Only those that the pivot lacks are shuffled, packed into shards of a few tiles' worth.
     """
 
-    def compute(tile: pa.RecordBatch) -> Sequence:
+    def deal(tile: pa.RecordBatch) -> Sequence:
         sets, pivot = shingle_sets(tile["text"], width), tile["pivot"][0].as_py()
-        ids, owners = tile["id"].to_numpy(), sets.owners()
-        extra = ~np.isin(sets.values, sets.values[ids[owners] == pivot])
-        shingles, at, holders = np.unique(sets.values[extra], return_index=True, return_counts=True)
-        row = owners[extra][at]
-        pivots = np.full(len(row), pivot)
-        return pivots, shingles.view(np.int64), holders, ids[row], sets.sizes()[row]
-
-    schema = "pivot bigint, shingle bigint, holders bigint, id bigint, size bigint"
-    return (
-        map_groups(around_pivots, "tile", compute, schema)
-        .groupBy("pivot", "shingle")
-        .agg(F.sum("holders").alias("holders"), *(F.min(own).alias(own) for own in ("id", "size")))
-        .where(F.col("holders") == 1)
-        .groupBy("pivot", "id", "size")
-        .count()
-        .where(1 - F.col("count") / F.col("size") < threshold - ROUNDING)
-        .select("pivot", "id")
-    )
+        holders = tile["id"].to_numpy()[sets.owners()]
+        extra = np.flatnonzero(~np.isin(sets.values, sets.values[holders == pivot]))
+        shard_of = sets.values[extra] % (1 + tile["blocks"][0].as_py() // TILES_PER_SHARD)
+        shards, sizes = np.unique(shard_of.astype(np.int64), return_counts=True)
+        extra, bounds = extra[np.argsort(shard_of)], bounds_of(sizes)
+        packed = (Ragged(own[extra], bounds).to_binary() for own in (sets.values, holders))
+        return np.full(len(shards), pivot), shards, *packed
+
+    def count(shard: pa.RecordBatch) -> Sequence:
+        hashes, holders = (from_binary(shard[name], np.int64).values for name in ("hashes", "ids"))
+        _, first, copies = np.unique(hashes, return_index=True, return_counts=True)
+        ids, own = np.unique(holders[first[copies == 1]], return_counts=True)
+        return np.full(len(ids), shard["pivot"][0].as_py()), ids, own
+
+    schema = "pivot bigint, shard bigint, hashes binary, ids binary"
+    dealt = map_groups(around_pivots, "tile", deal, schema)
+    keyed = dealt.withColumn("shard", F.xxhash64("pivot", "shard"))
+    counts = map_groups(keyed, "shard", count, "pivot bigint, id bigint, own bigint")
+    return counts.groupBy("pivot", "id").agg(F.sum("own").alias("own"))
 
 
 def _may_link(

@@ -43,7 +43,7 @@ def find_neighbourhoods(index: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that pair each block of a crowded neighbourhood with its pivot."""
+    """Tiles that pair each of the `blocks` of a crowded neighbourhood with its pivot."""
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("cost")).alias("blocks"))
     crowded = members.join(store(sizes.where(F.col("blocks") > 1)), "pivot")
     is_pivot = F.col("id") == F.col("pivot")
@@ -56,11 +56,12 @@ def pivot_tiles(members: DataFrame) -> DataFrame:
         "pivot",
         "id",
         "bands",
+        "blocks",
     )
 
 
 def pivot_groups(links: DataFrame) -> DataFrame:
-    """From the links found in `pivot_tiles`, give each `id` one `group`: its smallest pivot."""
+    """Give each `id` that matched one or more pivots a single `group`: the smallest of them."""
     return store(links.groupBy("id").agg(F.min("pivot").alias("group")))
 
 
