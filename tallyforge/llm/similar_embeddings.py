@@ -1,12 +1,13 @@
 """Near-duplicate embeddings: Hamming tables propose pairs and the original vectors decide."""
 
 import math
+import operator
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import from_lists, from_matrix, to_matrix
@@ -22,7 +23,7 @@ from tallyforge.llm.neighbourhoods import (
     pivot_tiles,
     screen,
 )
-from tallyforge.llm.steps import bounded_sample, map_batches, store, stores_result
+from tallyforge.llm.steps import bounded_sample, map_batches, map_groups, store, stores_result
 from tallyforge.llm.vectors import finite_vectors
 
 THRESHOLD = 0.95
@@ -86,12 +87,7 @@ def _find_links(
     costs = vectors.select("id", F.lit(1 / block_vectors).alias("cost"))
     members = find_neighbourhoods(index, costs)
 
-    # Vectors within half the angle of one pivot all link with each other, so they are only counted.
-    half_angle = math.sqrt((1 + threshold) / 2) + ROUNDING
-    around_pivots = pivot_tiles(members).join(vectors, "id")
-    balls = pivot_groups(
-        link(around_pivots, partial(_within_angle, half_angle))
-    )
+    balls = _balls(store(pivot_tiles(members).join(vectors, "id")), threshold)
     tiles = pair_tiles(members, balls).join(codes, "id")
     near = partial(_first_near_meeting, coder.radius)
 
@@ -110,6 +106,36 @@ def _find_links(
     return links.select("id", "root").union(balls), partners
 
 
+def _balls(around_pivots: DataFrame, threshold: float) -> DataFrame:
+    """Put the vectors within half the linking angle of a crowd's centre into one `group`.
+
+    They all link with each other, so their links can be counted without comparing them.
+    """
+
+    def add_up(tile: pa.RecordBatch) -> Sequence:
+        vectors, pivot = from_lists(tile["vector"]), tile["id"].index(tile["pivot"][0]).as_py()
+        units = unit_rows(vectors, vectors.sizes()[pivot])
+        return tile["pivot"][:1], [units[units @ units[pivot] >= threshold].sum(axis=0)]
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), operator.add)
+
+    centres = store(
+        map_groups(around_pivots, "tile", add_up, "pivot bigint, total array<double>")
+        .select("pivot", F.posexplode("total").alias("axis", "total"))
+        .groupBy("pivot", "axis")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("pivot")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"].alias("centre"))
+    )
+    norms = F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    inside = dot("vector", "centre") > (math.sqrt((1 + threshold) / 2) + ROUNDING) * norms
+    members = pivot_groups(around_pivots.join(centres, "pivot").where(inside))
+    firsts = store(members.groupBy("group").agg(F.min("id").alias("first")))
+    return store(members.join(firsts, "group").select("id", F.col("first").alias("group")))
+
+
 def _fit(vectors: DataFrame, threshold: float, recall: float, training_rows: int) -> Coder:
     drawn = bounded_sample(vectors, "id", training_rows).toArrow()["vector"].combine_chunks()
     if not len(drawn):
