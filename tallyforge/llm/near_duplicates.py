@@ -56,8 +56,8 @@ def near_duplicate_groups(
     sketches = store(sketch_texts(texts, shingle_words))
     filled = sketches.where(F.col("n_shingles") > 0)
     originals = store(filled.groupBy("digest").agg(F.min("id").alias("original")))
-    distinct = filled.join(originals.select(F.col("original").alias("id")), "id", "left_semi")
-    edges = _find_links(store(distinct), texts, threshold, shingle_words, block_documents)
+    leading = filled.join(originals.select(F.col("original").alias("id")), "id", "left_semi")
+    edges = _find_links(store(leading.distinct()), texts, threshold, shingle_words, block_documents)
     components = connected_components(edges).withColumnRenamed("id", "original")
 
     documents = sketches.select("id", "n_shingles", "digest").distinct()
