@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyforge.plans.integers.sql import CSV_REJECTED_LINES
-from tallyforge.sources.stored import MergeTable
+from tallyforge.sources.stored import MergeTable, PartitionedTable
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming import jobs, queries, sql
 from tests.support import brute_force
@@ -95,3 +95,23 @@ def test_gait_is_corrected_by_late_packets(survive_a_crash, odd_dir):
 
 def test_replayed_gait_equals_that_of_whole_recordings(spark, sample_dir):
     assert_rows(queries.stream_gait_metrics(spark, sample_dir), whole_recording_gait(sample_dir))
+
+
+def test_after_many_batches_a_stream_opens_only_the_history_it_needs(spark, tmp_path, monkeypatch):
+    inbox, opened, scan = tmp_path / "inbox", [], PartitionedTable.scan
+    inbox.mkdir()
+    for day in range(20):
+        forecast = (day, 1, at(24 * day), 10.0, 0.1, at(-24))
+        write_table(inbox / f"{day}.parquet", "hourly_load", [forecast])
+
+    def watched_scan(table, commits, parts="*"):
+        rows = scan(table, commits, parts)
+        if parts != "*":
+            opened.append((len(commits), len(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "scan", watched_scan)
+    job = jobs.LoadSchedules(spark, f"{tmp_path}/job")
+    job.start(str(inbox), files_per_batch=1, availableNow=True).awaitTermination()
+    assert job.result().count() == 20
+    assert opened == [(batch.bit_count(), 1) for batch in range(1, 21)]
