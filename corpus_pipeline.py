@@ -16,6 +16,7 @@ from tallyforge.llm.queries import quality_by_source, training_pieces
 from tallyforge.llm.repeated_passages import remove_repeated_passages
 from tallyforge.llm.steps import store
 from tallyforge.operators.joins import broadcast_if_small
+from tallyforge.reporting import LOG
 from tallyforge.session import build_session
 from tallyforge.sources.tables import read_table
 
@@ -38,9 +39,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that fit none of the languages labelled in `docs`, or have no letter.
 
-    Each row is judged on its own text, and a score of exactly the minimum stays.
+    Each row is judged on its own text, and a score of exactly the minimum stays. If no document
+    has a label, there is nothing to judge by and all stay.
     """
-    identified = identify_language(docs.select(DOCUMENT_COLUMNS), fit_language_model(docs))
+    docs, model = docs.select(DOCUMENT_COLUMNS), fit_language_model(docs)
+    if not model.languages:
+        LOG.warning("No document names its language, so none is dropped for it.")
+        return docs
+    identified = identify_language(docs, model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
 
 
