@@ -63,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Null, empty and short texts and rows without an id stay as they are. Long texts are searched
     whole. A full copy becomes empty. Repeats within one document stay, and repeated rows count as
-    one document and are cut alike. An empty table gives an empty result.
+    one document and are cut alike. A span that ties with the threshold is a repeat. An empty table
+    gives an empty result.
     """
     passages = find_repeated_passages(docs, rules)
     listed = F.sort_array(F.collect_list(F.struct("start", "stop", "source_id")))

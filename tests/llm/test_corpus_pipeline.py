@@ -54,6 +54,12 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample_dir):
         assert stage(spark, docs.limit(0), sample_dir).count() == 0
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, sample_dir, caplog):
+    docs = spark.createDataFrame([document(1, prose(1), None)], DOCUMENTS)
+    assert corpus_pipeline.keep_known_languages(spark, docs, sample_dir).count() == 1
+    assert "names its language" in caplog.text
+
+
 def test_sample_keeps_good_documents_and_no_junk(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).select("doc_id", F.lit(1).alias("packed"))
     labelled = read_table(spark, sample_dir, "labels").join(packed.distinct(), "doc_id", "left")
