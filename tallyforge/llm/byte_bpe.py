@@ -2,6 +2,7 @@
 
 import json
 import string
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,18 @@ class ByteBpeEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for batches of texts."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        vocabulary = tokenizer.get_vocab()
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[list(SPACE_LEADS)] = False
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            token_bytes[number] = len(token.content.encode())
             self._opens_word[token.content.encode()[0]] = False
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(partial(_encode_words, tokenizer, token_bytes))
 
     def encode(self, column: pa.Array) -> Ragged:
         """The ids of each text, which must be valid UTF-8. Null is empty."""
@@ -56,19 +57,20 @@ class ByteBpeEncoder:
         ends_word = _among(AFTER_LETTERS)[here] & _among(string.ascii_letters.encode())[before]
         return self._cache.encode(texts, at[starts_word | ends_word])
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        strings = words.cast(pa.string()).to_pylist()
-        parts = []
-        for start in range(0, len(strings), WORDS_PER_CALL):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [strings[start : start + WORDS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            parts.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(parts)
-        reached = bounds_of(self._token_bytes[ids])
-        return Ragged(ids, np.searchsorted(reached, from_binary(words).bounds))
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> Ragged:
+    strings = words.cast(pa.string()).to_pylist()
+    parts = []
+    for start in range(0, len(strings), WORDS_PER_CALL):
+        (encoding,) = tokenizer.encode_batch_fast(
+            [strings[start : start + WORDS_PER_CALL]],
+            is_pretokenized=True,
+            add_special_tokens=False,
+        )
+        parts.append(np.array(encoding.ids, np.int32))
+    ids = np.concatenate(parts)
+    reached = bounds_of(token_bytes[ids])
+    return Ragged(ids, np.searchsorted(reached, from_binary(words).bounds))
 
 
 def _among(members: bytes) -> np.ndarray:

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import from_binary, to_strings
-from tallyforge.llm.steps import broadcast_model, map_batches, map_groups, store, uniform
+from tallyforge.llm.steps import (
+    add_columns,
+    broadcast_model,
+    map_batches,
+    map_groups,
+    store,
+    uniform,
+)
 from tallyforge.reporting import DataError
 
 UNDETERMINED = "und"
@@ -100,14 +107,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with the three names are replaced.
     """
     shared = broadcast_model(docs.sparkSession, model)
-    fields = {"lang_pred": pa.string(), "score": pa.float64(), "family": pa.string()}
 
-    @F.arrow_udf("lang_pred string, score double, family string")
-    def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.predict, to_strings(texts)), pa.struct(fields))
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        return list(zip(*map(shared.value.predict, to_strings(batch["text"]))))
 
-    prediction = predict(F.col("text").cast("string"))
-    return docs.withColumns({name: prediction[name] for name in fields})
+    return add_columns(docs, compute, "lang_pred string, score double, family string")
 
 
 def fit_language_model(

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tallyforge.llm.arrays import Ragged, bounds_of, ranges
 from tallyforge.llm.bin_slack import minimum_slack_patterns
 from tallyforge.llm.byte_bpe import ByteBpeEncoder, require_byte_level
-from tallyforge.llm.steps import arrow_schema, broadcast_model, small_batches, store, texts_of
+from tallyforge.llm.steps import (
+    arrow_schema,
+    broadcast_model,
+    map_tasks,
+    small_batches,
+    store,
+    texts_of,
+)
 from tallyforge.llm.word_cache import ENCODING_BYTES
 from tallyforge.operators.joins import broadcast_if_small
 from tallyforge.operators.ordering import sum_before
@@ -129,7 +136,7 @@ def _tokenised_pieces(
             yield pa.record_batch(columns, schema=arrow)
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(tokenise, schema).withColumn("part", F.spark_partition_id())
+    return map_tasks(texts, tokenise, schema).withColumn("part", F.spark_partition_id())
 
 
 def _plan_slots(histogram: Mapping[int, int], capacity: int, max_slack: int) -> pa.Table:

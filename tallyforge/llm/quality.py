@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import from_matrix, sigmoid, to_matrix
-from tallyforge.llm.steps import bounded_sample, map_batches, store, stores_result
+from tallyforge.llm.steps import add_columns, bounded_sample, map_batches, store, stores_result
 from tallyforge.llm.text_statistics import STATISTICS, text_statistics
 
 TRAINING_ROWS = 20_000
@@ -69,12 +69,11 @@ def score_quality(
     measured = store(_measure(docs, host, path))
     classifier = fit_classifier(measured.where(~F.col("blank")), labels, training_rows)
 
-    @F.arrow_udf("double")
-    def evidence(statistics: pa.Array) -> pa.Array:
-        return pa.array(classifier.evidence(to_matrix(statistics, np.float32)))
+    def evidence(batch: pa.RecordBatch) -> Sequence:
+        return [classifier.evidence(to_matrix(batch["statistics"], np.float32))]
 
     judged = store(
-        measured.withColumn("evidence", evidence("statistics"))
+        add_columns(measured, evidence, "evidence double", sized_by="statistics")
         .withColumn("text_score", _probability(F.col("evidence") + classifier.base_log_odds))
         .drop("statistics")
     )

@@ -54,7 +54,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages of 50 words or more that an earlier one holds."""
-    return remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    shortened = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    return shortened.select("doc_id", "text", "removed_words", "passages")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

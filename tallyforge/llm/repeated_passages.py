@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.arrays import Ragged, bounds_of, mix, ranges, run_starts
 from tallyforge.llm.compact_windows import compact_windows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
-from tallyforge.llm.steps import map_batches, store, stores_result, texts_of
+from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of
 from tallyforge.operators.joins import broadcast_if_small
 
 # Verification compares shingles by the low half of their hashes.
@@ -70,15 +70,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     listed = F.sort_array(F.collect_list(F.struct("start", "stop", "source_id")))
     found = broadcast_if_small(store(passages.groupBy("doc_id").agg(listed.alias("passages"))))
     rows = docs.drop("passages", "removed_words").join(found, "doc_id", "left")
-    cut = F.arrow_udf(_cut, "text string, words bigint")
-    shortened = cut(F.when(F.col("passages").isNotNull(), F.col("text").cast("string")), "passages")
-    return rows.withColumns(
-        {
-            "text": F.coalesce(shortened["text"], "text"),
-            "passages": F.coalesce("passages", F.array()),
-            "removed_words": shortened["words"],
-        }
-    )
+    listed_rows = rows.withColumn("passages", F.coalesce("passages", F.array()))
+    return add_columns(listed_rows, _cut, "text string, removed_words bigint")
 
 
 @stores_result
@@ -262,14 +255,12 @@ def _doubtful_spans(
     return starts.astype(np.int32), sums[starts + rules.width] - sums[starts]
 
 
-def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    rows = [
-        _cut_text(texts.slice(row, 1), own) if own else (None, 0)
-        for row, own in enumerate(passages.to_pylist())
-    ]
-    shortened = pa.array([text for text, _ in rows], pa.binary()).view(pa.string())
-    removed = pa.array([words for _, words in rows], pa.int64())
-    return pa.StructArray.from_arrays([shortened, removed], ["text", "words"])
+def _cut(batch: pa.RecordBatch) -> Sequence:
+    texts, removed = batch["text"].cast(pa.binary()).to_pylist(), [0] * len(batch)
+    for row, passages in enumerate(batch["passages"].to_pylist()):
+        if passages:
+            texts[row], removed[row] = _cut_text(batch["text"].slice(row, 1), passages)
+    return pa.array(texts, pa.binary()).view(pa.string()), removed
 
 
 def _cut_text(text: pa.Array, passages: list[dict]) -> tuple[bytes, int]:

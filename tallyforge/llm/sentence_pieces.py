@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tallyforge.llm.arrays import Ragged, bounds_of, from_binary
 from tallyforge.llm.piece_lattice import Lattice, MergeHistories
 from tallyforge.llm.piece_model import PieceModel
-from tallyforge.llm.steps import arrow_schema, broadcast_model, map_batches, small_batches, texts_of
+from tallyforge.llm.steps import (
+    arrow_schema,
+    broadcast_model,
+    map_batches,
+    map_tasks,
+    small_batches,
+    texts_of,
+)
 from tallyforge.llm.word_cache import ENCODING_BYTES, WordCache
 
 
@@ -41,7 +48,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], ids, ids.value_lengths(), exact], schema=arrow)
 
     valid = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    return texts_of(docs).withColumn("text", valid).mapInArrow(encode, schema)
+    return map_tasks(texts_of(docs).withColumn("text", valid), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyforge.session import configured, task_count
 from tallyforge.workspace import materialize, scratch_folder, scratch_scope, write_table
 
 Compute = Callable[[pa.RecordBatch], Sequence]
+Schema = StructType | str
 
 BATCH_BYTES = 2**20
 ROW_BYTES = 512
@@ -83,7 +84,20 @@ def small_batches(
             yield part
 
 
-def map_batches(df: DataFrame, compute: Compute, schema: str, sized_by: str = "text") -> DataFrame:
+def map_tasks(df: DataFrame, run: Callable[[Iterator], Iterator], schema: Schema) -> DataFrame:
+    """`mapInArrow`, after which the worker gives back its memory, as it may idle beside others."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return df.mapInArrow(run_and_release, schema)
+
+
+def map_batches(
+    df: DataFrame, compute: Compute, schema: Schema, sized_by: str = "text"
+) -> DataFrame:
     """Apply `compute` to small batches of rows. It returns the columns of `schema`."""
     arrow = arrow_schema(schema)
 
@@ -91,7 +105,19 @@ def map_batches(df: DataFrame, compute: Compute, schema: str, sized_by: str = "t
         for batch in small_batches(batches, sized_by):
             yield pa.record_batch(list(compute(batch)), schema=arrow)
 
-    return df.mapInArrow(run, schema)
+    return map_tasks(df, run, schema)
+
+
+def add_columns(df: DataFrame, compute: Compute, schema: str, sized_by: str = "text") -> DataFrame:
+    """`map_batches` that keeps the columns of `df`, except for those that `schema` replaces."""
+    added = StructType.fromDDL(schema)
+    kept = df.drop(*added.names).schema
+    return map_batches(
+        df,
+        lambda batch: [*batch.select(kept.names).columns, *compute(batch)],
+        StructType([*kept, *added]),
+        sized_by,
+    )
 
 
 def map_groups(df: DataFrame, key: str, compute: Compute, schema: str) -> DataFrame:
@@ -116,11 +142,11 @@ def map_groups(df: DataFrame, key: str, compute: Compute, schema: str) -> DataFr
             yield pa.concat_batches(pending)
 
     grouped = df.repartition(task_count(df.sparkSession), key).sortWithinPartitions(key)
-    return grouped.mapInArrow(run, schema)
+    return map_tasks(grouped, run, schema)
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
+def arrow_schema(schema: Schema) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
