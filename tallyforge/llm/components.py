@@ -1,5 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     runs until every component is a star, however long its paths were.
     """
     edges = store(_downward(edges, *edges.columns))
+    steps = cycle([_small_star, _large_star])
     while not _are_stars(edges):
-        edges = store(_large_star(edges))
-        if _are_stars(edges):
-            break
-        edges = store(_small_star(edges))
+        edges = store(next(steps)(edges))
     return edges.toDF("id", "component_id")
 
 

@@ -100,7 +100,7 @@ def screen(tiles: DataFrame, test: PairTest) -> DataFrame:
 def link(tiles: DataFrame, test: PairTest, weight: str | None = None) -> DataFrame:
     """Sum up the pairs that pass `test` as one row per tile and linked member.
 
-    `root` is a member that `id` is connected with, such that these edges span the same components
+    `root` is the smallest id that `id` reaches in the tile, so these edges span the same components
     as all pairs would. `links` counts the member's partners, or adds up their `weight`.
     """
 
@@ -111,9 +111,9 @@ def link(tiles: DataFrame, test: PairTest, weight: str | None = None) -> DataFra
         own, partner = np.append(first, second), np.append(second, first)
         weights = tile[weight].to_numpy()[partner] if weight else None
         links = np.bincount(own, weights, len(tile)).astype(np.int64)
-        roots = _local_roots(len(tile), own, partner)
         ids, linked = tile["id"].to_numpy(), links > 0
-        return ids[linked], ids[roots[linked]], links[linked], tile["pivot"].to_numpy()[linked]
+        roots = _local_roots(ids, own, partner)
+        return ids[linked], roots[linked], links[linked], tile["pivot"].to_numpy()[linked]
 
     schema = "id bigint, root bigint, links bigint, pivot bigint"
     return map_groups(tiles, "tile", summarise, schema)
@@ -162,9 +162,8 @@ def _passing_pairs(tile: pa.RecordBatch, test: PairTest) -> tuple[np.ndarray, np
     return first[passed], second[passed]
 
 
-def _local_roots(nodes: int, own: np.ndarray, partner: np.ndarray) -> np.ndarray:
-    roots = np.arange(nodes)
+def _local_roots(ids: np.ndarray, own: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    roots = ids.copy()
     while (roots[own] != roots[partner]).any():
         np.minimum.at(roots, own, roots[partner])
-        roots = roots[roots]
     return roots
