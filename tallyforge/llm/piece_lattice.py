@@ -5,10 +5,20 @@ priorities, but a path is its encoding exactly if merging each two neighbours on
 those two back. Forbidding all other transitions makes Viterbi find the same ids as merging does.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from tallyforge.llm.arrays import GOLDEN, Ragged, bounds_of, from_binary, mix
+from tallyforge.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    bounds_of,
+    from_binary,
+    from_matrix,
+    mix,
+    to_matrix,
+)
 from tallyforge.llm.piece_model import PieceModel
 
 UNKNOWN_PENALTY = 10.0
@@ -54,21 +64,35 @@ class Lattice:
         return Ragged(ids[emits], bounds_of(emits)[byte_bounds])
 
     def _in_windows(self, points: np.ndarray) -> np.ndarray:
-        """`_viterbi` for one long BPE word, such as a run of dashes, whose windows tend to repeat.
+        """`_viterbi` for one long BPE word, whose overlapping windows advance together.
 
-        Two paths that share a piece can be spliced there, since all their transitions stay allowed.
+        In a run such as a line of dashes, a window can be out of step with the path so far. It is
+        then solved again from the start of a piece, and such windows repeat.
         """
-        pieces, start, solved = np.empty(len(points), np.int32), 0, {}
-        while True:
-            window = points[start : start + WINDOW]
-            if (key := window.tobytes()) not in solved:
-                solved[key] = self._viterbi(window[:, None])[:, 0]
-            if start and solved[key][0] != pieces[start]:
-                return self._viterbi(points[:, None])[:, 0]
-            pieces[start : start + WINDOW] = solved[key]
-            if start + WINDOW >= len(points):
-                return pieces
-            start += np.flatnonzero(solved[key][:-WINDOW_OVERLAP] != INSIDE_PIECE)[-1]
+        paths, solved = self._window_paths(points), {}
+        pieces, done = np.empty(len(points), np.int32), WINDOW
+        _, pieces[:WINDOW] = next(paths)
+        for start, path in paths:
+            stop = start + WINDOW
+            if not _splice(pieces[start:stop], done - start, path):
+                while pieces[start] == INSIDE_PIECE:
+                    start -= 1
+                if (key := points[start:stop].tobytes()) not in solved:
+                    solved[key] = self._viterbi(points[start:stop, None])[:, 0]
+                if not _splice(pieces[start:stop], done - start, solved[key]):
+                    return self._viterbi(points[:, None])[:, 0]
+            done = stop
+        return pieces
+
+    def _window_paths(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The start of each window of a long word, and its path as a word of its own."""
+        last = len(points) - WINDOW
+        starts = np.append(np.arange(0, last, WINDOW - WINDOW_OVERLAP), last)
+        for batch in np.array_split(starts, 1 + len(starts) * WINDOW // CHARACTERS_AT_ONCE):
+            windows = from_matrix(points[batch[:, None] + np.arange(WINDOW)])
+            distinct = windows.to_binary().dictionary_encode()
+            paths = self._viterbi(to_matrix(distinct.dictionary, np.uint32).T).T
+            yield from zip(batch.tolist(), paths[distinct.indices.to_numpy()])
 
     def _viterbi(self, points: np.ndarray) -> np.ndarray:
         """For equally long words, one per column: the piece that starts at each character."""
@@ -166,3 +190,14 @@ class MergeHistories:
             left_step, right_step = left_step + left_first, right_step + ~left_first
             pairs, left_step, right_step = pairs[going], left_step[going], right_step[going]
         return apart
+
+
+def _splice(pieces: np.ndarray, known: int, path: np.ndarray) -> bool:
+    """Continue the first `known` of `pieces` with `path`, if the two have a piece in common.
+
+    All transitions stay allowed on both sides of that piece, so the result is an encoding too.
+    """
+    shared = np.flatnonzero((pieces[:known] == path[:known]) & (path[:known] != INSIDE_PIECE))
+    if len(shared):
+        pieces[shared[0] :] = path[shared[0] :]
+    return len(shared) > 0

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tallyforge.llm.piece_lattice import Lattice, MergeHistories
+from tallyforge.llm.piece_lattice import WINDOW, Lattice, MergeHistories
 from tallyforge.llm.piece_model import BYTE, Piece, PieceModel, read_piece_model
 from tallyforge.llm.queries import SENTENCEPIECE_FILE, document_pieces
 from tallyforge.llm.sentence_pieces import (
@@ -64,6 +64,30 @@ def test_very_long_words_equal_the_library(model, words, library):
     assert encode_texts(model, words, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_words_with_runs_across_their_windows_equal_the_library(model, words, library):
+    draw = random.Random(1)
+    units = ["a", "e", "s", "in", "the", "ss", "tion"]
+    texts = [
+        "".join(draw.choice(units) * draw.choice([1, 1, 2, 7, 131, 600]) for _ in range(12))
+        for _ in range(12)
+    ]
+    texts += ["-" * (WINDOW + extra) for extra in (0, 1, 2, 383, 384, 385)]
+    assert encode_texts(model, words, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_the_windows_of_a_long_word_advance_together(model, words, library, monkeypatch):
+    steps, viterbi = [], Lattice._viterbi
+
+    def counted(lattice, points):
+        steps.append(len(points))
+        return viterbi(lattice, points)
+
+    monkeypatch.setattr(Lattice, "_viterbi", counted)
+    texts = ["".join(random.Random(2).choices("aeinrst", k=300_000))]
+    assert encode_texts(model, words, pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(steps) <= 4 * WINDOW
+
+
 def test_unigram_paths_have_the_best_score():
     draw = random.Random(0)
     texts = {*" abc", *("".join(draw.choices(" abc", k=draw.randint(2, 5))) for _ in range(60))}
