@@ -6,27 +6,34 @@ the corpus that has the same one. That is one row per window however often a pas
 interval join finds the spans for which enough hashes point to the same earlier document, and those
 are verified against its shingles.
 
-A min-hash can point to a document that holds only a scrap of the passage. Spans that are left
-unverified although most of their min-hashes occurred before are therefore compared by fingerprint.
+That first document may hold only a scrap or a looser variant of the passage. So the *stretches* of
+spans that share enough min-hashes with any documents are also indexed by shingle. Words that could
+still be part of a repeat name a few *probes*, rare shingles of which any source must hold one, and
+are verified against the holders of those until they are cut or no holder is left.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import Ragged, bounds_of, mix, ranges, run_starts
+from tallyforge.llm.arrays import Ragged, bounds_of, from_lists, mix, run_starts
 from tallyforge.llm.compact_windows import compact_windows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
-from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of
+from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of, uniform
 from tallyforge.operators.joins import broadcast_if_small
 
 # Verification compares shingles by the low half of their hashes.
 SHORT_HASH = np.dtype(np.uint32)
+# Each attempt tries this many times more holders of a probe than the one before.
+HOLDER_GROWTH = 32
+PASSAGES = "passages array<struct<start int, stop int, source_id bigint>>"
 
 
 @dataclass(frozen=True)
@@ -35,7 +42,7 @@ class PassageRules:
 
     min_words: int = 50
     threshold: float = 0.75
-    hashes: int = 4
+    hashes: int = 8
     votes: int = 2
     shingle_words: int = SHINGLE_WORDS
 
@@ -77,21 +84,26 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 @stores_result
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Rows saying that words [`start`, `stop`) of `doc_id` repeat the earlier `source_id`."""
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    matches = _match_first_windows(store(_windows(texts, rules)))
-    verdicts = store(_verify(texts, matches.repartition("doc_id"), rules))
-    verified = verdicts.select("doc_id", F.inline("passages"))
+    verdicts = _try_first_holders(texts_of(docs).where(F.col("doc_id").isNotNull()), rules)
+    found = verdicts.select("doc_id", F.inline("passages"))
 
-    doubts = verdicts.select("doc_id", F.inline(F.arrays_zip("start", "fingerprint")))
-    holders = doubts.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest")
-    )
-    exact = (
-        doubts.join(store(holders.where(F.col("latest") > F.col("source_id"))), "fingerprint")
-        .where(F.col("doc_id") > F.col("source_id"))
-        .select("doc_id", "start", (F.col("start") + rules.min_words).alias("stop"), "source_id")
-    )
-    return _merge_intervals(verified.unionByName(exact), ["doc_id", "source_id"])
+    stretches = verdicts.select("doc_id", F.inline("stretches"))
+    doubts = _with_earlier_holders(stretches, rules)
+    for attempt in count(1):
+        doubts, holders = store(_with_probes(doubts, found, rules)), HOLDER_GROWTH**attempt
+        crowd = doubts.agg(F.max("crowd")).first()[0] or 0
+        if crowd:
+            found = found.unionByName(store(_try_holders(doubts, stretches, holders, rules)))
+        if crowd <= holders:
+            return _merge_intervals(found, ["doc_id", "source_id"])
+        doubts = doubts.where(F.col("crowd") > holders).drop("probes", "crowd")
+
+
+@stores_result
+def _try_first_holders(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """A step of its own, so that the windows leave the disk before the shingles are indexed."""
+    matches = _match_first_windows(store(_windows(texts, rules)))
+    return _verify(texts, matches.repartition("doc_id"), rules)
 
 
 def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -112,7 +124,7 @@ def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _match_first_windows(windows: DataFrame) -> DataFrame:
-    """Put the first window of each min-hash that documents share beside all of its later ones."""
+    """Put the first window of each min-hash that documents share beside all of its windows."""
     firsts = (
         windows.where(~F.col("again"))
         .groupBy("min_hash")
@@ -124,14 +136,13 @@ def _match_first_windows(windows: DataFrame) -> DataFrame:
         )
     )
     shared = store(firsts.where(F.col("latest") > F.col("source_id")).drop("latest"))
-    later = (F.col("doc_id") > F.col("source_id")) | F.col("again")
-    return store(windows.join(shared, "min_hash").where(later).drop("min_hash", "again"))
+    return store(windows.join(shared, "min_hash").drop("min_hash", "again"))
 
 
 def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per suspect document: its verified passages, and fingerprints of the spans still in doubt."""
-    # With fewer matches than this a span leads `votes` hashes itself, so its copies all find it.
-    familiar = _covered(matches, ["doc_id"], rules.hashes - rules.votes + 1)
+    """Per document that shares min-hashes: its verified passages and its stretches."""
+    spans = _covered(matches, ["doc_id"], rules.votes)
+    familiar = spans.withColumn("stop", F.col("stop") + rules.width - 1)
     stretches = _merge_intervals(familiar, ["doc_id"]).groupBy("doc_id")
     suspects = stretches.agg(F.collect_list(F.array("start", "stop")).alias("familiar"))
     suspects = store(suspects.join(_candidates(texts, matches, rules), "doc_id", "full"))
@@ -140,18 +151,18 @@ def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
         shingles = shingle_sequences(batch["text"], rules.shingle_words).split()
         cases = zip(shingles, batch["candidates"].to_pylist(), batch["familiar"].to_pylist())
         verdicts = []
-        for own, candidates, seen_before in cases:
+        for own, candidates, shared in cases:
             passages = [
                 (start, stop, candidate["source_id"])
                 for candidate in candidates or ()
                 for start, stop in _shared_passages(own, candidate, rules)
             ]
-            verdicts.append((passages, *_doubtful_spans(own, seen_before or (), passages, rules)))
+            verdicts.append((passages, _stretches(own, shared or (), passages, rules)))
         return batch["doc_id"], *map(list, zip(*verdicts))
 
     schema = (
-        "doc_id bigint, passages array<struct<start int, stop int, source_id bigint>>, "
-        "start array<int>, fingerprint array<bigint>"
+        f"doc_id bigint, {PASSAGES}, stretches "
+        "array<struct<origin int, shingles array<bigint>, content bigint, is_cut boolean>>"
     )
     suspect_texts = _texts_for(texts, suspects.select("doc_id"))
     return map_batches(suspect_texts.join(suspects, "doc_id"), compute, schema)
@@ -189,6 +200,90 @@ def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> Da
     )
 
 
+def _with_earlier_holders(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """The uncut stretches that could hold a repeat, with the shingles `seen` in earlier texts."""
+    holders = (
+        stretches.select("doc_id", F.explode("shingles").alias("shingle"))
+        # Most shingles occur once, so counting them before the shuffle would only spill.
+        .repartition("shingle")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
+    )
+    key = ["doc_id", "origin", "content"]
+    uncut = stretches.where(~F.col("is_cut")).withColumn("stretch", F.xxhash64(*key))
+    seen = store(
+        uncut.select("doc_id", "stretch", F.posexplode("shingles").alias("place", "shingle"))
+        .join(store(holders.where(F.col("holders") > 1)), "shingle")
+        .where(F.col("first_id") < F.col("doc_id"))
+        .groupBy("stretch")
+        .agg(F.collect_list(F.struct("place", "shingle", "first_id", "holders")).alias("seen"))
+        .where(F.size("seen") >= rules.overlap)
+    )
+    wanted = uncut.join(broadcast_if_small(seen.select("stretch")), "stretch", "left_semi")
+    return wanted.drop("content", "is_cut").dropDuplicates(["stretch"]).join(seen, "stretch")
+
+
+def _with_probes(doubts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The stretches still in doubt, their `probes`, and the `crowd` that holds the commonest."""
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        probes, crowds = [], []
+        sizes = from_lists(batch["shingles"]).sizes()
+        rows = zip(sizes, batch["seen"], batch["origin"].to_pylist(), batch["cuts"].to_pylist())
+        for size, seen, origin, cuts in rows:
+            places, holders = seen.values.field("place").to_numpy(), np.zeros(size, np.int64)
+            holders[places] = seen.values.field("holders").to_numpy()
+            removed = _removed(cuts or (), origin, size + rules.shingle_words - 1)
+            chosen = _probes(holders, removed, rules)
+            probes.append(np.flatnonzero(chosen[places]).astype(np.int32))
+            crowds.append(holders[chosen].max(initial=0))
+        return probes, crowds
+
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
+    rows = doubts.join(cuts, "doc_id", "left")
+    probed = add_columns(rows, compute, "probes array<int>, crowd bigint", sized_by="shingles")
+    return probed.where(F.col("crowd") > 0).drop("cuts")
+
+
+def _try_holders(
+    doubts: DataFrame, stretches: DataFrame, holders: int, rules: PassageRules
+) -> DataFrame:
+    """Verify against each probe's first holder and about `holders` more: all, if it has no more.
+
+    Of stretches with equal content, the earliest stands for all.
+    """
+    chosen = F.transform("probes", lambda number: F.col("seen")[number])
+    probes = doubts.select("doc_id", "stretch", F.inline(chosen))
+    wanted = store(probes.select("shingle", "first_id", "holders").distinct())
+    drawn = uniform("content") * F.col("holders") < holders
+    tried = store(
+        stretches.select("doc_id", "content", F.explode("shingles").alias("shingle"))
+        .join(broadcast_if_small(wanted), "shingle")
+        .where(drawn | (F.col("doc_id") == F.col("first_id")))
+        .groupBy("shingle", "content")
+        .agg(F.min("doc_id").alias("source_id"))
+    )
+    source = ["source_id", "content"]
+    earlier = probes.join(tried, "shingle").where(F.col("source_id") < F.col("doc_id"))
+    pairs = store(earlier.select("stretch", *source).distinct())
+    known = stretches.select("doc_id", "content", "shingles").toDF(*source, "known")
+    known = known.join(broadcast_if_small(pairs.select(source)), source, "left_semi")
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        sides = (from_lists(batch[name]).split() for name in ("shingles", "known"))
+        rows = zip(*sides, batch["origin"].to_pylist(), batch["source_id"].to_pylist())
+        return batch["doc_id"], [
+            [(*words, source_id) for words in _passages(_among(own, other), origin, rules)]
+            for own, other, origin, source_id in rows
+        ]
+
+    cases = pairs.join(store(known.dropDuplicates(source)), source).join(
+        doubts.select("stretch", "doc_id", "origin", "shingles"), "stretch"
+    )
+    verdicts = map_batches(cases, compute, f"doc_id bigint, {PASSAGES}", sized_by="known")
+    return verdicts.select("doc_id", F.inline("passages"))
+
+
 def _texts_for(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of stored `ids`. While those fit a broadcast, no other text is shuffled."""
     return texts.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
@@ -227,8 +322,19 @@ def _shared_passages(own: np.ndarray, candidate: dict, rules: PassageRules) -> l
     """The word ranges made of spans that have `overlap` shingles in the source's excerpts."""
     origin = max(0, candidate["first"] - rules.width)
     shingles = own[origin : candidate["last"] + 2 * rules.width].astype(SHORT_HASH)
-    known = np.sort(np.frombuffer(b"".join(candidate["excerpts"]), SHORT_HASH))
-    shared = known.take(np.searchsorted(known, shingles), mode="clip") == shingles
+    known = np.frombuffer(b"".join(candidate["excerpts"]), SHORT_HASH)
+    return _passages(_among(shingles, known), origin, rules)
+
+
+def _among(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:
+    known = np.sort(known)
+    return known.take(np.searchsorted(known, shingles), mode="clip") == shingles
+
+
+def _passages(shared: np.ndarray, origin: int, rules: PassageRules) -> list[list[int]]:
+    """The word ranges made of spans with `overlap` shingles marked in `shared`, from `origin`."""
+    if np.count_nonzero(shared) < rules.overlap:
+        return []
     before = bounds_of(shared)
     starts = np.flatnonzero(before[rules.width :] - before[: -rules.width] >= rules.overlap)
     opens = np.diff(starts, prepend=-2 * rules.width) > rules.width
@@ -239,20 +345,45 @@ def _shared_passages(own: np.ndarray, candidate: dict, rules: PassageRules) -> l
     return np.stack([start, stop], axis=1)[stop - start >= rules.min_words].tolist()
 
 
-def _doubtful_spans(
+def _stretches(
     own: np.ndarray, familiar: Sequence, passages: Sequence, rules: PassageRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and fingerprints of the familiar spans that the passages do not cover."""
-    removed = np.zeros(len(own) + rules.shingle_words - 1, bool)
-    for start, stop, _ in passages:
-        removed[start:stop] = True
-    first, stop = np.array(familiar, np.int64).reshape(-1, 2).T
-    starts = ranges(first, stop - first).values
-    starts = starts[starts + rules.width <= len(own)]
-    before = bounds_of(removed)
-    starts = starts[before[starts + rules.min_words] - before[starts] < rules.min_words]
-    sums = bounds_of(own.view(np.int64))
-    return starts.astype(np.int32), sums[starts + rules.width] - sums[starts]
+) -> list[tuple]:
+    """Per familiar range: its start, its shingles, their hash, and whether passages cover it."""
+    tail = rules.shingle_words - 1
+    removed, stretches = _removed(passages, 0, len(own) + tail), []
+    for start, stop in familiar:
+        shingles = own[start:stop].view(np.int64)
+        stretches.append((start, shingles, shingles.sum(), removed[start : stop + tail].all()))
+    return stretches
+
+
+def _removed(passages: Sequence, origin: int, words: int) -> np.ndarray:
+    """A mask of the words from `origin` on that lie in a passage."""
+    removed = np.zeros(words, bool)
+    for start, stop, *_ in passages:
+        removed[max(0, start - origin) : max(0, stop - origin)] = True
+    return removed
+
+
+def _probes(holders: np.ndarray, removed: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """A mask of shingles, one of which is in every source that would cut a word not `removed`.
+
+    `holders` is 0 where no earlier document has the shingle. No source cuts more than all of them
+    would together. To cut into a gap, it needs a shingle at which the passage can begin, one at
+    which it can end, and one of any `spare` + 1 in a span. The rarest of these three sets is taken.
+    """
+    seen, spare = holders > 0, rules.width - rules.overlap
+    chosen, tail = np.zeros(len(holders), bool), rules.shingle_words - 1
+    for start, stop in _passages(seen, 0, rules):
+        spans = sliding_window_view(holders, rules.width)
+        edges = start + np.flatnonzero(np.diff(removed[start:stop], prepend=True, append=True))
+        for left, right in edges.reshape(-1, 2):
+            near = np.arange(max(0, left - rules.min_words + 1), min(right, len(spans)))
+            rarest = near[:, None] + np.argsort(spans[near], kind="stable")[:, : spare + 1]
+            begins = np.arange(start, min(right, stop - rules.min_words + 1))
+            ends = np.arange(max(left - tail, start + rules.width - 1), stop - tail)
+            chosen[min(np.unique(rarest), begins, ends, key=lambda at: holders[at].sum())] = True
+    return chosen & seen
 
 
 def _cut(batch: pa.RecordBatch) -> Sequence:

@@ -83,6 +83,50 @@ def test_scraps_in_earlier_places_do_not_hide_a_repeat(spark):
     assert shorten(spark, [*documents, first, second]) == [*documents, [], []]
 
 
+def changed(words, *places):
+    return [f"{word}x" if at in places else word for at, word in enumerate(words)]
+
+
+def nearly_repeated_words(documents):
+    """Per document, the words of spans that share both ends and 40 shingles with an earlier one."""
+    earlier, repeated = {}, []
+    for words in documents:
+        spans = [((span[0], span[-1]), set(span)) for span in runs_of(runs_of(words, 5), 46)]
+        starts = [
+            start
+            for start, (ends, span) in enumerate(spans)
+            if any(len(span & other) >= 40 for other in earlier.get(ends, ()))
+        ]
+        repeated.append({word for start in starts for word in words[start : start + 50]})
+        for ends, span in spans:
+            earlier.setdefault(ends, []).append(span)
+    return repeated
+
+
+def test_scraps_and_variants_do_not_hide_an_edited_copy(spark):
+    documents = []
+    for case in range(60):
+        passage = made_up_words(case, 80)
+        scraps = [passage[at : at + 30] * 2 for at in (0, 17, 34, 50)]
+        variants = [changed(passage, *range(at, 80, 16)) for at in (3, 11)]
+        documents += [*(scraps if case % 2 else variants), passage, changed(passage, 40)]
+    expected = [
+        [word for word in words if word not in repeated]
+        for words, repeated in zip(documents, nearly_repeated_words(documents))
+    ]
+    assert expected.count([]) == 60
+    shortened = shorten(spark, documents)
+    assert shortened.count([]) == 60
+    assert shortened == expected
+
+
+def test_a_source_is_found_behind_any_number_of_scraps(spark, as_if_large):
+    passage = made_up_words(0, 80)
+    scraps = [passage[n % 41 : n % 41 + 40] + made_up_words(n, 15) for n in range(1, 400)]
+    copies = [changed(passage, at) for at in range(35, 45)] * 2
+    assert shorten(spark, [*scraps, passage, *copies]) == [*scraps, passage, *[[]] * 20]
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(1, 200_000))
     stutter = "la " * 100_000
