@@ -5,7 +5,7 @@ through a single process, so it can grow with the data.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,10 +20,12 @@ from tallyforge.operators.forests import Forest
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import first_per_key
 from tallyforge.operators.trees import Trees, as_points, grow
+from tallyforge.operators.upper_splits import SPLIT_COLUMNS, descend, split_large_nodes
 from tallyforge.session import task_count
 from tallyforge.workspace import materialize
 
 TRAINING_ROWS_PER_KEY = 5_000
+# A task grows subtrees of about this many cells in all, times the number of trees.
 CELLS_PER_BRANCH = 250
 QUESTIONS_PER_TASK = 20_000
 TREE_COLUMNS = "feature array<long>, threshold array<long>, child array<long>, value array<double>"
@@ -32,31 +34,60 @@ DRAW_CHANCES = tuple(accumulate(1 / (math.e * math.factorial(times)) for times i
 
 
 class Regressor(NamedTuple):
-    """A regression forest whose trees all start with one split into `branches`, by a hash."""
+    """A regression forest of `size` trees: `levels` of upper splits, and the subtrees below them.
+
+    The subtrees are dealt into `branches` rows of `trees`. A tree's root node is its number.
+    """
 
     trees: DataFrame
+    levels: list[DataFrame]
     features: list[str]
+    size: int
     branches: int
+    label_range: list[float]
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add `predicted`, which lies within the range of the training labels."""
 
-        def mean_label(answers: np.ndarray, model: pa.Table) -> np.ndarray:
-            return answers[:, 0].clip(model["low"][0].as_py(), model["high"][0].as_py())
-
-        keyed = df.withColumn("_key", _branch(df, self.features, self.branches))
-        return _ask(self.trees, keyed, self.features, mean_label, "double").drop("_key")
+        def leaf_values(rows: pa.Table, model: pa.Table) -> pa.Array:
+            # A tree that drew no row was not grown, and gives no answer.
+            if not len(model):
+                return pa.nulls(len(rows), pa.float64())
+            points, values, packed = _listed_points(rows), np.full(len(rows), np.nan), _trees(model)
+            nodes, ends = (model[name][0].as_py() for name in ("nodes", "ends"))
+            places = dict(zip(nodes, map(slice, [0, *ends], ends)))
+            for node, own in _rows_by_node(rows):
+                if node in places:
+                    subtree = Trees(*(column[places[node]] for column in packed))
+                    values[own] = subtree.answer(points[own])[:, 0]
+            return pa.array(values, from_pandas=True)
+
+        rows = materialize(_with_points(df, self.features))
+        asked = rows.select("_point").distinct().withColumn("_node", _roots(self.size))
+        for splits in self.levels:
+            asked = descend(asked, splits)
+        keyed = asked.withColumn("_key", F.pmod("_node", F.lit(self.branches)))
+        low, high = map(F.lit, self.label_range)
+        mean = F.least(F.greatest(F.avg("predicted"), low), high).alias("predicted")
+        answers = _ask(self.trees, keyed, leaf_values, "double").groupBy("_point").agg(mean)
+        return lookup_join(rows, answers, ["_point"]).drop("_point")
 
     def save(self, path: str) -> None:
         """Write the model as a new Parquet table."""
-        facts = {"features": F.lit(self.features), "branches": F.lit(self.branches)}
-        self.trees.withColumns(facts).write.parquet(path)
+        table = self.trees.withColumn("_level", F.lit(-1))
+        for number, splits in enumerate(self.levels):
+            level = splits.withColumn("_level", F.lit(number))
+            table = table.unionByName(level, allowMissingColumns=True)
+        facts = {name: F.lit(getattr(self, name)) for name in self._fields[2:]}
+        table.withColumns(facts | {"levels": F.lit(len(self.levels))}).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Regressor":
-        table = spark.read.parquet(path)
-        features, branches = table.select("features", "branches").first()
-        return cls(table.drop("features", "branches"), features, branches)
+        table, level = spark.read.parquet(path), F.col("_level")
+        depth, *facts = table.select(*cls._fields[1:]).first()
+        levels = [table.where(level == number).select(*SPLIT_COLUMNS) for number in range(depth)]
+        trees = table.where(level < 0).drop("_level", *SPLIT_COLUMNS, *cls._fields[1:])
+        return cls(trees, levels, *facts)
 
 
 def fit_regressor(
@@ -66,8 +97,8 @@ def fit_regressor(
 
     Every tree resamples the single rows, by a hash of its number and their id. No split can part
     rows with equal features, so a tree needs only the count and mean of those it drew from each
-    such cell. Each cell ends in a leaf of its own whatever the splits above it, which is why the
-    first split can deal the cells out to tasks. Every other split considers every feature.
+    such cell. Every split is the best over all features and all cells of its node. Spark finds it
+    while the node is too large for a task, and a task grows the subtree from there.
     """
     features = other_columns(train, row_id, label)
     # Even slices of neighbouring cells let a task add up its draws before they are shuffled.
@@ -87,22 +118,34 @@ def fit_regressor(
             F.max(label).alias("_high"),
         )
     )
-    branches = math.ceil(cells.count() / forest.trees / CELLS_PER_BRANCH)
+    count, *label_range = cells.agg(F.count("*"), F.min("_low"), F.max("_high")).first()
+    cells_per_task = CELLS_PER_BRANCH * forest.trees
+    branches = math.ceil(count / cells_per_task)
     if not branches:
         return None
 
-    def grow_branch(rows: pa.Table) -> dict:
-        points, cell = np.unique(_points(rows, features), axis=0, return_inverse=True)
-        weights, totals = np.zeros((2, forest.trees, len(points)))
-        np.add.at(weights, (rows["_tree"].to_numpy(), cell), rows["_weight"].to_numpy())
-        np.add.at(totals, (rows["_tree"].to_numpy(), cell), rows["_total"].to_numpy())
-        means = (totals / np.maximum(weights, 1))[:, :, None]
-        trees = grow(points, weights, means, _randoms(forest), len(features))
-        limits = {"low": np.min(rows["_low"].to_numpy()), "high": np.max(rows["_high"].to_numpy())}
-        return trees._asdict() | {name: float(value) for name, value in limits.items()}
+    nodes = (
+        _with_points(cells.where(F.col("_weight") > 0), features)
+        .groupBy(F.col("_tree").cast("long").alias("_node"), "_point")
+        .agg(F.sum("_weight").alias("_weight"), F.sum("_total").alias("_total"))
+    )
+    nodes, levels = split_large_nodes(materialize(nodes), cells_per_task)
+
+    def grow_subtrees(rows: pa.Table) -> dict:
+        points, weights = _listed_points(rows), rows["_weight"].to_numpy().astype(float)
+        means, grown = rows["_total"].to_numpy() / weights, {}
+        for node, own in _rows_by_node(rows):
+            own = own[np.lexsort(points[own].T)]
+            random = np.random.default_rng([forest.seed, node % 2**64])
+            sample = points[own], weights[None, own], means[None, own, None]
+            grown[node] = grow(*sample, [random], len(features))
+        ends = np.cumsum([len(subtree.child) for subtree in grown.values()])
+        packed = Trees(*map(np.concatenate, zip(*grown.values())))
+        return packed._asdict() | {"nodes": list(grown), "ends": ends}
 
-    keyed = cells.withColumn("_key", _branch(cells, features, branches))
-    return Regressor(_fit(keyed, grow_branch, "low double, high double"), features, branches)
+    keyed = nodes.withColumn("_key", F.pmod("_node", F.lit(branches)))
+    trees = _fit(keyed, grow_subtrees, "nodes array<long>, ends array<long>")
+    return Regressor(trees, levels, features, forest.trees, branches, list(map(float, label_range)))
 
 
 def classify_per_key(
@@ -133,11 +176,12 @@ def classify_per_key(
         trees = grow(_points(rows, features), weights, one_hot, randoms, math.isqrt(len(features)))
         return trees._asdict() | {"classes": names.tolist()}
 
-    def likeliest(answers: np.ndarray, model: pa.Table) -> pa.Array:
+    def likeliest(rows: pa.Table, model: pa.Table) -> pa.Array:
+        answers = _trees(model).answer(_points(rows, features))
         return model["classes"][0].values.take(answers.argmax(axis=1))
 
     models = _fit(train, grow_forest, "classes array<string>")
-    answers = _ask(models, keyed.where("is_test"), features, likeliest, "string")
+    answers = _ask(models, keyed.where("is_test"), likeliest, "string")
     return answers.select(key, row_id, label, "predicted")
 
 
@@ -151,15 +195,11 @@ def _fit(keyed: DataFrame, learn: Callable[[pa.Table], dict], extra_columns: str
     return materialize(grouped.applyInArrow(model_row, schema))
 
 
-def _ask(
-    models: DataFrame, keyed: DataFrame, features: Sequence[str], decide: Callable, answer_type: str
-) -> DataFrame:
+def _ask(models: DataFrame, keyed: DataFrame, decide: Callable, answer_type: str) -> DataFrame:
     """Split each key's rows into even parts, and give every part a copy of the key's trees."""
 
     def answer(rows: pa.Table, model: pa.Table) -> pa.Table:
-        trees = Trees(*(model[name][0].values.to_numpy() for name in Trees._fields))
-        answers = trees.answer(_points(rows, features))
-        return rows.append_column("predicted", [decide(answers, model)])
+        return rows.append_column("predicted", [decide(rows, model)])
 
     sizes = keyed.groupBy("_key").agg(F.ceil(F.count("*") / QUESTIONS_PER_TASK).alias("_parts"))
     own_part = F.pmod(F.xxhash64(*keyed.columns), F.col("_parts"))
@@ -171,10 +211,35 @@ def _ask(
     return both.applyInArrow(answer, schema).drop("_part")
 
 
-def _branch(df: DataFrame, features: Sequence[str], branches: int) -> Column:
-    types = dict(df.dtypes)
-    keys = [F.col(name).cast("float") if types[name] == "double" else name for name in features]
-    return F.pmod(F.xxhash64(*keys), F.lit(branches))
+def _trees(model: pa.Table) -> Trees:
+    return Trees(*(model[name][0].values.to_numpy() for name in Trees._fields))
+
+
+def _roots(trees: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(trees - 1)))
+
+
+def _rows_by_node(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(rows["_node"].to_numpy())
+    nodes, starts = np.unique(rows["_node"].to_numpy()[order], return_index=True)
+    return zip(nodes.tolist(), np.split(order, starts[1:]))
+
+
+def _with_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `_point`, the features as the integers that all splits compare."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = pa.FixedSizeListArray.from_arrays(
+                _points(pa.table(batch), features).ravel(), len(features)
+            )
+            yield batch.append_column("_point", points.cast(pa.list_(pa.int64())))
+
+    return df.mapInArrow(convert, df.withColumn("_point", F.lit(None).cast("array<long>")).schema)
+
+
+def _listed_points(rows: pa.Table) -> np.ndarray:
+    return rows["_point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _points(rows: pa.Table, features: Sequence[str]) -> np.ndarray:

@@ -1,0 +1,68 @@
+"""The upper splits of regression trees too large for a task, found by Spark aggregations.
+
+A *cell* is a row with a tree's `_node`, a `_point` of integer features, and the `_weight` and the
+`_total` label of the rows that the tree drew there.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyforge.operators.joins import join_stored
+from tallyforge.workspace import materialize
+
+SPLIT_COLUMNS = ("_node", "_feature", "_threshold")
+# A residual below this share of its sum comes from rounding.
+ROUNDING = 1e-9
+
+
+def split_large_nodes(cells: DataFrame, most_cells: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Split until no node has over `most_cells`. Returns the cells and each level's splits."""
+    levels = []
+    while True:
+        sizes = cells.groupBy("_node").agg(
+            F.count("*").alias("all_cells"),
+            F.sum("_weight").alias("all_weight"),
+            (F.sum("_total") / F.sum("_weight")).alias("mean"),
+        )
+        large = materialize(sizes.where(F.col("all_cells") > most_cells))
+        if large.isEmpty():
+            return cells, levels
+        levels.append(materialize(_best_splits(join_stored(cells, large, ["_node"], "inner"))))
+        cells = materialize(descend(cells, levels[-1]))
+
+
+def descend(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move each row whose `_node` is among the `splits` to the child that holds its `_point`."""
+    goes_right = F.col("_point")[F.col("_feature")] > F.col("_threshold")
+    child = F.when(F.col("_feature").isNotNull(), F.xxhash64("_node", goes_right))
+    joined = join_stored(rows, splits, ["_node"])
+    return joined.withColumn("_node", F.coalesce(child, "_node")).select(rows.columns)
+
+
+def _best_splits(cells: DataFrame) -> DataFrame:
+    """Per node, the split of least squared error over all values; of equal ones the most even."""
+    values = (
+        cells.select("*", F.posexplode("_point").alias("_feature", "value"))
+        .groupBy("_node", "all_cells", "all_weight", "mean", "_feature", "value")
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("_weight").alias("weight"),
+            F.sum("_total").alias("total"),
+        )
+    )
+    sweep = Window.partitionBy("_node", "_feature").orderBy("value")
+    left = sweep.rowsBetween(Window.unboundedPreceding, 0)
+    size, weight, total = (F.sum(name).over(left) for name in ("cells", "weight", "total"))
+    residual = total - weight * F.col("mean")
+    gain = F.try_divide(residual**2 / weight, F.col("all_weight") - weight)
+    low, high = F.col("value"), F.lead("value").over(sweep)
+    midway = F.shiftright(low, 1) + F.shiftright(high, 1) + low.bitwiseAND(high).bitwiseAND(1)
+    split = F.struct(
+        F.when(F.abs(residual) > ROUNDING * F.abs(total), gain).otherwise(0).cast("float"),
+        F.least(size, F.col("all_cells") - size),
+        "_feature",
+        midway.alias("_threshold"),
+    )
+    options = values.select("_node", split.alias("split")).where("split._threshold IS NOT NULL")
+    best = options.groupBy("_node").agg(F.max("split").alias("split"))
+    return best.select("_node", "split._feature", "split._threshold")
