@@ -7,26 +7,31 @@ same on many pages carries little information, and its branch is removed from ev
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import to_strings
 from tallyforge.llm.dom import Page, digest
 from tallyforge.llm.main_text import main_text, read_page
-from tallyforge.llm.steps import map_batches, map_groups, store
+from tallyforge.llm.steps import arrow_schema, map_batches, map_groups, store
 from tallyforge.llm.urls import url_host
-from tallyforge.operators.joins import join_stored
+from tallyforge.operators.joins import broadcast_if_small, join_stored
 
 NOISE_THRESHOLD = 0.3
 # The weight of a branch's contents in its importance; its own presentation has the rest.
 ATTENUATION = 0.9
 # A branch with this share of its site's information stays, whatever boilerplate it also holds.
 TRUNK_SHARE = 0.1
+# Larger trees are rolled up in several steps, with the same result.
+NODES_PER_TASK = 50_000
+# A host with more noisy nodes hands each page only those that it holds.
+NODES_PER_LIST = 1_000
 OBSERVATIONS = (
     "host string, node bigint, parent bigint, depth int, is_style boolean, feature bigint, "
-    "chars bigint"
+    "chars bigint, page bigint, page_chars bigint"
 )
 
 
@@ -45,7 +50,7 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
         F.col("html").cast("string"),
         url_host("url").alias("host"),
     )
-    noise = store(noisy_branches(style_trees(rows, threshold), threshold))
+    noise = store(noisy_branches(store(style_trees(rows)), threshold))
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         noisy = (set(nodes.as_py() or ()) for nodes in batch["noisy_nodes"])
@@ -53,75 +58,146 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
         return batch["page_id"], batch["url"], texts, [len(text) for text in texts]
 
     schema = "page_id bigint, url string, text string, n_chars bigint"
-    return map_batches(join_stored(rows, noise, ["host"]), compute, schema, sized_by="html")
+    return map_batches(_with_noisy_nodes(rows, noise), compute, schema, sized_by="html")
 
 
-def style_trees(rows: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFrame:
-    """The nodes of each host's tree, with their entropies to the base of the host's page count.
+def style_trees(rows: DataFrame) -> DataFrame:
+    """The nodes of each host's tree, with entropies to the base of the `pages` that hold them.
 
     `presentation` is the entropy of a node's styles. A block's entropy is that of its spread over
-    pages, and `repeated` adds up the node's characters weighted by it. A node on fewer than
-    pages ** (1 - `threshold`) pages cannot be noise and is left out, which keeps the tree of a host
-    with a billion pages within 500 times the size of its mean page.
+    pages, and `repeated` adds up the node's characters weighted by it. A node found only on one
+    page and its exact copies is all information, which its parent's `chars` account for.
     """
-    hosted = rows.where(F.col("host") != "").select("host", "html")
-    sites = store(hosted.groupBy("host").agg(F.count("*").alias("site_pages")))
+    hosted = rows.where(F.col("host") != "").select("host", "html", _page_key())
 
     def compute(batch: pa.RecordBatch) -> Sequence:
-        sources = zip(to_strings(batch["host"]), to_strings(batch["html"]))
-        seen = [(host, *row) for host, source in sources for row in _observe(read_page(source))]
+        hosts, keys = to_strings(batch["host"]), batch["page"].to_pylist()
+        seen = []
+        for host, key, page in zip(hosts, keys, map(read_page, to_strings(batch["html"]))):
+            size = sum(len(block.text) for block in page.blocks)
+            seen += [(host, *row, key, size) for row in _observe(page)]
         return list(zip(*seen))
 
     node = ["host", "node", "parent", "depth"]
     features = (
         map_batches(hosted, compute, OBSERVATIONS, sized_by="html")
         .groupBy(*node, "is_style", "feature")
-        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("chars").alias("chars"),
+            F.sum("page_chars").alias("page_chars"),
+            F.min("page").alias("least_page"),
+            F.max("page").alias("greatest_page"),
+        )
     )
-    is_style, pages, chars, site_pages = map(F.col, ("is_style", "pages", "chars", "site_pages"))
+    is_style, pages, chars = map(F.col, ("is_style", "pages", "chars"))
     nodes = features.groupBy(node).agg(
         F.sum(F.when(is_style, pages)).alias("pages"),
         F.sum(F.when(is_style, pages * F.log(pages))).alias("style_logs"),
         F.sum(F.when(is_style, chars)).alias("chars"),
+        F.sum(F.when(is_style, F.col("page_chars"))).alias("page_chars"),
         F.sum(F.when(is_style, 0).otherwise(chars * F.log(pages))).alias("content_logs"),
+        (F.min("least_page") < F.max("greatest_page")).alias("is_shared"),
     )
     style_entropy = F.log(pages) - F.col("style_logs") / pages
-    return (
-        nodes.where(pages > 1)
-        .join(sites, "host")
-        .where(pages >= site_pages ** (1 - threshold))
-        .select(
-            *node,
-            "chars",
-            (style_entropy / F.log(site_pages)).alias("presentation"),
-            (F.col("content_logs") / F.log(site_pages)).alias("repeated"),
-        )
+    return nodes.where("is_shared").select(
+        *(*node, "pages", "chars", "page_chars"),
+        (style_entropy / F.log(pages)).alias("presentation"),
+        (F.col("content_logs") / F.log(pages)).alias("repeated"),
     )
 
 
 def noisy_branches(trees: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFrame:
-    """Per host, the nodes whose composite importance, taken from the leaves up, is too low."""
+    """Each `host` and `node` whose composite importance, taken from the leaves up, is too low.
+
+    Information is compared per page, so that the trunk of a rare layout stays as well.
+    """
+    bands = []
+    for top, bottom, width in _depth_bands(trees):
+        nodes = trees.where(F.col("depth").between(top, bottom)).withColumn("noise", F.lit(0.0))
+        if bands:
+            nodes = _add_children(nodes, bands[-1].where(F.col("depth") == bottom + 1))
+        part = F.pmod("node", F.lit(1 + width // NODES_PER_TASK))
+        bands.append(store(_roll_up(nodes.withColumn("part", F.xxhash64("host", part)))))
+
+    information, pages = F.col("chars") - F.col("repeated"), F.col("pages")
+    sites = bands[-1].where(F.col("depth") == 0).select("host", (information / pages).alias("mean"))
+    on_its_pages = F.least(F.col("mean") * pages, F.col("page_chars") - F.col("repeated"))
+    weak = reduce(DataFrame.union, bands).where(F.col("importance") < threshold)
+    trunk = TRUNK_SHARE * F.greatest(on_its_pages, F.lit(1))
+    return weak.join(sites, "host").where(information < trunk).select("host", "node")
+
+
+def _depth_bands(trees: DataFrame) -> list[tuple[int, int, int]]:
+    """Runs of levels from the leaves up, and a bound on the nodes that a host has in each.
+
+    Only a single level, whose nodes do not depend on each other, can exceed one task.
+    """
+    widths = trees.groupBy("host", "depth").count().groupBy("depth").max("count").collect()
+    bands = []
+    for depth, width in sorted(widths, reverse=True):
+        if bands and bands[-1][2] + width < NODES_PER_TASK:
+            bands[-1] = (depth, bands[-1][1], bands[-1][2] + width)
+        else:
+            bands.append((depth, depth, width))
+    return bands or [(0, 0, 0)]
+
+
+def _add_children(nodes: DataFrame, children: DataFrame) -> DataFrame:
+    sums = children.groupBy("host", F.col("parent").alias("node")).agg(
+        F.sum("noise").alias("noise"), F.sum("repeated").alias("below")
+    )
+    return nodes.drop("noise").join(sums, ["host", "node"], "left").fillna(0, ["noise", "below"])
+
+
+def _roll_up(nodes: DataFrame) -> DataFrame:
+    """Give nodes their `importance`, and the `noise` and `repeated` characters of their branch."""
+    schema = (
+        "host string, node bigint, parent bigint, depth int, pages bigint, chars bigint, "
+        "page_chars bigint, importance double, noise double, repeated double"
+    )
+    names = arrow_schema(schema).names
 
-    def compute(tree: pa.RecordBatch) -> Sequence:
-        nodes = sorted(tree.drop_columns("host").to_pylist(), key=lambda node: -node["depth"])
+    def compute(part: pa.RecordBatch) -> Sequence:
+        rows = sorted(part.to_pylist(), key=lambda node: -node["depth"])
         noise, repeated = defaultdict(float), defaultdict(float)
-        for node in nodes:
+        for node in rows:
             own, chars = node["node"], max(1, node["chars"])
-            content = 1 - (noise[own] + node["repeated"]) / chars
+            content = 1 - (noise[own] + node["noise"] + node["repeated"]) / chars
             node["importance"] = (1 - ATTENUATION) * node["presentation"] + ATTENUATION * content
-            node["information"] = node["chars"] - repeated[own] - node["repeated"]
-            noise[node["parent"]] += node["chars"] * (1 - max(content, node["importance"]))
-            repeated[node["parent"]] += repeated[own] + node["repeated"]
-        trunk = TRUNK_SHARE * max(1, nodes[-1]["information"])
-        noisy = [
-            node["node"]
-            for node in nodes
-            if node["importance"] < threshold and node["information"] < trunk
-        ]
-        return (tree["host"][:1], [noisy]) if noisy else ()
-
-    keyed = trees.withColumn("site", F.xxhash64("host"))
-    return map_groups(keyed, "site", compute, "host string, noisy_nodes array<bigint>")
+            node["noise"] = node["chars"] * (1 - max(content, node["importance"]))
+            node["repeated"] += repeated[own] + node.get("below", 0)
+            noise[node["parent"]] += node["noise"]
+            repeated[node["parent"]] += node["repeated"]
+        return [[node[name] for node in rows] for name in names]
+
+    return map_groups(nodes, "part", compute, schema)
+
+
+def _with_noisy_nodes(rows: DataFrame, noise: DataFrame) -> DataFrame:
+    """Add `noisy_nodes`: those of the host, or where it has very many, those of the page."""
+    listed = F.collect_set("node").alias("noisy_nodes")
+    large = store(noise.groupBy("host").count().where(F.col("count") > NODES_PER_LIST))
+    lists = store(noise.join(large, "host", "left_anti").groupBy("host").agg(listed))
+    by_host = join_stored(rows, lists, ["host"])
+    if large.isEmpty():
+        return by_host
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        pages = map(read_page, to_strings(batch["html"]))
+        nodes = [list({element.node for element in page.elements}) for page in pages]
+        return batch["host"], batch["page"], nodes
+
+    pages = join_stored(rows, large, ["host"], "left_semi").select("host", "html", _page_key())
+    held = map_batches(pages, compute, "host string, page bigint, node array<bigint>", "html")
+    noisy = held.withColumn("node", F.explode("node")).join(noise, ["host", "node"])
+    by_page = broadcast_if_small(store(noisy.groupBy("page").agg(listed.alias("own_nodes"))))
+    both = by_host.select("*", _page_key()).join(by_page, "page", "left")
+    return both.withColumn("noisy_nodes", F.coalesce("noisy_nodes", "own_nodes"))
+
+
+def _page_key() -> Column:
+    return F.xxhash64("host", "html").alias("page")
 
 
 def _observe(page: Page) -> list[tuple]:
