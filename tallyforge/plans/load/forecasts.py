@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.draws import standard_normal
 from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.functions.tariff import tariff_price
-from tallyforge.operators.joins import attach_group_features, group_mean, join_with_suffixes
+from tallyforge.operators.joins import join_with_suffixes, lookup_join
 from tallyforge.operators.ordering import earliest_per_key, latest_per_key
-from tallyforge.sources import synthetic
 from tallyforge.sources.stored import AppendTable, PartitionedTable
 
 DAY = ("site_id", "load_date")
 HOUR = ("load_date", "site_id", "ts")
 REVISION_ORDER = ("issued_at", "forecast_id")
+# Generated loads spread by at least this share of their mean, so that none repeats a real one.
+LEAST_SPREAD = 0.05
 
 
 def usable_revisions(forecasts: DataFrame) -> DataFrame:
@@ -56,15 +58,19 @@ def revision_effects(forecasts: DataFrame) -> DataFrame:
 
 
 def synthetic_hours(forecasts: DataFrame, seed: int = 42) -> DataFrame:
-    """The forecast hours with modelled loads around each site's mean, at the standard tariff."""
-    revisions = usable_revisions(forecasts)
-    site_mean = group_mean("site_id", "hour_load", "base")
-    hours = revisions.select("site_id", "ts").distinct()
-    noise = F.col("base") * synthetic.LOAD_NOISE / synthetic.BASE_LOAD
-    return attach_group_features(hours, [site_mean], source=revisions).select(
+    """The forecast hours at the standard tariff, with loads drawn around each site's profile.
+
+    A profile is the mean and the spread of the site's usable forecasts for each hour of the day.
+    """
+    revisions = usable_revisions(forecasts).withColumn("hour", F.hour("ts"))
+    key, mean = ["site_id", "hour"], F.avg("hour_load")
+    spread = F.greatest(F.stddev_pop("hour_load"), LEAST_SPREAD * mean)
+    profiles = revisions.groupBy(key).agg(mean.alias("mean"), spread.alias("spread"))
+    drawn = F.col("mean") + F.col("spread") * standard_normal(seed, "load", "site_id", "ts")
+    return lookup_join(revisions.select(*key, "ts").distinct(), profiles, key).select(
         "site_id",
         "ts",
-        synthetic.modelled_load(F.col("base"), noise, seed).alias("load_forecast"),
+        F.greatest(drawn, F.lit(0.0)).alias("load_forecast"),
         tariff_price("ts").alias("energy_price"),
     )
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.draws import standard_normal
 from tallyforge.functions.numeric import finite_or_null, is_finite
 from tallyforge.operators import entities
 from tallyforge.operators.columns import dedupe_columns, other_columns, suffix_clashes
 from tallyforge.operators.entities import Entity, Link
-from tallyforge.operators.joins import attach_group_features, group_max, group_mean
+from tallyforge.operators.joins import attach_group_features, group_max, group_mean, lookup_join
 from tallyforge.sources.stored import MergeTable
 
 CONSUMPTION = "energy_consumption"
@@ -133,6 +134,24 @@ def mean_of_totals() -> Column:
     return F.col("total_consumption") / F.col("reading_count")
 
 
+def synthetic_readings(readings: DataFrame, seed: int = 42) -> DataFrame:
+    """The readings with a normal consumption of their customer and product's mean and spread.
+
+    A pair with too few finite values for either takes that of all readings. Without both ids, or
+    in a table without any finite value, the consumption is null.
+    """
+    pair, value = ["customer_id", "product_id"], finite_or_null(CONSUMPTION)
+    mean, spread = F.avg(value), F.stddev_samp(value)
+    overall_mean, overall_spread = readings.agg(mean, F.zeroifnull(spread)).first()
+    pairs = readings.groupBy(pair).agg(
+        F.coalesce(mean, F.lit(overall_mean)).alias("_mean"),
+        F.coalesce(spread, F.lit(overall_spread)).alias("_spread"),
+    )
+    drawn = F.col("_mean") + F.col("_spread") * standard_normal(seed, "consumption", "reading_id")
+    described = lookup_join(readings, pairs, pair)
+    return described.withColumn(CONSUMPTION, drawn).select(readings.columns)
+
+
 class FeatureStore:
     """Customer means and product maxima that each batch updates without earlier readings."""
 

@@ -6,7 +6,6 @@ from tallyforge.operators.entities import Entity, Link, aggregate_features, enti
 from tallyforge.operators.ordering import add_row_index, head_rows, split_by_range
 from tallyforge.operators.splits import train_test_split
 from tallyforge.plans.readings import features, models
-from tallyforge.sources.synthetic import modelled_consumption
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import scratch_folder
 
@@ -20,7 +19,7 @@ def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_synthetic_copy(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The readings with generated consumption: test data with the real keys and their skew."""
-    return _readings(spark, data_dir).withColumn(features.CONSUMPTION, modelled_consumption(seed))
+    return features.synthetic_readings(_readings(spark, data_dir), seed)
 
 
 def reading_row_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,17 +78,22 @@ def test_forecasts_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
     assert_matches_sql(hours, odd_dir, sql.LOAD_FORECAST_UPSERT)
 
 
-def test_a_synthetic_copy_waves_around_the_mean_of_each_site(spark, sample_dir):
+def test_a_synthetic_copy_follows_the_hourly_profile_of_each_site(spark, sample_dir):
     _, hours = run_sql(sample_dir, sql.LOAD_FORECAST_UPSERT)
     rows = queries.load_synthetic_copy(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(hour[:2] for hour in hours)
-    means = "SELECT site_id, avg(greatest(load_forecast, 0)) FILTER (isfinite(load_forecast))"
-    base = dict(run_sql(sample_dir, f"{means} FROM hourly_load GROUP BY site_id")[1])
-    noise = [
-        row.load_forecast / base[row.site_id] - 1 - 0.5 * math.sin(2 * math.pi * row.ts.hour / 23)
-        for row in rows
-    ]
-    assert (statistics.fmean(noise), statistics.stdev(noise)) == pytest.approx((0, 0.05), abs=0.002)
+    _, profiles = run_sql(
+        sample_dir,
+        "SELECT site_id, hour(ts), avg(greatest(load_forecast, 0)), "
+        "stddev_pop(greatest(load_forecast, 0)) "
+        "FROM hourly_load WHERE isfinite(load_forecast) GROUP BY ALL",
+    )
+    usual = {(site, hour): (mean, max(sd, 0.05 * mean)) for site, hour, mean, sd in profiles}
+    drawn = [(row.load_forecast, *usual[row.site_id, row.ts.hour]) for row in rows]
+    # The floor at zero cuts the lower tail, so the spread is measured on the upper half.
+    above = [(load - mean) / sd for load, mean, sd in drawn if load > mean]
+    assert len(above) / len(drawn) == pytest.approx(0.5, abs=0.016)
+    assert math.sqrt(statistics.fmean(noise**2 for noise in above)) == pytest.approx(1, abs=0.04)
 
 
 def test_a_synthetic_copy_of_odd_forecasts_has_their_usable_hours(spark, odd_dir):

@@ -4,7 +4,7 @@ import logging
 import math
 import random
 from collections import defaultdict
-from statistics import fmean, stdev
+from statistics import NormalDist, fmean, stdev
 
 import pytest
 
@@ -197,12 +197,16 @@ def test_a_synthetic_copy_keeps_the_keys_and_follows_the_model(spark, sample_dir
     rows = queries.readings_synthetic_copy(spark, sample_dir).collect()
     real = table_rows(sample_dir, "meter_readings")
     assert {row[:3] for row in rows} == {tuple(row.values())[:3] for row in real}
+    values = defaultdict(list)
+    for reading in filter(has_value, real):
+        values[reading["customer_id"], reading["product_id"]].append(reading["energy_consumption"])
+    pairs = {pair: NormalDist.from_samples(own) for pair, own in values.items() if len({*own}) > 1}
     noise = [
-        row.energy_consumption - (100 + 10 * row.product_id + 0.5 * row.customer_id)
+        pairs[row[1:3]].zscore(row.energy_consumption)
         for row in rows
-        if None not in row[:3]
+        if None not in row[:3] and row[1:3] in pairs
     ]
-    assert (fmean(noise), root_mean_square(noise)) == pytest.approx((0, 20), abs=0.7)
+    assert (fmean(noise), root_mean_square(noise)) == pytest.approx((0, 1), abs=0.035)
 
 
 def test_a_synthetic_copy_has_a_value_wherever_both_ids_are_known(spark, odd_dir):
