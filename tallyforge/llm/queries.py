@@ -5,10 +5,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.llm.butterfly import sha256
+from tallyforge.llm.contamination import find_contamination
+from tallyforge.llm.digests import digest_ids
 from tallyforge.llm.language import fit_language_model, identify_language
+from tallyforge.llm.manifest import build_manifest
 from tallyforge.llm.near_duplicates import near_duplicate_groups
 from tallyforge.llm.packing import pack_documents
 from tallyforge.llm.piece_model import read_piece_model
+from tallyforge.llm.prefix_trie import build_prefix_trie
 from tallyforge.llm.quality import score_quality
 from tallyforge.llm.repeated_passages import remove_repeated_passages
 from tallyforge.llm.sentence_pieces import encode_documents
@@ -93,6 +98,34 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir))
 
 
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words that lie in ten-word windows of benchmark items."""
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def trie_report(conversations: DataFrame, forks: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of those that end there."""
+    nodes, ends, _ = build_prefix_trie(conversations, forks)
+    name = ["conv_id", "depth"]
+    digested = nodes.join(digest_ids(ends, name, "member_id", "ends_sha256"), name, "left")
+    none_ends = sha256(F.lit(""))
+    return digested.drop("turn_ref").withColumn("ends_sha256", F.coalesce("ends_sha256", none_ends))
+
+
+def integrity_report(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Hold a `delivered` copy against the manifest of `docs`. A digest stands for each proof."""
+    siblings = F.transform("proof", lambda step: F.concat(step.before, step.after))
+    proof = sha256(F.array_join(siblings, "")).alias("proof_sha256")
+    checked = build_manifest(docs).verify(delivered)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def quality_by_source(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents carry no URL, so the source is the host and its language section the path."""
     return score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))

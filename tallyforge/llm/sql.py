@@ -35,3 +35,33 @@ FROM parts LEFT JOIN rules
     ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+DOCUMENT_CONTAMINATION = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false, doc_id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark) AS sides(is_item, id, text)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
+), runs AS (
+    SELECT is_item, id, width, unnest(list_transform(range(len(words) - width + 1), lambda i:
+        {'place': i, 'run': array_to_string(words[i + 1 : i + width], ' ')}), recursive := true)
+    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), hits AS (
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS word
+    FROM runs doc JOIN runs item USING (run)
+    WHERE item.is_item AND NOT doc.is_item
+), found AS (
+    SELECT id, count(DISTINCT word) AS hit_words, count(DISTINCT item_id) AS items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit,
+       coalesce(items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN found USING (id)
+WHERE NOT is_item
+"""
