@@ -15,6 +15,11 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def rename_by_position(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give the first columns these names, whatever they were called, and keep the rest."""
     if len(df.columns) < len(names):

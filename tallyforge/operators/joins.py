@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType
 
 from tallyforge.operators.columns import other_columns, suffix_clashes
-from tallyforge.workspace import materialize
+from tallyforge.workspace import materialize, measure
 
 BROADCAST_BYTES_SETTING = "spark.tallyforge.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -34,14 +34,23 @@ def group_max(key: str, value: str, name: str) -> GroupFeature:
     return GroupFeature(name, key, F.max(value))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether the rows of `df`, uncompressed, stay within the broadcast limit."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def total_bytes(df: DataFrame) -> Column:
+    """Aggregate: the uncompressed size of the rows of `df`."""
     row_bytes = F.lit(8 * (len(df.columns) + 2))
     for field in df.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.zeroifnull(F.sum(row_bytes))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether the rows of `df`, uncompressed, stay within the broadcast limit."""
+    return df.agg(total_bytes(df)).first()[0] <= broadcast_limit(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -52,15 +61,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def lookup_join(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """`join_stored` for a lookup that is computed first, so that its size can be measured."""
-    return join_stored(df, materialize(lookup), on, how)
+    """`join_stored` for a lookup that is computed first, and measured while it is stored."""
+    stored, (size,) = measure(lookup, total_bytes(lookup))
+    return join_stored(df, stored, on, how, size)
 
 
 def join_stored(
-    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", size: int | None = None
 ) -> DataFrame:
-    """Join `df` to a stored table with few rows per key: by broadcast if it fits, else salted."""
-    if fits_broadcast(lookup):
+    """Join `df` to a stored table with few rows per key: by broadcast if it fits, else salted.
+
+    The table is measured unless its `size` in `total_bytes` is given.
+    """
+    if fits_broadcast(lookup) if size is None else size <= broadcast_limit(df.sparkSession):
         return df.join(F.broadcast(lookup), list(on), how)
     return salted_join(df, lookup, on, how)
 
@@ -72,7 +85,7 @@ def salted_join(
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A left, inner or semi join in which the most frequent keys of `df` are split over tasks.
+    """A left, inner, semi or anti join that splits the most frequent keys of `df` over tasks.
 
     Only the lookup rows of those keys are copied. Every other key, which can hold no more than
     1/`SALTED_KEYS` of the rows, is joined as usual.

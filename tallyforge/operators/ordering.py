@@ -31,14 +31,14 @@ def running_sums(
     Blocks of consecutive places are summed on their own and moved up by the totals of the blocks
     before them, so a long key is spread over tasks. `df` is read twice.
     """
-    return _scan(df, keys, place, values, F.sum, lambda before, own: F.zeroifnull(before) + own)
-
-
-def running_maxima(
-    df: DataFrame, keys: Sequence[str], place: Column, values: Mapping[str, Column]
-) -> DataFrame:
-    """Like `running_sums`, with the greatest value so far."""
-    return _scan(df, keys, place, values, F.max, F.greatest)
+    block = [*keys, "_scan_block"]
+    rows = df.withColumns({block[-1]: F.shiftright(place, SCAN_BLOCK_BITS), **values})
+    totals = rows.groupBy(block).agg(*(F.sum(name).alias(name) for name in values))
+    carried = F.struct([sum_before(name, keys, block[-1:]).alias(name) for name in values])
+    offsets = totals.select(*block, carried.alias("_carried")).hint("shuffle_hash")
+    so_far = Window.partitionBy(block).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.col("_carried")[name] + F.sum(name).over(so_far) for name in values}
+    return rows.join(offsets, block).withColumns(sums).drop(block[-1], "_carried")
 
 
 def add_row_index(
@@ -132,27 +132,6 @@ def range_filters(
     return [start & ~end for start, end in zip(edges, edges[1:])]
 
 
-def _scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    place: Column,
-    values: Mapping[str, Column],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    block, first = [*keys, "_scan_block"], Window.unboundedPreceding
-    earlier = Window.partitionBy(*keys).orderBy(block[-1]).rowsBetween(first, -1)
-    so_far = Window.partitionBy(*block).orderBy(place).rowsBetween(first, 0)
-    rows = df.withColumns({block[-1]: F.shiftright(place, SCAN_BLOCK_BITS), **values})
-    totals = rows.groupBy(block).agg(*(aggregate(name).alias(name) for name in values))
-    carried = F.struct([aggregate(name).over(earlier).alias(name) for name in values])
-    offsets = totals.select(*block, carried.alias("_carried")).hint("shuffle_hash")
-    scanned = {
-        name: combine(F.col("_carried")[name], aggregate(name).over(so_far)) for name in values
-    }
-    return rows.join(offsets, block).withColumns(scanned).drop(block[-1], "_carried")
-
-
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:

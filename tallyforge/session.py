@@ -1,11 +1,14 @@
 """Starting a Spark session and working with its settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 4
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,3 +50,10 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost the size of its input does not reveal."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(job: Callable, inputs: Sequence) -> list:
+    """Run independent Spark jobs at once, so that each uses cores that the others leave idle."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(copy_context().run, job, own) for own in inputs]
+    return [run.result() for run in runs]

@@ -17,6 +17,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def source_file(url: str = "_metadata.file_path") -> Column:
     """The path of the file that a row was just read from, with Spark's URL escapes undone."""
     return F.url_decode(F.replace(F.col(url), F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyforge.sources import filesystem
 
@@ -60,3 +60,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now, once, into a scratch table that outlives any executor."""
     return write_table(df, f"{scratch_folder(df.sparkSession, 'stage')}/rows")
+
+
+def measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, with the values of numeric `aggregates`, which are taken during the write."""
+    observation = Observation()
+    named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
+    stored = materialize(df.observe(observation, *named))
+    values = observation.get
+    return stored, [values[str(place)] for place in range(len(named))]

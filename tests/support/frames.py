@@ -41,6 +41,13 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(df):
+    """Run a plan without a shuffle and return how many rows its one scan had to decode."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _sort_key(row):
     """Doubles come last, so that rounding cannot reorder rows that differ in anything else."""
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
