@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyforge.plans.motion import activity, gait, samples
 from tallyforge.sources.accel_csv import extra_cells, profile_files
 from tallyforge.sources.tables import read_table
-from tallyforge.workspace import scratch_folder
+from tallyforge.workspace import materialize, scratch_folder
 
 
 def accel_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,14 @@ def activity_predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.predict_unannotated(_labelled(spark, data_dir), model_path)
 
 
+def activity_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored decisions of a forest grown in full on all labelled windows, one row per node."""
+    model = activity.fit_activity_forest(materialize(activity_window_features(spark, data_dir)))
+    nodes = model.save(f"{scratch_folder(spark, 'activity')}/nodes").nodes
+    names = {"predicted": "activity", "predicted_draws": "activity_draws"}
+    return nodes.drop("integer_threshold").withColumnsRenamed(names)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accel_csv_lines")
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numeric import is_finite
 from tallyforge.operators.columns import keep_filled, select_features
-from tallyforge.operators.forests import Forest
-from tallyforge.operators.group_forests import Regressor, fit_regressor
+from tallyforge.operators.forest.fitting import fit_regressor
+from tallyforge.operators.forest.model import ForestModel
+from tallyforge.operators.forest.rule import Forest
 from tallyforge.operators.joins import join_stored, lookup_join
 from tallyforge.operators.metrics import rmse
 from tallyforge.operators.splits import train_test_split
 from tallyforge.plans.readings.features import CONSUMPTION, CUSTOMER_MEAN, PRODUCT_MAX
 from tallyforge.reporting import LOG, DataError
-from tallyforge.workspace import materialize
+from tallyforge.workspace import materialize, measure
 
 IDS = ("customer_id", "product_id")
 AGGREGATES = (CUSTOMER_MEAN, PRODUCT_MAX)
@@ -54,7 +55,7 @@ def assess_forest(
     `compare_strategies` gives the error without that leak.
     """
     split, pairs = _fitted_pairs(readings, features, test_size, forest)
-    answered = join_stored(split, materialize(pairs.select(*IDS, "predicted")), IDS).select(
+    answered = lookup_join(split, pairs.select(*IDS, "predicted"), IDS).select(
         "reading_id",
         F.col(CONSUMPTION).alias("actual"),
         "is_test",
@@ -115,12 +116,9 @@ def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Fore
     known = is_finite(CONSUMPTION)
     split = keep_filled(readings, IDS).withColumn("is_test", ~known)
     pairs, missing = _featured_pairs(split, describes=known), split.where("is_test")
-    model = _fit(split, pairs, FEATURES, forest)
-    if model is None:
+    model = _fit(split, pairs, FEATURES, forest).save(model_path)
+    if model.nodes.isEmpty():
         LOG.warning("No reading has a value to learn from, so none can be estimated.")
-    else:
-        model.save(model_path)
-        model = Regressor.load(readings.sparkSession, model_path)
     answers = _predict(model, pairs.where(F.col("test_count") > 0).select(*FEATURES))
     estimates = keep_filled(answers, ["predicted"])
     return lookup_join(missing, estimates, IDS, "inner").select(
@@ -190,7 +188,8 @@ def _featured_pairs(split: DataFrame, describes: Column) -> DataFrame:
     """
     is_test, value = F.col("is_test"), F.col(CONSUMPTION)
     train, test, seen = (F.when(side, value) for side in (~is_test, is_test, describes))
-    pairs = materialize(
+    aggregates = _weighted_mean(F.col("seen_mean"), F.col("seen_count")), F.max("seen_max")
+    pairs, overall = measure(
         split.groupBy(*IDS).agg(
             F.count(train).alias("train_count"),
             F.avg(train).alias("train_mean"),
@@ -201,10 +200,10 @@ def _featured_pairs(split: DataFrame, describes: Column) -> DataFrame:
             F.count(seen).alias("seen_count"),
             F.avg(seen).alias("seen_mean"),
             F.max(seen).alias("seen_max"),
-        )
+        ),
+        *aggregates,
     )
-    aggregates = _weighted_mean(F.col("seen_mean"), F.col("seen_count")), F.max("seen_max")
-    featured, overall = pairs, pairs.agg(*aggregates).first()
+    featured = pairs
     for key, name, aggregate, default in zip(IDS, AGGREGATES, aggregates, overall):
         groups = pairs.groupBy(key).agg(F.coalesce(aggregate, F.lit(default)).alias(name))
         featured = featured.join(groups, key)
@@ -213,17 +212,21 @@ def _featured_pairs(split: DataFrame, describes: Column) -> DataFrame:
 
 def _fit(
     split: DataFrame, pairs: DataFrame, features: Sequence[str], forest: Forest
-) -> Regressor | None:
+) -> ForestModel:
     train = split.where(~F.col("is_test")).select("reading_id", *IDS, CONSUMPTION)
-    train = join_stored(train, pairs.select(*FEATURES), IDS, "inner")
+    train = join_stored(train, _steadied(pairs).select(*FEATURES), IDS, "inner")
     columns = select_features(train, features, CONSUMPTION, drop=["reading_id"]).columns
-    return fit_regressor(train.select("reading_id", *columns), "reading_id", CONSUMPTION, forest)
+    return fit_regressor(train.select("reading_id", *columns), ["reading_id"], CONSUMPTION, forest)
+
+
+def _predict(model: ForestModel, pairs: DataFrame) -> DataFrame:
+    answered = model.predict(_steadied(pairs.withColumn("exact", F.struct(*AGGREGATES))))
+    return answered.drop(*AGGREGATES).select("*", "exact.*").drop("exact")
 
 
-def _predict(model: Regressor | None, pairs: DataFrame) -> DataFrame:
-    if model is None:
-        return pairs.withColumn("predicted", F.lit(None).cast("double"))
-    return model.predict(pairs)
+def _steadied(pairs: DataFrame) -> DataFrame:
+    """The last bits of a mean depend on the order of summation, so the forest does not see them."""
+    return pairs.withColumns({name: F.col(name).cast("float") for name in AGGREGATES})
 
 
 def _test_squared_error() -> Column:

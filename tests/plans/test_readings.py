@@ -8,7 +8,7 @@ from statistics import NormalDist, fmean, stdev
 
 import pytest
 
-from tallyforge.operators.forests import Forest
+from tallyforge.operators.forest.rule import Forest
 from tallyforge.plans.readings import features, models, queries, sql
 from tallyforge.reporting import DataError
 from tallyforge.sources.tables import read_table
