@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numeric import finite_or_null, ratio_or_zero
 from tallyforge.functions.text import SENTIMENT_LABELS, WORD, is_negation, sentiment_label, tokens
 from tallyforge.operators.columns import compute_once, keep_filled, other_columns
-from tallyforge.operators.joins import fits_broadcast, salted_join
+from tallyforge.operators.joins import (
+    DEFAULT_BROADCAST_BYTES,
+    broadcast_limit,
+    salted_join,
+    total_bytes,
+)
 
 # What a negation and each exclamation mark multiply a polarity by.
 NEGATION_FACTOR = -0.5
@@ -24,8 +29,8 @@ ARTICLES = ("a", "an")
 NEUTRAL_BAND = 1e-9
 # Strengths are kept as logarithms, up to this one, so that thousands of marks cannot overflow.
 LARGEST_LOG = 700.0
-# Spark searches a map key by key, so the lexicon is spread over this many small maps.
-LEXICON_BUCKETS = 1024
+# Spark searches a map key by key, so the lexicon is spread over maps of about this size.
+WORDS_PER_BUCKET = 2
 
 
 def lexicon_hits(df: DataFrame, ids: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
@@ -86,31 +91,39 @@ def _with_ratings(
     df: DataFrame, ids: Sequence[str], pieces: Column, entries: DataFrame
 ) -> DataFrame:
     """Add `_rated`: for each of the text's `pieces`, its `word`, `polarity` and `intensity`."""
-    if not fits_broadcast(entries):
-        words = df.select(*ids, F.posexplode_outer(pieces).alias("place", "word"))
-        in_order = F.sort_array(F.collect_list(F.struct("place", "word", "polarity", "intensity")))
-        rated = salted_join(words, entries, ["word"]).groupBy(*ids).agg(in_order.alias("_rated"))
-        return df.join(rated, list(ids)).select(*df.columns, "_rated")
+    count, size = entries.agg(F.count("*"), total_bytes(entries)).first()
+    limit = broadcast_limit(df.sparkSession)
+    if size <= limit or (df.isStreaming and size <= DEFAULT_BROADCAST_BYTES):
+        return _rated_in_place(df, pieces, entries, 1 + count // WORDS_PER_BUCKET)
+    if df.isStreaming:
+        raise ValueError(f"A stream needs its lexicon of {size} bytes within the broadcast limit.")
+    words = df.select(*ids, F.posexplode_outer(pieces).alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", *entries.columns)))
+    rated = salted_join(words, entries, ["word"]).groupBy(*ids).agg(in_order.alias("_rated"))
+    return df.join(rated, list(ids)).select(*df.columns, "_rated")
+
+
+def _rated_in_place(df: DataFrame, pieces: Column, entries: DataFrame, buckets: int) -> DataFrame:
+    """Look the pieces up in one hash table, a scalar subquery that all rows of a task share."""
 
     def bucket(word: Column) -> Column:
-        return F.pmod(F.hash(word), F.lit(LEXICON_BUCKETS))
+        return F.pmod(F.hash(word), F.lit(buckets))
 
     def rating(word: Column) -> Column:
         unrated = [F.lit(None).cast("double").alias(name) for name in ("polarity", "intensity")]
         found = F.try_element_at(F.get("_lexicon", bucket(word)), word)
         return F.coalesce(found, F.struct(word.alias("word"), *unrated))
 
-    def as_map(key: str, value: Column | str) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
-    buckets = entries.groupBy(bucket(F.col("word")).alias("bucket"))
-    maps = buckets.agg(as_map("word", F.struct("word", "polarity", "intensity")).alias("words"))
-    numbers = F.sequence(F.lit(0), F.lit(LEXICON_BUCKETS - 1))
-    table = maps.agg(as_map("bucket", "words").alias("maps")).select(
-        F.transform(numbers, lambda number: F.try_element_at("maps", number))
-    )
-    rated = df.withColumn("_lexicon", table.scalar())
-    rated = rated.select(*df.columns, F.transform(pieces, rating).alias("_rated"))
+    entry = F.struct("word", F.struct("*")).alias("entry")
+    filled = entries.select(bucket(F.col("word")).alias("id"), entry)
+    slots = filled.unionByName(df.sparkSession.range(0, buckets, 1, 1), allowMissingColumns=True)
+    lists = slots.coalesce(1).groupBy("id").agg(F.collect_list("entry").alias("entries"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
+    table = lists.agg(F.transform(in_order, lambda own: F.map_from_entries(own)))
+    # Above a generator, the table is the only computed column, so Catalyst moves it into the lambda
+    # that reads it. As a column of its own it would be copied into every row.
+    rows = compute_once(df, "_pieces", pieces).withColumn("_lexicon", table.scalar())
+    rated = rows.select(*df.columns, F.transform("_pieces", rating).alias("_rated"))
     return compute_once(rated, "_rated", F.col("_rated"))
 
 

@@ -1,11 +1,13 @@
 """The scoring rules, on comments and a lexicon that are made up for the test."""
 
+import time
+
 import pytest
 
 from tallyforge.operators import sentiment
 from tallyforge.sources.english_lexicon import english_lexicon
 from tallyforge.sources.tables import SCHEMAS
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, physical_plan
 
 PRAISE = """I'm so excited for the next episode|My daughter loves this song|What a gem of a channel
     |Beautifully filmed and edited|This helped me pass my exam, thanks|She sings like an angel
@@ -79,6 +81,26 @@ def test_a_very_long_text_is_scored_and_returned_whole(assert_scores):
         assert_scores(scorer, {"good " * 200_000 + "bad " * 200_000: -0.1})
 
 
+def test_a_large_lexicon_is_shared_by_all_rows_and_costs_no_more_per_text(spark):
+    def scored(words, texts):
+        spelled = "translate(string({}), '0123456789', 'bcdfghjklm')"
+        entry = spelled.format("id"), "0.5D", "double(null)"
+        lexicon = spark.range(words).selectExpr(*entry).toDF("word", "polarity", "intensity")
+        text = f"repeat({spelled.format(f'id % {words}')} || ' and ', 5) AS text"
+        comments = spark.range(texts).selectExpr("id", text)
+        return sentiment.sentiment_score(comments, ["id"], "text", lexicon)
+
+    def seconds(words, texts):
+        started = time.perf_counter()
+        assert scored(words, texts).where("sentiment_score = 0.5").count() == texts
+        return time.perf_counter() - started
+
+    plan = physical_plan(scored(150_000, 10))
+    assert "_lexicon" not in plan and "Exchange" not in plan
+    small, large = (seconds(words, 200_000) - seconds(words, 10) for words in (200, 150_000))
+    assert large < 2 * small + 3
+
+
 def test_summary_gives_fractions_and_zeros_without_rows(spark):
     labels = [("positive",), ("negative",), ("neutral",), ("neutral",)]
     scored = spark.createDataFrame(labels, ["sentiment_label"])
