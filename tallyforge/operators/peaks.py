@@ -6,7 +6,11 @@ distance. A removed candidate removes nothing, so a rolling maximum would give o
 
 Every chunk settles the candidates that its neighbours cannot affect, which is all but a few. Those
 few, and the flat runs at its ends, are settled across chunks afterwards. Only these rows and the
-peaks leave the chunk, never the whole signal.
+peaks, the chunk's *outline*, leave it, never the whole signal.
+
+A chain of ever higher candidates can leave all of them open. So they are settled in bounded tiles:
+each tile says which of its candidates survives last for each one that might survive just before
+it, and chaining those small tables gives every tile the one rival that it has on each side.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.numeric import quotient
 from tallyforge.operators import lowpass
-from tallyforge.operators.series import Chunk, Relay, Series, map_chunks
-from tallyforge.workspace import materialize
+from tallyforge.operators.series import Chunk, Relay, Series, chunk_rows, map_chunks
+from tallyforge.workspace import measure
 
 OUTLINE_COLUMNS = (
-    "cutoff_hz double, _role bigint, peak_height double, _first bigint, _last bigint, "
-    "_before double, _after double"
+    "_role bigint, peak_height double, _first bigint, _last bigint, _before double, _after double"
 )
+NO_RIVAL = -1
 
 
 class Role(IntEnum):
@@ -122,60 +127,22 @@ def keep_apart(
     return roles
 
 
-def _peaks(
-    df: DataFrame,
-    series: Series,
-    signals: Callable[[Chunk], dict[float, np.ndarray | None]],
-    overlap: Column,
-    distance: Column,
-    height: Column | None,
-    relay: Relay | None = None,
-) -> Peaks:
-    def outline_chunk(chunk: Chunk) -> pa.Table:
-        rows = chunk.rows
-        outlines = [
-            _outline(rows, chunk.owned, values, cutoff)
-            for cutoff, values in signals(chunk).items()
-            if values is not None and rows["_distance"][0].is_valid
-        ]
-        # A series without a usable signal still leaves a total, which records its size and rate.
-        return pa.concat_tables(outlines or [_outline(rows[:1], slice(0, 1), np.zeros(1), 0.0)])
-
-    spacing = {"_distance": F.ceil(distance).cast("double")}
-    outline = materialize(
-        map_chunks(df, series, overlap, outline_chunk, OUTLINE_COLUMNS, spacing, relay=relay)
-    )
-    signal = [*series.keys, "cutoff_hz"]
+def whole_rows(distance: Column) -> Column:
+    """A distance as outlines have it in `_distance`."""
+    return F.ceil(distance).cast("double")
 
-    def having(role: Role) -> DataFrame:
-        return outline.where(F.col("_role") == role.value)
 
-    contested = having(Role.CONTESTED).unionByName(_tops_on_edges(having(Role.EDGE), signal))
-    peaks = having(Role.PEAK).unionByName(_settle(contested, signal))
-    # A candidate only ever removes lower ones, so the height limit can be applied last.
-    if height is None:
-        whole = Window.partitionBy(*signal)
-        mean = F.sum("peak_height").over(whole) / (F.max("_last").over(whole) + 1)
-        means = having(Role.TOTAL).select(*signal, "_chunk", mean.alias("_mean"))
-        peaks, height = peaks.join(means, [*signal, "_chunk"]), F.col("_mean")
-    high = peaks.where(F.col("peak_height") >= height)
-    return Peaks(
-        high.select(*df.columns, "cutoff_hz", "idx", "peak_height"),
-        having(Role.TOTAL).select(*series.keys, "samples", "fs").distinct(),
-    )
-
-
-def _outline(rows: pa.Table, owned: slice, values: np.ndarray, cutoff: float) -> pa.Table:
+def outline_chunk(
+    rows: pa.Table, values: np.ndarray, distance: float, open_left: bool, open_right: bool
+) -> pa.Table:
     """A chunk's candidates, the rows of its open end runs, and one row with the sum of its values.
 
     Each has the bounds of its run and the levels around that. A level is null if it lies in
     another chunk, and infinite past the end of the series, where there can be no peak.
     """
     runs = Runs.of(values)
-    open_left, open_right = owned.start > 0, owned.stop < len(rows)
     left_edge = runs.last[0] if open_left else -np.inf
     right_edge = runs.first[-1] if open_right else np.inf
-    distance = rows["_distance"][0].as_py() or 1
 
     tops = runs.candidates()
     roles = np.full(len(values), Role.REMOVED)
@@ -188,9 +155,8 @@ def _outline(rows: pa.Table, owned: slice, values: np.ndarray, cutoff: float) ->
     picked = np.append(kept, places[-1])
     run = runs.last.searchsorted(picked)
     levels = np.concatenate([[np.inf], runs.level, [np.inf]])
-    origin = rows["idx"][owned.start].as_py()
+    origin = rows["idx"][0].as_py()
     details = {
-        "cutoff_hz": np.full(len(picked), cutoff),
         "_role": np.append(roles[kept], Role.TOTAL),
         "peak_height": np.append(values[kept], values.sum()),
         "_first": origin + runs.first[run],
@@ -198,10 +164,66 @@ def _outline(rows: pa.Table, owned: slice, values: np.ndarray, cutoff: float) ->
         "_before": pa.array(levels[run], mask=picked <= left_edge),
         "_after": pa.array(levels[run + 2], mask=picked >= right_edge),
     }
-    source = rows[owned].take(picked)
+    source = rows.take(picked)
     return pa.table([*source.columns, *details.values()], [*source.column_names, *details])
 
 
+def peaks_of_outline(
+    outline: DataFrame, signal: Sequence[str], height: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """From the outlines of every `_chunk` of each `signal`: its peaks, and one row per chunk."""
+
+    def has(*roles: Role) -> Column:
+        return F.col("_role").isin([role.value for role in roles])
+
+    outline, (open_rows,) = measure(outline, F.count_if(has(Role.CONTESTED, Role.EDGE)))
+    peaks, totals = outline.where(has(Role.PEAK)), outline.where(has(Role.TOTAL))
+    if open_rows:
+        on_edges = _tops_on_edges(outline.where(has(Role.EDGE)), signal)
+        contested = outline.where(has(Role.CONTESTED)).unionByName(on_edges)
+        peaks = peaks.unionByName(_settle(contested, signal))
+    # A candidate only ever removes lower ones, so the height limit can be applied last.
+    if height is None:
+        whole = Window.partitionBy(*signal)
+        mean = F.sum("peak_height").over(whole) / (F.max("_last").over(whole) + 1)
+        means = totals.select(*signal, "_chunk", mean.alias("_mean"))
+        peaks, height = peaks.join(means, [*signal, "_chunk"]), F.col("_mean")
+    return peaks.where(F.col("peak_height") >= height), totals
+
+
+def _peaks(
+    df: DataFrame,
+    series: Series,
+    signals: Callable[[Chunk], dict[float, np.ndarray | None]],
+    overlap: Column,
+    distance: Column,
+    height: Column | None,
+    relay: Relay | None = None,
+) -> Peaks:
+    def outline_signals(chunk: Chunk) -> pa.Table:
+        rows, apart = chunk.rows[chunk.owned], chunk.rows["_distance"][0].as_py()
+        ends = chunk.owned.start > 0, chunk.owned.stop < len(chunk.rows)
+        outlines = {
+            cutoff: outline_chunk(rows, values, apart or 1, *ends)
+            for cutoff, values in signals(chunk).items()
+            if values is not None and apart is not None
+        }
+        # A series without a usable signal still leaves a total, which records its size and rate.
+        outlines = outlines or {0.0: outline_chunk(rows[:1], np.zeros(1), 1, False, False)}
+        return pa.concat_tables(
+            own.append_column("cutoff_hz", pa.repeat(cutoff, len(own)))
+            for cutoff, own in outlines.items()
+        )
+
+    added, spacing = f"{OUTLINE_COLUMNS}, cutoff_hz double", {"_distance": whole_rows(distance)}
+    outline = map_chunks(df, series, overlap, outline_signals, added, spacing, relay=relay)
+    peaks, totals = peaks_of_outline(outline, [*series.keys, "cutoff_hz"], height)
+    return Peaks(
+        peaks.select(*df.columns, "cutoff_hz", "idx", "peak_height"),
+        totals.select(*series.keys, "samples", "fs").distinct(),
+    )
+
+
 def _tops_on_edges(edge_rows: DataFrame, signal: Sequence[str]) -> DataFrame:
     """The candidates whose top, flat or not, touches the end of a chunk."""
     in_order = Window.partitionBy(*signal).orderBy("_first")
@@ -219,21 +241,70 @@ def _tops_on_edges(edge_rows: DataFrame, signal: Sequence[str]) -> DataFrame:
 
 
 def _settle(contested: DataFrame, signal: Sequence[str]) -> DataFrame:
-    """Decide among contested candidates. Those a full distance apart are decided separately."""
+    """Decide among contested candidates, in tiles as long as a chunk or, if more, the distance."""
 
     def survivors(rivals: pa.Table) -> pa.Table:
         rivals = rivals.sort_by("idx")
         positions, heights = rivals["idx"].to_numpy(), rivals["peak_height"].to_numpy()
         roles = keep_apart(positions, heights, rivals["_distance"][0].as_py())
-        return rivals.filter(roles == Role.PEAK).drop_columns("_contest")
-
-    in_order = Window.partitionBy(*signal).orderBy("idx")
-    contest = [*signal, "_contest"]
-    return (
-        contested.withColumn("_gap", F.col("idx") - F.lag("idx").over(in_order))
-        .withColumn("_contest", F.count_if(F.col("_gap") >= F.col("_distance")).over(in_order))
-        .drop("_gap")
-        .repartition(*contest)
-        .groupBy(contest)
-        .applyInArrow(survivors, contested.schema)
+        return rivals.filter((roles == Role.PEAK) & rivals["_role"].is_valid().to_numpy())
+
+    rows, distance = chunk_rows(contested.sparkSession), F.col("_distance")
+    length = F.least(F.greatest(distance, F.lit(rows)), F.lit(2.0**62)).cast("long")
+    # Contests gather at the ends of chunks, so tiles end in the middles and seldom cut through one.
+    place = F.col("idx") + rows // 2
+    near = F.when(place % length < distance, -1), F.when(length - place % length < distance, 1)
+    tiled = contested.withColumns(
+        {"_tile": quotient(place, length), "_reach": F.array_compact(F.array(*near))}
+    )
+    tiled, (reaching,) = measure(tiled, F.count_if(F.size("_reach") > 0))
+    own = tiled.drop("_reach")
+    entered = own.unionByName(_rivals(tiled, signal), allowMissingColumns=True) if reaching else own
+    return entered.groupBy(*signal, "_tile").applyInArrow(survivors, own.schema).drop("_tile")
+
+
+def _rivals(tiled: DataFrame, signal: Sequence[str]) -> DataFrame:
+    """Per tile and side: the nearest survivor if the candidates on that side were alone.
+
+    Two sides do not affect each other until a candidate near their border survives, and that one
+    removes all others there. So a tile and its two rivals decide as the whole series would.
+    """
+
+    def outcomes(rows: pa.Table) -> pa.Table:
+        """For each `_rival` from behind, the tile's foremost survivor in the direction `_way`."""
+        rows, way = rows.sort_by("idx"), rows["_way"][0].as_py()
+        positions, heights, is_own = (rows[name].to_numpy() for name in (*candidate, "_is_own"))
+        foremost = {}
+        for rival in [NO_RIVAL, *positions[~is_own]]:
+            field = np.flatnonzero(is_own | (positions == rival))
+            roles = keep_apart(positions[field], heights[field], rows["_distance"][0].as_py())
+            if len(left := field[(roles == Role.PEAK) & is_own[field]]):
+                foremost[rival] = left[::way][-1]
+        found = rows.take(pa.array(foremost.values(), pa.int64())).select(facts)
+        return found.append_column("_rival", pa.array(foremost, pa.int64()))
+
+    def chain(tables: pa.Table) -> pa.Table:
+        way, tiles = tables["_way"][0].as_py(), tables["_tile"].to_pylist()
+        cases = {case: row for row, case in enumerate(zip(tiles, tables["_rival"].to_pylist()))}
+        positions, reaches = tables["idx"].to_pylist(), tables["_reaches_on"].to_pylist()
+        rivals, passed_on = {}, []
+        for tile in sorted(set(tiles))[::way]:
+            row = cases.get((tile, rivals.get(tile, NO_RIVAL)))
+            if row is not None and reaches[row]:
+                rivals[tile + way] = positions[row]
+                passed_on.append(row)
+        return tables.take(pa.array(passed_on, pa.int64()))
+
+    candidate, onward = ["idx", "peak_height"], F.col("_tile") + F.col("_way")
+    facts = [*signal, "_way", "_tile", "_distance", "_reaches_on", *candidate]
+    entrants = (
+        tiled.withColumn("_way", F.explode(F.lit([-1, 1])))
+        .withColumn("_reaches_on", F.array_contains("_reach", F.col("_way")))
+        .select(*facts, F.explode(F.lit([True, False])).alias("_is_own"))
+        .where(F.col("_is_own") | F.col("_reaches_on"))
+        .withColumn("_tile", F.when(F.col("_is_own"), F.col("_tile")).otherwise(onward))
     )
+    schema = f"{entrants.select(facts).schema.toNullable().toDDL()}, _rival bigint"
+    tables = entrants.groupBy(*signal, "_way", "_tile").applyInArrow(outcomes, schema)
+    chosen = tables.groupBy(*signal, "_way").applyInArrow(chain, schema)
+    return chosen.select(*signal, onward.alias("_tile"), "_distance", *candidate)

@@ -124,7 +124,7 @@ def map_chunks(
     marked = df if subset is None else df.withColumn("_in_subset", subset.eqNullSafe(True))
     blocks = _placed_blocks(marked, series).withColumns({**(constants or {})})
     blocks = blocks.withColumn("_overlap", overlap)
-    length = BLOCKS_PER_CHUNK * _block_rows(df.sparkSession)
+    length = chunk_rows(df.sparkSession)
     chunk = [*series.keys, "_chunk"]
 
     shared = [*chunk, "samples", "fs", *(constants or ())]
@@ -151,6 +151,11 @@ def map_chunks(
     )
 
 
+def chunk_rows(spark: SparkSession) -> int:
+    """The most rows that a chunk owns."""
+    return BLOCKS_PER_CHUNK * _block_rows(spark)
+
+
 def _routed(blocks: DataFrame, length: int) -> DataFrame:
     """A copy of each block for every `_chunk` that needs some of its rows."""
     first = F.greatest(F.col("_offset") - F.col("_overlap"), F.lit(0))

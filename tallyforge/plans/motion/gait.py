@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.motion import step_length_sqrt, step_length_weinberg
@@ -29,10 +29,14 @@ SWEEP_CUTOFFS_HZ = (2, 3, 4, 5)
 SWEEP_RATE_MARGIN_HZ = 0.1
 
 
+def step_distance() -> Column:
+    """The fewest samples between two steps at the rate `fs`."""
+    return F.col("fs") / MAX_STEPS_PER_SECOND
+
+
 def find_steps(samples: DataFrame, cutoffs: Sequence[float] = (lowpass.CUTOFF_HZ,)) -> Peaks:
     """The samples at which the smoothed magnitude peaks at or above its mean, per `cutoff_hz`."""
-    distance = F.col("fs") / MAX_STEPS_PER_SECOND
-    return detect_smoothed_peaks(magnitudes(samples), SERIES, "magnitude", distance, cutoffs)
+    return detect_smoothed_peaks(magnitudes(samples), SERIES, "magnitude", step_distance(), cutoffs)
 
 
 def numbered_steps(samples: DataFrame) -> DataFrame:

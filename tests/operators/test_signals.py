@@ -75,6 +75,29 @@ def test_flat_tops_ties_and_ramps_are_settled_across_chunks(spark, block_rows):
     assert_rows(found.rows.select("key", "idx"), expected)
 
 
+def test_chains_over_many_chunks_are_settled_in_small_tiles(spark, monkeypatch):
+    def bounded(positions, *rest, decide=peaks.keep_apart):
+        if len(positions) > 25:
+            raise MemoryError("Too many candidates in one place.")
+        return decide(positions, *rest)
+
+    draw = np.random.default_rng(0)
+    slopes = [np.ones(1500), -np.ones(1500), np.zeros(1500), draw.normal(0.7, 1, 1500)]
+    slopes += [draw.choice([-1, 1], 1500 // length).repeat(length) for length in (10, 25, 100, 250)]
+    teeth = [((5000 + own.cumsum()) * (np.arange(1500) % 2)).tolist() for own in slopes]
+    signals, distances = [own for own in teeth for _ in range(4)], [3, 8, 19, 45]
+    monkeypatch.setattr(peaks, "keep_apart", bounded)
+    with configured(spark, {series.BLOCK_ROWS_SETTING: 5}):
+        distance = F.lit(distances)[F.col("key") % 4]
+        found = peaks.detect_peaks(as_series(spark, signals), SERIES, "x", distance)
+    expected = [
+        (key, idx)
+        for key, xs in enumerate(signals)
+        for idx in brute_force.peaks(xs, distances[key % 4])
+    ]
+    assert_rows(found.rows.select("key", "idx"), expected)
+
+
 def test_windows_leave_out_the_last_one_and_break_ties_by_label(spark):
     labelled = as_series(spark, [range(1, 11)]).selectExpr(
         "*", "n AS idx", "10 AS samples", "if(n < 4, 'walking', 'standing') label", "n / 4 AS time"
