@@ -7,8 +7,8 @@ from tallyforge.functions.numeric import is_finite
 from tallyforge.functions.text import clean_text, tokens
 from tallyforge.operators import sentiment
 from tallyforge.operators.columns import compute_once, drop_empty_text, other_columns
-from tallyforge.operators.ordering import EARLY_TRIM_SETTING, first_per_key, latest_per_key
-from tallyforge.plans.comments.fetches import COMMENT_KEY, OCCURRENCE
+from tallyforge.operators.ordering import EARLY_TRIM_SETTING, first_per_key
+from tallyforge.plans.comments.fetches import OCCURRENCE
 from tallyforge.reporting import report
 from tallyforge.session import configured, task_count
 from tallyforge.sources.comment_pages import flatten_comment_threads, is_unreadable
@@ -43,13 +43,6 @@ def scored_as_english(pages: DataFrame, lexicon: DataFrame | None = None) -> Dat
     return sentiment.phrase_polarity(cleaned_comments(pages), ids, "text", lexicon)
 
 
-def scored_newest_comments(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each comment with an id once, scored in its newest version that has any text."""
-    identified = cleaned_comments(pages).where(F.col("comment_id").isNotNull())
-    newest = latest_per_key(identified, COMMENT_KEY, OCCURRENCE)
-    return sentiment.sentiment_score(newest, COMMENT_KEY, "text", lexicon)
-
-
 def first_comments(pages: DataFrame, limit: int = COLLECTION_LIMIT) -> DataFrame:
     """Each video's first `limit` cleaned comments in the order fetched, numbered from 1."""
     first = first_per_key(cleaned_comments(pages), ["video_id"], OCCURRENCE, limit, "comment_no")

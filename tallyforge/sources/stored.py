@@ -8,18 +8,16 @@ overwritten or deleted. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyforge.operators.joins import restrict_to_keys
 from tallyforge.sources import filesystem
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9.-]+")
-KEY_BUCKETS = 64
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -66,14 +64,16 @@ class _CommittedFolders:
             raise RuntimeError(f"Two writers committed the same version of {self.path}.")
         return sorted(found)
 
-    def _commit(self, rows: DataFrame, batch: str | int, earlier: Sequence[Commit]) -> None:
+    def _commit(
+        self, rows: DataFrame, batch: str | int, earlier: Sequence[Commit], **options: object
+    ) -> None:
         if not BATCH_NAME.fullmatch(str(batch)):
             raise ValueError(f"A batch name has only letters, digits, '.' and '-': {batch!r}.")
         if earlier and sorted(self.scan(earlier[-1:]).dtypes) != sorted(rows.dtypes):
             raise ValueError(f"The columns {rows.dtypes} are not those of {self.path}.")
         folder = f"{self.path}/v{len(earlier) + 1:08d}_{batch}_{uuid.uuid4().hex[:12]}"
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        self._writer(rows).options(**marked).parquet(folder)
+        self._writer(rows).options(**marked, **options).parquet(folder)
         self._schema = self._schema or rows.schema
         self._known = [*earlier, Commit(len(earlier) + 1, str(batch), folder)]
 
@@ -84,12 +84,14 @@ class _CommittedFolders:
 class AppendTable(_CommittedFolders):
     """A table that only gains rows."""
 
-    def append(self, rows: DataFrame, batch: str | int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | int | None = None, options: Mapping | None = None
+    ) -> None:
         """Add `rows`, creating the table if needed. A named batch is added only once."""
         batch = uuid.uuid4().hex if batch is None else batch
         commits = self.commits()
         if _is_new(batch, commits):
-            self._commit(rows, batch, commits)
+            self._commit(rows, batch, commits, **options or {})
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -122,9 +124,9 @@ class MergeTable(_CommittedFolders):
             rows = rows.unionByName(self.scan(absorbed))
         self._commit(self._combine(rows, self.keys), batch, commits)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that match a row of `only`."""
-        live = _live(self.commits())
+    def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The row of every key, or of those that match a row of `only`; now, or at `version`."""
+        live = _live(self.commits()[:version])
         rows = self.scan(live) if only is None else self._matching(live, only)
         return rows if len(live) == 1 else self._combine(rows, self.keys)
 
@@ -172,11 +174,6 @@ class PartitionedTable(MergeTable):
         return placed.sortWithinPartitions("part", *self.keys).write.partitionBy("part")
 
 
-def key_bucket(column: str, buckets: int = KEY_BUCKETS) -> Column:
-    """A `part` for keys that have no useful order."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
-
-
 def _is_new(batch: str | int, commits: Sequence[Commit]) -> bool:
     return all(commit.batch != str(batch) for commit in commits)
 

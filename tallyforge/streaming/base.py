@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyforge.operators.ordering import latest_per_key
 from tallyforge.sources.stored import MergeTable
 from tallyforge.sources.tables import SCHEMAS
-from tallyforge.workspace import scratch_scope
+from tallyforge.workspace import materialize, scratch_scope
 
 FILES_PER_BATCH = 10_000
 
@@ -56,6 +55,8 @@ class StoringJob(StreamJob):
     each number once, so nothing is lost or counted twice wherever the stop fell.
     """
 
+    output_mode = "append"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. A job that keeps state here must say it is `stateful`."""
         return stream
@@ -65,15 +66,13 @@ class StoringJob(StreamJob):
         """Bring the tables up to date with one batch of the prepared stream."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self._run_batch)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self._run_batch)
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        with ExitStack() as cleanup, scratch_scope():
-            if self.stateful:
-                # The state must advance exactly once, even for a batch that is already stored.
-                cleanup.callback(rows.unpersist)
-                rows.persist().count()
-            self.store(rows, batch)
+        with scratch_scope():
+            # The state must advance exactly once, even for a batch that is already stored.
+            self.store(materialize(rows) if self.stateful else rows, batch)
 
 
 class ResultTable:
@@ -86,9 +85,12 @@ class ResultTable:
         """Store `rows` in place of the earlier rows of their keys."""
         self._table.merge(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._table.read().drop("batch")
+    def exists(self) -> bool:
+        return bool(self._table.commits())
+
+    def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows, as in `MergeTable.read`."""
+        return self._table.read(only, version).drop("batch")
 
 
 def _from_latest_batch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

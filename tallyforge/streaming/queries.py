@@ -9,7 +9,9 @@ from tallyforge.session import configured
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming import jobs
 from tallyforge.streaming.base import StreamJob
+from tallyforge.streaming.gait import GaitMetrics
 from tallyforge.streaming.live_steps import LiveStepAlerts
+from tallyforge.streaming.sentiment import VideoSentiment
 from tallyforge.workspace import scratch_folder
 
 DELIVERIES = 3
@@ -37,7 +39,7 @@ def stream_load_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's sentiment shares after all pages, edits included, have streamed in."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    job = jobs.VideoSentiment(spark, scratch_folder(spark, "sentiment"), lexicon)
+    job = VideoSentiment(spark, scratch_folder(spark, "sentiment"), lexicon)
     return _replay(job, data_dir, ["fetched_at", "page_id"])
 
 
@@ -49,7 +51,7 @@ def stream_accel_second_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gait_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's steps, cadence and step length after all packets have streamed in."""
-    job = jobs.GaitMetrics(spark, scratch_folder(spark, "gait"))
+    job = GaitMetrics(spark, scratch_folder(spark, "gait"))
     return _replay(job, data_dir, PACKET_ARRIVAL)
 
 

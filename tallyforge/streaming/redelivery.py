@@ -1,42 +1,70 @@
-"""Dropping rows that a stream delivers again, however much later."""
+"""Dropping rows that a stream delivers again, however much later.
+
+Without a watermark, `dropDuplicates` would keep a state entry for every row for ever. Here the
+counters seen so far are kept as merged ranges, so the state grows with the gaps and not with the
+rows. To spread a hot key, stripes of consecutive counters are dealt to a fixed number of lanes, and
+each lane closes up its stripes, so that a gapless counter is one range there too.
+"""
 
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-BLOCK_BITS = 13
+STRIPE_BITS = 13
+LANE_BITS = 8
+# Counters this many bits apart never share an entry, which bounds one that is full of gaps.
+EPOCH_BITS = 30
 
 
 def drop_redelivered(stream: DataFrame, key: str, counter: str) -> DataFrame:
-    """Pass on only the first row for each `key` and integer `counter`.
+    """Pass on only the first row for each `key` and integer `counter`."""
 
-    Without a watermark, `dropDuplicates` would keep a state entry for every row for ever. This
-    keeps one bit per row, in compressed blocks of consecutive counters, which spread a hot key.
-    """
-    block_size = 2**BLOCK_BITS
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Most copies of a hot row go before the shuffle."""
+        for batch in batches:
+            places = pa.table([batch[key], batch[counter], np.arange(len(batch))], list("kcp"))
+            firsts = places.group_by(["k", "c"], use_threads=False).aggregate([("p", "min")])
+            yield batch.take(firsts["p_min"].to_numpy())
 
     def first_deliveries(
         _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        packed = zlib.decompress(state.get[0]) if state.exists else bytes(block_size // 8)
-        seen = np.unpackbits(np.frombuffer(packed, np.uint8))
+        steps = zlib.decompress(state.get[0]) if state.exists else b""
+        bounds = np.frombuffer(steps, np.int64).cumsum()
         for frame in frames:
-            slots, rows = np.unique(frame[counter].to_numpy() % block_size, return_index=True)
-            fresh = rows[seen[slots] == 0]
-            seen[slots] = 1
+            fresh, bounds = admit(place_in_lane(frame[counter].to_numpy()), bounds)
             yield frame.iloc[fresh]
-        state.update((zlib.compress(np.packbits(seen)),))
+        state.update((zlib.compress(np.diff(bounds, prepend=0)),))
 
-    blocked = stream.withColumn("_block", F.shiftright(counter, BLOCK_BITS))
+    lane = F.shiftright(counter, STRIPE_BITS).bitwiseAND(2**LANE_BITS - 1)
+    entry = F.shiftleft(F.shiftright(counter, EPOCH_BITS), LANE_BITS) + lane
+    dealt = stream.mapInArrow(thin_out, stream.schema).withColumn("_entry", entry)
     return (
-        blocked.groupBy(key, "_block")
+        dealt.groupBy(key, "_entry")
         .applyInPandasWithState(
-            first_deliveries, blocked.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+            first_deliveries, dealt.schema, "ranges binary", "append", GroupStateTimeout.NoTimeout
         )
-        .drop("_block")
+        .drop("_entry")
     )
+
+
+def place_in_lane(counters: np.ndarray) -> np.ndarray:
+    """The counters without the bits that name their lane."""
+    return counters >> STRIPE_BITS + LANE_BITS << STRIPE_BITS | counters & 2**STRIPE_BITS - 1
+
+
+def admit(places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `places` are the first of their value, and the `bounds` once they are entered.
+
+    `bounds` are the starts and stops, in turn, of the half-open ranges seen so far.
+    """
+    values, firsts = np.unique(places, return_index=True)
+    is_new = bounds.searchsorted(values, side="right") % 2 == 0
+    edges = np.setxor1d(values[is_new], values[is_new] + 1, assume_unique=True)
+    return firsts[is_new], np.setxor1d(bounds, edges, assume_unique=True)

@@ -1,15 +1,21 @@
 """Streams end in the batch result although rows come in any order and a batch is offered twice."""
 
+import zlib
+
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
 from tallyforge.plans.integers.sql import CSV_REJECTED_LINES
-from tallyforge.sources.stored import MergeTable, PartitionedTable
-from tallyforge.sources.tables import read_table
-from tallyforge.streaming import jobs, queries, sql
+from tallyforge.sources.stored import AppendTable, MergeTable, PartitionedTable
+from tallyforge.sources.tables import SCHEMAS, read_table
+from tallyforge.streaming import gait, jobs, queries, redelivery, sql
+from tallyforge.streaming.sentiment import VideoSentiment
 from tests.support import brute_force
 from tests.support.frames import assert_matches_sql, assert_rows, table_rows
-from tests.support.odd_tables import at, page, thread, write_table
+from tests.support.odd_tables import at, page, thread, walk, write_table
 
 
 @pytest.fixture
@@ -65,15 +71,16 @@ def test_lines_are_loaded_or_quarantined_exactly_once(spark, survive_a_crash, od
 
 def test_sentiment_survives_a_crash_between_its_two_tables(spark, survive_a_crash, odd_dir):
     lexicon = read_table(spark, odd_dir, "sentiment_lexicon")
-    shares = survive_a_crash(jobs.VideoSentiment, lexicon, step=(MergeTable, "merge"))
+    shares = survive_a_crash(VideoSentiment, lexicon, step=(MergeTable, "merge"))
     assert_matches_sql(shares, odd_dir, sql.STREAM_VIDEO_SENTIMENT)
 
 
 def test_an_edit_changes_the_count_but_a_late_old_page_does_not(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = jobs.VideoSentiment(spark, f"{tmp_path}/job")
+    job = VideoSentiment(spark, f"{tmp_path}/job")
     made_up_versions = [(2, "good", 1.0), (3, "bad", 0.0), (1, "good", 0.0), (4, "123", 0.0)]
+    made_up_versions.append((5, "good again", 1.0))
     for page_id, text, positive in made_up_versions:
         fetched = (page_id, "v", None, at(0), page(thread("c", text)))
         write_table(inbox / f"{page_id}.parquet", "comment_pages", [fetched])
@@ -81,6 +88,50 @@ def test_an_edit_changes_the_count_but_a_late_old_page_does_not(spark, tmp_path)
         assert_rows(job.result(), [("v", 1, positive, 1 - positive, 0.0)])
 
 
+def test_sentiment_of_many_videos_is_kept_without_reading_history(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for fetch, made_up in enumerate(["good", "bad", "a table"]):
+        body = page(thread("edited", made_up), thread(f"new{fetch}", "good"), thread("same", "bad"))
+        pages = [(1000 * fetch + video, f"v{video}", None, at(0), body) for video in range(1000)]
+        write_table(inbox / f"{fetch}.parquet", "comment_pages", pages)
+    job = VideoSentiment(spark, f"{tmp_path}/job")
+    with monkeypatch.context() as patch:
+        patch.delattr(MergeTable, "read")
+        stream = job.start(str(inbox), files_per_batch=1, availableNow=True)
+        stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.operatorName == "stateStoreSave"
+    assert (state.numRowsUpdated, state.numRowsTotal) == (3000, 5000)
+    assert_rows(job.result(), [(f"v{video}", 5, 0.6, 0.2, 0.2) for video in range(1000)])
+
+
+@given(st.lists(st.lists(st.integers(-30, 30))))
+def test_ranges_admit_every_counter_once(deliveries):
+    seen, bounds = set(), np.empty(0, np.int64)
+    for counters in deliveries:
+        fresh, bounds = redelivery.admit(np.array(counters, np.int64), bounds)
+        assert [counters[place] for place in fresh] == sorted(set(counters) - seen)
+        seen.update(counters)
+    assert len(bounds) == 2 * sum(counter - 1 not in seen for counter in seen)
+
+
+def test_redelivery_state_grows_with_gaps_and_not_with_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(redelivery, "STRIPE_BITS", 3)
+    monkeypatch.setattr(redelivery, "LANE_BITS", 2)
+    inbox, lost = tmp_path / "inbox", {700, 12_345}
+    inbox.mkdir()
+    for part, numbers in enumerate([range(9000, 20_000), [5] * 30_000, range(10_000)]):
+        lines = [(1, number, "1,2,3,4,5") for number in numbers if number not in lost]
+        write_table(inbox / f"{part}.parquet", "bulk_csv_lines", lines)
+    job = jobs.CsvLoad(spark, f"{tmp_path}/job")
+    job.start(str(inbox), files_per_batch=2, availableNow=True).awaitTermination()
+    assert job.result().count() == job.result().distinct().count() == 20_000 - len(lost)
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/progress")
+    entries = [zlib.decompress(row[0]) for row in state.select("value.groupState.ranges").collect()]
+    assert len(entries) == 4 and sum(map(len, entries)) == 16 * (4 + len(lost))
+
+
 def whole_recording_gait(data_dir):
     return [
         (key, len(recording.samples), *brute_force.gait(recording.steps()))
@@ -89,14 +140,46 @@ def whole_recording_gait(data_dir):
     ]
 
 
-def test_gait_is_corrected_by_late_packets(survive_a_crash, odd_dir):
-    assert_rows(survive_a_crash(jobs.GaitMetrics), whole_recording_gait(odd_dir))
+def test_gait_is_corrected_by_late_packets(survive_a_crash, odd_dir, monkeypatch):
+    monkeypatch.setattr(gait, "CHUNK_BITS", 5)
+    assert_rows(survive_a_crash(gait.GaitMetrics), whole_recording_gait(odd_dir))
 
 
 def test_replayed_gait_equals_that_of_whole_recordings(spark, sample_dir):
     assert_rows(queries.stream_gait_metrics(spark, sample_dir), whole_recording_gait(sample_dir))
 
 
+def test_a_packet_refilters_only_nearby_chunks_unless_it_changes_the_rate(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(gait, "CHUNK_BITS", 8)
+    refiltered, opened, smooth, scan = [], [], gait.lowpass.lowpass_filter, AppendTable.scan
+
+    def watched_filter(samples, *arguments):
+        refiltered.append(samples.count() // len(recordings))
+        return smooth(samples, *arguments)
+
+    def watched_scan(table, commits):
+        opened.append(len(commits))
+        return scan(table, commits)
+
+    monkeypatch.setattr(gait.lowpass, "lowpass_filter", watched_filter)
+    monkeypatch.setattr(AppendTable, "scan", watched_scan)
+    recordings, samples, arrived = range(30), list(walk(80, 20)), []
+    packets = [[n for n in range(at, at + 256) if n not in (1, 1400)] for at in range(0, 1536, 256)]
+    job = gait.GaitMetrics(spark, str(tmp_path))
+    for batch, numbers in enumerate([*packets, [1400], [], [1]]):
+        rows = [(key, n, *samples[n], at(0)) for key in recordings for n in numbers]
+        job.store(job.prepare(spark.createDataFrame(rows, SCHEMAS["accel_samples"])), batch)
+        arrived = sorted(arrived + numbers)
+        so_far = [dict(zip(brute_force.MEASURED, samples[n])) for n in arrived]
+        whole = brute_force.Recording(so_far)
+        metrics = len(arrived), *brute_force.gait(whole.steps())
+        assert_rows(job.result(), [(key, *metrics) for key in recordings])
+        assert max(opened) <= 3 or numbers == [1]
+    assert refiltered == [255, 511, 767, 768, 768, 767, 768, 0, 1536]
+
+
 def test_after_many_batches_a_stream_opens_only_the_history_it_needs(spark, tmp_path, monkeypatch):
     inbox, opened, scan = tmp_path / "inbox", [], PartitionedTable.scan
     inbox.mkdir()
