@@ -1,43 +1,83 @@
-"""A stored table laid out for equality lookups.
+"""A stored table with three aids for equality lookups, which trade space for skipped data.
 
-Parquet has no indexes, but a reader skips every row group and page whose value range excludes the
-value sought. That only works for a column the files are sorted by, so each lookup column gets a
-sorted copy of the rows: the counterpart of a covering index.
+- A *sorted copy* (`prepare`) puts equal values side by side, so that Parquet's value ranges skip
+  all else. It serves common values too, and is as large as the table.
+- An *index* (`index`) is a small sorted table of which files hold which value. It serves values
+  that few files hold, and can be added to rows that are already stored.
+- *Bloom filters* (`append`) are written with the rows. They let a rare value skip row groups.
 """
 
-from collections.abc import Sequence
+import re
+import zlib
+from collections.abc import Callable, Sequence
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.operators.columns import named
+from tallyforge.session import side_by_side
+from tallyforge.sources import filesystem
 from tallyforge.sources.stored import AppendTable, Commit
 
 # Rows sharing a lookup value can be spread over this many files.
 TIE_BREAKERS = 2**20
+# Each row group gets the smallest filter that suits its distinct values, up to this size.
+BLOOM_OPTIONS = {
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.candidates.number#{}": 12,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 8 * 2**20,
+}
+
+Value = int | float | str | None
+
+
+class StoredBytes(NamedTuple):
+    """What a table's committed files take."""
+
+    rows: int
+    indexes: int
+    sorted_copies: int
 
 
 def cluster_for_lookup(df: DataFrame, column: str) -> DataFrame:
     """Give each partition its own sorted range of `column`. A frequent value may span several."""
-    tie_breaker = F.pmod(F.xxhash64(*df.columns), F.lit(TIE_BREAKERS))
-    return df.repartitionByRange(column, tie_breaker).sortWithinPartitions(column)
+    tie_breaker = F.pmod(F.xxhash64(*map(named, df.columns)), F.lit(TIE_BREAKERS))
+    return df.repartitionByRange(named(column), tie_breaker).sortWithinPartitions(named(column))
 
 
-def point_lookup(df: DataFrame, column: str, value: int | float | str | None) -> DataFrame:
+def point_lookup(df: DataFrame, column: str, value: Value) -> DataFrame:
     """The rows whose `column` equals `value`. Null matches nothing."""
-    return df.where(F.col(column) == F.lit(value))
+    return df.where(named(column) == F.lit(value))
+
+
+def require_columns(columns: Sequence[str], available: Sequence[str]) -> None:
+    """Raise unless all of the lookup `columns` exist."""
+    if unknown := sorted(set(columns) - set(available)):
+        raise ValueError(f"Cannot prepare lookups on unknown columns: {unknown}.")
 
 
 class LookupTable:
-    """An append-only table, with a sorted copy for every column prepared for lookups."""
+    """An append-only table. Lookups are right at any time, also if an aid lags behind the rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._rows = AppendTable(spark, f"{path}/rows")
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows, creating the table if needed. Lookups see them at once."""
-        self._rows.append(rows, batch)
+    def exists(self) -> bool:
+        return bool(self._rows.commits())
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, bloom_filters: Sequence[str] = ()
+    ) -> None:
+        """Add rows, creating the table if needed, and bring every index up to date."""
+        require_columns(bloom_filters, rows.columns)
+        settings = product(bloom_filters, BLOOM_OPTIONS.items())
+        self._rows.append(rows, batch, {name.format(own): value for own, (name, value) in settings})
+        self.index(self.indexed_columns())
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -45,22 +85,69 @@ class LookupTable:
 
     def prepare(self, columns: Sequence[str]) -> None:
         """Sort the rows that the copy of each column still lacks into it."""
-        for column in columns:
-            copy = self._sorted_copy(column)
-            pending = self._not_yet_in(copy.commits())
-            if pending:
-                rows = cluster_for_lookup(self._rows.scan(pending), column)
-                copy.append(rows, batch=pending[-1].version)
-
-    def lookup(self, column: str, value: int | float | str | None) -> DataFrame:
-        """The rows whose `column` equals `value`, whether or not the column is prepared."""
-        prepared = self._sorted_copy(column).commits()
-        return point_lookup(self._rows.scan(prepared + self._not_yet_in(prepared)), column, value)
-
-    def _sorted_copy(self, column: str) -> AppendTable:
-        return AppendTable(self._spark, f"{self._path}/by_{column}")
-
-    def _not_yet_in(self, copy_commits: Sequence[Commit]) -> list[Commit]:
-        """A copy names each of its batches after the latest version of the table that it covers."""
-        covered = int(copy_commits[-1].batch) if copy_commits else 0
+        self._catch_up("by", columns, cluster_for_lookup)
+
+    def index(self, columns: Sequence[str]) -> None:
+        """Enter the files that the index of each column still lacks into it."""
+        self._catch_up("index", columns, _index_entries)
+
+    def indexed_columns(self) -> list[str]:
+        folders = filesystem.glob(self._spark, f"{self._path}/index_*")
+        names = {folder.rpartition("/")[2] for folder in folders}
+        return [column for column in self.read().columns if _folder("index", column) in names]
+
+    def lookup(self, column: str, value: Value) -> DataFrame:
+        """The rows whose `column` equals `value`, with the best aid that the column has."""
+        copy, index = self._aid("by", column).commits(), self._aid("index", column)
+        if copy or not (entered := index.commits()):
+            return point_lookup(self._rows.scan(copy + self._not_yet_in(copy)), column, value)
+        # There is at most one entry per file, and any scan of the table would list all files.
+        entries = point_lookup(index.scan(entered), "value", value).select("file").collect()
+        holders, unindexed = {row.file for row in entries}, self._not_yet_in(entered)
+        files = [
+            file
+            for commit in self._rows.commits()
+            for file in filesystem.glob(self._spark, f"{commit.path}/*.parquet")
+            if commit in unindexed or zlib.crc32(file.rpartition("/")[2].encode()) in holders
+        ]
+        rows = self._spark.read.schema(self.read().schema).parquet(*files)
+        return point_lookup(rows, column, value)
+
+    def stored_bytes(self) -> StoredBytes:
+        """Measure the committed files."""
+
+        def size(folders: str) -> int:
+            markers = filesystem.glob(self._spark, f"{self._path}/{folders}/*/_SUCCESS")
+            return sum(filesystem.size(self._spark, own.rpartition("/")[0]) for own in markers)
+
+        return StoredBytes(size("rows"), size("index_*"), size("by_*"))
+
+    def _catch_up(
+        self, kind: str, columns: Sequence[str], build: Callable[[DataFrame, str], DataFrame]
+    ) -> None:
+        def update(column: str) -> None:
+            aid = self._aid(kind, column)
+            if pending := self._not_yet_in(aid.commits()):
+                aid.append(build(self._rows.scan(pending), column), batch=pending[-1].version)
+
+        require_columns(columns, self.read().columns)
+        side_by_side(update, list(dict.fromkeys(columns)))
+
+    def _aid(self, kind: str, column: str) -> AppendTable:
+        return AppendTable(self._spark, f"{self._path}/{_folder(kind, column)}")
+
+    def _not_yet_in(self, aid_commits: Sequence[Commit]) -> list[Commit]:
+        """An aid names each of its batches after the latest version of the table that it covers."""
+        covered = int(aid_commits[-1].batch) if aid_commits else 0
         return [commit for commit in self._rows.commits() if commit.version > covered]
+
+
+def _index_entries(rows: DataFrame, column: str) -> DataFrame:
+    """A file is named by a checksum. If two share one, a lookup merely opens both."""
+    file = F.crc32("_metadata.file_name").alias("file")
+    entries = rows.select(named(column).alias("value"), file).where(F.isnotnull("value"))
+    return cluster_for_lookup(entries.distinct(), "value")
+
+
+def _folder(kind: str, column: str) -> str:
+    return f"{kind}_" + re.sub("[^A-Za-z0-9_]", lambda found: f"-{ord(found[0]):x}-", column)

@@ -8,7 +8,7 @@ from tallyforge.session import configured
 from tallyforge.sources.lookup_table import LookupTable
 from tallyforge.sources.stored import AppendTable, MergeTable, PartitionedTable
 from tallyforge.sources.synthetic import gen_int_table
-from tests.support.frames import assert_rows, physical_plan
+from tests.support.frames import assert_rows, physical_plan, scanned_rows
 
 
 def add_up(rows, keys):
@@ -112,3 +112,41 @@ def test_a_prepared_column_lets_the_scan_skip_most_files(spark, tmp_path, place)
     ranges = [footer.row_group(0).column(place).statistics for footer in footers]
     assert len(ranges) == 8
     assert sum(values.min <= 42 <= values.max for values in ranges) <= 2
+
+
+def test_bloom_filters_skip_row_groups_without_a_second_copy(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 2).selectExpr("xxhash64(id) code", "xxhash64(id, 1) more")
+    rare, read, sizes = rows.first(), [], []
+    for name, filters in (("plain", []), ("filtered", ["code"])):
+        table = LookupTable(spark, f"{tmp_path}/{name}")
+        with configured(spark, {"parquet.block.size": 100_000}):
+            table.append(rows, bloom_filters=filters)
+        assert_rows(table.lookup("code", rare.code), [rare])
+        read.append(scanned_rows(table.lookup("code", rare.code)))
+        sizes.append(sum(table.stored_bytes()))
+    assert read[0] == 200_000 and read[1] < 20_000
+    assert sizes[1] < 1.3 * sizes[0]
+
+
+def test_an_index_follows_appends_and_opens_only_the_files_that_match(spark, tmp_path, monkeypatch):
+    def part(start):
+        ids = spark.range(start, start + 4000, numPartitions=4)
+        return ids.selectExpr("id", "string(id % 5000) AS `a.b c`")
+
+    table = LookupTable(spark, str(tmp_path))
+    table.append(part(0))
+    table.index(["a.b c"])
+    files = sorted(tmp_path.rglob("*"))
+    table.index(["a.b c"])
+    assert sorted(tmp_path.rglob("*")) == files
+
+    LookupTable(spark, str(tmp_path)).append(part(4000))
+    found = table.lookup("a.b c", "77")
+    assert_rows(found, [(77, "77"), (5077, "77")])
+    assert len(found.inputFiles()) == 2 and not table.lookup("a.b c", "absent").inputFiles()
+    assert table.lookup("a.b c", None).isEmpty() and table.stored_bytes().sorted_copies == 0
+
+    # An append that stops before it has updated the index hides no row.
+    monkeypatch.setattr(LookupTable, "index", lambda *_: None)
+    table.append(part(8000))
+    assert table.lookup("a.b c", "77").count() == 3
