@@ -10,7 +10,7 @@ from tallyforge.operators.columns import other_columns
 from tallyforge.operators.ordering import range_bounds, range_filters
 from tallyforge.reporting import quarantine
 from tallyforge.sources import integer_csv
-from tallyforge.sources.lookup_table import LookupTable
+from tallyforge.sources.lookup_table import LookupTable, require_columns
 from tallyforge.sources.stored import AppendTable
 
 LINE_KEY = ("file_id", "line_no")
@@ -24,20 +24,20 @@ def load_csv_to_table(
     lookup_columns: Sequence[str] = LOOKUP_COLUMNS,
     n_cols: int = integer_csv.DEFAULT_COLUMNS,
     batch: str | None = None,
+    bloom_filters: Sequence[str] = (),
 ) -> LookupTable:
     """Append the good lines of the files in `source` to `target` and prepare it for lookups.
 
     The table is created if absent. Loading the same files again appends them again, unless both
     loads name the same `batch`. Bad lines and repeated headers go, with their file and line
-    number, to a new table under `<target>/rejected`.
+    number, to a new table under `<target>/rejected`. Each of `lookup_columns` gets a sorted copy;
+    for rare values, naming a column in `bloom_filters` is much cheaper.
     """
-    unknown = set(lookup_columns) - set(integer_csv.integer_schema(n_cols).names)
-    if unknown:
-        raise ValueError(f"Cannot prepare lookups on unknown columns: {sorted(unknown)}.")
-    rejected = integer_csv.read_rejected(spark, source, n_cols)
+    require_columns([*lookup_columns, *bloom_filters], integer_csv.integer_schema(n_cols).names)
+    good, rejected = integer_csv.read_integer_files(spark, source, n_cols)
     quarantine(rejected, f"{target}/rejected/load={uuid.uuid4().hex}", "Lines not loaded")
     table = LookupTable(spark, target)
-    table.append(integer_csv.read_good_rows(spark, source, n_cols), batch)
+    table.append(good, batch, bloom_filters)
     table.prepare(lookup_columns)
     return table
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.operators.columns import other_columns
+from tallyforge.operators.columns import compute_once, other_columns
 from tallyforge.operators.joins import lookup_join
 from tallyforge.operators.ordering import sum_before
 from tallyforge.sources.filesystem import source_file
@@ -15,7 +15,8 @@ from tallyforge.workspace import materialize
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Escaping can triple a name, and most file systems allow 255 bytes.
 FOLDER_NAME_BYTES = 72
-SPLIT = ("file", "_split")
+MISSING_CELLS = ("", "NA", "NaN")
+SPLIT = ("_file", "_split")
 
 
 def read_csv(
@@ -42,27 +43,28 @@ def read_csv(
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """Every `line` of a folder's files with its `file` and its `line_no`, from 1.
 
     A large file is read in splits. A task counts the lines it reads, and the sizes of a file's
-    earlier splits turn those counts into line numbers.
+    earlier splits turn those counts into line numbers. By default LF, CRLF and CR all end a line.
     """
-    lines = materialize(_counted_lines(spark, folder))
-    return _numbered(lines, lines.withColumn("_lines", F.lit(1)))
-
-
-def find_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """`read_numbered_lines` for the few whose `line` is `wanted`. The others are only counted."""
-    own_place = F.when(wanted, F.col("_count")).alias("_place")
-    lines = _counted_lines(spark, folder).select("*", own_place)
-    found = F.col("_place").isNotNull()
-    tallies = materialize(
-        lines.groupBy(*SPLIT, "_place", F.when(found, F.col("line")).alias("line")).agg(
-            F.count("*").alias("_lines"), F.min("_count").alias("_count")
-        )
-    )
-    return _numbered(tallies.where(found), tallies)
+    lines = materialize(_counted_lines(spark, folder, line_end))
+    return _numbered(lines, lines)
+
+
+def sift_lines(spark: SparkSession, folder: str, parsed: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the fields of the struct `parsed`, and the numbered lines where it is null.
+
+    Only those lines keep their text and the name of their file.
+    """
+    lines = compute_once(_counted_lines(spark, folder), "_parsed", parsed)
+    is_refused = F.isnull("_parsed")
+    kept = {name: F.when(is_refused, F.col(name)) for name in ("file", "line")}
+    routed = materialize(lines.withColumns(kept).select("*", "_parsed.*").drop("_parsed"))
+    fields = lines.select("_parsed.*").columns
+    refused = _numbered(routed.where(F.isnotnull("line")), routed)
+    return routed.where(F.isnull("line")).select(fields), refused
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = True, folder_per: Sequence[str] = ()) -> None:
@@ -86,20 +88,20 @@ def csv_bytes(spark: SparkSession, path: str) -> int:
     return files.agg(F.sum("length")).first()[0] or 0
 
 
-def _counted_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).select(
+def _counted_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(folder, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_count"),
         F.col("value").alias("line"),
     )
 
 
-def _numbered(lines: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Number `lines` by `tallies`, whose rows stand for all `_lines` of the files."""
-    totals = F.sum("_lines").alias("_lines"), F.min("_count").alias("_first")
-    offset = sum_before("_lines", ["file"], ["_split"]) - F.col("_first") + 1
-    offsets = tallies.groupBy(*SPLIT).agg(*totals).select(*SPLIT, offset.alias("_offset"))
+def _numbered(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    totals = F.count("*").alias("_lines"), F.min("_count").alias("_first")
+    offset = sum_before("_lines", ["_file"], ["_split"]) - F.col("_first") + 1
+    offsets = all_lines.groupBy(*SPLIT).agg(*totals).select(*SPLIT, offset.alias("_offset"))
     return lookup_join(lines, offsets, SPLIT).select(
         source_file("file").alias("file"),
         (F.col("_count") + F.col("_offset")).alias("line_no"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyforge.operators.columns import other_columns
 from tallyforge.session import task_count
-from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes, find_lines
+from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes, sift_lines
 from tallyforge.sources.synthetic import INTEGER_RANGE, integer_columns, random_integers
 
 FIELD = "(?:-?[0-9]{1,18})?"
@@ -35,9 +35,8 @@ def header(n_cols: int = DEFAULT_COLUMNS) -> str:
 
 def good_rows(lines: DataFrame, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
     """The good lines, with the column `line` parsed into the declared schema."""
-    parsed = F.from_csv("line", integer_schema(n_cols).toDDL())
     carried = other_columns(lines, "line")
-    return lines.where(_is_good(n_cols)).select(*carried, F.inline(F.array(parsed)))
+    return lines.where(_is_good(n_cols)).select(*carried, F.inline(F.array(_parsed(n_cols))))
 
 
 def rejected_lines(lines: DataFrame, is_first: Column, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
@@ -62,19 +61,16 @@ def rejected_lines(lines: DataFrame, is_first: Column, n_cols: int = DEFAULT_COL
     )
 
 
-def read_good_rows(spark: SparkSession, folder: str, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
-    """The `good_rows` of the files in a folder.
+def read_integer_files(
+    spark: SparkSession, folder: str, n_cols: int = DEFAULT_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """The `good_rows` of a folder's files, and their `rejected_lines` with `file` and `line_no`.
 
-    Lines are validated as text before they are parsed because the CSV reader alone is too
-    forgiving: it takes "+5", strips quotes and skips blank lines.
+    Every line is read and validated once. That is done on its text, because the CSV reader alone
+    is too forgiving: it takes "+5", strips quotes and skips blank lines.
     """
-    return good_rows(spark.read.schema("line string").text(folder).select("line"), n_cols)
-
-
-def read_rejected(spark: SparkSession, folder: str, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
-    """The `rejected_lines` of the files in a folder, each with its `file` and `line_no`."""
-    suspects = find_lines(spark, folder, ~_is_good(n_cols))
-    return rejected_lines(suspects, F.col("line_no") == 1, n_cols)
+    good, others = sift_lines(spark, folder, F.when(_is_good(n_cols), _parsed(n_cols)))
+    return good, rejected_lines(others, F.col("line_no") == 1, n_cols)
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -128,5 +124,9 @@ def write_csv_to_size(
     return written_bytes
 
 
+def _parsed(n_cols: int) -> Column:
+    return F.from_csv("line", integer_schema(n_cols).toDDL())
+
+
 def _is_good(n_cols: int) -> Column:
     return F.col("line").rlike(rf"\A{','.join([FIELD] * n_cols)}\z")

@@ -3,12 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyforge.plans.integers import loading, queries, sql
 from tallyforge.session import configured
 from tallyforge.sources import integer_csv
 from tallyforge.sources.tables import read_table
-from tests.support.frames import assert_matches_sql, assert_rows, table_rows
+from tests.support.frames import assert_matches_sql, assert_rows, physical_plan, table_rows
 from tests.support.odd_tables import HEADER
 
 
@@ -51,12 +52,29 @@ def test_landed_lines_are_rejected_under_their_own_file_and_number(spark, odd_di
     lines = read_table(spark, odd_dir, "bulk_csv_lines")
     integer_csv.land_lines(lines, f"{tmp_path}/csv")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        rejected = integer_csv.read_rejected(spark, f"{tmp_path}/csv")
+        good, rejected = integer_csv.read_integer_files(spark, f"{tmp_path}/csv")
+    assert not any(name.endswith(".txt") for name in good.inputFiles() + rejected.inputFiles())
     file_id = "bigint(regexp_extract(file, 'file_id=([^/]+)'))"
     traced = rejected.selectExpr(file_id, "line_no", "reason")
     assert_rows(traced, loading.rejected_deliveries(lines).drop("line", "bad_column").collect())
 
 
+def test_a_load_reads_and_validates_its_files_once(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text(f"{HEADER}\n1,2,3,4,5\nbad\n")
+    table = loading.load_csv_to_table(spark, f"{tmp_path}/csv", f"{tmp_path}/table")
+    assert_rows(table.read(), [(1, 2, 3, 4, 5)])
+    (reading,) = (plan for plan in plans if "FileScan text" in plan)
+    assert reading.count("RLIKE") == 1 and "Exchange" not in reading
+
+
 def test_an_unknown_lookup_column_fails_before_anything_is_loaded(spark, tmp_path):
     with pytest.raises(ValueError, match="column_9"):
         loading.load_csv_to_table(spark, str(tmp_path), f"{tmp_path}/table", ["column_9"])
