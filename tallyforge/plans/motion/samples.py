@@ -1,5 +1,7 @@
 """Clean accelerometer samples from device uploads and from CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +28,13 @@ def uploaded_samples(uploads: DataFrame) -> DataFrame:
     return keep_finite(uploads, SAMPLE_COLUMNS).select(*RECORDING, "sample_no", *SAMPLE_COLUMNS)
 
 
-def exported_samples(lines: DataFrame) -> DataFrame:
+def exported_samples(lines: DataFrame, values: Sequence[str] = SAMPLE_COLUMNS) -> DataFrame:
     """The samples in CSV lines, `sample_no` being the line number. Refused files are reported."""
     layouts = materialize(accel_csv.file_layouts(lines))
     refused = layouts.where(accel_csv.is_refused()).select(*RECORDING, "field_count")
     report(refused, "refused_files", "Files refused for having too few columns")
     samples = accel_csv.parse_samples(lines, layouts)
-    return samples.select(*RECORDING, F.col("line_no").alias("sample_no"), *SAMPLE_COLUMNS)
+    return samples.select(*RECORDING, F.col("line_no").alias("sample_no"), *values)
 
 
 def with_magnitude(samples: DataFrame) -> DataFrame:
@@ -45,11 +47,15 @@ def magnitudes(samples: DataFrame) -> DataFrame:
     return with_magnitude(samples).drop(*AXES)
 
 
-def ingest_exports(lines: DataFrame, path: str) -> DataFrame:
-    """Write the typed, numbered samples of CSV lines to a new table and return it."""
-    samples = number_rows(exported_samples(lines), SERIES, "idx")
+def ingest_exports(lines: DataFrame, path: str, with_extras: bool = False) -> DataFrame:
+    """Write the typed, numbered samples of CSV lines to a new table and return it.
+
+    `with_extras` keeps the cells of any further columns, as the list `extras`.
+    """
+    values = [*SAMPLE_COLUMNS, "extras"] if with_extras else SAMPLE_COLUMNS
+    samples = number_rows(exported_samples(lines, values), SERIES, "idx")
     line_no = F.col("sample_no").alias("line_no")
-    return write_table(samples.select(*RECORDING, line_no, "idx", *SAMPLE_COLUMNS), path)
+    return write_table(samples.select(*RECORDING, line_no, "idx", *values), path)
 
 
 def preview(samples: DataFrame, n: int = 5) -> DataFrame:

@@ -2,7 +2,9 @@
 
 A file's first line is its header. The names in it are ignored, since apps disagree on them: the
 first four fields are the time and the three axes. The separator is a semicolon if the header has
-one, else a comma. Nothing is quoted.
+one, else a comma. Nothing in a `line` is quoted. Files that may have quotes are read as records
+instead, which have their `fields` already split and can stand in for lines wherever samples are
+made.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,23 +14,39 @@ from tallyforge.functions.numeric import finite_or_null, is_finite, parse_number
 from tallyforge.operators import columns
 from tallyforge.operators.columns import other_columns
 from tallyforge.operators.joins import join_stored, lookup_join
-from tallyforge.sources.csv_files import BYTE_ORDER_MARK, read_numbered_lines
+from tallyforge.reporting import report
+from tallyforge.sources.csv_files import BYTE_ORDER_MARK, MISSING_CELLS, read_numbered_lines
+from tallyforge.sources.csv_records import read_records
 from tallyforge.workspace import materialize
 
 SAMPLE_COLUMNS = ("time_s", "acc_x", "acc_y", "acc_z")
-MISSING_CELLS = ("", "NA", "NaN")
 
 
 def read_recording_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's files, each file's name being its `recording_id`."""
     lines = read_numbered_lines(spark, folder)
-    return lines.select(F.substring_index("file", "/", -1).alias("recording_id"), "line_no", "line")
+    return lines.select(_file_name().alias("recording_id"), "line_no", "line")
+
+
+def read_quoted_recordings(
+    spark: SparkSession, folder: str, recording_id: Column | None = None
+) -> DataFrame:
+    """The records of a folder's files, quoted or not. Lines after an unclosed quote are reported.
+
+    `recording_id` is an expression over the path `file`; by default its last part.
+    """
+    name = (_file_name() if recording_id is None else recording_id).alias("recording_id")
+    records = materialize(read_records(spark, folder, ";,").select(name, "line_no", "fields"))
+    lost = F.min("line_no").alias("line_no"), F.count("*").alias("lines")
+    unclosed = records.where(F.isnull("fields")).groupBy("recording_id").agg(*lost)
+    report(unclosed, "unclosed_quotes", "Files with lines lost to a quote that is never closed")
+    return records
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: the `header_no` of its first line, its `separator` and its `field_count`."""
-    has_semicolon = F.col("line").contains(";")
-    fields = F.size(F.split("line", _separator(has_semicolon)))
+    has_semicolon = F.col("line").contains(";") if "line" in lines.columns else F.lit(False)
+    fields = F.zeroifnull(F.array_size(_fields(lines, _separator(has_semicolon))))
     return lines.groupBy("recording_id").agg(
         F.min("line_no").alias("header_no"),
         _separator(F.min_by(has_semicolon, "line_no")).alias("separator"),
@@ -54,7 +72,7 @@ def parse_samples(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     extras = F.slice(fields, len(SAMPLE_COLUMNS) + 1, F.col("field_count"))
     measured = [fields[place] for place in range(len(SAMPLE_COLUMNS))]
     cells = (
-        columns.compute_once(data, "fields", F.split("line", F.col("separator")))
+        columns.compute_once(data, "fields", _fields(lines, F.col("separator")))
         .where((F.size(fields) == F.col("field_count")) & F.forall(extras, _is_filled))
         .select(*measured, "recording_id", "line_no", extras.alias("extras"))
     )
@@ -118,6 +136,14 @@ def profile_files(lines: DataFrame) -> DataFrame:
     return names.join(counts, column, "left").fillna(0, other_columns(counts, *column))
 
 
+def _file_name() -> Column:
+    return F.substring_index("file", "/", -1)
+
+
+def _fields(lines: DataFrame, separator: Column) -> Column:
+    return F.split("line", separator) if "line" in lines.columns else F.col("fields")
+
+
 def _separator(has_semicolon: Column) -> Column:
     return F.when(has_semicolon, ";").otherwise(",")
 
