@@ -14,24 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.catalog import named_queries
 from tallyforge.operators import combinatorics
-from tallyforge.operators.forests import Forest
+from tallyforge.operators.forest.fitting import TRAINING_ROWS
+from tallyforge.operators.forest.rule import Forest
 from tallyforge.operators.load_shifting import SHIFTABLE_LOAD
 from tallyforge.plans.comments import opinions
 from tallyforge.plans.integers import loading
 from tallyforge.plans.lists.expansion import expandable_lists
 from tallyforge.plans.load.schedules import compare_first_period
-from tallyforge.plans.motion.activity import assess_on_exports
+from tallyforge.plans.motion.activity import (
+    WINDOW,
+    assess_on_exports,
+    label_windows,
+    unlabelled_windows,
+)
 from tallyforge.plans.motion.gait import report_from_exports
+from tallyforge.plans.motion.samples import exported_samples, ingest_exports
 from tallyforge.plans.readings.models import assess_forest
+from tallyforge.plans.tables.loading import load_any_csv
 from tallyforge.reporting import LOG, REPORT_FOLDER_SETTING
 from tallyforge.session import build_session, configured
 from tallyforge.sources import integer_csv, synthetic
-from tallyforge.sources.accel_csv import read_recording_lines
+from tallyforge.sources.accel_csv import read_quoted_recordings, read_recording_lines
 from tallyforge.sources.comment_pages import read_page_files
 from tallyforge.sources.csv_files import read_csv
 from tallyforge.sources.lookup_table import LookupTable
 from tallyforge.streaming import jobs
+from tallyforge.streaming.gait import GaitMetrics
 from tallyforge.streaming.live_steps import LiveStepAlerts
+from tallyforge.streaming.sentiment import VideoSentiment
 from tallyforge.workspace import write_table
 
 MIB = 2**20
@@ -42,9 +52,9 @@ STREAM_JOBS = {
     "csv-load": jobs.CsvLoad,
     "daily-consumption": jobs.DailyConsumption,
     "load-schedules": jobs.LoadSchedules,
-    "video-sentiment": jobs.VideoSentiment,
+    "video-sentiment": VideoSentiment,
     "second-stats": jobs.SecondStats,
-    "gait-metrics": jobs.GaitMetrics,
+    "gait-metrics": GaitMetrics,
     "step-alerts": LiveStepAlerts,
 }
 
@@ -70,14 +80,29 @@ def generate_csv(spark: SparkSession, args: Namespace) -> None:
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Append a folder of integer CSV files to a table and prepare it for lookups."""
     table = loading.load_csv_to_table(
-        spark, args.source, args.table, args.lookups, args.columns, args.batch
+        spark, args.source, args.table, args.lookups, args.columns, args.batch, args.bloom
     )
     LOG.info("%s now has %d rows", args.table, table.read().count())
 
 
+def load_table(spark: SparkSession, args: Namespace) -> None:
+    """Append CSV files with any columns to a table, taking names and types from the files."""
+    table = load_any_csv(spark, args.source, args.table, args.lookups, args.separator, args.batch)
+    LOG.info("%s now has %d rows of %s", args.table, table.read().count(), table.read().dtypes)
+
+
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Index columns of a loaded table without copying it. Later loads keep the indexes current."""
+    table = LookupTable(spark, args.table)
+    table.index(args.columns)
+    LOG.info("%s takes %s", args.table, table.stored_bytes())
+
+
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Fetch the rows of a loaded table in which a column has a value."""
-    _deliver(LookupTable(spark, args.table).lookup(args.column, args.value), args.out)
+    table = LookupTable(spark, args.table)
+    parse = {"bigint": int, "double": float}.get(dict(table.read().dtypes).get(args.column), str)
+    _deliver(table.lookup(args.column, parse(args.value)), args.out)
 
 
 def generate_readings(spark: SparkSession, args: Namespace) -> None:
@@ -112,16 +137,28 @@ def sentiment(spark: SparkSession, args: Namespace) -> None:
 
 def gait(spark: SparkSession, args: Namespace) -> None:
     """Count steps and estimate cadence and step length for a folder of accelerometer CSV files."""
-    _deliver(report_from_exports(read_recording_lines(spark, args.recordings)), args.out)
+    _deliver(report_from_exports(_recordings(spark, args)), args.out)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder of accelerometer CSV files into one table of typed samples."""
+    ingest_exports(_recordings(spark, args), args.out, with_extras=True).show()
 
 
 def activity(spark: SparkSession, args: Namespace) -> None:
     """Train and assess a classifier from accelerometer CSV files and a CSV file of annotations."""
-    lines = read_recording_lines(spark, args.recordings)
     annotations = read_csv(spark, args.annotations, ANNOTATION_SCHEMA)
-    answers, report = assess_on_exports(lines, annotations, _forest(args))
-    answers.write.parquet(f"{args.out}/windows")
-    _deliver(report, f"{args.out}/report")
+    lines = _recordings(spark, args)
+    found = assess_on_exports(lines, annotations, _forest(args), args.training_rows)
+    found.answers.write.parquet(f"{args.out}/windows")
+    found.model.save(f"{args.out}/model")
+    _deliver(found.report, f"{args.out}/report")
+
+
+def label(spark: SparkSession, args: Namespace) -> None:
+    """Label the windows of accelerometer CSV files from a forest's stored table of nodes."""
+    windows = unlabelled_windows(exported_samples(_recordings(spark, args)))
+    _deliver(label_windows(windows, args.model).select(*WINDOW, "start_s", "predicted"), args.out)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, *paths: str, **options: float) -> argparse.ArgumentParser:
+    def add(run: Callable, *paths: str, **options: float | str) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -160,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     columns, forest = integer_csv.DEFAULT_COLUMNS, Forest()._asdict()
+    batch_help = "a name for this load, so that a retry adds no rows twice"
     lexicon_help = "a lexicon table; by default the built-in English one"
 
     command = add(expand, "lists", "out", size=3)
@@ -170,10 +208,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(generate_csv, "out", size_mib=size, columns=columns, chunk_mib=chunk, seed=42)
     command = add(load_csv, "source", "table", columns=columns)
     command.add_argument("--lookups", nargs="*", default=loading.LOOKUP_COLUMNS, metavar="COLUMN")
-    command.add_argument("--batch", help="a name for this load, so that a retry adds no rows twice")
-    command = add(lookup, "table", "column")
-    command.add_argument("value", type=int)
-    command.add_argument("--out")
+    command.add_argument("--bloom", nargs="*", default=(), metavar="COLUMN")
+    command.add_argument("--batch", help=batch_help)
+    command = add(load_table, "source", "table", separator=",")
+    command.add_argument("--lookups", nargs="*", default=(), metavar="COLUMN")
+    command.add_argument("--batch", help=batch_help)
+    add(index, "table").add_argument("columns", nargs="+")
+    add(lookup, "table", "column", "value").add_argument("--out")
 
     add(generate_readings, "out", customers=100, readings=1000, products=5, seed=42)
     add(consumption, "readings", "out", **forest)
@@ -184,8 +225,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--json", action="store_true", help="read <video>/<number>.json files")
     command.add_argument("--lexicon", help=lexicon_help)
 
-    add(gait, "recordings", "out")
-    add(activity, "recordings", "annotations", "out", **forest)
+    for command in (
+        add(ingest, "recordings", "out"),
+        add(gait, "recordings", "out"),
+        add(activity, "recordings", "annotations", "out", training_rows=TRAINING_ROWS, **forest),
+        add(label, "recordings", "model", "out"),
+    ):
+        command.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
 
     command = add(stream)
     command.add_argument("job", choices=STREAM_JOBS)
@@ -224,6 +270,10 @@ def _deliver(result: DataFrame, path: str | None) -> None:
     (write_table(result, path) if path else result).show()
 
 
+def _recordings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return (read_quoted_recordings if args.quoted else read_recording_lines)(spark, args.recordings)
+
+
 def _forest(args: Namespace) -> Forest:
     return Forest(args.trees, args.seed)
 

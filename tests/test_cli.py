@@ -44,6 +44,16 @@ def test_generating_loading_and_looking_up(run, stored, tmp_path):
     assert_rows(stored("found"), matches)
 
 
+def test_loading_indexing_and_looking_up_any_columns(run, stored, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text('town;size\n"Lyon; Rhône";0.5\nGraz;0.3\n')
+    run("load-table ~/csv ~/table --separator ; --lookups town")
+    run("index ~/table size")
+    run("lookup ~/table size 0.5 --out ~/by_size")
+    run("lookup ~/table town Graz --out ~/by_town")
+    assert_rows(stored("by_size").union(stored("by_town")), [("Lyon; Rhône", 0.5), ("Graz", 0.3)])
+
+
 def test_the_model_of_generated_readings_errs_by_their_noise(run, stored):
     run("generate-readings ~/readings --customers 10 --readings 500")
     run("consumption ~/readings ~/out --trees 20")
@@ -78,14 +88,32 @@ def test_gait_of_a_folder_of_exports(run, stored, recording):
     assert_rows(stored("out"), [("walk.csv", 960, 20.0, *expected)])
 
 
+def test_quoted_exports_give_the_same_gait_and_keep_their_notes(run, stored, recording, tmp_path):
+    records = (f'"{t}",{x},{y},"{z}","a,\n""b"""' for t, x, y, z in walk(48, 20))
+    lines = ['"t;s",x,y,z,note', *records]
+    (tmp_path / "exports" / "quoted.csv").write_text("\r\n".join(lines))
+    (tmp_path / "exports" / "narrow.csv").write_text('"a,b",c,d\n1,2,3,4\n"never closed')
+    run("gait ~/exports ~/gait --quoted")
+    reports = {row[0]: row[1:] for row in stored("gait").collect()}
+    assert reports["quoted.csv"] == pytest.approx(reports["walk.csv"])
+    assert reports["narrow.csv"][0] == 0
+    assert_rows(stored("gait-reports/refused_files").drop("run"), [("narrow.csv", 3)])
+    assert_rows(stored("gait-reports/unclosed_quotes").drop("run"), [("narrow.csv", 3, 1)])
+    run("ingest ~/exports ~/samples --quoted")
+    assert_rows(stored("samples").groupBy("extras").count(), [([], 960), (['a,\n"b"'], 960)])
+
+
 def test_activity_from_exports_and_annotations(run, stored, recording, tmp_path):
     labels = enumerate(["standing", "walking"] * 6)
     spans = [f"{n},walk.csv,{4 * n},{4 * n + 4},{label}" for n, label in labels]
     header = "interval_id,recording_id,start_s,end_s,activity"
     (tmp_path / "labels.csv").write_text("\n".join([header, *spans]))
-    run("activity ~/exports ~/labels.csv ~/out --trees 20")
+    run("activity ~/exports ~/labels.csv ~/out --trees 20 --training-rows 50")
     assert stored("out/windows").count() == 94
     assert stored("out/report").first().accuracy >= 0.9
+    run("label ~/exports ~/out/model ~/labelled --quoted")
+    answers = stored("labelled").join(stored("out/windows").drop("predicted"), "window_no")
+    assert answers.where("predicted = activity").count() >= 0.9 * 94
 
 
 def test_running_a_query_by_name(run, stored, odd_dir):
