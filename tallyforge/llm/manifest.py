@@ -79,7 +79,8 @@ class Manifest(NamedTuple):
 
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         proved = with_proofs(leaves, self.partitions, self.shape)
-        rows = join_stored(proved.withColumnRenamed("root", "subroot"), self.sections, ["tree"], "inner")
+        in_section = proved.withColumnRenamed("root", "subroot")
+        rows = join_stored(in_section, self.sections, ["tree"], "inner")
         return rows.withColumn("proof", F.concat("proof", "section_proof"))
 
 
@@ -105,8 +106,8 @@ def build_manifest(
         leaves = add_row_index(hashed, ["doc_id", "leaf"], ["tree"], name="position")
     partitions = exchange_roots(leaves, shape)
 
-    subroots = partitions.where(F.col("partition") == 0).select("tree", "root").toDF("below", "leaf")
-    top = add_row_index(subroots, ["below"], name="position").withColumn("tree", F.lit("top"))
+    subroots = partitions.where(F.col("partition") == 0).select(F.lit("top"), "tree", "root")
+    top = add_row_index(subroots.toDF("tree", "below", "leaf"), ["below"], name="position")
     proved = with_proofs(top, exchange_roots(top, shape), shape).select("below", "root", "proof")
     sections = store(proved.toDF("tree", "root", "section_proof"))
     return Manifest(leaves, partitions, sections, list(fields), shape)

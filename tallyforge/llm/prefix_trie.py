@@ -143,7 +143,8 @@ def _prefixes(references: DataFrame, recipes: DataFrame, monoid: Fingerprints) -
 
     is_last = (F.col("depth") == F.col("length")).alias("is_last")
     columns = ["conv_id", "depth", "turn_ref", "last", "words", is_last]
-    return heads.select(*columns, head.alias("fingerprint")).union(suffixes.select(*columns, joined))
+    heads = heads.select(*columns, head.alias("fingerprint"))
+    return heads.union(suffixes.select(*columns, joined))
 
 
 def _groups(prefixes: DataFrame, monoid: Fingerprints) -> DataFrame:
@@ -187,7 +188,8 @@ def _nodes(groups: DataFrame, prefixes: DataFrame) -> DataFrame:
     name = ["conv_id", "depth"]
     weights = groups.select(*name, "is_leaf", "n_convs", "words")
     counted = store(prefixes.select("conv_id", *NODE).join(weights, name, "left"))
-    below = running_sums(counted, ["conv_id"], F.bitwise_not("depth"), shares).select(*NODE, *shares)
+    upwards = F.bitwise_not("depth")
+    below = running_sums(counted, ["conv_id"], upwards, shares).select(*NODE, *shares)
 
     above = {"depth": F.col("depth") - 1, "fingerprint": F.col("parent")}
     children = groups.where(F.col("depth") > 0).withColumns(above).select(*NODE, "conv_id")

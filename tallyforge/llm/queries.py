@@ -100,7 +100,8 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's words that lie in ten-word windows of benchmark items."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     return found.select(
         *("doc_id", "n_words", "n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),

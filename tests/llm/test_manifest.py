@@ -107,6 +107,6 @@ def test_a_saved_manifest_finds_changed_missing_and_added_documents(spark, tmp_p
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     rows = documents({"en": 1})
     docs, leaf = spark.createDataFrame(rows, DOCUMENTS), leaf_of(rows[0])
-    assert_rows(integrity_report(docs, docs), [(rows[0][0], leaf, leaf, leaf, digest(), leaf, True)])
+    assert_rows(integrity_report(docs, docs), [(0, leaf, leaf, leaf, digest(), leaf, True)])
     empty = build_manifest(docs.limit(0))
     assert empty.root() is None and empty.verify(docs).isEmpty()
