@@ -8,6 +8,9 @@ CELLS = 64
 QUERIES_AT_ONCE = 128
 # Bounds are widened by this share of the largest possible score, which covers their rounding.
 ROUNDING = 1e-10
+# Sums of whole doubles are exact up to here.
+EXACT = float(2**52)
+LONG = np.iinfo(np.int64)
 
 
 class Page(NamedTuple):
@@ -35,7 +38,10 @@ def build_page(ids: np.ndarray, vectors: np.ndarray) -> Page:
 
 
 def search_page(page: Page, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """Rows of query id, vector id and score: each query's best `k` other vectors of the page."""
+    """Rows of query id, vector id, overflow and score: each query's best `k` other vectors here.
+
+    The overflow is 1 or -1 for a score above or below what 64 bits hold, and else 0.
+    """
     found = []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
@@ -43,7 +49,9 @@ def search_page(page: Page, query_ids: np.ndarray, queries: np.ndarray, k: int)
             query_ids[part], queries[part], *page.score_bounds(queries[part])
         ):
             ids, scores, _ = best_matches(page, query, *bounds, page.ids != query_id, k)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores], axis=1))
+            held = scores.clip(LONG.min, LONG.max)
+            columns = [np.full(len(ids), query_id), ids, np.sign(scores - held), held]
+            found.append(np.stack(columns, axis=1).astype(np.int64))
     return np.concatenate(found)
 
 
@@ -62,7 +70,16 @@ def best_matches(
     ids, scores, read = page.ids[:0], page.ids[:0], 0
     while read < len(rows) and (len(ids) < k or upper[rows[read]] >= scores[-1]):
         step = rows[read : read + max(k, read // 2)]
-        ids, scores = np.append(ids, page.ids[step]), np.append(scores, page.vectors[step] @ query)
+        ids = np.append(ids, page.ids[step])
+        scores = np.append(scores, exact_scores(page.vectors[step], query))
         best = np.lexsort((ids, -scores))[:k]
         ids, scores, read = ids[best], scores[best], read + len(step)
     return ids, scores, read
+
+
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The inner products: as 64-bit integers where doubles give them exactly, else unbounded."""
+    if (np.abs(vectors) @ np.abs(query)).max() < EXACT:
+        return (vectors @ query).astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return unbounded(vectors) @ unbounded(query)

@@ -21,8 +21,8 @@ from tallyforge.session import task_count
 SCALE = 1024
 PAGE_COMPONENTS = 2**18
 BLOCK_COMPONENTS = 2**18
-# Two vectors with squared lengths below this cannot overflow a 64-bit score.
-LARGEST_SQUARE = float(2**62)
+# Every double from here on is a whole number.
+WHOLE = float(2**52)
 
 
 def top_matches(
@@ -38,9 +38,10 @@ def top_matches(
     Both tables have `vec_id` and `embedding`, and a component x counts as floor(`scale` * x).
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`. Ties go to the smaller `vec_id`.
 
-    A row takes no part if it has no id, or if its vector is null or empty, has a null or non-finite
-    component, or is too large for 64-bit scores. Only vectors of one length are compared. Repeated
-    rows count once, other columns are ignored, and an empty table gives an empty result.
+    A row takes no part if it has no id, or if its vector is null or empty or has a null or
+    non-finite component. Only vectors of one length are compared. Scores are exact for vectors of
+    any size; one that is to be returned but does not fit 64 bits fails the query. Repeated rows
+    count once, other columns are ignored, and an empty table gives an empty result.
     """
     # Of equal vectors only the first k + 1 can ever be returned, one of them being the query.
     eligible = first_per_key(_integer_vectors(embeddings, scale), ["vector"], ["id"], k + 1, "copy")
@@ -54,17 +55,24 @@ def top_matches(
         found = [_search_tile(batch.slice(row, 1), k) for row in range(len(batch))]
         return list(np.concatenate(found).T)
 
-    schema = "query_id bigint, vec_id bigint, score bigint"
+    schema = "query_id bigint, vec_id bigint, overflow bigint, score bigint"
     found = map_batches(pages.join(blocks, tile), compute, schema, sized_by="vectors")
-    best = first_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("overflow"), F.desc("score"), "vec_id"]
+    complaint = F.format_string("The score of %d and %d exceeds 64 bits.", "query_id", "vec_id")
+    score = F.when(F.col("overflow") != 0, F.raise_error(complaint)).otherwise(F.col("score"))
+    best = first_per_key(found, ["query_id"], order, k, "rank")
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("vector", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = finite_vectors(embeddings).where((F.size("vector") > 0) & (square < LARGEST_SQUARE))
-    return usable.withColumn("vector", F.transform(scaled, lambda x: F.floor(x)))
+    """The components as whole numbers, in doubles, which hold them exactly at any size."""
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < WHOLE, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = finite_vectors(embeddings).where(F.size("vector") > 0)
+    return usable.withColumn("vector", F.transform("vector", whole))
 
 
 def _approximation_file(vectors: DataFrame, components: int) -> tuple[DataFrame, int]:
@@ -103,10 +111,10 @@ def _ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_tile(tile: pa.RecordBatch, k: int) -> np.ndarray:
-    def values(name: str, dtype: type = np.int64) -> np.ndarray:
+    def values(name: str, dtype: type = np.float64) -> np.ndarray:
         return from_binary(tile[name], dtype).values
 
     shape = (-1, tile["dimensions"][0].as_py())
     marks, vectors = values("marks").reshape(shape), values("vectors").reshape(shape)
-    page = Page(values("ids"), marks, values("cells", np.uint8).reshape(shape), vectors)
-    return search_page(page, values("query_ids"), values("queries").reshape(shape), k)
+    page = Page(values("ids", np.int64), marks, values("cells", np.uint8).reshape(shape), vectors)
+    return search_page(page, values("query_ids", np.int64), values("queries").reshape(shape), k)

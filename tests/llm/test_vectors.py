@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -37,7 +39,7 @@ def brute_force_groups(rows):
 
 
 def brute_force_matches(rows, query_ids, k):
-    whole = {own: np.floor(1024 * np.array(vector)).astype(np.int64) for own, vector in rows}
+    whole = {own: np.array([math.floor(1024 * x) for x in xs], object) for own, xs in rows}
     expected = []
     for query in query_ids:
         others = [own for own in whole if own != query and len(whole[own]) == len(whole[query])]
@@ -95,13 +97,23 @@ def test_search_over_many_pages_with_ties_and_odd_rows(spark):
     coarse = random.integers(-1, 2, (200, DIMENSIONS))
     rows = as_rows([*coarse, *[coarse[0]] * 100, *random.normal(0, 0.3, (200, DIMENSIONS))])
     rows += [(600, [0.0] * DIMENSIONS), (610, [1.0, -0.0001]), (611, [-2.0, 3.0])]
-    absent = [*enumerate([*BROKEN, [1e30] * DIMENSIONS], 995), (None, rows[1][1]), rows[10]]
+    absent = [*enumerate(BROKEN, 995), (None, rows[1][1]), rows[10]]
     table = with_clashes(spark.createDataFrame(rows + absent, EMBEDDINGS), "id", "score", "rank")
     queries = table.where("vec_id % 5 = 0")
     found = top_matches(table, queries, page_components=2000, block_components=1000)
     assert_rows(found, brute_force_matches(rows, [own for own, _ in rows if own % 5 == 0], 10))
 
 
+def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    vectors = [[1, 0], [3e6, 0], [0.5, 0.25], [1, -1], [-1e30, -1e30], [-2e6, 1e-3], [-1e-30, 0]]
+    rows = as_rows(vectors)
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    found = top_matches(table, table.where("vec_id < 4"), k=5)
+    assert_rows(found, brute_force_matches(rows, range(4), 5))
+    with pytest.raises(Exception, match="score of 4 and 5 exceeds 64 bits"):
+        top_matches(table, table.where("vec_id = 4"), k=1).collect()
+
+
 def test_bounds_hold_and_spare_most_reads():
     vectors = np.random.default_rng(4).integers(-500, 500, (4000, 64))
     page = build_page(np.arange(4000), vectors)
