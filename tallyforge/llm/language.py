@@ -1,14 +1,16 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams.
-A machine for two related languages sees only those two, so it learns what sets them apart.
+Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams. A
+machine for two related languages sees only those two, so it learns what sets them apart. Where
+there are many families, or many languages in one, those that are spelled alike are grouped first,
+so that the number of machines grows with the number of languages and not with its square.
 """
 
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import combinations, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -56,16 +58,25 @@ EXCERPT_WORDS = (1, 1, 1, 2, 2, 3, 5, 10)
 PENALTY = 1.0
 EPOCHS = 6
 MARGIN_SLOPE = 2.0
-# A machine takes 256 KiB, so this bounds the broadcast model.
-MOST_MACHINES = 1000
-
+MOST_CHOICES = 8
+# The broadcast model holds this many weights. Beyond 256 machines, each hashes to fewer features.
+MODEL_WEIGHTS = 2**24
+PROFILE_FEATURES = 2**10
+# More than there are languages, so a column with more values holds something else.
+MOST_LABELS = 10_000
+
+# Names, and groups of them in turn.
+Bracket = list["str | Bracket"]
 Features = tuple[np.ndarray, np.ndarray]
 
 
 class Contest(NamedTuple):
-    """One machine for every two `choices`; a positive margin favours the earlier choice."""
+    """One machine for every two `choices`; a positive margin favours the earlier choice.
+
+    A choice is a name, or a group of names with a contest of its own.
+    """
 
-    choices: list[str]
+    choices: list["str | Contest"]
     weights: np.ndarray
 
     def decide(self, features: Features) -> tuple[str, float]:
@@ -75,12 +86,15 @@ class Contest(NamedTuple):
         grams, values = features
         duels = [[] for _ in self.choices]
         pairs = combinations(duels, 2)
-        for (one, other), margin in zip(pairs, (values @ self.weights.take(grams, 0)).tolist()):
+        margins = values @ self.weights.take(grams & len(self.weights) - 1, 0)
+        for (one, other), margin in zip(pairs, margins.tolist()):
             one.append(margin)
             other.append(-margin)
         standings = [(sum(margin > 0 for margin in own), min(own)) for own in duels]
         best = max(standings)
-        return self.choices[standings.index(best)], math.tanh(MARGIN_SLOPE * max(0.0, best[1]))
+        choice = self.choices[standings.index(best)]
+        name, within = (choice, 1.0) if isinstance(choice, str) else choice.decide(features)
+        return name, min(within, math.tanh(MARGIN_SLOPE * max(0.0, best[1])))
 
 
 class LanguageModel(NamedTuple):
@@ -126,27 +140,28 @@ def fit_language_model(
     """
     rows = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(rows.groupBy("lang").count().limit(MOST_MACHINES + 2).collect())
+    counts = dict(rows.groupBy("lang").count().limit(MOST_LABELS + 1).collect())
+    if len(counts) > MOST_LABELS:
+        raise DataError(f"The column 'lang' has over {MOST_LABELS} values; these are no languages.")
     members = defaultdict(list)
     for language in sorted(counts):
         members[family_of.get(language, language)].append(language)
-    families = sorted(members)
-    contests = [[members[family] for family in families]]
-    contests += [[[language] for language in members[family]] for family in families]
-    duels = [duel for sides in contests for duel in combinations(sides, 2)]
-    if len(duels) > MOST_MACHINES:
-        raise DataError("There are too many languages; group more of them into families.")
-
-    alphabet = character_kinds()
-    weights = np.zeros((FEATURES, len(duels)), np.float32)
-    if duels:
+    fields = [dict(sorted(members.items()))]
+    fields += [{language: [language] for language in own} for own in fields[0].values()]
+
+    alphabet, profiles = character_kinds(), {}
+    if len(counts) > 1:
         examples = _examples(_draw(rows, counts, examples_per_side), alphabet)
-        for machine, trained in _train(examples, duels, examples_per_side).collect():
-            weights[:, machine] = np.frombuffer(trained, np.float32)
-    ends = np.cumsum([len(sides) * (len(sides) - 1) // 2 for sides in contests])
-    top, *inner = map(np.ascontiguousarray, np.split(weights, ends[:-1], axis=1))
-    languages = {family: Contest(members[family], own) for family, own in zip(families, inner)}
-    return LanguageModel(Contest(families, top), languages, alphabet)
+    if max(map(len, fields)) > MOST_CHOICES:
+        profiles = _profiles(examples)
+    brackets = [_bracket(list(field), field, profiles) for field in fields]
+    duels = [duel for own in zip(brackets, fields) for duel in _duels(*own)]
+
+    size = min(FEATURES, MODEL_WEIGHTS >> (len(duels) - 1).bit_length())
+    trained = _train(examples, duels, examples_per_side, size).collect() if duels else []
+    machines = (np.frombuffer(weights, np.float32) for _, weights in sorted(trained))
+    top, *inner = (_contest(bracket, machines) for bracket in brackets)
+    return LanguageModel(top, dict(zip(fields[0], inner)), alphabet)
 
 
 def character_kinds() -> np.ndarray:
@@ -174,9 +189,9 @@ def gram_features(text: str, alphabet: np.ndarray) -> Features | None:
     return distinct, np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def fit_svm(examples: Sequence[Features], signs: Sequence[int]) -> np.ndarray:
+def fit_svm(examples: Sequence[Features], signs: Sequence[int], size: int) -> np.ndarray:
     """A linear SVM for unit vectors, by dual coordinate descent (Hsieh et al., 2008)."""
-    weights, duals = np.zeros(FEATURES, np.float32), [0.0] * len(examples)
+    weights, duals = np.zeros(size, np.float32), [0.0] * len(examples)
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for row in random.permutation(len(examples)).tolist():
@@ -189,6 +204,58 @@ def fit_svm(examples: Sequence[Features], signs: Sequence[int]) -> np.ndarray:
     return weights
 
 
+def _bracket(names: list[str], field: Mapping[str, list], profiles: Mapping) -> Bracket:
+    """At most `MOST_CHOICES` groups, by halving `names` along the main axis of their profiles."""
+    if len(names) <= MOST_CHOICES:
+        return sorted(names)
+    groups = [names]
+    while len(groups) < MOST_CHOICES and len(widest := max(groups, key=len)) > MOST_CHOICES:
+        points = np.array([np.mean([profiles[own] for own in field[name]], 0) for name in widest])
+        along = np.linalg.svd(points - points.mean(axis=0), full_matrices=False).U[:, 0]
+        groups.remove(widest)
+        groups += [[widest[at] for at in half] for half in np.array_split(along.argsort(), 2)]
+    return [_bracket(group, field, profiles) for group in sorted(groups, key=min)]
+
+
+def _duels(bracket: Bracket, field: Mapping[str, list]) -> Iterator[tuple[list, list]]:
+    """The languages on both sides of each machine, in the order in which `_contest` takes them."""
+
+    def languages(choice: "str | Bracket") -> list[str]:
+        return field[choice] if isinstance(choice, str) else sum(map(languages, choice), [])
+
+    yield from combinations(map(languages, bracket), 2)
+    for choice in bracket:
+        yield from () if isinstance(choice, str) else _duels(choice, field)
+
+
+def _contest(bracket: Bracket, machines: Iterator[np.ndarray]) -> Contest:
+    weights = np.ascontiguousarray(np.array([*islice(machines, math.comb(len(bracket), 2))]).T)
+    choices = [own if isinstance(own, str) else _contest(own, machines) for own in bracket]
+    return Contest(choices, weights)
+
+
+def _profiles(examples: DataFrame) -> dict[str, np.ndarray]:
+    """Each language's mean features over its whole example texts, hashed to a short vector."""
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        grams = from_binary(batch["grams"], np.uint16).values % PROFILE_FEATURES
+        values = from_binary(batch["values"], np.float32).values
+        totals = np.bincount(grams, values, PROFILE_FEATURES)
+        return batch["lang"][:1], [(totals / np.linalg.norm(totals)).astype(np.float32).tobytes()]
+
+    whole = examples.where(F.col("part") == 0).withColumn("key", F.xxhash64("lang"))
+    rows = map_groups(whole, "key", compute, "lang string, profile binary").collect()
+    return {lang: np.frombuffer(profile, np.float32) for lang, profile in rows}
+
+
+def _folded(features: Features, size: int) -> Features:
+    if size == FEATURES:
+        return features
+    grams, places = np.unique(features[0] % size, return_inverse=True)
+    values = np.bincount(places, features[1])
+    return grams, values / np.linalg.norm(values)
+
+
 def _draw(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
     """At most `per_language` documents of every language, numbered from 1 as `place`."""
     shares = [2.0 * per_language / count for count in counts.values()]
@@ -216,7 +283,7 @@ def _examples(drawn: DataFrame, alphabet: np.ndarray) -> DataFrame:
     return map_batches(drawn, compute, schema)
 
 
-def _train(examples: DataFrame, duels: Sequence, per_side: int) -> DataFrame:
+def _train(examples: DataFrame, duels: Sequence, per_side: int, size: int) -> DataFrame:
     """Train machine `i` on the two lists of languages in `duels[i]`, which share a side evenly."""
     roles = examples.sparkSession.createDataFrame(
         [
@@ -233,7 +300,8 @@ def _train(examples: DataFrame, duels: Sequence, per_side: int) -> DataFrame:
         batch = batch.sort_by([(name, "ascending") for name in ("lang", "place", "part")])
         grams = from_binary(batch["grams"], np.uint16).split()
         values = from_binary(batch["values"], np.float32).split()
-        weights = fit_svm(list(zip(grams, values)), batch["sign"].to_pylist())
+        hashed = [_folded(own, size) for own in zip(grams, values)]
+        weights = fit_svm(hashed, batch["sign"].to_pylist(), size)
         return batch["machine"][:1], [weights.tobytes()]
 
     return map_groups(lessons, "machine", compute, "machine int, weights binary")

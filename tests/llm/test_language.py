@@ -1,5 +1,12 @@
+import math
+import random
 import zlib
+from collections import Counter
 
+import numpy as np
+import pytest
+
+from tallyforge.llm import language
 from tallyforge.llm.language import fit_language_model, identify_language
 from tallyforge.llm.queries import document_languages
 from tests.llm.corpus import AWKWARD_TEXTS, made_up_prose, with_clashes
@@ -51,6 +58,48 @@ def test_close_languages_and_odd_rows(spark):
     assert all(0 <= model.predict(text or "")[1] <= 1 for text in AWKWARD_TEXTS)
 
 
+def test_many_labels_outside_the_family_table(spark):
+    def spoken(lang, seed):
+        """A made-up language of eight random syllables."""
+        draw = random.Random(lang)
+        syllables = ["".join(draw.sample("aeioubdgklmnprstvz", 2)) for _ in range(8)]
+        return made_up_prose(seed, syllables, 40)
+
+    labels = [f"x{number}-Latn" for number in range(150)]
+    rows = [(n, spoken(lang, n), lang) for n, lang in enumerate(labels * 4)]
+    model = fit_language_model(spark.createDataFrame(rows, LABELLED), examples_per_side=60)
+    assert len(model.families.choices) <= language.MOST_CHOICES
+    right = [model.predict(spoken(lang, -n))[0] == lang for n, lang in enumerate(labels * 2, 1000)]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_features_are_the_roots_of_plain_gram_shares():
+    spelled = " the théme then "
+    grams = Counter(spelled[at : at + n] for n in range(1, 5) for at in range(len(spelled) - n + 1))
+    del grams[" "]
+    _, values = language.gram_features("The  THÉME,7 then!", language.character_kinds())
+    expected = [math.sqrt(count / grams.total()) for count in grams.values()]
+    assert sorted(values) == pytest.approx(sorted(expected))
+
+
+def test_a_machine_converges_to_the_least_loss_that_a_grid_search_finds(monkeypatch):
+    monkeypatch.setattr(language, "EPOCHS", 200)
+    angles, grid = np.random.default_rng(0).uniform(0, 1.5, 60), np.linspace(-8, 8, 161)
+    points, signs = np.column_stack([np.cos(angles), np.sin(angles)]), np.sign(angles - 0.6)
+
+    def loss(weights):
+        shortfalls = np.maximum(0, 1 - signs * (weights @ points.T))
+        return (weights**2).sum(axis=-1) / 2 + shortfalls.sum(axis=-1)
+
+    fitted = language.fit_svm([(np.arange(2), point) for point in points], signs.tolist(), 2)
+    assert loss(fitted) <= 1e-4 + loss(np.stack(np.meshgrid(grid, grid), axis=-1)).min()
+
+
+def test_an_exact_tie_goes_to_the_first_name():
+    undecided = language.Contest(["da", "no", "sv"], np.zeros((4, 3)))
+    assert undecided.decide((np.array([1]), np.array([1.0]))) == ("da", 0.0)
+
+
 def test_one_language_and_none(spark):
     docs = spark.createDataFrame([(1, "some words", "en")], LABELLED)
     assert fit_language_model(docs).predict("other words") == ("en", 1.0, "germanic")
