@@ -3,14 +3,17 @@
 import json
 import string
 from functools import partial
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from tallyforge.llm.arrays import Ragged, bounds_of, from_binary
 from tallyforge.llm.word_cache import WordCache
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 WORDS_PER_CALL = 500
 # Bytes that end a run of ASCII letters for the byte-level pre-tokenizer.
 AFTER_LETTERS = b"\n!,."
@@ -35,6 +38,9 @@ class ByteBpeEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for batches of texts."""
 
     def __init__(self, definition: str) -> None:
+        # Imported here, because no other operator needs this optional library.
+        from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -58,7 +64,7 @@ class ByteBpeEncoder:
         return self._cache.encode(texts, at[starts_word | ends_word])
 
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> Ragged:
+def _encode_words(tokenizer: "Tokenizer", token_bytes: np.ndarray, words: pa.Array) -> Ragged:
     strings = words.cast(pa.string()).to_pylist()
     parts = []
     for start in range(0, len(strings), WORDS_PER_CALL):
