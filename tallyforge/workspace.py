@@ -1,6 +1,8 @@
 """Scratch space on the cluster's shared file system."""
 
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyforge.sources import filesystem
 
+EVENT_WAIT_SECONDS = 10
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -63,9 +67,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """`materialize`, with the values of numeric `aggregates`, which are taken during the write."""
-    observation = Observation()
+    """`materialize`, with the values of numeric `aggregates`, which are taken during the write.
+
+    They arrive as an event, which a very busy session can drop. The table is then read again.
+    """
+    observation, arrived = Observation(), queue.SimpleQueue()
     named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
     stored = materialize(df.observe(observation, *named))
-    values = observation.get
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        values = arrived.get(timeout=EVENT_WAIT_SECONDS)
+    except queue.Empty:
+        values = stored.agg(*named).first()
     return stored, [values[str(place)] for place in range(len(named))]

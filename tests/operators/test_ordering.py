@@ -51,3 +51,11 @@ def test_ranges_are_consecutive_complete_and_of_similar_size(rows):
     assert sum(parts, []) == sorted(pairs.collect())
     assert all(500 < len(part) < 1000 for part in parts)
     assert [part.count() for part in ordering.split_by_range(pairs.limit(0), ["id"], 4)] == [0]
+
+
+def test_running_sums_carry_over_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SCAN_BLOCK_BITS", 2)
+    numbers = spark.range(-40, 60).selectExpr("pmod(id * id, 3) AS key", "id")
+    plain = F.sum("id").over(Window.partitionBy("key").orderBy("id"))
+    found = ordering.running_sums(numbers, ["key"], F.col("id"), {"total": F.col("id")})
+    assert_rows(found, numbers.withColumn("total", plain).collect())

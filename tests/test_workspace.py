@@ -1,9 +1,11 @@
 """Scratch space and reports."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyforge import reporting, workspace
 from tallyforge.session import configured
@@ -40,3 +42,13 @@ def test_a_report_keeps_all_findings_but_quotes_few(spark, caplog, tmp_path):
     (message,) = caplog.messages
     assert message.startswith("Long rows (1000 in all)")
     assert len(message) < 6000
+
+
+@pytest.mark.parametrize("event_is_lost", [False, True])
+def test_a_table_is_measured_even_if_the_event_is_lost(spark, monkeypatch, event_is_lost):
+    if event_is_lost:
+        monkeypatch.setattr(workspace, "EVENT_WAIT_SECONDS", 0.01)
+        monkeypatch.setattr(workspace.Observation, "get", property(lambda _: time.sleep(1)))
+    for rows, expected in ((4, [4, 3]), (0, [0, None])):
+        stored, values = workspace.measure(spark.range(rows), F.count("*"), F.max("id"))
+        assert values == expected and stored.count() == rows
