@@ -70,15 +70,16 @@ def point_lookups(
     table = LookupTable(spark, scratch_folder(spark, "lookups"))
     table.append(read_table(spark, data_dir, "int_records"))
     table.prepare(loading.LOOKUP_COLUMNS)
-    answers = [
-        table.lookup(column, value).select(
-            F.lit(column).alias("target_column"),
-            F.lit(value).cast("long").alias("lookup_value"),
-            "*",
-        )
-        for column, value in probes
-    ]
-    return reduce(DataFrame.union, answers)
+    return _answers(table, probes)
+
+
+def point_lookups_bloom(
+    spark: SparkSession, data_dir: str, probes: Sequence[tuple[str, int]] = PROBES
+) -> DataFrame:
+    """The same lookups on a single copy of the rows, with Bloom filters on the probed columns."""
+    table = LookupTable(spark, scratch_folder(spark, "lookups"))
+    table.append(read_table(spark, data_dir, "int_records"), bloom_filters=list(dict(probes)))
+    return _answers(table, probes)
 
 
 def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +98,15 @@ def int_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def int_table_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled cells, range and estimated distinct values of each column, from one scan."""
     return profile_columns(read_table(spark, data_dir, "int_records"))
+
+
+def _answers(table: LookupTable, probes: Sequence[tuple[str, int]]) -> DataFrame:
+    answers = [
+        table.lookup(column, value).select(
+            F.lit(column).alias("target_column"),
+            F.lit(value).cast("long").alias("lookup_value"),
+            "*",
+        )
+        for column, value in probes
+    ]
+    return reduce(DataFrame.union, answers)

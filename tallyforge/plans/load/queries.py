@@ -25,7 +25,7 @@ def load_forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_synthetic_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real sites and hours with generated load curves, for sharing without the real ones."""
+    """Test data: loads drawn around each site's real daily profile, which they do not hide."""
     return forecasts.synthetic_hours(_forecasts(spark, data_dir))
 
 

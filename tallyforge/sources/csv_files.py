@@ -53,18 +53,17 @@ def read_numbered_lines(spark: SparkSession, folder: str, line_end: str | None =
     return _numbered(lines, lines)
 
 
-def sift_lines(spark: SparkSession, folder: str, parsed: Column) -> tuple[DataFrame, DataFrame]:
-    """From one pass: the fields of the struct `parsed`, and the numbered lines where it is null.
+def sift_lines(spark: SparkSession, folder: str, cells: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the `cells` parsed from each `line`, and the numbered lines that give null.
 
     Only those lines keep their text and the name of their file.
     """
-    lines = compute_once(_counted_lines(spark, folder), "_parsed", parsed)
-    is_refused = F.isnull("_parsed")
+    lines = compute_once(_counted_lines(spark, folder), "cells", cells)
+    is_refused = F.isnull("cells")
     kept = {name: F.when(is_refused, F.col(name)) for name in ("file", "line")}
-    routed = materialize(lines.withColumns(kept).select("*", "_parsed.*").drop("_parsed"))
-    fields = lines.select("_parsed.*").columns
+    routed = materialize(lines.withColumns(kept))
     refused = _numbered(routed.where(F.isnotnull("line")), routed)
-    return routed.where(F.isnull("line")).select(fields), refused
+    return routed.where(~is_refused).select("cells"), refused
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = True, folder_per: Sequence[str] = ()) -> None:

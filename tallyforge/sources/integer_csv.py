@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyforge.operators.columns import other_columns
+from tallyforge.operators.columns import compute_once, other_columns
 from tallyforge.session import task_count
 from tallyforge.sources.csv_files import BYTE_ORDER_MARK, csv_bytes, sift_lines
 from tallyforge.sources.synthetic import INTEGER_RANGE, integer_columns, random_integers
@@ -33,10 +33,21 @@ def header(n_cols: int = DEFAULT_COLUMNS) -> str:
     return ",".join(integer_columns(n_cols))
 
 
+def parsed_cells(n_cols: int = DEFAULT_COLUMNS) -> Column:
+    """The integers of a good `line`, as an array; null for any other line."""
+    return F.when(_is_good(n_cols), F.split("line", ",").try_cast("array<bigint>"))
+
+
+def as_columns(parsed: DataFrame, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
+    """The rows that have `cells`, with the declared columns in place of those and the `line`."""
+    cells = F.col("cells")
+    columns = [cells[place].alias(field.name) for place, field in enumerate(integer_schema(n_cols))]
+    return parsed.where(cells.isNotNull()).select(*other_columns(parsed, "line", "cells"), *columns)
+
+
 def good_rows(lines: DataFrame, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
     """The good lines, with the column `line` parsed into the declared schema."""
-    carried = other_columns(lines, "line")
-    return lines.where(_is_good(n_cols)).select(*carried, F.inline(F.array(_parsed(n_cols))))
+    return as_columns(compute_once(lines, "cells", parsed_cells(n_cols)), n_cols)
 
 
 def rejected_lines(lines: DataFrame, is_first: Column, n_cols: int = DEFAULT_COLUMNS) -> DataFrame:
@@ -69,8 +80,8 @@ def read_integer_files(
     Every line is read and validated once. That is done on its text, because the CSV reader alone
     is too forgiving: it takes "+5", strips quotes and skips blank lines.
     """
-    good, others = sift_lines(spark, folder, F.when(_is_good(n_cols), _parsed(n_cols)))
-    return good, rejected_lines(others, F.col("line_no") == 1, n_cols)
+    good, others = sift_lines(spark, folder, parsed_cells(n_cols))
+    return as_columns(good, n_cols), rejected_lines(others, F.col("line_no") == 1, n_cols)
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -124,9 +135,5 @@ def write_csv_to_size(
     return written_bytes
 
 
-def _parsed(n_cols: int) -> Column:
-    return F.from_csv("line", integer_schema(n_cols).toDDL())
-
-
 def _is_good(n_cols: int) -> Column:
     return F.col("line").rlike(rf"\A{','.join([FIELD] * n_cols)}\z")

@@ -32,11 +32,12 @@ class CsvLoad(StoringJob):
         self.rejected = AppendTable(spark, f"{path}/rejected")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_redelivered(stream, *LINE_KEY)
+        return drop_redelivered(stream, *LINE_KEY).withColumn("cells", integer_csv.parsed_cells())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.rejected.append(integer_csv.rejected_lines(rows, F.col("line_no") == 1), batch)
-        self._rows.append(integer_csv.good_rows(rows), batch)
+        bad = rows.where(F.isnull("cells")).drop("cells")
+        self.rejected.append(integer_csv.rejected_lines(bad, F.col("line_no") == 1), batch)
+        self._rows.append(integer_csv.as_columns(rows), batch)
 
     def result(self) -> DataFrame:
         return self._rows.read()
