@@ -1,25 +1,24 @@
 """A page of a vector-approximation file (Weber, Schek and Blott, 1998) for inner products."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-CELLS = 64
+CELLS = 128
 QUERIES_AT_ONCE = 128
 # Bounds are widened by this share of the largest possible score, which covers their rounding.
 ROUNDING = 1e-10
 # Sums of whole doubles are exact up to here.
 EXACT = float(2**52)
-LONG = np.iinfo(np.int64)
 
 
 class Page(NamedTuple):
-    """Integer vectors and their cells: component d lies in `marks[cell : cell + 2, d]`."""
+    """The cells of some integer vectors: component d lies in `marks[cell : cell + 2, d]`."""
 
     ids: np.ndarray
     marks: np.ndarray
     cells: np.ndarray
-    vectors: np.ndarray
 
     def score_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each cell allows, one row per query."""
@@ -27,54 +26,61 @@ class Page(NamedTuple):
         high = np.take_along_axis(self.marks, self.cells + 1, axis=0)
         middle = queries @ ((low + high) / 2).T
         reach = np.abs(queries) @ ((high - low) / 2 + ROUNDING * np.maximum(-low, high)).T
-        return middle - reach, middle + reach
+        return np.ceil(middle - reach), np.floor(middle + reach)
+
+
+class Shortlist(NamedTuple):
+    """The `rows` of a page that may be among a query's best, by falling `upper` bound.
+
+    `assured` are the best lower bounds there: so many vectors are sure to score that much.
+    """
+
+    rows: np.ndarray
+    upper: np.ndarray
+    assured: np.ndarray
 
 
 def build_page(ids: np.ndarray, vectors: np.ndarray) -> Page:
     """Cut every dimension into cells that hold equally many of the vectors."""
     marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, CELLS + 1).astype(int)]
     cells = [np.searchsorted(own[1:-1], column) for own, column in zip(marks.T, vectors.T)]
-    return Page(ids, marks, np.array(cells, np.uint8).T, vectors)
-
+    return Page(ids, marks, np.array(cells, np.uint8).T)
 
-def search_page(page: Page, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """Rows of query id, vector id, overflow and score: each query's best `k` other vectors here.
 
-    The overflow is 1 or -1 for a score above or below what 64 bits hold, and else 0.
-    """
-    found = []
+def scan_page(
+    page: Page, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Iterator[Shortlist]:
+    """For each query, the other vectors that `k` of the page are not sure to beat."""
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
-        for query_id, query, *bounds in zip(
-            query_ids[part], queries[part], *page.score_bounds(queries[part])
-        ):
-            ids, scores, _ = best_matches(page, query, *bounds, page.ids != query_id, k)
-            held = scores.clip(LONG.min, LONG.max)
-            columns = [np.full(len(ids), query_id), ids, np.sign(scores - held), held]
-            found.append(np.stack(columns, axis=1).astype(np.int64))
-    return np.concatenate(found)
+        for query_id, lower, upper in zip(query_ids[part], *page.score_bounds(queries[part])):
+            rows = best = np.flatnonzero(page.ids != query_id)
+            if len(rows) > k:
+                bar = np.partition(lower[rows], -k)[-k]
+                best = rows[lower[rows] >= bar]
+                best = best[np.lexsort((page.ids[best], -lower[best]))[:k]]
+                wins_tie = (upper[rows] == bar) & (page.ids[rows] <= page.ids[best[-1]])
+                rows = rows[(upper[rows] > bar) | wins_tie]
+            rows = rows[np.argsort(-upper[rows])]
+            yield Shortlist(rows.astype(np.int32), upper[rows], lower[best])
 
 
 def best_matches(
-    page: Page, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, allowed: np.ndarray, k: int
+    ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, listed: Shortlist, k: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the best `k` allowed vectors, and how many vectors were read.
+    """The ids and scores of the best `k` listed vectors, and how many vectors were read.
 
     With the negated score as the distance, falling upper bounds are rising lower bounds of
     distance. Vectors are read in that order until the next bound is below the kth score.
     """
-    rows = np.flatnonzero(allowed)
-    if len(rows) > k:
-        rows = rows[upper[rows] >= np.partition(lower[rows], -k)[-k]]
-    rows = rows[np.argsort(-upper[rows])]
-    ids, scores, read = page.ids[:0], page.ids[:0], 0
-    while read < len(rows) and (len(ids) < k or upper[rows[read]] >= scores[-1]):
-        step = rows[read : read + max(k, read // 2)]
-        ids = np.append(ids, page.ids[step])
-        scores = np.append(scores, exact_scores(page.vectors[step], query))
-        best = np.lexsort((ids, -scores))[:k]
-        ids, scores, read = ids[best], scores[best], read + len(step)
-    return ids, scores, read
+    found, scores, read = ids[:0], ids[:0], 0
+    while read < len(listed.rows) and (len(found) < k or listed.upper[read] >= scores[-1]):
+        step = listed.rows[read : read + max(k, read // 2)]
+        found = np.append(found, ids[step])
+        scores = np.append(scores, exact_scores(vectors[step], query))
+        best = np.lexsort((found, -scores))[:k]
+        found, scores, read = found[best], scores[best], read + len(step)
+    return found, scores, read
 
 
 def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

@@ -1,20 +1,25 @@
 """Exact top-k search by integer inner product over a vector-approximation file.
 
-The file is a table with one row per page of vectors. Queries are packed into blocks, and each
-block meets each page once, so neither side has to fit in a task or be broadcast.
+The file has one row of cells per page of vectors, an eighth of their size. Queries are packed into
+blocks, and each block scans the cells of each page once, so neither side has to fit in a task. The
+lower bounds from all pages give every query a bar that its kth result must reach. Only queries that
+a page could serve above that bar then go to its exact vectors, which are never copied to the
+blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyforge.llm.approximation_file import Page, build_page, search_page
+from tallyforge.llm.approximation_file import Page, Shortlist, best_matches, build_page, scan_page
 from tallyforge.llm.arrays import from_binary, from_lists
 from tallyforge.llm.steps import map_batches, map_groups, store
 from tallyforge.llm.vectors import finite_vectors
+from tallyforge.operators.joins import consult, lookup_join
 from tallyforge.operators.ordering import first_per_key
 from tallyforge.session import task_count
 
@@ -23,6 +28,8 @@ PAGE_COMPONENTS = 2**18
 BLOCK_COMPONENTS = 2**18
 # Every double from here on is a whole number.
 WHOLE = float(2**52)
+LONG = np.iinfo(np.int64)
+PAGE = ["page", "dimensions"]
 
 
 def top_matches(
@@ -46,17 +53,10 @@ def top_matches(
     # Of equal vectors only the first k + 1 can ever be returned, one of them being the query.
     eligible = first_per_key(_integer_vectors(embeddings, scale), ["vector"], ["id"], k + 1, "copy")
     pages, page_count = _approximation_file(store(eligible.drop("copy")), page_components)
-    blocks, block_count = _query_blocks(store(_integer_vectors(queries, scale)), block_components)
-    tile, tasks = ["page", "block", "dimensions"], task_count(embeddings.sparkSession)
-    pages = pages.withColumn("block", _each_of(block_count)).repartition(tasks, *tile)
-    blocks = blocks.withColumn("page", _each_of(page_count)).repartition(tasks, *tile)
+    asked = store(_integer_vectors(queries, scale))
+    shortlists = store(_scan(pages, page_count, *_query_blocks(asked, block_components), k))
+    found = _read_exact(_above_the_bar(shortlists, asked, k), pages, k)
 
-    def compute(batch: pa.RecordBatch) -> Sequence:
-        found = [_search_tile(batch.slice(row, 1), k) for row in range(len(batch))]
-        return list(np.concatenate(found).T)
-
-    schema = "query_id bigint, vec_id bigint, overflow bigint, score bigint"
-    found = map_batches(pages.join(blocks, tile), compute, schema, sized_by="vectors")
     order = [F.desc("overflow"), F.desc("score"), "vec_id"]
     complaint = F.format_string("The score of %d and %d exceeds 64 bits.", "query_id", "vec_id")
     score = F.when(F.col("overflow") != 0, F.raise_error(complaint)).otherwise(F.col("score"))
@@ -77,12 +77,13 @@ def _integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
 
 def _approximation_file(vectors: DataFrame, components: int) -> tuple[DataFrame, int]:
     def compute(rows: pa.RecordBatch) -> Sequence:
-        page = build_page(*_ids_and_matrix(rows))
-        return rows["part"][:1], [page.vectors.shape[1]], *([array.tobytes()] for array in page)
+        ids, matrix = _ids_and_matrix(rows)
+        arrays = *build_page(ids, matrix), matrix
+        return rows["part"][:1], [matrix.shape[1]], *([array.tobytes()] for array in arrays)
 
     dealt, parts = _deal(vectors, components)
     schema = "page bigint, dimensions int, ids binary, marks binary, cells binary, vectors binary"
-    return map_groups(dealt, "key", compute, schema), parts
+    return store(map_groups(dealt, "key", compute, schema)), parts
 
 
 def _query_blocks(queries: DataFrame, components: int) -> tuple[DataFrame, int]:
@@ -110,11 +111,59 @@ def _ids_and_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), from_lists(rows["vector"]).values.reshape(len(rows), -1)
 
 
-def _search_tile(tile: pa.RecordBatch, k: int) -> np.ndarray:
-    def values(name: str, dtype: type = np.float64) -> np.ndarray:
-        return from_binary(tile[name], dtype).values
+def _scan(
+    pages: DataFrame, page_count: int, blocks: DataFrame, block_count: int, k: int
+) -> DataFrame:
+    """A `Shortlist` for every query and page, from the cells alone."""
+
+    def scan_tile(tile: pa.RecordBatch) -> Iterator[tuple]:
+        def matrix(name: str, dtype: type) -> np.ndarray:
+            return from_binary(tile[name], dtype).values.reshape(-1, place[1])
 
-    shape = (-1, tile["dimensions"][0].as_py())
-    marks, vectors = values("marks").reshape(shape), values("vectors").reshape(shape)
-    page = Page(values("ids", np.int64), marks, values("cells", np.uint8).reshape(shape), vectors)
-    return search_page(page, values("query_ids", np.int64), values("queries").reshape(shape), k)
+        place = [tile[name][0].as_py() for name in PAGE]
+        ids, query_ids = (from_binary(tile[name], np.int64).values for name in ("ids", "query_ids"))
+        page = Page(ids, matrix("marks", np.float64), matrix("cells", np.uint8))
+        lists = scan_page(page, query_ids, matrix("queries", np.float64), k)
+        return ((*place, query_id, *listed) for query_id, listed in zip(query_ids, lists))
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        rows = (row for tile in range(len(batch)) for row in scan_tile(batch.slice(tile, 1)))
+        return list(map(list, zip(*rows)))
+
+    tile, tasks = [*PAGE, "block"], task_count(pages.sparkSession)
+    cells = pages.drop("vectors").withColumn("block", _each_of(block_count))
+    blocks = blocks.withColumn("page", _each_of(page_count))
+    schema = (
+        "page bigint, dimensions int, query_id bigint, "
+        "rows array<int>, upper array<double>, assured array<double>"
+    )
+    tiles = cells.repartition(tasks, *tile).join(blocks.repartition(tasks, *tile), tile)
+    return map_batches(tiles, compute, schema, sized_by="queries")
+
+
+def _above_the_bar(shortlists: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The shortlists that reach the `bar` that k vectors are sure of, with the query `vector`."""
+    bounds = shortlists.select("query_id", F.explode("assured").alias("bar"))
+    highest = first_per_key(bounds, ["query_id"], [F.desc("bar")], k, "place")
+    kth = highest.where(F.col("place") == k)
+    barred = queries.withColumnRenamed("id", "query_id").join(kth.drop("place"), "query_id", "left")
+    joined = lookup_join(shortlists, barred.fillna(float("-inf"), "bar"), ["query_id"], "inner")
+    return joined.where(F.get("upper", 0) >= F.col("bar"))
+
+
+def _read_exact(requests: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    """Each request's best scores. `overflow` is 1 or -1 for one above or below 64 bits, else 0."""
+    schema = StructType.fromDDL("query_id bigint, vec_id bigint, overflow bigint, score bigint")
+
+    def answer(own: pa.Table, page: pa.Table) -> pa.Table:
+        ids = np.frombuffer(page["ids"][0].as_py(), np.int64)
+        vectors, found = np.frombuffer(page["vectors"][0].as_py()).reshape(len(ids), -1), []
+        columns = own.select(["query_id", "vector", "bar", *Shortlist._fields]).columns
+        for query_id, query, bar, rows, upper, assured in zip(*(c.to_numpy() for c in columns)):
+            listed = Shortlist(rows[upper >= bar], upper[upper >= bar], assured)
+            best, scores, _ = best_matches(ids, vectors, query, listed, k)
+            held = scores.clip(LONG.min, LONG.max)
+            found.append([np.full(len(best), query_id), best, np.sign(scores - held), held])
+        return pa.table([np.concatenate(own).astype(np.int64) for own in zip(*found)], schema.names)
+
+    return consult(requests, pages.select(*PAGE, "ids", "vectors"), PAGE, answer, schema)

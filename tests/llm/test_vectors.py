@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from tallyforge.llm import sql
-from tallyforge.llm.approximation_file import best_matches, build_page
+from tallyforge.llm import sql, vector_search
+from tallyforge.llm.approximation_file import best_matches, build_page, scan_page
 from tallyforge.llm.binary_codes import fit_coder, learn_rotation
 from tallyforge.llm.queries import embedding_duplicates, nearest_embeddings
 from tallyforge.llm.similar_embeddings import embedding_duplicate_groups
@@ -104,6 +104,21 @@ def test_search_over_many_pages_with_ties_and_odd_rows(spark):
     assert_rows(found, brute_force_matches(rows, [own for own, _ in rows if own % 5 == 0], 10))
 
 
+def test_a_query_fetches_exact_vectors_from_few_pages(spark, monkeypatch):
+    requests, read = [], vector_search._read_exact
+
+    def counted(own, *rest):
+        requests.append(own.count())
+        return read(own, *rest)
+
+    monkeypatch.setattr(vector_search, "_read_exact", counted)
+    rows = as_rows(np.random.default_rng(5).standard_normal((3000, DIMENSIONS)))
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    found = top_matches(table, table.where("vec_id < 20"), k=2, page_components=100 * DIMENSIONS)
+    assert_rows(found, brute_force_matches(rows, range(20), 2))
+    assert requests[0] < 20 * 31 / 4
+
+
 def test_large_vectors_take_part_and_only_a_returned_score_must_fit(spark):
     vectors = [[1, 0], [3e6, 0], [0.5, 0.25], [1, -1], [-1e30, -1e30], [-2e6, 1e-3], [-1e-30, 0]]
     rows = as_rows(vectors)
@@ -120,7 +135,8 @@ def test_bounds_hold_and_spare_most_reads():
     (lower,), (upper,) = page.score_bounds(vectors[:1])
     exact = vectors @ vectors[0]
     assert (lower <= exact).all() and (exact <= upper).all()
-    _, scores, read = best_matches(page, vectors[0], lower, upper, page.ids > 0, 10)
+    (listed,) = scan_page(page, page.ids[:1], vectors[:1], 10)
+    _, scores, read = best_matches(page.ids, vectors, vectors[0], listed, 10)
     assert scores.tolist() == sorted(exact[1:], reverse=True)[:10] and read < 100
 
 
