@@ -43,12 +43,16 @@ IMPLIED_ENDS = {
 
 @dataclass
 class Element:
-    """A block element. `node` names its place in a way that pages of one template share."""
+    """A block element. `node` names its place in a way that pages of one template share.
+
+    `names` are all words of its class, id and role, and `labels` those of each class and role.
+    """
 
     tag: str
     names: tuple[str, ...]
     parent: int
     node: int
+    labels: tuple[tuple[str, ...], ...] = ()
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -73,6 +77,10 @@ class Page(NamedTuple):
             totals[self.elements[number].parent] += totals[number]
         return totals
 
+    def block_key(self, block: Block) -> int:
+        """Names a block by its node and its text."""
+        return digest(f"{self.elements[block.element].node} {block.text}")
+
     def branches(self, roots: set[int]) -> set[int]:
         """`roots` and all elements below them."""
         inside = set(roots)
@@ -133,12 +141,12 @@ class _Reader:
             self.text(" ")
         if tag in VOID_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
             return
-        names, hidden = _describe(attributes) if attributes else ((), False)
+        names, labels, hidden = _describe(attributes) if attributes else ((), (), False)
         if tag in BLOCK_TAGS:
             self.end_block()
             while (current := self._current().tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self.close(current)
-            element = self._add_element(tag, names)
+            element = self._add_element(tag, names, labels)
         else:
             if tag == "a":
                 self.close(tag)
@@ -167,23 +175,25 @@ class _Reader:
     def _current(self) -> Element:
         return self.page.elements[self._stack[-1].element]
 
-    def _add_element(self, tag: str, names: tuple[str, ...]) -> int:
+    def _add_element(self, tag: str, names: tuple[str, ...], labels: tuple) -> int:
         """Like paragraphs share one node; like containers are told apart by their order."""
         parent, kind = self._current(), ".".join((tag, *names))
         parent.children[kind] = parent.children.get(kind, 0) + 1
         node = digest(f"{parent.node}/{kind}/{tag in TEXT_TAGS or parent.children[kind]}")
-        self.page.elements.append(Element(tag, names, self._stack[-1].element, node))
+        self.page.elements.append(Element(tag, names, self._stack[-1].element, node, labels))
         return len(self.page.elements) - 1
 
 
-def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[tuple[str, ...], tuple, bool]:
+    """An element's `names` and `labels`, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    parts = NAME_PART.findall(labels) + NAME_CODE.findall(values.get("class", ""))
+    classes, own_id, role = (values.get(name, "") for name in ("class", "id", "role"))
+    parts = NAME_PART.findall(f"{classes} {own_id} {role}") + NAME_CODE.findall(classes)
+    words = (NAME_PART.findall(label) for label in f"{classes} {role}".split())
+    labels = tuple(tuple(map(str.lower, own)) for own in words if own)
     names = tuple(sorted({part.lower() for part in parts}))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return names, hidden or bool(HIDING_STYLE.search(values.get("style", "")))
+    return names, labels, hidden or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
 def _unescape(raw: str) -> str:

@@ -7,7 +7,7 @@ reader comments, and a host with one page has none to measure. Markup decides ab
 from collections import Counter
 from collections.abc import Iterable
 
-from tallyforge.llm.dom import TEXT_TAGS, Block, Page, parse_page
+from tallyforge.llm.dom import TEXT_TAGS, Block, Element, Page, parse_page
 
 # Elements, and words of classes, ids and ARIA roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -19,8 +19,22 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article entry main post story".split())
+# In an article, an id often just repeats a heading. These words hardly ever head a section of it.
+FOREIGN_IDS = frozenset("ad ads advert comment comments footer navbar replies sidebar".split())
+# A class that begins with one of these tells the topic or the state of an element, not what it is.
+QUALIFIERS = frozenset("cat category has no tag topic with without".split())
+# Words at the end of a class that do not change what it names.
+FILLERS = frozenset(
+    "area articles bar block body bottom box button buttons container content inline inner item "
+    "items left links list panel posts right section signup slot stories text top unit wrap "
+    "wrapper".split()
+)
+TABLE_PARTS = frozenset("caption td th tr".split())
 WRAPPER_TAGS = frozenset("article div form section table td".split())
 MENU_LINK_SHARE = 0.6
+# Of pages that are near copies, the tree leaves only scraps: less than this share and this length.
+SCRAP_SHARE = 0.25
+SCRAP_CHARS = 80
 # The containers that pages are laid out with, as opposed to lists, quotes and sections of a text.
 COLUMN_TAGS = frozenset("body div td".split())
 # In the search for the story, text under a heading counts so many times.
@@ -31,16 +45,24 @@ def read_page(source: str) -> Page:
     return parse_page(source, ADVERT_NAMES)
 
 
-def main_text(page: Page, noisy_nodes: set[int]) -> str:
-    """The article's blocks, after removing the branches in `noisy_nodes` and the page furniture."""
-    blocks = _without_menus(page, _without(page, page.blocks, _furniture(page)))
+def content_blocks(page: Page) -> list[Block]:
+    """The blocks that the markup does not show to be furniture or menus."""
+    return _without_menus(page, _without(page, page.blocks, _furniture(page)))
+
+
+def main_text(page: Page, noise: set[int]) -> str:
+    """The article's blocks, without the furniture and the nodes and block keys in `noise`."""
+    blocks = content_blocks(page)
     noisy = {
         number
         for number, element in enumerate(page.elements)
-        if element.node in noisy_nodes and not _is_declared_text(page, number)
+        if element.node in noise and not _is_declared_text(page, number)
     }
-    # On a host whose pages are all copies of each other, the article looks like a template too.
-    blocks = _without(page, blocks, noisy) or blocks
+    left = _without(page, blocks, noisy)
+    if _length(left) >= min(SCRAP_CHARS, SCRAP_SHARE * _length(blocks)):
+        own = [block for block in left if page.block_key(block) not in noise]
+        # Stock blocks that outweigh the rest are the body of an article in several versions.
+        blocks = own if 2 * _length(own) > _length(left) else left
     article = page.branches(_article_roots(page, blocks))
     return "\n\n".join(block.text for block in blocks if block.element in article)
 
@@ -57,7 +79,7 @@ def _furniture(page: Page) -> set[int]:
     )
     found = set()
     for number, element in enumerate(page.elements[1:], 1):
-        marks = FURNITURE_NAMES.intersection(element.names) | FURNITURE_TAGS & {element.tag}
+        marks = _telling_words(element, number in in_article) | FURNITURE_TAGS & {element.tag}
         holds_story = titles[number] and (articles[number] or chars[number] > chars[0] / 2)
         wraps_page = mains[number] or (holds_story and element.tag in WRAPPER_TAGS)
         heads_article = marks == {"header"} and number in in_article
@@ -66,15 +88,39 @@ def _furniture(page: Page) -> set[int]:
     return found
 
 
+def _telling_words(element: Element, in_article: bool) -> frozenset[str]:
+    """The names that mark an element as furniture. In an article, a class must end in them."""
+    if not (marks := FURNITURE_NAMES.intersection(element.names)):
+        return marks
+    labels = [label for label in element.labels if label[0] not in QUALIFIERS]
+    from_id = marks.difference(*element.labels)
+    if not in_article:
+        return marks.intersection(from_id.union(*labels))
+    heads = ([word for word in label if word not in FILLERS][-1:] for label in labels)
+    return marks.intersection((from_id & FOREIGN_IDS).union(*heads))
+
+
 def _without_menus(page: Page, blocks: list[Block]) -> list[Block]:
-    """Drop the blocks of each container whose own text is mostly links, but for a linked title."""
-    plain = Counter()
-    for number, text, link_chars in blocks:
-        plain[_container(page, number)] += MENU_LINK_SHARE * len(text) - link_chars
+    """Drop the blocks of each container whose own text is mostly links, but for a linked title.
+
+    A table whose cells hold nothing but text is one container.
+    """
+    laid_out = page.totals(
+        _tally((own.parent, 1) for own in page.elements if own.tag not in TABLE_PARTS)
+    )
+
+    def unit(number: int) -> int:
+        table = number
+        while page.elements[table].tag in TABLE_PARTS:
+            table = page.elements[table].parent
+        return table if table != number and not laid_out[table] else _container(page, number)
+
+    units = [unit(block.element) for block in blocks]
+    plain = _tally(zip(units, (MENU_LINK_SHARE * len(own.text) - own.link_chars for own in blocks)))
     return [
         block
-        for block in blocks
-        if plain[_container(page, block.element)] >= 0 or page.elements[block.element].tag == "h1"
+        for block, own in zip(blocks, units)
+        if plain[own] >= 0 or page.elements[block.element].tag == "h1"
     ]
 
 
@@ -146,6 +192,10 @@ def _without(page: Page, blocks: list[Block], roots: set[int]) -> list[Block]:
     return [block for block in blocks if block.element not in removed]
 
 
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 def _characters(page: Page, blocks: list[Block]) -> list[float]:
     return page.totals(_tally((block.element, len(block.text)) for block in blocks))
 
@@ -154,7 +204,7 @@ def _occurrences(page: Page, tag: str) -> list[float]:
     return page.totals({n: 1 for n, element in enumerate(page.elements) if element.tag == tag})
 
 
-def _tally(amounts: Iterable[tuple[int, int]]) -> Counter:
+def _tally(amounts: Iterable[tuple[int, float]]) -> Counter:
     tally = Counter()
     for number, amount in amounts:
         tally[number] += amount

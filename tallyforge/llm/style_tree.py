@@ -2,9 +2,12 @@
 
 The pages of a host are merged into one tree by counting, per node, its presentation styles (the
 kinds of its children) and its contents (blocks of text). A node that is laid out alike and says the
-same on many pages carries little information, and its branch is removed from every page.
+same on many pages carries little information, and its branch is removed from every page. So is a
+*stock* block, which nearly all pages have among text of their own. Pages that differ only in their
+furniture or in digits, as fetches of one story do, count once.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import to_strings
 from tallyforge.llm.dom import Page, digest
-from tallyforge.llm.main_text import main_text, read_page
+from tallyforge.llm.main_text import content_blocks, main_text, read_page
 from tallyforge.llm.steps import arrow_schema, map_batches, map_groups, store
 from tallyforge.llm.urls import url_host
 from tallyforge.operators.joins import broadcast_if_small, join_stored
@@ -25,13 +28,17 @@ NOISE_THRESHOLD = 0.3
 ATTENUATION = 0.9
 # A branch with this share of its site's information stays, whatever boilerplate it also holds.
 TRUNK_SHARE = 0.1
+# A stock block is on this share of the pages that hold its node, and on at least so many.
+STOCK_SHARE = 0.9
+STOCK_PAGES = 5
 # Larger trees are rolled up in several steps, with the same result.
 NODES_PER_TASK = 50_000
 # A host with more noisy nodes hands each page only those that it holds.
 NODES_PER_LIST = 1_000
+NODE = ["host", "node", "parent", "depth"]
 OBSERVATIONS = (
-    "host string, node bigint, parent bigint, depth int, is_style boolean, feature bigint, "
-    "chars bigint, page bigint, page_chars bigint"
+    "host string, page bigint, story bigint, seen array<struct<node bigint, parent bigint, "
+    "depth int, is_style boolean, feature bigint, chars bigint, page_chars bigint>>"
 )
 
 
@@ -50,7 +57,9 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
         F.col("html").cast("string"),
         url_host("url").alias("host"),
     )
-    noise = store(noisy_branches(store(style_trees(rows)), threshold))
+    features = store(shared_features(rows))
+    trees = store(style_trees(features))
+    noise = store(noisy_branches(trees, threshold).union(stock_blocks(features, trees)))
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         noisy = (set(nodes.as_py() or ()) for nodes in batch["noisy_nodes"])
@@ -61,57 +70,68 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     return map_batches(_with_noisy_nodes(rows, noise), compute, schema, sized_by="html")
 
 
-def style_trees(rows: DataFrame) -> DataFrame:
-    """The nodes of each host's tree, with entropies to the base of the `pages` that hold them.
-
-    `presentation` is the entropy of a node's styles. A block's entropy is that of its spread over
-    pages, and `repeated` adds up the node's characters weighted by it. A node found only on one
-    page and its exact copies is all information, which its parent's `chars` account for.
-    """
+def shared_features(rows: DataFrame) -> DataFrame:
+    """Per node of each host: the `pages` with each style, and with each block that several have."""
     hosted = rows.where(F.col("host") != "").select("host", "html", _page_key())
 
     def compute(batch: pa.RecordBatch) -> Sequence:
-        hosts, keys = to_strings(batch["host"]), batch["page"].to_pylist()
-        seen = []
-        for host, key, page in zip(hosts, keys, map(read_page, to_strings(batch["html"]))):
+        stories, seen = [], []
+        for page in map(read_page, to_strings(batch["html"])):
+            content = "\n".join(block.text for block in content_blocks(page))
+            layout = page.elements[page.blocks[0].element].node if page.blocks else 0
+            stories.append(digest(f"{layout} {re.sub('[0-9]+', '', content)}"))
             size = sum(len(block.text) for block in page.blocks)
-            seen += [(host, *row, key, size) for row in _observe(page)]
-        return list(zip(*seen))
+            seen.append([(*row, size) for row in _observe(page)])
+        return batch["host"], batch["page"], stories, seen
 
-    node = ["host", "node", "parent", "depth"]
-    features = (
+    return (
         map_batches(hosted, compute, OBSERVATIONS, sized_by="html")
-        .groupBy(*node, "is_style", "feature")
+        .groupBy("host", "story")
+        .agg(F.min_by("seen", "page").alias("seen"))
+        .select("host", F.inline("seen"))
+        .groupBy(*NODE, "is_style", "feature")
         .agg(
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
             F.sum("page_chars").alias("page_chars"),
-            F.min("page").alias("least_page"),
-            F.max("page").alias("greatest_page"),
         )
+        .where(F.col("is_style") | (F.col("pages") > 1))
     )
+
+
+def style_trees(features: DataFrame) -> DataFrame:
+    """The nodes of each host's tree, with entropies to the base of the `pages` that hold them.
+
+    `presentation` is the entropy of a node's styles. A block's entropy is that of its spread over
+    pages, and `repeated` adds up the node's characters weighted by it. A node found on only one
+    page is all information, which its parent's `chars` account for.
+    """
     is_style, pages, chars = map(F.col, ("is_style", "pages", "chars"))
-    nodes = features.groupBy(node).agg(
+    nodes = features.groupBy(NODE).agg(
         F.sum(F.when(is_style, pages)).alias("pages"),
         F.sum(F.when(is_style, pages * F.log(pages))).alias("style_logs"),
         F.sum(F.when(is_style, chars)).alias("chars"),
         F.sum(F.when(is_style, F.col("page_chars"))).alias("page_chars"),
         F.sum(F.when(is_style, 0).otherwise(chars * F.log(pages))).alias("content_logs"),
-        (F.min("least_page") < F.max("greatest_page")).alias("is_shared"),
     )
     style_entropy = F.log(pages) - F.col("style_logs") / pages
-    return nodes.where("is_shared").select(
-        *(*node, "pages", "chars", "page_chars"),
+    return nodes.where(pages > 1).select(
+        *(*NODE, "pages", "chars", "page_chars"),
         (style_entropy / F.log(pages)).alias("presentation"),
         (F.col("content_logs") / F.log(pages)).alias("repeated"),
     )
 
 
-def noisy_branches(trees: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFrame:
-    """Each `host` and `node` whose composite importance, taken from the leaves up, is too low.
+def stock_blocks(features: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each `host` with the keys of its stock blocks."""
+    common = features.where(~F.col("is_style") & (F.col("pages") >= STOCK_PAGES))
+    holders = trees.select("host", "node", F.col("pages").alias("node_pages"))
+    on_most = F.col("pages") >= STOCK_SHARE * F.col("node_pages")
+    return common.join(holders, ["host", "node"]).where(on_most).select("host", "feature")
 
-    Information is compared per page, so that the trunk of a rare layout stays as well.
-    """
+
+def weighed_nodes(trees: DataFrame) -> DataFrame:
+    """The nodes with their composite `importance`, taken from the leaves up."""
     bands = []
     for top, bottom, width in _depth_bands(trees):
         nodes = trees.where(F.col("depth").between(top, bottom)).withColumn("noise", F.lit(0.0))
@@ -119,11 +139,19 @@ def noisy_branches(trees: DataFrame, threshold: float = NOISE_THRESHOLD) -> Data
             nodes = _add_children(nodes, bands[-1].where(F.col("depth") == bottom + 1))
         part = F.pmod("node", F.lit(1 + width // NODES_PER_TASK))
         bands.append(store(_roll_up(nodes.withColumn("part", F.xxhash64("host", part)))))
+    return reduce(DataFrame.union, bands)
+
 
+def noisy_branches(trees: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFrame:
+    """Each `host` and `node` whose composite importance is too low.
+
+    Information is compared per page, so that the trunk of a rare layout stays as well.
+    """
+    nodes = weighed_nodes(trees)
     information, pages = F.col("chars") - F.col("repeated"), F.col("pages")
-    sites = bands[-1].where(F.col("depth") == 0).select("host", (information / pages).alias("mean"))
+    sites = nodes.where(F.col("depth") == 0).select("host", (information / pages).alias("mean"))
     on_its_pages = F.least(F.col("mean") * pages, F.col("page_chars") - F.col("repeated"))
-    weak = reduce(DataFrame.union, bands).where(F.col("importance") < threshold)
+    weak = nodes.where(F.col("importance") < threshold)
     trunk = TRUNK_SHARE * F.greatest(on_its_pages, F.lit(1))
     return weak.join(sites, "host").where(information < trunk).select("host", "node")
 
@@ -185,7 +213,10 @@ def _with_noisy_nodes(rows: DataFrame, noise: DataFrame) -> DataFrame:
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         pages = map(read_page, to_strings(batch["html"]))
-        nodes = [list({element.node for element in page.elements}) for page in pages]
+        nodes = [
+            list({*(element.node for element in page.elements), *map(page.block_key, page.blocks)})
+            for page in pages
+        ]
         return batch["host"], batch["page"], nodes
 
     pages = join_stored(rows, large, ["host"], "left_semi").select("host", "html", _page_key())
@@ -203,9 +234,9 @@ def _page_key() -> Column:
 def _observe(page: Page) -> list[tuple]:
     """One row for the style of each node of the page, and one for each distinct block in it."""
     own, contents = Counter(), Counter()
-    for number, text, _ in page.blocks:
-        own[number] += len(text)
-        contents[page.elements[number].node, digest(text)] += len(text)
+    for block in page.blocks:
+        own[block.element] += len(block.text)
+        contents[page.elements[block.element].node, page.block_key(block)] += len(block.text)
 
     places, styles, chars = {}, defaultdict(set), Counter()
     for element, total in zip(page.elements, page.totals(own)):
