@@ -19,8 +19,10 @@ from tallyforge.llm.repeated_passages import remove_repeated_passages
 from tallyforge.llm.sentence_pieces import encode_documents
 from tallyforge.llm.similar_embeddings import embedding_duplicate_groups
 from tallyforge.llm.style_tree import extract_main_text
-from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, seed_labels
+from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from tallyforge.llm.url_labels import seed_labels
 from tallyforge.llm.vector_search import top_matches
+from tallyforge.sources import filesystem
 from tallyforge.sources.tables import read_table, spread_scan
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -77,9 +79,14 @@ def document_pieces(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by `URL_RULES` or by a model trained on seed labels."""
+    """Allow or block every page's URL, by `URL_RULES` or else by a model.
+
+    The model learns from the table `url_labels` if there is one, and otherwise from seed labels.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return filter_urls(pages, URL_RULES, seed_labels(pages, URL_RULES))
+    is_labelled = filesystem.glob(spark, f"{data_dir}/url_labels.parquet")
+    labels = read_table(spark, data_dir, "url_labels") if is_labelled else seed_labels(pages)
+    return filter_urls(pages, URL_RULES, labels)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.steps import bounded_sample, store
@@ -30,6 +30,7 @@ SUFFIX_PRIOR_ROWS = 20
 UNWANTED_WORDS = tuple(
     "ads adserver adult bet bets betting casino escort pills poker porn spam viagra xxx".split()
 )
+UNWANTED_PATTERN = "|".join(sorted(UNWANTED_WORDS, key=len, reverse=True))
 
 
 class Rule(NamedTuple):
@@ -66,7 +67,7 @@ def filter_urls(
     examples = _with_parts(labelled.select("url", "verdict")).where(
         F.col("verdict").isin(ALLOW, BLOCK)
     )
-    examples = examples.withColumn("label", (F.col("verdict") == BLOCK).cast("double"))
+    examples = store(examples.withColumn("label", (F.col("verdict") == BLOCK).cast("double")))
     suffixes = _suffix_statistics(urls, examples)
     samples = [
         bounded_sample(examples.where(F.col("verdict") == verdict), "url", training_rows // 2)
@@ -85,24 +86,19 @@ def filter_urls(
     )
 
 
-def seed_labels(
-    pages: DataFrame, rules: Sequence[Rule], words: Sequence[str] = UNWANTED_WORDS
-) -> DataFrame:
-    """Labels for a crawl that nobody has labelled: `url` and a `verdict`, null where unknown.
-
-    A host with one of `words` is blocked, and what a rule allows is otherwise allowed. Blocking
-    rules give no labels: they state a policy about sites, not what a bad URL looks like.
-    """
-    suspect = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
-    allowed = _longest_rule(rules)["verdict"] == ALLOW
-    verdict = F.when(suspect, BLOCK).when(allowed, ALLOW)
-    return _with_parts(pages.select("url")).select("url", verdict.alias("verdict"))
+def count_unwanted_words(text: Column) -> Column:
+    """How many of the runs of the letters a to z are `UNWANTED_WORDS`."""
+    return _count(text, f"(?<![a-z])(?:{UNWANTED_PATTERN})(?![a-z])")
 
 
 def lexical_features() -> dict[str, Column]:
     """The model's inputs, from a URL's parts and the statistics of its host's last label."""
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
+    embedded = F.regexp_extract_all(host, F.lit(UNWANTED_PATTERN), 0)
     return {
+        "host_unwanted_words": count_unwanted_words(host),
+        "host_unwanted_letters": F.zeroifnull(F.array_max(F.transform(embedded, F.length))),
+        "path_unwanted_words": count_unwanted_words(F.lower(path)),
         "url_length": F.length(url),
         "host_length": F.length(host),
         "path_length": F.length(path),
@@ -131,6 +127,20 @@ def character_entropy(text: Column) -> Column:
     return F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), add_term)
 
 
+def probability_expression(
+    spark: SparkSession, model: GBTClassificationModel, names: Sequence[str]
+) -> Column:
+    """The model's probability of class 1, as one expression over the feature columns `names`."""
+    folder = f"{scratch_folder(spark, 'url-model')}/model"
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    votes = [
+        weight * _subtree(nodes, tree, 0, names) for tree, weight in enumerate(model.treeWeights)
+    ]
+    return 0.5 + 0.5 * F.tanh(reduce(operator.add, votes))
+
+
 def _with_parts(rows: DataFrame) -> DataFrame:
     url = F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     parts = {"host": url_host("url"), "path": url_path("url"), "query": url_query("url")}
@@ -173,15 +183,7 @@ def _fit_block_score(sample: DataFrame) -> Column:
     in_order = sample.coalesce(1).sortWithinPartitions("url", "label")
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(in_order)
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP_SIZE, seed=0).fit(vectors)
-
-    folder = f"{scratch_folder(sample.sparkSession, 'url-model')}/model"
-    model.save(folder)
-    saved = sample.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = {(node.treeID, node.id): node for node in saved.collect()}
-    votes = [
-        weight * _subtree(nodes, tree, 0, names) for tree, weight in enumerate(model.treeWeights)
-    ]
-    return 0.5 + 0.5 * F.tanh(reduce(operator.add, votes))
+    return probability_expression(sample.sparkSession, model, names)
 
 
 def _subtree(nodes: Mapping[tuple, Row], tree: int, number: int, names: Sequence[str]) -> Column:
