@@ -1,5 +1,9 @@
 """Document quality: a classifier's evidence, weighed by what is known of the document's site.
 
+The classifier sees counts of words and symbols, and how unusual the spelling is. Besides the
+labelled texts it learns from scrambled copies of good ones, since labels seldom cover every kind of
+gibberish.
+
 Sites form a beta-binomial hierarchy: the corpus, its hosts, and the paths of each host. Every level
 is shrunk toward the one above, by as much as the spread between its groups justifies.
 """
@@ -13,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import from_matrix, sigmoid, to_matrix
-from tallyforge.llm.steps import add_columns, bounded_sample, map_batches, store, stores_result
+from tallyforge.llm.arrays import from_binary, from_matrix, sigmoid, to_matrix
+from tallyforge.llm.spelling import Spelling, fit_spelling, scrambled
+from tallyforge.llm.steps import bounded_sample, map_batches, store, stores_result, texts_of
 from tallyforge.llm.text_statistics import STATISTICS, text_statistics
 
 TRAINING_ROWS = 20_000
+# So many of the good texts, if they are this long, also serve as bad ones with random letters.
+SCRAMBLE_EVERY = 4
+SCRAMBLED_BYTES = 150
 KNOT_QUANTILES = (0.1, 0.5, 0.9)
 RIDGE = 1.0
 NEWTON_STEPS = 25
@@ -29,6 +37,7 @@ LEAST_PRIOR = 0.01
 class Classifier(NamedTuple):
     """Logistic regression on piecewise linear functions of the standardised text statistics."""
 
+    spelling: Spelling
     mean: np.ndarray
     scale: np.ndarray
     knots: np.ndarray
@@ -57,25 +66,24 @@ def score_quality(
     """Judge every document from its text, its `host` and its `path` on that host.
 
     `labels` has `doc_id` and `quality` (1 good, 0 bad). The classifier is fitted on at most
-    `training_rows` of them; the site rates are taken over all documents. Returns `doc_id`, `host`,
-    `path`, `text_score` (the classifier alone), `host_prior`, `path_prior`, `score` and `kept`
-    (`score` is at least `threshold`). A document is left out of its own priors.
+    `training_rows` of them; the site rates are taken over all documents, by their label where they
+    have one. Returns `doc_id`, `host`, `path`, `text_score` (the classifier alone), `host_prior`,
+    `path_prior`, `score` and `kept` (`score` is at least `threshold`). A document is left out of
+    its own priors.
 
     A null or blank text scores 0 and says nothing about its site. Long texts are measured whole.
     A null host or path is the empty string. Null labels are ignored and conflicting ones averaged;
     without any, all other texts tie at 0.5 and are kept. Each row, repeated or without an id, gives
     one result row. Other columns are ignored, and an empty table gives an empty result.
     """
-    measured = store(_measure(docs, host, path))
-    classifier = fit_classifier(measured.where(~F.col("blank")), labels, training_rows)
-
-    def evidence(batch: pa.RecordBatch) -> Sequence:
-        return [classifier.evidence(to_matrix(batch["statistics"], np.float32))]
-
+    known = labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("double")).dropna()
+    known = store(known.groupBy("doc_id").agg(F.avg("quality").alias("quality")))
+    classifier = fit_classifier(texts_of(docs), known, training_rows)
     judged = store(
-        add_columns(measured, evidence, "evidence double", sized_by="statistics")
+        _weigh(docs, host, path, classifier)
         .withColumn("text_score", _probability(F.col("evidence") + classifier.base_log_odds))
-        .drop("statistics")
+        .join(known, "doc_id", "left")
+        .withColumn("belief", F.coalesce(F.when(~F.col("blank"), F.col("quality")), "text_score"))
     )
     prior = F.greatest(F.lit(LEAST_PRIOR), F.least(F.lit(1 - LEAST_PRIOR), F.col("path_prior")))
     score = _probability(F.col("evidence") + F.log(prior / (1 - prior)))
@@ -86,16 +94,16 @@ def score_quality(
     )
 
 
-def fit_classifier(measured: DataFrame, labels: DataFrame, rows: int) -> Classifier:
-    """Fit by Newton's method on at most `rows` labelled documents."""
-    known = labels.select("doc_id", F.col("quality").cast("double")).dropna()
-    known = known.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    labelled = store(measured.select("doc_id", "statistics").join(known, "doc_id"))
-    sample = bounded_sample(labelled, "doc_id", rows).toArrow()
-    width = len(STATISTICS)
+def fit_classifier(texts: DataFrame, known: DataFrame, rows: int) -> Classifier:
+    """Fit by Newton's method on at most `rows` of the documents whose `quality` is `known`."""
+    drawn = bounded_sample(store(known.join(texts, "doc_id", "left_semi")), "doc_id", rows)
+    examples = store(texts.join(F.broadcast(store(drawn)), "doc_id").dropDuplicates(["doc_id"]))
+    spelling = fit_spelling(examples.where(F.col("quality") > 0.5))
+    sample = _lessons(examples, spelling).toArrow().sort_by("statistics")
+    width = len(STATISTICS) + 1
     if not len(sample):
-        no_knots = np.zeros((0, width))
-        return Classifier(np.zeros(width), np.ones(width), no_knots, np.zeros(width + 1), 0.0)
+        neutral = np.zeros(width), np.ones(width), np.zeros((0, width)), np.zeros(width + 1)
+        return Classifier(spelling, *neutral, 0.0)
 
     statistics = to_matrix(sample["statistics"].combine_chunks(), np.float32).astype(np.float64)
     good = sample["quality"].to_numpy()
@@ -103,21 +111,40 @@ def fit_classifier(measured: DataFrame, labels: DataFrame, rows: int) -> Classif
     knots = np.quantile((statistics - mean) / scale, KNOT_QUANTILES, axis=0)
     base = math.log((good.sum() + 1) / (len(good) - good.sum() + 1))
     weights = np.zeros(1 + width * (1 + len(knots)))
-    basis = Classifier(mean, scale, knots, weights, base).basis(statistics)
+    basis = Classifier(spelling, mean, scale, knots, weights, base).basis(statistics)
     for _ in range(NEWTON_STEPS):
         predicted = sigmoid(basis @ weights + base)
         slope = basis.T @ (predicted - good) + RIDGE * weights
         curvature = (basis.T * (predicted * (1 - predicted))) @ basis + RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
         weights = weights - step / max(1.0, np.linalg.norm(step))
-    return Classifier(mean, scale, knots, weights, base)
+    return Classifier(spelling, mean, scale, knots, weights, base)
+
+
+def _measure(texts: pa.Array, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """The classifier's inputs for each text, and whether it is blank."""
+    counts = text_statistics(texts)
+    oddness = spelling.oddness(from_binary(texts)).astype(np.float32)
+    return np.column_stack([counts, oddness]), counts[:, STATISTICS.index("log_words")] == 0
+
+
+def _lessons(examples: DataFrame, spelling: Spelling) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        decoys = scrambled(batch["text"].filter(batch["has_decoy"]))
+        texts = pa.concat_arrays([batch["text"].cast(pa.binary()), decoys])
+        statistics, blank = _measure(texts, spelling)
+        quality = np.append(batch["quality"].to_numpy(), np.zeros(len(decoys)))
+        return from_matrix(statistics[~blank]).to_binary(), quality[~blank]
+
+    is_fit = (F.col("quality") > 0.5) & (F.octet_length("text") >= SCRAMBLED_BYTES)
+    marked = examples.withColumn("has_decoy", is_fit & (F.hash("doc_id") % SCRAMBLE_EVERY == 0))
+    return map_batches(marked, compute, "statistics binary, quality double")
 
 
-def _measure(docs: DataFrame, host: Column, path: Column) -> DataFrame:
+def _weigh(docs: DataFrame, host: Column, path: Column, classifier: Classifier) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> Sequence:
-        statistics = text_statistics(batch["text"])
-        blank = statistics[:, STATISTICS.index("log_words")] == 0
-        return *batch.columns[:3], blank, from_matrix(statistics).to_binary()
+        statistics, blank = _measure(batch["text"], classifier.spelling)
+        return *batch.columns[:3], blank, classifier.evidence(statistics)
 
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -125,14 +152,14 @@ def _measure(docs: DataFrame, host: Column, path: Column) -> DataFrame:
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
         F.col("text").cast("string"),
     )
-    schema = "doc_id bigint, host string, path string, blank boolean, statistics binary"
+    schema = "doc_id bigint, host string, path string, blank boolean, evidence double"
     return map_batches(rows, compute, schema)
 
 
 def _with_site_priors(judged: DataFrame) -> DataFrame:
     """Add the posterior share of good documents on each row's host and path, without that row."""
     counted = (~F.col("blank")).cast("int")
-    sums = [F.sum(counted).alias("docs"), F.sum("text_score").alias("good")]
+    sums = [F.sum(counted).alias("docs"), F.sum("belief").alias("good")]
     paths = store(judged.groupBy("host", "path").agg(*sums))
     host_sums = [F.sum(name).alias(f"host_{name}") for name in ("docs", "good")]
     hosts = store(paths.groupBy("host").agg(*host_sums))
@@ -145,7 +172,7 @@ def _with_site_priors(judged: DataFrame) -> DataFrame:
     host_rate = _shrunk(host_docs, host_good, corpus_rate, host_strength)
     path_strength = _prior_strength(sites.where(docs < host_docs), docs, good, host_rate)
 
-    own = F.col("text_score")
+    own = F.col("belief")
     host_prior = _shrunk(host_docs - counted, host_good - own, corpus_rate, host_strength)
     path_prior = _shrunk(docs - counted, good - own, host_prior, path_strength)
     priors = {"host_prior": host_prior, "path_prior": path_prior}

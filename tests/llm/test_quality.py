@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +8,7 @@ from tallyforge.llm.quality import score_quality
 from tallyforge.llm.queries import quality_by_source
 from tallyforge.sources.tables import read_table
 from tests.llm.corpus import AWKWARD_TEXTS, made_up_prose, with_clashes
+from tests.support.frames import assert_rows
 
 SITED = "doc_id bigint, text string, site string, section string"
 LABELS = "doc_id bigint, quality int"
@@ -61,6 +65,57 @@ def test_sparse_sites_shrink_toward_the_level_above(spark):
     assert at["good", "new"].path_prior > at["tiny", "a"].path_prior > 0.1
 
 
+def test_prose_with_random_consonants_is_rejected(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").where("n_chars > 200")
+    draw = random.Random(0)
+    # Corrupted on purpose.
+    garbled = [
+        (-1 - doc_id, re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text), *rest)
+        for doc_id, text, *rest in good.orderBy("doc_id").take(100)
+    ]
+    judged = quality_by_source(docs.union(spark.createDataFrame(garbled, docs.schema)), labels)
+    assert judged.where("doc_id < 0 AND kept").count() <= 2
+
+
+def test_priors_equal_plain_ones_and_decide_texts_that_look_alike(spark):
+    # The labels follow the site, but all texts are of one kind.
+    draw = random.Random(0)
+    places = [(f"site {n % 6}", f"section {n % 4}") for n in range(600)]
+    truth = [int(draw.random() < (0.9 if n % 3 else 0.1)) for n in range(600)]
+    labels = dict(list(enumerate(truth))[:450])
+    found = score(spark, [(n, prose(n), *place) for n, place in enumerate(places)], labels.items())
+    rows = sorted(found.collect())
+    alone = sum((row.text_score >= 0.5) == truth[row.doc_id] for row in rows[450:])
+    assert sum(row.kept == truth[row.doc_id] for row in rows[450:]) >= max(120, alone + 20)
+
+    def group(key):
+        return [belief for belief, place in zip(beliefs, places) if place[: len(key)] == key]
+
+    def shrunk(own, rate, strength):
+        return (sum(own) + strength * rate) / (len(own) + strength)
+
+    def strength(rates):
+        excess = [
+            (sum(group(key)) - len(group(key)) * p) ** 2 / (len(group(key)) * p * (1 - p)) - 1
+            for key, p in rates.items()
+        ]
+        return max(2, 1 / max(sum(excess) / (len(rows) - len(rates)), 1e-6) - 1)
+
+    beliefs = [labels.get(row.doc_id, row.text_score) for row in rows]
+    overall = (sum(beliefs) + 1) / (len(rows) + 2)
+    of_hosts = strength({place[:1]: overall for place in places})
+    of_paths = strength({own: shrunk(group(own[:1]), overall, of_hosts) for own in set(places)})
+    expected = []
+    for doc_id, (belief, place) in enumerate(zip(beliefs, places)):
+        on_host, on_path = group(place[:1]), group(place)
+        on_host.remove(belief)
+        on_path.remove(belief)
+        host_prior = shrunk(on_host, overall, of_hosts)
+        expected.append((doc_id, host_prior, shrunk(on_path, host_prior, of_paths)))
+    assert_rows(found.select("doc_id", "host_prior", "path_prior"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(n, prose(n) if n % 3 else junk(n), "site", None) for n in range(90)]
     labels = [*((n, int(n % 3 > 0)) for n in range(90)), (1, 1), (2, None), (None, 0), (999, 0)]
