@@ -90,7 +90,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Join packed pieces into padded `ids`, with the `doc_ids` and `offsets` to mask by."""
+    """Join packed pieces into padded `ids`, with the `doc_ids` and `offsets` to mask by.
+
+    `pieces` must be as `pack_documents` gave them, where no two share a place. A null `doc_id`
+    stays in its list. Other columns are ignored, and an empty table gives an empty result.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")

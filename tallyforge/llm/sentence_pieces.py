@@ -55,7 +55,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Turn `doc_id` and `ids` back into `doc_id` and `text`, row by row.
 
     A null list gives the empty text. Control ids, null ids and ids outside the vocabulary stand
-    for nothing, and bytes that form no character become U+FFFD.
+    for nothing, and bytes that form no character become U+FFFD. Every row, repeated or without an
+    id, is decoded whole. Other columns are ignored, and an empty table gives an empty result.
     """
     shared = broadcast_model(encoded.sparkSession, model)
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<bigint>"))

@@ -1,11 +1,14 @@
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyforge.sources.tables import read_table
 from tallyforge.workspace import materialize
 from tests.llm.corpus import AWKWARD_TEXTS, made_up_prose, with_clashes
+from tests.support.frames import assert_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LABELS = "doc_id bigint, quality int"
 SYLLABLES = {"en": ["th", "er", "ing", "on", "wh", "ly", "a"], "fr": ["é", "eau", "que", "ç", "oi"]}
 
 
@@ -26,7 +29,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     quoting = document(400, prose(400) + " " + " ".join(prose(6).split()[:60]))
     rows = [*clean, *spam, foreign, *copies, quoting, document(500, None), document(None, prose(8))]
     labels = [(row[0], 1) for row in [*clean, foreign]] + [(row[0], 0) for row in spam]
-    labelled = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    labelled = spark.createDataFrame(labels, LABELS)
     labelled.write.parquet(f"{tmp_path}/labels.parquet")
 
     docs, lost = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "kept"), {}
@@ -44,14 +47,28 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert sorted(map(tuple, docs.collect())) == [*clean, document(400, prose(400))]
 
 
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, sample_dir):
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [*range(4, 12), 50, 50]),
+        ("language", [*range(4, 12), 50, 50]),
+        ("near_duplicates", [*range(12), 50]),
+        ("repeated_passages", [*range(12), 50, 50, None]),
+        ("packing", [*range(12), 50, 50, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, name, kept_ids):
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     rows = [document(n, text, None) for n, text in enumerate(AWKWARD_TEXTS)]
     rows += [*[(50, prose(0, 100_000), "en", None, None)] * 2, (None, None, None, None, None)]
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "kept", "passages", "ids")
-    for _, stage in corpus_pipeline.STAGES:
-        result = stage(spark, docs, sample_dir).collect()
-        assert {row.doc_id for row in result} <= {row[0] for row in rows}
-        assert stage(spark, docs.limit(0), sample_dir).count() == 0
+    stage, by_id = dict(corpus_pipeline.STAGES)[name], {row[0]: row for row in rows}
+    result = stage(spark, docs, str(tmp_path))
+    if name == "packing":
+        assert_rows(result.where("start = 0").select("doc_id"), [(own,) for own in kept_ids])
+    else:
+        assert_rows(result, [by_id[own] for own in kept_ids])
+    assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
 def test_a_corpus_without_language_labels_is_not_emptied(spark, sample_dir, caplog):
