@@ -54,6 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of every group of exact and near copies.
 
     Null and blank texts are copies of nothing. Repeated rows become one; rows without an id go.
+    Two texts whose similarity ties with the threshold are copies.
     """
     docs = docs.select(DOCUMENT_COLUMNS).dropna(subset="doc_id")
     kept = near_duplicate_groups(docs).where(F.col("kept")).select("doc_id")
@@ -63,7 +64,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds, and drop a document left with nothing.
 
-    `n_chars` is counted anew where the text changed. All other rows stay as they are.
+    `n_chars` is counted anew where the text changed. All other rows stay as they are, those with a
+    null text or id too. Repeated rows are one document and are cut alike, and a passage that ties
+    with the threshold is cut.
     """
     shortened = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
     changed = F.size("passages") > 0
@@ -73,7 +76,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as the empty one, and place its pieces in sequences."""
+    """Tokenise every row, a null text as the empty one, and place its pieces in sequences.
+
+    Repeated rows and rows without an id are each packed. Pieces that tie in length keep their
+    order.
+    """
     return training_pieces(docs)
 
 
