@@ -7,14 +7,17 @@ interval join finds the spans for which enough hashes point to the same earlier
 are verified against its shingles.
 
 That first document may hold only a scrap or a looser variant of the passage. So the *stretches* of
-spans that share enough min-hashes with any documents are also indexed by shingle. Words that could
-still be part of a repeat name a few *probes*, rare shingles of which any source must hold one, and
-are verified against the holders of those until they are cut or no holder is left.
+spans that share enough min-hashes with any documents are also indexed by shingle. Stretches that
+differ only in shingles that no other document has are of one *kind*. The earliest of a kind is the
+best source for the others and stands for them from there on. Its words that could still be part of
+a repeat name a few *probes*, rare shingles of which any source must hold one, and are verified
+against the earliest holders of those, ever more of them, until they are cut or no holder is left.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -23,16 +26,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import Ragged, bounds_of, from_lists, mix, run_starts
+from tallyforge.llm.arrays import Ragged, bounds_of, from_binary, mix, ranges
 from tallyforge.llm.compact_windows import compact_windows
+from tallyforge.llm.holders import shared_rows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
-from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of, uniform
-from tallyforge.operators.joins import broadcast_if_small
+from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of
+from tallyforge.operators.joins import broadcast_if_small, join_stored, lookup_join
+from tallyforge.operators.ordering import first_per_key
 
 # Verification compares shingles by the low half of their hashes.
 SHORT_HASH = np.dtype(np.uint32)
 # Each attempt tries this many times more holders of a probe than the one before.
-HOLDER_GROWTH = 32
+HOLDER_GROWTH = 8
 PASSAGES = "passages array<struct<start int, stop int, source_id bigint>>"
 
 
@@ -87,56 +92,47 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     verdicts = _try_first_holders(texts_of(docs).where(F.col("doc_id").isNotNull()), rules)
     found = verdicts.select("doc_id", F.inline("passages"))
 
-    stretches = verdicts.select("doc_id", F.inline("stretches"))
-    doubts = _with_earlier_holders(stretches, rules)
+    stretches = _with_earliest(verdicts.select("doc_id", F.inline("stretches")), "content")
+    is_earliest, is_open = F.col("doc_id") == F.col("source_id"), ~F.col("is_cut")
+    copies = stretches.where(is_open & ~is_earliest).select("doc_id", "origin", "stop", "source_id")
+    named = stretches.withColumn("stretch", F.xxhash64("doc_id", "origin", "content"))
+    originals = named.where(is_earliest).select("doc_id", "stretch", "origin", "shingles", "is_cut")
+
+    index = shared_rows(originals, _shingle_rows, "shingle", [])
+    profiles = _with_earliest(store(_profiles(originals, index, rules)), "kind")
+    alike = profiles.where(is_open & ~is_earliest).select("doc_id", F.inline("reach"), "source_id")
+    found = found.union(store(copies.union(alike)))
+
+    leaders = store(profiles.where(is_earliest).drop("source_id", "kind"))
+    doubts = leaders.where(is_open & (F.size("reach") > 0))
     for attempt in count(1):
-        doubts, holders = store(_with_probes(doubts, found, rules)), HOLDER_GROWTH**attempt
-        crowd = doubts.agg(F.max("crowd")).first()[0] or 0
-        if crowd:
-            found = found.unionByName(store(_try_holders(doubts, stretches, holders, rules)))
-        if crowd <= holders:
+        probed = store(_with_probes(doubts, found, rules))
+        if probed.isEmpty():
             return _merge_intervals(found, ["doc_id", "source_id"])
-        doubts = doubts.where(F.col("crowd") > holders).drop("probes", "crowd")
+        pairs = store(_pair_with_holders(probed, index, leaders, HOLDER_GROWTH**attempt))
+        found = found.union(store(_verify_pairs(pairs, leaders, rules)))
+        doubts = probed.join(pairs.where("has_more"), "stretch", "left_semi")
 
 
 @stores_result
 def _try_first_holders(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """A step of its own, so that the windows leave the disk before the shingles are indexed."""
-    matches = _match_first_windows(store(_windows(texts, rules)))
+    windows = shared_rows(texts, partial(_windows, rules=rules), "min_hash", ["start", "stop"])
+    matches = windows.select("doc_id", "start", "stop", "first.*").toDF(
+        "doc_id", "start", "stop", "source_id", "source_start", "source_stop"
+    )
     return _verify(texts, matches.repartition("doc_id"), rules)
 
 
 def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every compact window. `again` marks one whose min-hash came earlier in the same text."""
-
     def compute(batch: pa.RecordBatch) -> Sequence:
         values, bounds = shingle_sequences(batch["text"], rules.shingle_words)
         hashed = (Ragged(mix(values, seed), bounds) for seed in range(rules.hashes))
         per_hash = [compact_windows(hashes, rules.width) for hashes in hashed]
         owner, value, start, stop = map(np.concatenate, zip(*per_hash))
-        order = np.argsort(value, kind="stable")
-        again = np.empty(len(order), bool)
-        again[order] = ~run_starts(value[order], owner[order])
-        return batch["doc_id"].take(owner), value.view(np.int64), start, stop, again
-
-    schema = "doc_id bigint, min_hash bigint, start int, stop int, again boolean"
-    return map_batches(texts, compute, schema)
-
-
-def _match_first_windows(windows: DataFrame) -> DataFrame:
-    """Put the first window of each min-hash that documents share beside all of its windows."""
-    firsts = (
-        windows.where(~F.col("again"))
-        .groupBy("min_hash")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("latest"),
-            F.min_by("start", "doc_id").alias("source_start"),
-            F.min_by("stop", "doc_id").alias("source_stop"),
-        )
-    )
-    shared = store(firsts.where(F.col("latest") > F.col("source_id")).drop("latest"))
-    return store(windows.join(shared, "min_hash").drop("min_hash", "again"))
+        return batch["doc_id"].take(owner), value.view(np.int64), start, stop
+
+    return map_batches(texts, compute, "doc_id bigint, min_hash bigint, start int, stop int")
 
 
 def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -162,7 +158,7 @@ def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
 
     schema = (
         f"doc_id bigint, {PASSAGES}, stretches "
-        "array<struct<origin int, shingles array<bigint>, content bigint, is_cut boolean>>"
+        "array<struct<origin int, stop int, shingles binary, content bigint, is_cut boolean>>"
     )
     suspect_texts = _texts_for(texts, suspects.select("doc_id"))
     return map_batches(suspect_texts.join(suspects, "doc_id"), compute, schema)
@@ -200,88 +196,112 @@ def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> Da
     )
 
 
-def _with_earlier_holders(stretches: DataFrame, rules: PassageRules) -> DataFrame:
-    """The uncut stretches that could hold a repeat, with the shingles `seen` in earlier texts."""
-    holders = (
-        stretches.select("doc_id", F.explode("shingles").alias("shingle"))
-        # Most shingles occur once, so counting them before the shuffle would only spill.
-        .repartition("shingle")
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-    )
-    key = ["doc_id", "origin", "content"]
-    uncut = stretches.where(~F.col("is_cut")).withColumn("stretch", F.xxhash64(*key))
-    seen = store(
-        uncut.select("doc_id", "stretch", F.posexplode("shingles").alias("place", "shingle"))
-        .join(store(holders.where(F.col("holders") > 1)), "shingle")
-        .where(F.col("first_id") < F.col("doc_id"))
-        .groupBy("stretch")
-        .agg(F.collect_list(F.struct("place", "shingle", "first_id", "holders")).alias("seen"))
-        .where(F.size("seen") >= rules.overlap)
-    )
-    wanted = uncut.join(broadcast_if_small(seen.select("stretch")), "stretch", "left_semi")
-    return wanted.drop("content", "is_cut").dropDuplicates(["stretch"]).join(seen, "stretch")
+def _with_earliest(stretches: DataFrame, key: str) -> DataFrame:
+    """Add `source_id`, the earliest document that has a stretch with the same `key`."""
+    extremes = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    ends = stretches.groupBy(key).agg(*extremes)
+    shared = ends.where(F.col("source_id") < F.col("last")).drop("last")
+    joined = lookup_join(stretches, shared, [key])
+    return joined.withColumn("source_id", F.coalesce("source_id", "doc_id"))
+
+
+def _shingle_rows(stretches: DataFrame) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        shingles = from_binary(batch["shingles"], np.int64)
+        owners = batch.select(["doc_id", "stretch"]).take(shingles.owners())
+        return *owners.columns, ranges(0, shingles.sizes()).values, shingles.values
+
+    schema = "doc_id bigint, stretch bigint, place int, shingle bigint"
+    needed = stretches.select("doc_id", "stretch", "shingles")
+    return map_batches(needed, compute, schema, sized_by="shingles")
+
+
+def _profiles(stretches: DataFrame, index: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the `kind`, the `holders` of each shingle that an earlier document has, and the `reach`.
+
+    The reach is what a source would cut if it had all of those shingles.
+    """
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        profiles, shingles = [], from_binary(batch["shingles"], np.int64).split()
+        for own, shared, origin in zip(shingles, batch["shared"], batch["origin"].to_pylist()):
+            counts, places = np.divmod(shared.values.to_numpy(), 2**32)
+            holders = np.zeros(len(own), np.int32)
+            holders[places] = counts
+            reach = list(map(tuple, _passages(holders > 0, origin, rules)))
+            profiles.append((own[np.unique(places)].sum(), holders.tobytes(), reach))
+        return *batch.select(kept.names).columns, *map(list, zip(*profiles))
+
+    earlier = F.when(F.col("first.doc_id") < F.col("doc_id"), F.least("holders", F.lit(2**31 - 1)))
+    entry = F.zeroifnull(earlier) * 2**32 + F.col("place")
+    entries = index.select("stretch", entry.alias("entry")).repartition("stretch")
+    lists = entries.groupBy("stretch").agg(F.collect_list("entry").alias("shared"))
+    rows = stretches.join(lists.where(F.size("shared") >= rules.overlap), "stretch")
+    kept = stretches.schema.toNullable()
+    added = "kind bigint, holders binary, reach array<struct<start int, stop int>>"
+    return map_batches(rows, compute, f"{kept.toDDL()}, {added}", sized_by="shingles")
 
 
 def _with_probes(doubts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The stretches still in doubt, their `probes`, and the `crowd` that holds the commonest."""
+    """The stretches that are still in doubt, with their `probes`."""
 
     def compute(batch: pa.RecordBatch) -> Sequence:
-        probes, crowds = [], []
-        sizes = from_lists(batch["shingles"]).sizes()
-        rows = zip(sizes, batch["seen"], batch["origin"].to_pylist(), batch["cuts"].to_pylist())
-        for size, seen, origin, cuts in rows:
-            places, holders = seen.values.field("place").to_numpy(), np.zeros(size, np.int64)
-            holders[places] = seen.values.field("holders").to_numpy()
-            removed = _removed(cuts or (), origin, size + rules.shingle_words - 1)
-            chosen = _probes(holders, removed, rules)
-            probes.append(np.flatnonzero(chosen[places]).astype(np.int32))
-            crowds.append(holders[chosen].max(initial=0))
-        return probes, crowds
+        probes, counts = [], from_binary(batch["holders"], np.int32).split()
+        facts = zip(counts, batch["origin"].to_pylist(), batch["cuts"].to_pylist())
+        shingles = from_binary(batch["shingles"], np.int64).split()
+        for own, (holders, origin, cuts) in zip(shingles, facts):
+            removed = _removed(cuts or (), origin, len(own) + rules.shingle_words - 1)
+            probes.append(np.unique(own[_probes(holders, removed, rules)]))
+        return [probes]
 
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
     rows = doubts.join(cuts, "doc_id", "left")
-    probed = add_columns(rows, compute, "probes array<int>, crowd bigint", sized_by="shingles")
-    return probed.where(F.col("crowd") > 0).drop("cuts")
+    probed = add_columns(rows, compute, "probes array<bigint>", sized_by="shingles")
+    return probed.where(F.size("probes") > 0).drop("cuts")
 
 
-def _try_holders(
-    doubts: DataFrame, stretches: DataFrame, holders: int, rules: PassageRules
+def _pair_with_holders(
+    doubts: DataFrame, index: DataFrame, leaders: DataFrame, holders: int
 ) -> DataFrame:
-    """Verify against each probe's first holder and about `holders` more: all, if it has no more.
+    """Each doubtful `stretch` with every earlier `source` among the first `holders` of its probes.
 
-    Of stretches with equal content, the earliest stands for all.
+    `has_more` marks a source that was the last of them, so that further ones may be earlier too.
+    Neighbouring shingles mostly have the same holders, and such a `company` is paired only once.
     """
-    chosen = F.transform("probes", lambda number: F.col("seen")[number])
-    probes = doubts.select("doc_id", "stretch", F.inline(chosen))
-    wanted = store(probes.select("shingle", "first_id", "holders").distinct())
-    drawn = uniform("content") * F.col("holders") < holders
-    tried = store(
-        stretches.select("doc_id", "content", F.explode("shingles").alias("shingle"))
-        .join(broadcast_if_small(wanted), "shingle")
-        .where(drawn | (F.col("doc_id") == F.col("first_id")))
-        .groupBy("shingle", "content")
-        .agg(F.min("doc_id").alias("source_id"))
-    )
-    source = ["source_id", "content"]
-    earlier = probes.join(tried, "shingle").where(F.col("source_id") < F.col("doc_id"))
-    pairs = store(earlier.select("stretch", *source).distinct())
-    known = stretches.select("doc_id", "content", "shingles").toDF(*source, "known")
-    known = known.join(broadcast_if_small(pairs.select(source)), source, "left_semi")
-
+    probes = doubts.select("doc_id", "stretch", F.explode("probes").alias("shingle"))
+    postings = lookup_join(index, probes.select("shingle").distinct(), ["shingle"], "left_semi")
+    leading = join_stored(postings, leaders.select("stretch"), ["stretch"], "left_semi")
+    entries = leading.select("shingle", "doc_id", F.col("stretch").alias("source")).distinct()
+    first = store(first_per_key(entries, ["shingle"], ["doc_id", "source"], holders, "turn"))
+
+    companies = store(first.groupBy("shingle").agg(F.bit_xor("source").alias("company")))
+    chosen = companies.groupBy("company").agg(F.min("shingle").alias("shingle"))
+    members = first.join(chosen, "shingle").withColumnRenamed("doc_id", "source_id")
+    asked = join_stored(probes, companies, ["shingle"], "inner").drop("shingle").distinct()
+    tried = lookup_join(asked, members, ["company"], "inner")
+    pairs = tried.where(F.col("source_id") < F.col("doc_id"))
+    return pairs.groupBy("stretch", "source").agg((F.max("turn") == holders).alias("has_more"))
+
+
+def _verify_pairs(pairs: DataFrame, stretches: DataFrame, rules: PassageRules) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> Sequence:
-        sides = (from_lists(batch[name]).split() for name in ("shingles", "known"))
+        sides = (from_binary(batch[name], np.int64).split() for name in ("shingles", "known"))
         rows = zip(*sides, batch["origin"].to_pylist(), batch["source_id"].to_pylist())
         return batch["doc_id"], [
             [(*words, source_id) for words in _passages(_among(own, other), origin, rules)]
             for own, other, origin, source_id in rows
         ]
 
-    cases = pairs.join(store(known.dropDuplicates(source)), source).join(
-        doubts.select("stretch", "doc_id", "origin", "shingles"), "stretch"
-    )
+    def fetched(side: str, *columns: str) -> DataFrame:
+        wanted = pairs.select(F.col(side).alias("stretch")).distinct()
+        return lookup_join(stretches.select("stretch", *columns), wanted, ["stretch"], "left_semi")
+
+    sources = fetched("source", "doc_id", "shingles").toDF("source", "source_id", "known")
+    doubts = fetched("stretch", "doc_id", "origin", "shingles")
+    cases = lookup_join(pairs.join(sources, "source"), doubts, ["stretch"], "inner")
     verdicts = map_batches(cases, compute, f"doc_id bigint, {PASSAGES}", sized_by="known")
-    return verdicts.select("doc_id", F.inline("passages"))
+    passages = verdicts.select("doc_id", F.inline("passages")).groupBy("doc_id", "start", "stop")
+    return passages.agg(F.min("source_id").alias("source_id"))
 
 
 def _texts_for(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -348,12 +368,12 @@ def _passages(shared: np.ndarray, origin: int, rules: PassageRules) -> list[list
 def _stretches(
     own: np.ndarray, familiar: Sequence, passages: Sequence, rules: PassageRules
 ) -> list[tuple]:
-    """Per familiar range: its start, its shingles, their hash, and whether passages cover it."""
+    """Per familiar range: its words, its shingles, their hash, and whether passages cover it."""
     tail = rules.shingle_words - 1
     removed, stretches = _removed(passages, 0, len(own) + tail), []
     for start, stop in familiar:
-        shingles = own[start:stop].view(np.int64)
-        stretches.append((start, shingles, shingles.sum(), removed[start : stop + tail].all()))
+        shingles, is_cut = own[start:stop].view(np.int64), removed[start : stop + tail].all()
+        stretches.append((start, stop + tail, shingles.tobytes(), shingles.sum(), is_cut))
     return stretches
 
 

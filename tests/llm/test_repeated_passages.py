@@ -3,12 +3,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyforge.llm import holders, repeated_passages
 from tallyforge.llm.arrays import Ragged, bounds_of
 from tallyforge.llm.compact_windows import compact_windows
 from tallyforge.llm.queries import documents_without_repeats
 from tallyforge.llm.repeated_passages import remove_repeated_passages
+from tallyforge.session import configured
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, made_up_words, runs_of, with_clashes, words_of
-from tests.support.frames import table_rows
+from tests.support.frames import assert_rows, table_rows
 
 
 def repeated_words(texts, length):
@@ -120,6 +122,12 @@ def test_scraps_and_variants_do_not_hide_an_edited_copy(spark):
     assert shortened == expected
 
 
+def test_a_span_that_ties_with_the_threshold_is_cut(spark):
+    tied, below = made_up_words(1, 50), made_up_words(2, 50)
+    documents = [tied, below, changed(below, 24, 25, 26)]
+    assert shorten(spark, [*documents, changed(tied, 24, 25)]) == [*documents, []]
+
+
 def test_a_source_is_found_behind_any_number_of_scraps(spark, as_if_large):
     passage = made_up_words(0, 80)
     scraps = [passage[n % 41 : n % 41 + 40] + made_up_words(n, 15) for n in range(1, 400)]
@@ -127,6 +135,34 @@ def test_a_source_is_found_behind_any_number_of_scraps(spark, as_if_large):
     assert shorten(spark, [*scraps, passage, *copies]) == [*scraps, passage, *[[]] * 20]
 
 
+def test_candidates_grow_with_a_crowd_of_variants_and_not_with_its_square(spark, monkeypatch):
+    tried, verify = [], repeated_passages._verify_pairs
+
+    def counted(pairs, *rest):
+        tried.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_verify_pairs", counted)
+    passage, crowd = made_up_words(0, 80), range(1, 3001)
+    scraps = [passage[n % 41 : n % 41 + 40] + made_up_words(n, 15) for n in crowd]
+    variants = [[*passage[: 35 + n % 10], f"own{n}", *passage[36 + n % 10 :]] for n in crowd]
+    assert shorten(spark, [*scraps, passage, *variants]) == [*scraps, passage, *[[]] * len(crowd)]
+    assert 0 < sum(tried) < len(crowd)
+
+
+@pytest.mark.parametrize("share", [0, 0.5])
+def test_hot_and_cold_hashes_get_the_same_first_holders(spark, monkeypatch, share):
+    def rows_of(docs):
+        return docs.selectExpr("doc_id", "posexplode(array(0, doc_id div 3, -doc_id, -doc_id))")
+
+    monkeypatch.setattr(holders, "SAMPLED_SHARE", share)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = holders.shared_rows(spark.range(3, 300).toDF("doc_id"), rows_of, "col", ["pos"])
+    expected = [(0, n, 0, (3, 0), 297) for n in range(3, 300)]
+    expected += [(n // 3, n, 1, (n - n % 3, 1), 3) for n in range(3, 300)]
+    assert_rows(found, expected)
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(1, 200_000))
     stutter = "la " * 100_000
