@@ -25,6 +25,7 @@ from tallyforge.plans.motion.activity import (
     WINDOW,
     assess_on_exports,
     label_windows,
+    save_nodes,
     unlabelled_windows,
 )
 from tallyforge.plans.motion.gait import report_from_exports
@@ -151,14 +152,15 @@ def activity(spark: SparkSession, args: Namespace) -> None:
     lines = _recordings(spark, args)
     found = assess_on_exports(lines, annotations, _forest(args), args.training_rows)
     found.answers.write.parquet(f"{args.out}/windows")
-    found.model.save(f"{args.out}/model")
+    save_nodes(found.model, f"{args.out}/model")
     _deliver(found.report, f"{args.out}/report")
 
 
 def label(spark: SparkSession, args: Namespace) -> None:
     """Label the windows of accelerometer CSV files from a forest's stored table of nodes."""
     windows = unlabelled_windows(exported_samples(_recordings(spark, args)))
-    _deliver(label_windows(windows, args.model).select(*WINDOW, "start_s", "predicted"), args.out)
+    labelled = label_windows(windows, spark.read.parquet(args.model))
+    _deliver(labelled.select(*WINDOW, "start_s", "predicted"), args.out)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -123,9 +123,7 @@ def activity_predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame
 def activity_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions of a forest grown in full on all labelled windows, one row per node."""
     model = activity.fit_activity_forest(materialize(activity_window_features(spark, data_dir)))
-    nodes = model.save(f"{scratch_folder(spark, 'activity')}/nodes").nodes
-    names = {"predicted": "activity", "predicted_draws": "activity_draws"}
-    return nodes.drop("integer_threshold").withColumnsRenamed(names)
+    return activity.save_nodes(model, f"{scratch_folder(spark, 'activity')}/nodes")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

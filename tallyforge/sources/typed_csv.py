@@ -1,7 +1,7 @@
 """CSV files with any columns: names come from the headers, and types from all cells."""
 
 from collections.abc import Mapping, Sequence
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,22 +37,23 @@ class CsvTable(NamedTuple):
         raises `DataError`.
         """
         types = types or {name: need or TYPE_WITHOUT_CELLS for name, need in self.needs.items()}
+        offered = {name.lower(): kind for name, kind in types.items()}
         for name, need in self.needs.items():
-            if name not in types:
+            if not (kind := offered.pop(name.lower(), None)):
                 raise DataError(f"The table has no column {name!r}.")
-            if need and types[name] not in TYPES[TYPES.index(need) :]:
-                raise DataError(f"The column {name!r} is {types[name]}, but the files need {need}.")
-        cells = (named(name) if name in self.needs else F.lit(None) for name in types)
+            if need and kind not in TYPES[TYPES.index(need) :]:
+                raise DataError(f"The column {name!r} is {kind}, but the files need {need}.")
+        cells = (F.lit(None) if name.lower() in offered else named(name) for name in types)
         return self.cells.select(*map(Column.cast, cells, types.values())).toDF(*types)
 
 
 def read_csv_table(spark: SparkSession, folder: str, separators: str = ",") -> CsvTable:
     """Read files that each begin with a header. They may differ in columns and in their order.
 
-    A blank name becomes `column_<position>` and a repeated one gets `_2`, `_3` and so on. Cells
-    that are empty, `NA` or `NaN` are null, as are those that a short record lacks. A record with
-    too many fields or an unclosed quote is `rejected`, with its `file`, `line_no`, `line` and
-    `reason`.
+    Names match whatever their case. A blank name becomes `column_<position>` and a repeated one
+    gets `_2`, `_3` and so on. Cells that are empty, `NA` or `NaN` are null, as are those that a
+    short record lacks. A record with too many fields or an unclosed quote is `rejected`, with its
+    `file`, `line_no`, `line` and `reason`.
     """
     records = read_records(spark, folder, separators)
     headers = materialize(records.where("is_header").select("file", "fields").dropna())
@@ -60,10 +61,7 @@ def read_csv_table(spark: SparkSession, folder: str, separators: str = ",") -> C
     layouts = [row.fields for row in distinct.limit(MOST_HEADERS + 1).collect()]
     if not 1 <= len(layouts) <= MOST_HEADERS:
         raise DataError(f"The files in {folder} must have 1 to {MOST_HEADERS} different headers.")
-    own_names = list(map(unique_names, layouts))
-    names = list(dict.fromkeys(name for own in own_names for name in own))
-
-    places = [[own.index(name) if name in own else None for name in names] for own in own_names]
+    names, places = _common_layout(list(map(unique_names, layouts)))
     known = spark.createDataFrame(zip(layouts, places), "fields array<string>, places array<int>")
     per_file = headers.join(known, "fields").withColumn("width", F.size("fields")).drop("fields")
     reason = (
@@ -75,7 +73,7 @@ def read_csv_table(spark: SparkSession, folder: str, separators: str = ",") -> C
     texts = (F.get("fields", F.col("places")[place]) for place in range(len(names)))
     cells = (F.when(reason.isNull() & ~text.isin(*MISSING_CELLS), text) for text in texts)
     finding = F.struct("file", "line_no", F.col("text").alias("line"), reason)
-    rows = lookup_join(records.where(~F.col("is_header")), per_file, ["file"])
+    rows = lookup_join(records.where(~F.col("is_header") | F.isnull("fields")), per_file, ["file"])
     sifted = rows.select(F.when(reason.isNotNull(), finding), *cells).toDF("finding", *columns)
 
     stored, widest = measure(sifted, *(F.max(_narrowest_type(F.col(name))) for name in columns))
@@ -97,6 +95,15 @@ def unique_names(header: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
+def _common_layout(headers: Sequence[list[str]]) -> tuple[list[str], list[list[int | None]]]:
+    """All names in their first spelling, and for each header the position at which it has each."""
+    names = {}
+    for name in chain(*headers):
+        names.setdefault(name.lower(), name)
+    positions = [{name.lower(): place for place, name in enumerate(own)} for own in headers]
+    return list(names.values()), [list(map(own.get, names)) for own in positions]
+
+
 def _narrowest_type(cell: Column) -> Column:
     is_integer = cell.rlike(INTEGER) & cell.try_cast("bigint").isNotNull()
     is_number = cell.rlike(DECIMAL_NUMBER) | cell.rlike(INFINITY)

@@ -26,7 +26,7 @@ def load(spark, tmp_path_factory, tmp_path):
 def test_all_cells_of_all_files_decide_the_types(load):
     table = load(
         "id,big,real,empty,odd,when\n+1,1,2,,1,2024-01-01\n-2,2,NaN,NA,2,\n",
-        "when,id,big,real,odd\n nan ,007,9223372036854775808,-Infinity,1d\n",
+        "when,ID,big,real,odd\n nan ,007,9223372036854775808,-Infinity,1d\n",
     ).read()
     kinds = ["bigint", "double", "double", "double", "string", "string"]
     assert table.dtypes == list(zip(["id", "big", "real", "empty", "odd", "when"], kinds))
@@ -58,7 +58,7 @@ def test_an_append_goes_by_name_and_is_refused_if_it_does_not_fit(spark, load, t
     for text, message in (("n,new\n1,2\n", "no column 'new'"), ("n\n1.5\n", "need double")):
         with pytest.raises(DataError, match=message):
             load(text)
-    table = load('s,x\n007,2\nshort\n1,2,3\n"open,1\n')
+    table = load('S,x\n007,2\nshort\n1,2,3\n"open,1\n')
     assert_rows(table.read(), [(1, 0.5, "a"), (None, 2.0, "007"), (None, None, "short")])
     assert len(table.lookup("s", "007").inputFiles()) == 1
     rejected = spark.read.parquet(f"{tmp_path}/rejected").select("line_no", "line", "reason")
