@@ -10,12 +10,18 @@ from tallyforge.session import build_session, configured
 from tests.support.learnable_tables import write_learnable_tables
 from tests.support.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, so describing and remembering each one adds up.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
