@@ -6,6 +6,9 @@ import numpy as np
 
 from tallyforge.llm.arrays import Ragged, ranges, run_starts
 
+# An eighth of all hashes lie below this. It saves work and changes no window.
+LOW_HASH = 2**61
+
 
 class Windows(NamedTuple):
     """The spans of sequence `owner` that begin in [`start`, `stop`) have the minimum `value`."""
@@ -32,6 +35,22 @@ def compact_windows(hashes: Ragged, width: int) -> Windows:
     return Windows(owner[opens], value[opens], (start - origin)[opens], (stop - origin)[closes])
 
 
+def overlaps(
+    opens: np.ndarray, start: np.ndarray, stop: np.ndarray, depth: int, margin: int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The interval join: the ranges that lie in at least `depth` intervals of one group.
+
+    `opens` marks the first row of each group. Returns that row, the start and the stop of each
+    range, after lengthening the ranges by `margin` and uniting those that overlap or touch.
+    """
+    group = np.flatnonzero(opens)[opens.cumsum() - 1] << 32
+    starts = np.sort(group + start)[depth - 1 :]
+    stops = np.sort(group + stop)[: len(starts)]
+    starts, stops = starts[starts < stops], stops[starts < stops] + margin
+    apart = starts > np.append(-1, stops)[:-1]
+    return *np.divmod(starts[apart], 2**32), stops[np.roll(apart, -1)] % 2**32
+
+
 def cartesian_nodes(hashes: Ragged, width: int) -> np.ndarray:
     """The nodes of the sequences' Cartesian trees whose subtrees hold at least `width` hashes.
 
@@ -39,20 +58,31 @@ def cartesian_nodes(hashes: Ragged, width: int) -> np.ndarray:
     [`left`, `right`). All trees grow together, a level at a time. A range is split at all of its
     equal minima at once, which keeps the trees of repetitive text shallow.
     """
-    left, right = hashes.bounds[:-1], hashes.bounds[1:]
+    upper = _upper_places(hashes, width)
+    values, left, right = hashes.values[upper], hashes.bounds[:-1], hashes.bounds[1:]
     levels = [np.empty((3, 0), np.int64)]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        places = ranges(left, right - left)
-        held = hashes.values[places.values]
+        lowest = upper.searchsorted(left)
+        places = ranges(lowest, upper.searchsorted(right) - lowest)
+        held = values[places.values]
         minima = np.minimum.reduceat(held, places.bounds[:-1])
-        found = np.flatnonzero(held == np.repeat(minima, right - left))
-        centre = places.values[found]
+        found = np.flatnonzero(held == np.repeat(minima, places.sizes()))
+        centre = upper[places.values[found]]
         parent = np.searchsorted(places.bounds, found, side="right") - 1
         first = run_starts(parent)
         last = np.roll(first, -1)
         begin = np.where(first, left[parent], np.roll(centre, 1) + 1)
         levels.append(np.stack([begin, centre, right[parent]])[:, right[parent] - begin >= width])
-        left, right = np.append(begin, centre[last] + 1), np.append(centre, right)
+        left, right = np.sort(np.append(begin, centre[last] + 1)), np.sort(np.append(centre, right))
     nodes = np.hstack(levels)
     return nodes[:, np.argsort(nodes[1])]
+
+
+def _upper_places(hashes: Ragged, width: int) -> np.ndarray:
+    """The places that can head a wide subtree: low hashes, and all in a wide gap between those."""
+    is_upper = hashes.values < LOW_HASH
+    edges = np.concatenate([[-1], np.flatnonzero(is_upper), [len(is_upper)]])
+    gaps = np.flatnonzero(np.diff(edges) > width)
+    is_upper[ranges(edges[gaps] + 1, edges[gaps + 1] - edges[gaps] - 1).values] = True
+    return np.flatnonzero(is_upper)

@@ -1,73 +1,113 @@
 """Finding the hashes that several documents hold, and the first holder of each, in one shuffle.
 
 Nearly all hashes of a corpus occur once, so counting them before the shuffle would save nothing,
-and joining the counts back would move every row again. The rows are sorted by hash instead, and
-only the shared ones are kept. Hashes that a sample shows to be hot are spread over all tasks and
-summed up afterwards. The sample decides only where a row is handled, never what is found.
+and joining the counts back would move every row again. The rows are dealt into bounded shards by
+hash instead, packed so that Spark handles few of them, and each shard keeps only its shared ones.
+Hashes that a sample shows to be hot are spread over all shards and summed up afterwards. The sample
+decides only where a row is handled, never what is found.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import bounds_of, run_starts
-from tallyforge.llm.steps import map_tasks, store, uniform
+from tallyforge.llm.arrays import Ragged, from_binary, mix, run_starts
+from tallyforge.llm.steps import (
+    Compute,
+    arrow_schema,
+    map_batches,
+    map_groups,
+    map_tasks,
+    small_batches,
+    store,
+    uniform,
+)
+from tallyforge.session import task_count
 
-SAMPLED_SHARE = 1 / 64
+SAMPLE_EVERY = 64
 HOT_SAMPLED_ROWS = 4
 # No hash beyond this many of the most frequent can hold more than one in so many rows.
 HOT_KEYS = 100_000
+ROWS_PER_SHARD = 2**18
+SHARDS_PER_TASK = 4
 
 
 def shared_rows(
-    source: DataFrame, rows_of: Callable[[DataFrame], DataFrame], key: str, details: Sequence[str]
+    source: DataFrame, compute: Compute, schema: str, key: str, details: list[str], sized_by: str
 ) -> DataFrame:
-    """The `rows_of(source)` whose integer `key` occurs under more than one `doc_id`.
+    """The integer rows from `map_batches` whose `key` occurs under more than one `doc_id`.
 
     Adds `holders`, the number of rows with the key, and `first`, the least `doc_id` and `details`
     among them. The result is a scan of stored tables.
     """
-    is_shared = F.min("doc_id") < F.max("doc_id")
-    sample = rows_of(source.where(uniform("doc_id") < SAMPLED_SHARE))
-    counts = sample.groupBy(key).agg(F.count("*").alias("rows"), is_shared.alias("is_hot"))
-    hottest = counts.where(F.col("is_hot") & (F.col("rows") >= HOT_SAMPLED_ROWS))
-    hot = store(hottest.orderBy(F.desc("rows")).limit(HOT_KEYS).drop("rows"))
-
-    def annotate(rows: pa.RecordBatch) -> pa.RecordBatch:
-        starts, ids = np.flatnonzero(run_starts(rows[key].to_numpy())), rows["doc_id"].to_numpy()
-        sizes = np.diff(starts, append=len(rows))
-        kept = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
-        kept |= rows["is_hot"].is_valid().to_numpy(zero_copy_only=False)[starts]
-        rows = rows.filter(kept.repeat(sizes)).sort_by([(name, "ascending") for name in order])
-        sizes = sizes[kept]
-        leader = bounds_of(sizes)[:-1].repeat(sizes)
-        first = rows.select(order[1:]).take(leader).to_struct_array()
-        added = first, sizes.repeat(sizes), leader == np.arange(len(rows))
-        return pa.record_batch([*rows.columns, *added], schema.names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sampled = source.where(uniform("doc_id") * SAMPLE_EVERY < 1)
+    sample = store(map_batches(sampled, compute, schema, sized_by))
+    hot, order = _hot_keys(sample, key), [key, "doc_id", *details]
+    shards = SHARDS_PER_TASK * task_count(source.sparkSession)
+    shards += sample.count() * SAMPLE_EVERY // ROWS_PER_SHARD
+    record = np.dtype([(own.name, own.type.to_pandas_dtype()) for own in arrow_schema(schema)])
+
+    def is_hot(keys: np.ndarray) -> np.ndarray:
+        return pc.is_in(keys, hot).to_numpy(zero_copy_only=False)
+
+    def pack(rows: np.ndarray) -> pa.RecordBatch:
+        shard = mix(np.where(is_hot(rows[key]), rows["doc_id"], rows[key]).view(np.uint64)) % shards
+        dealt = shard.argsort()
+        starts = np.flatnonzero(run_starts(shard[dealt]))
+        packed = Ragged(rows.take(dealt), np.append(starts, len(rows))).to_binary()
+        return pa.record_batch({"shard": shard[dealt[starts]].view(np.int64), "rows": packed})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            rows = pa.concat_batches([*held, batch])
-            keys = rows[key].to_numpy()
-            whole = len(rows) if rows["is_hot"][-1].is_valid else keys.searchsorted(keys[-1])
-            held = [rows[whole:]]
-            yield annotate(rows[:whole])
-        yield from map(annotate, held)
-
-    order = [key, "doc_id", *details]
-    marked = rows_of(source).join(F.broadcast(hot), key, "left")
-    added = {"first": F.struct(order[1:]), "holders": F.col("doc_id"), "leads": F.col("is_hot")}
-    schema = marked.withColumns(added).schema.toNullable()
-    dealt = marked.repartition(key, F.when(F.col("is_hot"), F.col("doc_id")))
-    shared = store(map_tasks(dealt.sortWithinPartitions(key), run, schema))
-
-    parts = shared.where(F.col("is_hot") & F.col("leads")).groupBy(key)
+        for batch in small_batches(batches, sized_by):
+            held.append(np.rec.fromarrays(list(compute(batch)), record))
+            if sum(map(len, held)) >= ROWS_PER_SHARD:
+                yield pack(np.concatenate(held))
+                held = []
+        if held:
+            yield pack(np.concatenate(held))
+
+    def keep_shared(shard: pa.RecordBatch) -> Sequence:
+        rows = from_binary(shard["rows"], record).values
+        rows = rows.take(rows[key].argsort())
+        starts, ids = np.flatnonzero(run_starts(rows[key])), rows["doc_id"]
+        sizes, spread = np.diff(starts, append=len(rows)), is_hot(rows[key][starts])
+        kept = spread | (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts))
+        rows, sizes, spread = rows.compress(kept.repeat(sizes)), sizes[kept], spread[kept]
+
+        leader = _least_of_runs([rows[name] for name in order[1:]], sizes).repeat(sizes)
+        first = pa.StructArray.from_arrays([rows[name][leader] for name in order[1:]], order[1:])
+        is_part = spread.repeat(sizes) & (leader == np.arange(len(rows)))
+        return *(rows[name] for name in record.names), first, sizes.repeat(sizes), is_part
+
+    first_type = sample.select(order[1:]).schema.simpleString()
+    dealt = map_tasks(source, deal, "shard bigint, rows binary")
+    added = f"first {first_type}, holders bigint, is_part boolean"
+    shared = store(map_groups(dealt, "shard", keep_shared, f"{schema}, {added}"))
+
     sums = F.min("first").alias("all_first"), F.sum("holders").alias("all_holders")
-    totals = store(parts.agg(*sums))
+    totals = store(shared.where("is_part").groupBy(key).agg(*sums))
     overall = {name: F.coalesce(f"all_{name}", name) for name in ("first", "holders")}
     joined = shared.join(F.broadcast(totals), key, "left").withColumns(overall)
-    return joined.drop("is_hot", "leads", "all_first", "all_holders")
+    return joined.drop("is_part", "all_first", "all_holders")
+
+
+def _hot_keys(sample: DataFrame, key: str) -> pa.Array:
+    is_shared = F.min("doc_id") < F.max("doc_id")
+    counts = sample.groupBy(key).agg(F.when(is_shared, F.count("*")).alias("rows"))
+    hottest = counts.where(F.col("rows") >= HOT_SAMPLED_ROWS).orderBy(F.desc("rows"))
+    return hottest.limit(HOT_KEYS).toArrow()[key].combine_chunks()
+
+
+def _least_of_runs(columns: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """For each run of so many rows, the first that is least in the `columns`, compared in turn."""
+    rows, run = np.arange(sizes.sum()), np.arange(len(sizes)).repeat(sizes)
+    for column in columns:
+        least = np.minimum.reduceat(column[rows], np.flatnonzero(run_starts(run)))
+        leads = column[rows] == least[run]
+        rows, run = rows[leads], run[leads]
+    return rows[run_starts(run)]

@@ -17,7 +17,6 @@ against the earliest holders of those, ever more of them, until they are cut or
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -26,11 +25,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import Ragged, bounds_of, from_binary, mix, ranges
-from tallyforge.llm.compact_windows import compact_windows
+from tallyforge.llm.arrays import Ragged, bounds_of, from_binary, mix, ranges, run_starts
+from tallyforge.llm.compact_windows import compact_windows, overlaps
 from tallyforge.llm.holders import shared_rows
 from tallyforge.llm.shingles import SHINGLE_WORDS, find_words, shingle_sequences
-from tallyforge.llm.steps import add_columns, map_batches, store, stores_result, texts_of
+from tallyforge.llm.steps import (
+    add_columns,
+    map_batches,
+    map_whole_groups,
+    store,
+    stores_result,
+    texts_of,
+)
 from tallyforge.operators.joins import broadcast_if_small, join_stored, lookup_join
 from tallyforge.operators.ordering import first_per_key
 
@@ -98,7 +104,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     named = stretches.withColumn("stretch", F.xxhash64("doc_id", "origin", "content"))
     originals = named.where(is_earliest).select("doc_id", "stretch", "origin", "shingles", "is_cut")
 
-    index = shared_rows(originals, _shingle_rows, "shingle", [])
+    index = _shared_shingles(originals)
     profiles = _with_earliest(store(_profiles(originals, index, rules)), "kind")
     alike = profiles.where(is_open & ~is_earliest).select("doc_id", F.inline("reach"), "source_id")
     found = found.union(store(copies.union(alike)))
@@ -117,31 +123,58 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 @stores_result
 def _try_first_holders(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """A step of its own, so that the windows leave the disk before the shingles are indexed."""
-    windows = shared_rows(texts, partial(_windows, rules=rules), "min_hash", ["start", "stop"])
-    matches = windows.select("doc_id", "start", "stop", "first.*").toDF(
-        "doc_id", "start", "stop", "source_id", "source_start", "source_stop"
-    )
-    return _verify(texts, matches.repartition("doc_id"), rules)
+    shared = _shared_windows(texts, rules).select("doc_id", "start", "stop", "first.*")
+    matches = shared.toDF("doc_id", "start", "stop", "source_id", "source_start", "source_stop")
+    return _verify(texts, store(_join_intervals(matches, rules)), rules)
 
 
-def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+def _shared_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> Sequence:
         values, bounds = shingle_sequences(batch["text"], rules.shingle_words)
-        hashed = (Ragged(mix(values, seed), bounds) for seed in range(rules.hashes))
+        multipliers = mix(np.arange(rules.hashes, dtype=np.uint64)) | 1
+        hashed = (Ragged(values * odd, bounds) for odd in multipliers)
         per_hash = [compact_windows(hashes, rules.width) for hashes in hashed]
         owner, value, start, stop = map(np.concatenate, zip(*per_hash))
         return batch["doc_id"].take(owner), value.view(np.int64), start, stop
 
-    return map_batches(texts, compute, "doc_id bigint, min_hash bigint, start int, stop int")
+    schema = "doc_id bigint, min_hash bigint, start int, stop int"
+    return shared_rows(texts, compute, schema, "min_hash", ["start", "stop"], sized_by="text")
+
 
+def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Where the windows of enough hashes overlap, as ranges of shingles [`start`, `stop`).
 
-def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
+    A row whose `source_id` is the document itself is one of its stretches. Any other is a part of a
+    source that the spans from `first` to `last` may repeat.
+    """
+
+    def compute(batch: pa.RecordBatch) -> Sequence:
+        doc, start, stop, source, source_start, source_stop = (c.to_numpy() for c in batch.columns)
+        row, *stretch = overlaps(run_starts(doc), start, stop, rules.votes, rules.width - 1)
+        stretches = doc[row], doc[row], *stretch, *stretch
+
+        foreign = np.flatnonzero(source < doc)
+        foreign = foreign[np.lexsort((source[foreign], doc[foreign]))]
+        opens = run_starts(doc[foreign], source[foreign])
+        agreed, firsts, lasts = overlaps(opens, start[foreign], stop[foreign], rules.votes)
+        before = np.maximum(source_start[foreign] - rules.width, 0)
+        pair, *part = overlaps(opens, before, source_stop[foreign], 1, 2 * rules.width)
+        low, high = agreed.searchsorted(pair), agreed.searchsorted(pair, side="right")
+        row, low, high, *part = (own[low < high] for own in (foreign[pair], low, high, *part))
+        parts = doc[row], source[row], firsts[low], lasts[high - 1], *part
+        return list(map(np.append, stretches, parts))
+
+    schema = "doc_id bigint, source_id bigint, first int, last int, start int, stop int"
+    return map_whole_groups(matches, "doc_id", compute, schema)
+
+
+def _verify(texts: DataFrame, joined: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document that shares min-hashes: its verified passages and its stretches."""
-    spans = _covered(matches, ["doc_id"], rules.votes)
-    familiar = spans.withColumn("stop", F.col("stop") + rules.width - 1)
-    stretches = _merge_intervals(familiar, ["doc_id"]).groupBy("doc_id")
+    is_own = F.col("doc_id") == F.col("source_id")
+    stretches = joined.where(is_own).groupBy("doc_id")
     suspects = stretches.agg(F.collect_list(F.array("start", "stop")).alias("familiar"))
-    suspects = store(suspects.join(_candidates(texts, matches, rules), "doc_id", "full"))
+    candidates = _candidates(texts, joined.where(~is_own), rules)
+    suspects = store(suspects.join(candidates, "doc_id", "full"))
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         shingles = shingle_sequences(batch["text"], rules.shingle_words).split()
@@ -164,18 +197,9 @@ def _verify(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFr
     return map_batches(suspect_texts.join(suspects, "doc_id"), compute, schema)
 
 
-def _candidates(texts: DataFrame, matches: DataFrame, rules: PassageRules) -> DataFrame:
+def _candidates(texts: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document: the sources that enough hashes agree on, with their matching shingles."""
     pair = ["doc_id", "source_id"]
-    foreign = matches.where(F.col("doc_id") > F.col("source_id"))
-    agreed = _covered(foreign, pair, rules.votes).groupBy(pair)
-    agreed = agreed.agg(F.min("start").alias("first"), F.max("stop").alias("last"))
-    reach = foreign.select(
-        *pair,
-        F.greatest(F.col("source_start") - rules.width, F.lit(0)).alias("start"),
-        (F.col("source_stop") + 2 * rules.width).alias("stop"),
-    )
-    wanted = store(_merge_intervals(reach, pair).join(agreed, pair))
 
     def compute(batch: pa.RecordBatch) -> Sequence:
         values, bounds = shingle_sequences(batch["text"], rules.shingle_words)
@@ -205,7 +229,7 @@ def _with_earliest(stretches: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("source_id", F.coalesce("source_id", "doc_id"))
 
 
-def _shingle_rows(stretches: DataFrame) -> DataFrame:
+def _shared_shingles(stretches: DataFrame) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> Sequence:
         shingles = from_binary(batch["shingles"], np.int64)
         owners = batch.select(["doc_id", "stretch"]).take(shingles.owners())
@@ -213,7 +237,7 @@ def _shingle_rows(stretches: DataFrame) -> DataFrame:
 
     schema = "doc_id bigint, stretch bigint, place int, shingle bigint"
     needed = stretches.select("doc_id", "stretch", "shingles")
-    return map_batches(needed, compute, schema, sized_by="shingles")
+    return shared_rows(needed, compute, schema, "shingle", [], sized_by="shingles")
 
 
 def _profiles(stretches: DataFrame, index: DataFrame, rules: PassageRules) -> DataFrame:
@@ -309,22 +333,6 @@ def _texts_for(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_small(ids.toDF("doc_id")), "doc_id", "left_semi")
 
 
-def _covered(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
-    """The interval join, as a sweep: stretches that lie in at least `depth` intervals of a key."""
-    ends = [
-        F.struct(F.col(name).alias("at"), F.lit(step).alias("step"))
-        for name, step in (("start", 1), ("stop", -1))
-    ]
-    sweep = Window.partitionBy(keys).orderBy("at", "step")
-    stretches = intervals.select(*keys, F.inline(F.array(*ends))).select(
-        *keys,
-        F.col("at").alias("start"),
-        F.lead("at").over(sweep).alias("stop"),
-        F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, 0)).alias("depth"),
-    )
-    return stretches.where((F.col("depth") >= depth) & (F.col("stop") > F.col("start")))
-
-
 def _merge_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
     """Unite the intervals of a key that overlap or touch."""
     sweep = Window.partitionBy(keys).orderBy("start", "stop")

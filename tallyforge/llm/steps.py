@@ -145,6 +145,24 @@ def map_groups(df: DataFrame, key: str, compute: Compute, schema: str) -> DataFr
     return map_tasks(grouped, run, schema)
 
 
+def map_whole_groups(df: DataFrame, key: str, compute: Compute, schema: str) -> DataFrame:
+    """Apply `compute` to batches that are sorted by the integer `key` and cut through no group."""
+    arrow = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            if whole := keys.searchsorted(keys[-1]):
+                rows, held = pa.concat_batches([*held, batch[:whole]]), []
+                yield pa.record_batch(list(compute(rows)), schema=arrow)
+            held.append(batch[whole:])
+        if held:
+            yield pa.record_batch(list(compute(pa.concat_batches(held))), schema=arrow)
+
+    return map_tasks(df.repartition(key).sortWithinPartitions(key), run, schema)
+
+
 def arrow_schema(schema: Schema) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

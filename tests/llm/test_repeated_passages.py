@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,13 +7,14 @@ from hypothesis import strategies as st
 
 from tallyforge.llm import holders, repeated_passages
 from tallyforge.llm.arrays import Ragged, bounds_of
-from tallyforge.llm.compact_windows import compact_windows
+from tallyforge.llm.compact_windows import compact_windows, overlaps
 from tallyforge.llm.queries import documents_without_repeats
 from tallyforge.llm.repeated_passages import remove_repeated_passages
-from tallyforge.session import configured
 from tests.llm.corpus import AWKWARD_TEXTS, DOCS, made_up_words, runs_of, with_clashes, words_of
 from tests.support.frames import assert_rows, table_rows
 
+HASHES = st.integers(0, 6).map(lambda level: level << 60)
+
 
 def repeated_words(texts, length):
     """Per document, the words inside a run of `length` that a smaller id holds too."""
@@ -35,7 +38,7 @@ def shorten(spark, documents):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 6), max_size=30), max_size=4), st.integers(1, 8))
+@given(st.lists(st.lists(HASHES, max_size=30), max_size=4), st.integers(1, 8))
 def test_windows_give_every_span_its_minimum_once(sequences, width):
     hashes = Ragged(np.array(sum(sequences, []), np.uint64), bounds_of(list(map(len, sequences))))
     found = [
@@ -50,6 +53,17 @@ def test_windows_give_every_span_its_minimum_once(sequences, width):
     ]
 
 
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 20), st.integers(1, 9))), st.integers(1, 3))
+def test_the_interval_join_equals_counting_at_every_place(intervals, depth):
+    opens, start, length = np.array(intervals, int).reshape(-1, 3).T
+    opens[:1] = 1
+    groups = np.flatnonzero(opens)[opens.cumsum() - 1]
+    depths = Counter((g, at) for g, a, n in zip(groups, start, length) for at in range(a, a + n))
+    found = zip(*overlaps(opens > 0, start, start + length, depth))
+    places = [(group, at) for group, low, high in found for at in range(low, high)]
+    assert places == sorted(place for place, count in depths.items() if count >= depth)
+
+
 def test_sample_loses_all_exact_repeats_and_little_else(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     exact, familiar = repeated_words(texts, 50), repeated_words(texts, 5)
@@ -150,14 +164,18 @@ def test_candidates_grow_with_a_crowd_of_variants_and_not_with_its_square(spark,
     assert 0 < sum(tried) < len(crowd)
 
 
-@pytest.mark.parametrize("share", [0, 0.5])
-def test_hot_and_cold_hashes_get_the_same_first_holders(spark, monkeypatch, share):
-    def rows_of(docs):
-        return docs.selectExpr("doc_id", "posexplode(array(0, doc_id div 3, -doc_id, -doc_id))")
+@pytest.mark.parametrize("sample_every", [2, 10**9])
+def test_hot_and_cold_hashes_get_the_same_first_holders(spark, monkeypatch, sample_every):
+    def compute(batch):
+        ids = batch["doc_id"].to_numpy()
+        keys = np.column_stack([0 * ids, ids // 3, -ids, -ids])
+        return ids.repeat(4), np.tile(np.arange(4), len(ids)), keys.ravel()
 
-    monkeypatch.setattr(holders, "SAMPLED_SHARE", share)
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        found = holders.shared_rows(spark.range(3, 300).toDF("doc_id"), rows_of, "col", ["pos"])
+    monkeypatch.setattr(holders, "SAMPLE_EVERY", sample_every)
+    monkeypatch.setattr(holders, "ROWS_PER_SHARD", 50)
+    docs = spark.range(3, 300).selectExpr("id AS doc_id", "'' AS text")
+    schema = "doc_id bigint, place int, key bigint"
+    found = holders.shared_rows(docs, compute, schema, "key", ["place"], sized_by="text")
     expected = [(0, n, 0, (3, 0), 297) for n in range(3, 300)]
     expected += [(n // 3, n, 1, (n - n % 3, 1), 3) for n in range(3, 300)]
     assert_rows(found, expected)
