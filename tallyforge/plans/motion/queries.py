@@ -114,6 +114,11 @@ def activity_forest_unseen_recordings(spark: SparkSession, data_dir: str) -> Dat
     return activity.assess_on_unseen_recordings(activity_window_features(spark, data_dir)).answers
 
 
+def activity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the error on unseen recordings rises when each window feature is shuffled."""
+    return activity.feature_importance(activity_window_features(spark, data_dir))
+
+
 def activity_predict_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved classifier's answers for the windows of the recordings that nobody annotated."""
     model_path = f"{scratch_folder(spark, 'activity')}/model"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numeric import is_finite
 from tallyforge.operators.columns import keep_filled, select_features
 from tallyforge.operators.forest.fitting import fit_regressor
+from tallyforge.operators.forest.importance import permutation_importance
 from tallyforge.operators.forest.model import ForestModel
 from tallyforge.operators.forest.rule import Forest
 from tallyforge.operators.joins import join_stored, lookup_join
@@ -111,6 +112,20 @@ def compare_strategies(
     return reduce(DataFrame.union, scores)
 
 
+def feature_importance(
+    readings: DataFrame, test_size: float = TEST_SIZE, forest: Forest = Forest()
+) -> DataFrame:
+    """How far the test RMSE rises when each feature is shuffled among the held-out readings.
+
+    Group features come from the training rows alone, as in `compare_strategies`.
+    """
+    split = train_test_split(usable_readings(readings), ["reading_id"], test_size, forest.seed)
+    pairs = _featured_pairs(split, describes=~F.col("is_test"))
+    model, error = _fit(split, pairs, FEATURES, forest), rmse(CONSUMPTION, "predicted")
+    test = _examples(split.where("is_test"), pairs, FEATURES)
+    return permutation_importance(model, test, ["reading_id"], CONSUMPTION, error, forest.seed)
+
+
 def estimate_missing(readings: DataFrame, model_path: str, forest: Forest = Forest()) -> DataFrame:
     """Save a forest trained on all usable readings and let it fill in those without a value."""
     known = is_finite(CONSUMPTION)
@@ -213,10 +228,16 @@ def _featured_pairs(split: DataFrame, describes: Column) -> DataFrame:
 def _fit(
     split: DataFrame, pairs: DataFrame, features: Sequence[str], forest: Forest
 ) -> ForestModel:
-    train = split.where(~F.col("is_test")).select("reading_id", *IDS, CONSUMPTION)
-    train = join_stored(train, _steadied(pairs).select(*FEATURES), IDS, "inner")
-    columns = select_features(train, features, CONSUMPTION, drop=["reading_id"]).columns
-    return fit_regressor(train.select("reading_id", *columns), ["reading_id"], CONSUMPTION, forest)
+    train = _examples(split.where(~F.col("is_test")), pairs, features)
+    return fit_regressor(train, ["reading_id"], CONSUMPTION, forest)
+
+
+def _examples(readings: DataFrame, pairs: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The id and consumption of each reading, with the `features` of its pair."""
+    rows = readings.select("reading_id", *IDS, CONSUMPTION)
+    rows = join_stored(rows, _steadied(pairs).select(*FEATURES), IDS, "inner")
+    columns = select_features(rows, features, CONSUMPTION, drop=["reading_id"]).columns
+    return rows.select("reading_id", *columns)
 
 
 def _predict(model: ForestModel, pairs: DataFrame) -> DataFrame:

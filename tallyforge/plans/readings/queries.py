@@ -99,6 +99,11 @@ def consumption_feature_strategies(spark: SparkSession, data_dir: str) -> DataFr
     return models.compare_strategies(_readings(spark, data_dir))
 
 
+def consumption_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the forest's held-out error rises when each of its features is shuffled."""
+    return models.feature_importance(_readings(spark, data_dir))
+
+
 def consumption_predict_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved forest's estimates for the readings that came without a value."""
     model_path = f"{scratch_folder(spark, 'consumption')}/model"
