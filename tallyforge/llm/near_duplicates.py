@@ -1,6 +1,7 @@
 """Near-duplicate documents: HyperMinHash bands propose, sketches screen and full sets confirm."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 from hashlib import blake2b
 
@@ -13,7 +14,9 @@ from tallyforge.llm import hyperminhash
 from tallyforge.llm.arrays import Ragged, bounds_of, from_binary, from_matrix, ranges, to_matrix
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.neighbourhoods import (
+    block_tiles,
     find_neighbourhoods,
+    find_tangles,
     in_slices,
     link,
     pair_tiles,
@@ -21,6 +24,7 @@ from tallyforge.llm.neighbourhoods import (
     pivot_tiles,
     screen,
 )
+from tallyforge.llm.prefix_filter import prefix_neighbourhoods
 from tallyforge.llm.shingles import SHINGLE_WORDS, shingle_sets
 from tallyforge.llm.steps import map_batches, map_groups, store, stores_result, texts_of
 from tallyforge.operators.joins import broadcast_if_small
@@ -32,6 +36,8 @@ BLOCK_DOCUMENTS = 192
 BLOCK_SHINGLES = 500_000
 TILES_PER_SHARD = 4
 ROUNDING = 1e-9
+# Tangles are dealt anew as long as a deal leaves at most this share of their loose blocks.
+WORTHWHILE_SHARE = 0.75
 
 
 @stores_result
@@ -109,10 +115,35 @@ def _find_links(
     counted = _own_shingles(around_pivots.join(candidates, "id"), width).join(registers, "id")
     loners = counted.where(1 - F.col("own") / F.col("n_shingles") < threshold - ROUNDING)
     hopeful = store(members.join(loners, ["pivot", "id"], "left_anti"))
+    tangles = find_tangles(hopeful, groups)
+    if not tangles.isEmpty():
+        crowd = store(hopeful.join(tangles, "pivot", "left_semi").select("id").distinct())
+        finer = prefix_neighbourhoods(store(candidates.join(crowd, "id")), threshold, width)
+        untangled = hopeful.join(tangles, "pivot", "left_anti")
+        hopeful = store(untangled.unionByName(finer.join(costs, "id")))
+        groups = _grow_groups(hopeful, groups, confirmed)
     links = confirmed(pair_tiles(hopeful, groups))
     return links.select("id", "root").union(groups)
 
 
+def _grow_groups(
+    members: DataFrame, groups: DataFrame, confirmed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Unite groups over the links within random blocks of the tangles, in linear time per deal.
+
+    A tangle with many links soon becomes one group, whose members need not meet any more.
+    """
+    before = math.inf
+    while True:
+        tangles = find_tangles(members, groups)
+        (loose,) = tangles.agg(F.sum("loose_blocks")).first()
+        if not loose or loose > WORTHWHILE_SHARE * before:
+            return groups
+        links = confirmed(block_tiles(members, groups, tangles, seed=loose))
+        groups = connected_components(links.select("id", "root").union(groups)).toDF("id", "group")
+        before = loose
+
+
 def _band_index(sketches: DataFrame, threshold: float) -> DataFrame:
     width = hyperminhash.band_width(threshold, MISS_RATE)
 

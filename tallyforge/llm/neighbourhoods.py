@@ -5,7 +5,8 @@ many buckets but few pivots, so their contents are shuffled only a few times.
 
 A neighbourhood that fits a block is one tile. A crowded one is first compared with its pivot
 alone, which takes linear time and puts most copies into one `group`. Members of a group need no
-comparison with each other, so the remaining tiles pair only the others with all members.
+comparison with each other, so the remaining tiles pair only the others with all members. Where
+those others fill many blocks, the neighbourhood is *tangled*, and its tiles would be quadratic.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,7 @@ PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 BOTH, LEFT, RIGHT = 0, -1, 1
 PAIRS_AT_ONCE = 8192
+TANGLED_BLOCKS = 3
 
 
 def find_neighbourhoods(index: DataFrame, costs: DataFrame) -> DataFrame:
@@ -65,9 +67,23 @@ def pivot_groups(links: DataFrame) -> DataFrame:
     return store(links.groupBy("id").agg(F.min("pivot").alias("group")))
 
 
+def find_tangles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `pivot`, `settled_blocks` and `loose_blocks` of the tangled neighbourhoods."""
+    return _layouts(_with_groups(members, groups)).where(F.col("loose_blocks") >= TANGLED_BLOCKS)
+
+
+def block_tiles(members: DataFrame, groups: DataFrame, tangles: DataFrame, seed: int) -> DataFrame:
+    """Deal each of the `tangles` at random into blocks, whose members meet only one another."""
+    blocks = F.col("settled_blocks") + F.col("loose_blocks")
+    block = F.pmod(F.xxhash64("id", "pivot", F.lit(seed)), blocks)
+    tile, side = F.xxhash64("pivot", block).alias("tile"), F.lit(BOTH).alias("side")
+    rows = _with_groups(members, groups).join(tangles, "pivot")
+    return rows.select(tile, side, "group", "pivot", "id", "bands")
+
+
 def pair_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Tiles in which any two members of a neighbourhood that differ in `group` meet once."""
-    members = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    members = _with_groups(members, groups)
     rows = members.join(_layouts(members), "pivot")
     block, other, loose = F.col("block"), F.col("other"), F.col("loose_blocks")
     settled = (F.col("group") == F.col("main_group")) & (F.col("settled_blocks") > 0)
@@ -133,6 +149,10 @@ def band_matrix(tile: pa.RecordBatch, bands: int = 0) -> np.ndarray:
     return matrix
 
 
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+
 def _layouts(members: DataFrame) -> DataFrame:
     """Per neighbourhood of several groups: the largest group, and the blocks of it and the rest."""
     groups = members.groupBy("pivot", "group").agg(F.sum("cost").alias("cost"))

@@ -5,11 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyforge.llm import hyperminhash
+from tallyforge.llm import hyperminhash, near_duplicates
 from tallyforge.llm.arrays import Ragged, bounds_of
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.near_duplicates import near_duplicate_groups
-from tallyforge.llm.neighbourhoods import pair_tiles
+from tallyforge.llm.neighbourhoods import pair_tiles, screen
+from tallyforge.llm.prefix_filter import prefix_neighbourhoods
 from tallyforge.llm.queries import document_duplicates
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -34,6 +35,14 @@ def brute_force(rows):
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
 
 
+def filled_forms(count, choices):
+    """One made-up text of 200 words with eight slots. Two forms link if three slots agree."""
+    draw, words = random.Random(count), made_up_words(5, 200)
+    for doc_id in range(count):
+        words[12::25] = [f"value{draw.randrange(choices)}" for _ in range(8)]
+        yield doc_id, " ".join(words)
+
+
 def sketches_of(*sets):
     ordered = np.concatenate([np.sort(hashes) for hashes in sets])
     return hyperminhash.sketch(Ragged(ordered, bounds_of([len(hashes) for hashes in sets])))
@@ -60,6 +69,42 @@ def test_odd_rows_and_crowded_buckets_match_brute_force(spark):
     assert_rows(near_duplicate_groups(docs, block_documents=16), brute_force(rows))
 
 
+def test_filled_forms_match_brute_force_in_few_tiles(spark, monkeypatch):
+    tile_rows, rows = [], list(filled_forms(800, choices=12))
+
+    def watched(tiles, test):
+        tile_rows.append(tiles.count())
+        return screen(tiles, test)
+
+    monkeypatch.setattr(near_duplicates, "screen", watched)
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS), block_documents=8)
+    assert_rows(found, brute_force(rows))
+    assert sum(tile_rows) < 40 * len(rows)
+
+
+def test_tiles_of_forms_with_rare_values_grow_linearly(spark):
+    def tile_rows(count):
+        texts = spark.createDataFrame(filled_forms(count, count // 20), "id bigint, text string")
+        members = prefix_neighbourhoods(texts, 0.75, 5).selectExpr("*", "1 / 192 AS cost")
+        return pair_tiles(members, spark.range(0).selectExpr("id", "id AS group")).count()
+
+    assert tile_rows(4000) < 4.4 * tile_rows(1000)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_rarest_shingles_bring_every_linked_pair_together_ties_included(spark, threshold):
+    draw = random.Random(3)
+    sets = [set(draw.sample("abcdefghijklmn", draw.randint(1, 12))) for _ in range(300)]
+    texts = spark.createDataFrame(enumerate(map(" ".join, sets)), "id bigint, text string")
+    pivots = defaultdict(set)
+    for row in prefix_neighbourhoods(texts, threshold, width=1).collect():
+        pivots[row.id].add(row.pivot)
+    pairs = combinations(enumerate(sets), 2)
+    similarity = {(a, b): len(one & other) / len(one | other) for (a, one), (b, other) in pairs}
+    assert threshold in similarity.values()
+    assert all(pivots[a] & pivots[b] for (a, b), own in similarity.items() if own >= threshold)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
