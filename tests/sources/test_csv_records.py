@@ -55,3 +55,19 @@ def test_a_runaway_quote_is_never_gathered_into_one_row(spark, tmp_path, monkeyp
     found = read(spark, tmp_path, {"a": '"1\n2"\n"3\n4\n5\n6"\n7\n"8\n9'})
     lost = [("a", line_no, None) for line_no in (3, 4, 8, 9)]
     assert_rows(found, [("a", 1, ["1\n2"]), ("a", 7, ["7"]), *lost])
+
+
+def test_more_lines_are_joined_by_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, materialize = [], csv_records.materialize
+
+    def watched(records):
+        stored = materialize(records)
+        tasks.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(csv_records, "materialize", watched)
+    monkeypatch.setattr(csv_records, "BYTES_PER_TASK", 4000)
+    text = "".join(f'{n},"two\nlines"\n' for n in range(500))
+    expected = [("a.csv", *record) for record in plain_records(text)]
+    assert_rows(read(spark, tmp_path, {"a.csv": text}), expected)
+    assert tasks[0] >= 17
