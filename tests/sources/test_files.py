@@ -26,6 +26,23 @@ def test_any_value_gets_a_folder_of_its_own(spark, tmp_path):
     assert len(list(tmp_path.glob("out/key=*/*.csv"))) == len(list(tmp_path.glob("out/key=*"))) == 7
 
 
+def test_folders_hold_what_spark_writes_and_nothing_beside_it(spark, tmp_path):
+    def contents(root, pattern):
+        return sorted((file.parent.name, file.read_bytes()) for file in root.glob(pattern))
+
+    keys = ["a", "", None, "../up", "\x01\t\"#%'*/:=?\\\x7f{}[]^ +~"]
+    texts = ['ґрунт, "так"', "two\nlines", " padded\\ ", None, "", "a\r\nb", "#x"]
+    rows = [(text, key, n / 3e5, text) for n, text in enumerate(texts) for key in keys]
+    df = spark.createDataFrame(rows, ["first", "key", "a.b", "text"]).coalesce(1)
+    csv_files.export_csv(df, f"{tmp_path}/out", folder_per=["key"])
+    marked = df.withColumnRenamed("first", f"{csv_files.BYTE_ORDER_MARK}first")
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    marked.write.partitionBy("key").csv(f"{tmp_path}/plain", header=True, escape='"', **untrimmed)
+    assert contents(tmp_path / "out", "*/*") == contents(tmp_path / "plain", "*/*.csv")
+    with pytest.raises(AnalysisException, match="already exists"):
+        csv_files.export_csv(df, f"{tmp_path}/out", folder_per=["key"])
+
+
 def test_a_malformed_line_fails_the_plain_reader(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a;b\n1;2\n3;x\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
