@@ -115,7 +115,9 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         probed = store(_with_probes(doubts, found, rules))
         if probed.isEmpty():
             return _merge_intervals(found, ["doc_id", "source_id"])
-        pairs = store(_pair_with_holders(probed, index, leaders, HOLDER_GROWTH**attempt))
+        if attempt == 1:
+            postings = store(_postings(index, leaders))
+        pairs = store(_pair_with_holders(probed, postings, HOLDER_GROWTH**attempt))
         found = found.union(store(_verify_pairs(pairs, leaders, rules)))
         doubts = probed.join(pairs.where("has_more"), "stretch", "left_semi")
 
@@ -284,23 +286,27 @@ def _with_probes(doubts: DataFrame, found: DataFrame, rules: PassageRules) -> Da
     return probed.where(F.size("probes") > 0).drop("cuts")
 
 
-def _pair_with_holders(
-    doubts: DataFrame, index: DataFrame, leaders: DataFrame, holders: int
-) -> DataFrame:
+def _postings(index: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The index without the stretches that an earlier one of their kind stands for."""
+    entries = index.select("shingle", "doc_id", "stretch")
+    leading = join_stored(entries, leaders.select("stretch"), ["stretch"], "left_semi")
+    return leading.withColumnRenamed("stretch", "source")
+
+
+def _pair_with_holders(doubts: DataFrame, postings: DataFrame, holders: int) -> DataFrame:
     """Each doubtful `stretch` with every earlier `source` among the first `holders` of its probes.
 
     `has_more` marks a source that was the last of them, so that further ones may be earlier too.
     Neighbouring shingles mostly have the same holders, and such a `company` is paired only once.
     """
     probes = doubts.select("doc_id", "stretch", F.explode("probes").alias("shingle"))
-    postings = lookup_join(index, probes.select("shingle").distinct(), ["shingle"], "left_semi")
-    leading = join_stored(postings, leaders.select("stretch"), ["stretch"], "left_semi")
-    entries = leading.select("shingle", "doc_id", F.col("stretch").alias("source")).distinct()
-    first = store(first_per_key(entries, ["shingle"], ["doc_id", "source"], holders, "turn"))
-
-    companies = store(first.groupBy("shingle").agg(F.bit_xor("source").alias("company")))
-    chosen = companies.groupBy("company").agg(F.min("shingle").alias("shingle"))
-    members = first.join(chosen, "shingle").withColumnRenamed("doc_id", "source_id")
+    entries = lookup_join(postings, probes.select("shingle").distinct(), ["shingle"], "left_semi")
+    first = first_per_key(entries.distinct(), ["shingle"], ["doc_id", "source"], holders, "turn")
+    company = F.bit_xor("source").over(Window.partitionBy("shingle"))
+    first = store(first.withColumn("company", company))
+
+    companies = first.where(F.col("turn") == 1).select("shingle", "company")
+    members = first.drop("shingle").withColumnRenamed("doc_id", "source_id").distinct()
     asked = join_stored(probes, companies, ["shingle"], "inner").drop("shingle").distinct()
     tried = lookup_join(asked, members, ["company"], "inner")
     pairs = tried.where(F.col("source_id") < F.col("doc_id"))

@@ -164,6 +164,18 @@ def test_candidates_grow_with_a_crowd_of_variants_and_not_with_its_square(spark,
     assert 0 < sum(tried) < len(crowd)
 
 
+def test_probes_meet_only_the_earliest_stretch_of_each_kind(spark):
+    columns = "id div 4 AS doc_id", "xxhash64(id div 4) AS stretch", "id % 2 AS shingle"
+    index = spark.range(4000).selectExpr(*columns)
+    leaders = index.where("doc_id % 250 = 0").select("doc_id", "stretch").distinct()
+    postings = repeated_passages._postings(index, leaders)
+    assert postings.count() == 16
+    doubts = leaders.where("doc_id = 750").selectExpr("*", "array(0L, 1L) AS probes")
+    names = dict(leaders.collect())
+    expected = [(names[750], names[0], False), (names[750], names[250], True)]
+    assert_rows(repeated_passages._pair_with_holders(doubts, postings, 2), expected)
+
+
 @pytest.mark.parametrize("sample_every", [2, 10**9])
 def test_hot_and_cold_hashes_get_the_same_first_holders(spark, monkeypatch, sample_every):
     def compute(batch):
