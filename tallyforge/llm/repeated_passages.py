@@ -15,6 +15,7 @@ against the earliest holders of those, ever more of them, until they are cut or
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -112,7 +113,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     leaders = store(profiles.where(is_earliest).drop("source_id", "kind"))
     doubts = leaders.where(is_open & (F.size("reach") > 0))
     for attempt in count(1):
-        probed = store(_with_probes(doubts, found, rules))
+        probed = store(_with_probes(doubts, found, rules, attempt > 1))
         if probed.isEmpty():
             return _merge_intervals(found, ["doc_id", "source_id"])
         if attempt == 1:
@@ -268,7 +269,9 @@ def _profiles(stretches: DataFrame, index: DataFrame, rules: PassageRules) -> Da
     return map_batches(rows, compute, f"{kept.toDDL()}, {added}", sized_by="shingles")
 
 
-def _with_probes(doubts: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def _with_probes(
+    doubts: DataFrame, found: DataFrame, rules: PassageRules, is_retry: bool
+) -> DataFrame:
     """The stretches that are still in doubt, with their `probes`."""
 
     def compute(batch: pa.RecordBatch) -> Sequence:
@@ -277,7 +280,7 @@ def _with_probes(doubts: DataFrame, found: DataFrame, rules: PassageRules) -> Da
         shingles = from_binary(batch["shingles"], np.int64).split()
         for own, (holders, origin, cuts) in zip(shingles, facts):
             removed = _removed(cuts or (), origin, len(own) + rules.shingle_words - 1)
-            probes.append(np.unique(own[_probes(holders, removed, rules)]))
+            probes.append(np.unique(own[_probes(holders, removed, rules, is_retry)]))
         return [probes]
 
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("cuts"))
@@ -399,12 +402,15 @@ def _removed(passages: Sequence, origin: int, words: int) -> np.ndarray:
     return removed
 
 
-def _probes(holders: np.ndarray, removed: np.ndarray, rules: PassageRules) -> np.ndarray:
+def _probes(
+    holders: np.ndarray, removed: np.ndarray, rules: PassageRules, is_retry: bool
+) -> np.ndarray:
     """A mask of shingles, one of which is in every source that would cut a word not `removed`.
 
     `holders` is 0 where no earlier document has the shingle. No source cuts more than all of them
     would together. To cut into a gap, it needs a shingle at which the passage can begin, one at
     which it can end, and one of any `spare` + 1 in a span. The rarest of these three sets is taken.
+    For the few gaps that outlast an attempt, their `_linchpins` are worked out as a fourth set.
     """
     seen, spare = holders > 0, rules.width - rules.overlap
     chosen, tail = np.zeros(len(holders), bool), rules.shingle_words - 1
@@ -416,10 +422,31 @@ def _probes(holders: np.ndarray, removed: np.ndarray, rules: PassageRules) -> np
             rarest = near[:, None] + np.argsort(spans[near], kind="stable")[:, : spare + 1]
             begins = np.arange(start, min(right, stop - rules.min_words + 1))
             ends = np.arange(max(left - tail, start + rules.width - 1), stop - tail)
-            chosen[min(np.unique(rarest), begins, ends, key=lambda at: holders[at].sum())] = True
+            sets = [np.unique(rarest), begins, ends]
+            if is_retry:
+                sets.append(_linchpins(holders, left, right, rules))
+            chosen[min(sets, key=lambda at: holders[at].sum())] = True
     return chosen & seen
 
 
+def _linchpins(holders: np.ndarray, left: int, right: int, rules: PassageRules) -> np.ndarray:
+    """The rarest shingles without which all others could cut none of the words [`left`, `right`).
+
+    In a crowd of variants, a gap often stays within reach only through an edit that a few of them
+    share. Then those few are its only possible sources, however many hold the text around it.
+    """
+    origin = max(0, left - 2 * rules.min_words)
+    around = holders[origin : right + 2 * rules.min_words]
+
+    def is_out_of_reach(most_holders: int) -> bool:
+        passages = _passages(around > most_holders, origin, rules)
+        return not any(start < right and left < stop for start, stop in passages)
+
+    counts = np.unique(around)
+    most_holders = counts[bisect_left(counts, True, key=is_out_of_reach)]
+    return origin + np.flatnonzero(around <= most_holders)
+
+
 def _cut(batch: pa.RecordBatch) -> Sequence:
     texts, removed = batch["text"].cast(pa.binary()).to_pylist(), [0] * len(batch)
     for row, passages in enumerate(batch["passages"].to_pylist()):

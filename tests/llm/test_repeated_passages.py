@@ -14,6 +14,7 @@ from tests.llm.corpus import AWKWARD_TEXTS, DOCS, made_up_words, runs_of, with_c
 from tests.support.frames import assert_rows, table_rows
 
 HASHES = st.integers(0, 6).map(lambda level: level << 60)
+PLACES = st.integers(0, 250)
 
 
 def repeated_words(texts, length):
@@ -164,6 +165,34 @@ def test_candidates_grow_with_a_crowd_of_variants_and_not_with_its_square(spark,
     assert 0 < sum(tried) < len(crowd)
 
 
+def test_a_gap_that_hangs_on_a_rare_edit_is_not_tried_against_the_crowd(spark, monkeypatch):
+    tried, verify = [], repeated_passages._verify_pairs
+
+    def counted(pairs, *rest):
+        tried.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_verify_pairs", counted)
+    passage, crowd = made_up_words(0, 160), range(150)
+    edits = [made_up_words(1 + n, 12) for n in crowd]
+    variants = [passage[:74] + edit + passage[86:] for edit in edits]
+    # Each variant shares its edit with a single text, which is too short to be its source.
+    scraps = [words[70:90] * 4 for words in variants]
+    assert shorten(spark, [passage, *scraps, *variants]) == [passage, *scraps, *edits]
+    assert 0 < sum(tried) < 20 * len(crowd)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(PLACES, st.integers(0, 4)), max_size=25), PLACES)
+def test_no_source_cuts_into_a_gap_without_a_linchpin(edits, left):
+    rules, counts = repeated_passages.PassageRules(), np.full(255, 1000)
+    for at, count in edits:
+        counts[at : at + 5] = count
+    counts[repeated_passages._linchpins(counts, left, left + 3, rules)] = 0
+    passages = repeated_passages._passages(counts > 0, 0, rules)
+    assert all(stop <= left or left + 3 <= start for start, stop in passages)
+
+
 def test_probes_meet_only_the_earliest_stretch_of_each_kind(spark):
     columns = "id div 4 AS doc_id", "xxhash64(id div 4) AS stretch", "id % 2 AS shingle"
     index = spark.range(4000).selectExpr(*columns)
